@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from recenso.operators.grouping import aggregate
@@ -54,26 +54,33 @@ def nearest_outside_group(
 def _search(points: DataFrame, k: int, cell_points: int) -> DataFrame:
     """(location, matches) rows that between them hold each point's k nearest of other owners."""
     peer = points.schema["peer"].dataType.simpleString()
-    answer = f"location array<double>, matches array<struct<distance: double, peer: {peer}>>"
-    # The casts make every part nullable, as it is in the schemas that the tasks declare.
-    points = points.selectExpr("CAST(location AS array<double>)", "owner", f"CAST(peer AS {peer})")
+    matches = f"array<struct<distance: double, peer: {peer}>>"
     count = points.count()
     if count == 0:
-        return points.sparkSession.createDataFrame([], answer)
+        return points.selectExpr("location", f"CAST(NULL AS {matches}) AS matches")
     cells = _cut_into_cells(points, count, cell_points)
 
+    answer = f"location array<double>, matches {matches}"
     home = F.arrow_udf(lambda locations: pa.array(cells.leaf_of(_coordinates(locations))), "bigint")
-    residents = points.withColumn("cell", home("location"))
+    residents = points.withColumn("cell", home("location")).groupBy("cell")
     at_home = materialize(
-        residents.groupBy("cell").applyInArrow(
+        residents.applyInArrow(
             lambda table: _search_home(table, cells, k),
             f"{answer}, owner bigint, peer {peer}, cell bigint, radius double, visits array<bigint>",
         )
     )
+    away = _visits(at_home).applyInArrow(lambda visitors, hosts: _search_away(visitors, hosts, k), answer)
+    return at_home.select("location", "matches").unionByName(away)
+
 
-    # One row per cell: the owner of all its residents if they have but one, and how many tasks its visitors take.
-    visitors = at_home.selectExpr("location", "owner", "radius", "explode(visits) AS cell")
-    traffic = at_home.selectExpr("cell", "owner").unionByName(visitors.select("cell"), allowMissingColumns=True)
+def _visits(points: DataFrame) -> PandasCogroupedOps:
+    """Each cell's visitors, in groups of a size that suits a task, with the cell's residents.
+
+    No point is sent to a cell whose residents all have the point's own owner.
+    """
+    visitors = points.selectExpr("location", "owner", "radius", "explode(visits) AS cell")
+    traffic = points.select("cell", "owner").unionByName(visitors.select("cell"), allowMissingColumns=True)
+    # One row per cell, so at most `MAX_CELLS`.
     loads = F.broadcast(
         aggregate(
             traffic,
@@ -84,12 +91,10 @@ def _search(points: DataFrame, k: int, cell_points: int) -> DataFrame:
     )
     visitors = visitors.join(loads, "cell").where("NOT owner <=> sole_owner")
     visitors = visitors.selectExpr("cell", "pmod(xxhash64(location), tasks) AS task", "location", "owner", "radius")
-    hosts = at_home.join(loads, "cell").selectExpr(
-        "cell AS host_cell", "explode(sequence(0, tasks - 1)) AS task", "location AS location", "owner AS owner", "peer"
-    )
-    away = visitors.groupBy("cell", "task").cogroup(hosts.groupBy("host_cell", "task"))
-    away = away.applyInArrow(lambda queries, found: _search_cell(queries, found, queries["radius"].to_numpy(), k)[0], answer)
-    return at_home.select("location", "matches").unionByName(away)
+    hosts = points.join(loads, "cell").selectExpr("cell", "explode(sequence(0, tasks - 1))", "location", "owner", "peer")
+    # Naming the columns anew lets Spark tell them from the visitors', which come from the same rows.
+    hosts = hosts.toDF("cell", "task", "location", "owner", "peer")
+    return visitors.groupBy("cell", "task").cogroup(hosts.groupBy("cell", "task"))
 
 
 def _cut_into_cells(points: DataFrame, count: int, cell_points: int) -> KdTree:
@@ -108,19 +113,28 @@ def _search_home(residents: pa.Table, cells: KdTree, k: int) -> pa.Table:
     abroad = cell != residents["cell"][0].as_py()
     visits = _lists(query[abroad], pa.array(cell[abroad]), len(residents))
     carried = {name: residents[name] for name in ("owner", "peer", "cell")}
-    return pa.table({"location": answer["location"], "matches": answer["matches"], **carried, "radius": radius, "visits": visits})
+    return pa.table({**answer, **carried, "radius": radius, "visits": visits})
+
 
+def _search_away(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
+    if not (visitors.num_rows and residents.num_rows):
+        return pa.table({})
+    return pa.table(_search_cell(visitors, residents, visitors["radius"].to_numpy(), k)[0])
 
-def _search_cell(queries: pa.Table, residents: pa.Table, radius: np.ndarray, k: int) -> tuple[pa.Table, np.ndarray]:
+
+def _search_cell(queries: pa.Table, residents: pa.Table, radius: np.ndarray, k: int) -> tuple[dict, np.ndarray]:
     """Each query's nearest residents within its radius, and the radius tightened to the k-th of them."""
     tree = KdTree(_coordinates(residents["location"]), residents["owner"].to_numpy())
     query, resident, distance = tree.nearest(_coordinates(queries["location"]), queries["owner"].to_numpy(), radius, k)
+    # The casts make every part nullable, as it is in the schemas that the tasks declare.
+    locations = queries["location"].cast(pa.list_(pa.float64()))
     peers = residents["peer"].combine_chunks().take(resident)
+    peers = peers.cast(pa.struct(field.with_nullable(True) for field in peers.type))
     matches = _lists(query, pa.StructArray.from_arrays([distance, peers], ["distance", "peer"]), len(queries))
     found = np.bincount(query, minlength=len(queries))
     radius = radius.copy()
     radius[found == k] = distance[found.cumsum()[found == k] - 1]
-    return pa.table({"location": queries["location"], "matches": matches}), radius
+    return {"location": locations, "matches": matches}, radius
 
 
 def _lists(row: np.ndarray, values: pa.Array, rows: int) -> pa.ListArray:

@@ -15,6 +15,7 @@ from recenso.session import concurrently, materialize, new_folder
 from recenso.sources.batches import AppendTable
 from recenso.sources.deliveries import delivered_cells, delivered_records, inspect_deliveries, read_deliveries
 from recenso.sources.exports import Export
+from recenso.sources.files import qualified
 from recenso.sources.tables import read_table, write_table
 
 REJECTED_EXPORT = Export("rejected_deliveries", ("id_entrega",))
@@ -81,7 +82,7 @@ def delivery_merge(
     can then serve as a staging folder; the original stays as it is, so merging again is harmless.
     """
     warehouse = warehouse or new_folder(spark)
-    if warehouse.rstrip("/") == staging_dir.rstrip("/"):
+    if qualified(spark, warehouse) == qualified(spark, staging_dir):
         raise ValueError("The merged tables can't replace the staging tables that they are read from")
     tables = [source.table for source in SOURCES]
     inspected, *staged = concurrently(

@@ -1,12 +1,12 @@
 """Opening ZIP archives inside tasks, which Spark has no built-in for."""
 
+import csv
 import io
 import lzma
 import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from typing import IO
 
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
@@ -63,31 +63,37 @@ def _unpack(content: bytes, expected: str) -> dict:
 
 
 def header_lines(files: Iterator[pa.RecordBatch], expected: str, encoding: str) -> Iterator[pa.RecordBatch]:
-    """The first non-empty line of the expected member of each (path, content) archive."""
+    """The header line of the expected member of each (path, content) archive."""
     for member in _members(files, expected):
-        lines = (line.lstrip("\N{BYTE ORDER MARK}").rstrip("\r\n") for line in io.TextIOWrapper(member, encoding))
-        yield pa.record_batch({"line": [next(filter(None, lines), "")]})
+        yield pa.record_batch({"line": [_read_header(member, encoding)]})
 
 
 def text_records(
-    files: Iterator[pa.RecordBatch], expected: str, encoding: str, delimiter: str, columns: Sequence[str]
+    files: Iterator[pa.RecordBatch], expected: str, encoding: str, delimiter: str, columns: list[str]
 ) -> Iterator[pa.RecordBatch]:
     """The records of the expected member of each archive, inflated and parsed a block at a time."""
     for member in _members(files, expected):
-        reader = arrow_csv.open_csv(
-            member,
-            arrow_csv.ReadOptions(encoding=encoding, block_size=_BLOCK_BYTES, use_threads=False),
-            arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
-            arrow_csv.ConvertOptions(
-                column_types=dict.fromkeys(columns, pa.string()), null_values=[""], strings_can_be_null=True
-            ),
-        )
-        if reader.schema.names != list(columns):
-            raise ValueError(f"The parts of {expected} have different headers: {reader.schema.names} and {columns}")
-        yield from reader
-
-
-def _members(files: Iterator[pa.RecordBatch], expected: str) -> Iterator[IO[bytes]]:
+        names = next(csv.reader([_read_header(member, encoding)], delimiter=delimiter))
+        if names != columns:
+            raise ValueError(f"The parts of {expected} have different headers: {names} and {columns}")
+        if member.peek(1):
+            yield from arrow_csv.open_csv(
+                member,
+                arrow_csv.ReadOptions(column_names=names, encoding=encoding, block_size=_BLOCK_BYTES),
+                arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
+                arrow_csv.ConvertOptions(
+                    column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True
+                ),
+            )
+
+
+def _read_header(member: zipfile.ZipExtFile, encoding: str) -> str:
+    """The first non-empty line. The member is left at the start of the next."""
+    lines = (line.decode(encoding).lstrip("\N{BYTE ORDER MARK}").rstrip("\r\n") for line in member)
+    return next(filter(None, lines), "")
+
+
+def _members(files: Iterator[pa.RecordBatch], expected: str) -> Iterator[zipfile.ZipExtFile]:
     for batch in files:
         for path, content in zip(batch["path"], batch["content"]):
             archive = zipfile.ZipFile(io.BytesIO(content.as_py()))

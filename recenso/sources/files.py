@@ -10,8 +10,18 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _on_file_system(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, so that two spellings of one place compare equal."""
+    located, file_system = _on_file_system(spark, path)
+    return file_system.makeQualified(located).toString().rstrip("/")
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a glob pattern, in order; none if the folder is missing."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal(folder)}/{pattern}")
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-    return sorted(status.getPath().toString() for status in found)
+    glob, file_system = _on_file_system(spark, f"{literal(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])

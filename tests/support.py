@@ -1,5 +1,6 @@
 """Comparing results."""
 
+import csv
 import math
 from datetime import UTC, datetime
 from pathlib import Path
@@ -36,6 +37,22 @@ def rows_of(result: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
     return [tuple(value.astimezone(UTC) if isinstance(value, datetime) else value for value in row) for row in result]
 
 
+def exported(folder: Path, name: str) -> list[list[str]]:
+    """An export as another tool would read it: the header, then the records of its files in name order."""
+    files = []
+    for part in sorted(Path(folder, f"{name}.csv").glob("part-*.csv")):
+        with part.open(encoding="utf-8", newline="") as text:
+            files.append(list(csv.reader(text, strict=True)))
+    assert all(records[0] == files[0][0] for records in files)
+    return [files[0][0], *(record for records in files for record in records[1:])]
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it stands after running."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [float(f"{value:.7g}") if isinstance(value, float) else -math.inf for value in row]
