@@ -7,15 +7,16 @@ from recenso.plans.analysis.income import (
     income_variance_decomposition,
     missing_income_imputation,
 )
-from recenso.plans.analysis.population import age_structure, illiteracy_by_age
+from recenso.plans.analysis.population import age_structure, illiteracy_by_age, smoothed_illiteracy
 from recenso.plans.analysis.services import (
     sanitation_income_correlation,
     service_coverage_urban_rural,
     services_by_income_decile,
     sewer_deficit_priority,
+    sewer_segregation,
 )
 from recenso.plans.analysis.territory import approx_distinct_territories, comparable_areas, territory_rollup
-from recenso.plans.analysis.vulnerability import sector_vulnerability_ranking
+from recenso.plans.analysis.vulnerability import sector_vulnerability_ranking, vulnerability_rank_stability
 from recenso.plans.learning.estimates import income_prediction, sewer_gap_classifier
 from recenso.plans.learning.neighbourhoods import similar_neighbourhoods, vulnerability_pca
 from recenso.plans.learning.typology import sector_typology
@@ -34,17 +35,20 @@ from recenso.plans.load.national import csv_report_sink, model_quarantine, natio
 from recenso.plans.load.refresh import full_refresh, national_refresh
 from recenso.plans.load.staging import staging_load
 from recenso.plans.quality.audits import (
+    cross_file_consistency,
     income_outlier_sectors,
     indicator_coverage,
     neighbourhood_identity_audit,
     territory_name_conflicts,
 )
-from recenso.plans.quality.cells import dictionary_projection, parse_failure_audit
+from recenso.plans.quality.cells import dictionary_projection, parse_failure_audit, withheld_cell_exposure
 from recenso.plans.quality.constraint_checks import (
     check_foreign_key,
     check_not_null,
     check_primary_key,
     check_row_predicate,
+    load_readiness,
+    sector_key_repairs,
 )
 from recenso.plans.quality.load_checks import model_row_counts, sectors_missing_data, staging_row_counts
 from recenso.plans.reports.municipal import (
@@ -81,6 +85,7 @@ __all__ = [
     "check_row_predicate",
     "clipped_income_baseline",
     "comparable_areas",
+    "cross_file_consistency",
     "csv_report_sink",
     "csv_text_scan",
     "delivery_intake",
@@ -106,6 +111,7 @@ __all__ = [
     "income_variance_decomposition",
     "incremental_vulnerability_refresh",
     "indicator_coverage",
+    "load_readiness",
     "missing_income_imputation",
     "model_load",
     "model_quarantine",
@@ -122,6 +128,7 @@ __all__ = [
     "population_by_regional",
     "sanitation_income_correlation",
     "sanitation_vs_income",
+    "sector_key_repairs",
     "sector_profile",
     "sector_typology",
     "sector_vulnerability_ranking",
@@ -130,7 +137,9 @@ __all__ = [
     "services_by_income_decile",
     "sewer_deficit_priority",
     "sewer_gap_classifier",
+    "sewer_segregation",
     "similar_neighbourhoods",
+    "smoothed_illiteracy",
     "staging_load",
     "staging_row_counts",
     "stream_current_income",
@@ -141,5 +150,7 @@ __all__ = [
     "territory_rollup",
     "vulnerability_index",
     "vulnerability_pca",
+    "vulnerability_rank_stability",
+    "withheld_cell_exposure",
     "zip_csv_scan",
 ]

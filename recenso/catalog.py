@@ -33,13 +33,13 @@ class Source:
 # The seven files of the 2022 census, under the names they are published with.
 TERRITORY = Source("stg_setores_br", "BR_setores_CD2022.csv", PLAIN_CSV)
 DEMOGRAPHY = Source("stg_demografia", "Agregados_por_setores_demografia_BR.csv", ZIPPED_CSV)
-HOUSEHOLDS = Source("stg_domicilio1", "Agregados_por_setores_caracteristicas_domicilio1_BR.csv", ZIPPED_CSV)
+DWELLINGS = Source("stg_domicilio1", "Agregados_por_setores_caracteristicas_domicilio1_BR.csv", ZIPPED_CSV)
 SERVICES = Source("stg_domicilio2", "Agregados_por_setores_caracteristicas_domicilio2_BR.csv", ZIPPED_CSV, "setor")
 RESIDENTS = Source("stg_domicilio3", "Agregados_por_setores_caracteristicas_domicilio3_BR.csv", ZIPPED_CSV, "setor")
 EARNINGS = Source("stg_renda_responsavel", "Agregados_por_setores_renda_responsavel_BR.csv", ZIPPED_CSV)
 READING = Source("stg_alfabetizacao", "Agregados_por_setores_alfabetizacao_BR.csv", ZIPPED_CSV)
 
-SOURCES = (TERRITORY, DEMOGRAPHY, HOUSEHOLDS, SERVICES, RESIDENTS, EARNINGS, READING)
+SOURCES = (TERRITORY, DEMOGRAPHY, DWELLINGS, SERVICES, RESIDENTS, EARNINGS, READING)
 
 # The columns of the territory file that the model reads, besides the sector code.
 TERRITORY_FIELDS = (
@@ -88,7 +88,7 @@ DICTIONARY = (
     Variable(EARNINGS, "v06004", "renda_media_responsavel", "double"),
     Variable(EARNINGS, "v06005", "variancia_renda_responsavel", "double"),
     Variable(EARNINGS, "v06006", "renda_mediana_responsavel", "double"),
-    Variable(HOUSEHOLDS, "v00001", "domicilios_pp_ocupados"),
+    Variable(DWELLINGS, "v00001", "domicilios_pp_ocupados"),
     Variable(SERVICES, "v00111", "agua_rede_geral"),
     Variable(SERVICES, "v00199", "agua_encanada_interna"),
     Variable(SERVICES, "v00201", "agua_nao_encanada"),
@@ -105,6 +105,11 @@ DICTIONARY = (
     Variable(READING, "v00857", "alf_60mais_nao_sabe_ler"),
 )
 
+# The measures that most jobs read: household heads, their mean income, and occupied households.
+HEADS = "responsaveis_domicilio"
+MEAN_INCOME = "renda_media_responsavel"
+HOUSEHOLDS = "domicilios_pp_ocupados"
+
 # The population's age bands with the age at which each starts. The last is open-ended.
 AGE_BANDS = {
     "pop_0_4": 0,
@@ -122,6 +127,18 @@ AGE_BANDS = {
 # The age bands that literacy is counted in.
 LITERACY_BANDS = ("15_29", "30_59", "60mais")
 
+# The counts of a source that must add up: each total, followed by its parts.
+IDENTITIES = {
+    DEMOGRAPHY: {
+        "sex_total": ("pop_total", "pop_masculina", "pop_feminina"),
+        "age_total": ("pop_total", *AGE_BANDS),
+    },
+    READING: {
+        "literate_total": tuple(f"alf_{band}_sabe_ler" for band in ("15mais", *LITERACY_BANDS)),
+        "illiterate_total": tuple(f"alf_{band}_nao_sabe_ler" for band in ("15mais", *LITERACY_BANDS)),
+    },
+}
+
 
 def variables_of(source: Source) -> list[Variable]:
     """The dictionary's variables that come from one source, in model order."""
@@ -202,7 +219,7 @@ def _indicator(name: str, *sources: Source) -> Table:
 
 POPULATION = _indicator("indicador_populacao", DEMOGRAPHY)
 INCOME = _indicator("indicador_renda", EARNINGS)
-SANITATION = _indicator("indicador_saneamento", HOUSEHOLDS, SERVICES)
+SANITATION = _indicator("indicador_saneamento", DWELLINGS, SERVICES)
 LITERACY = _indicator("indicador_alfabetizacao", READING)
 
 DIMENSIONS = (MUNICIPALITY, REGIONAL, NEIGHBOURHOOD, SECTOR)

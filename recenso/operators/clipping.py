@@ -1,7 +1,4 @@
-"""Iterative sigma clipping per group.
-
-The values that a group still keeps always form an interval, so two bounds are its whole state.
-"""
+"""Iterative sigma clipping per group."""
 
 import numpy as np
 import pandas as pd
@@ -9,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recenso.operators.grouping import aggregate, union_all
-from recenso.operators.joins import attach, broadcast_if_small
+from recenso.operators.joins import attach, fits_broadcast
 from recenso.session import materialize
 
 # The most values of one group that a single task is given, as an array of 8 MB.
 TASK_VALUES = 1_000_000
 
-_RESULT = "total bigint, kept bigint, passes int, mean double, stddev double"
-
 
 def sigma_clip(rows: DataFrame, key: str, value: str, deviations: float, task_values: int = TASK_VALUES) -> DataFrame:
     """Drop the values that lie more than `deviations` sample standard deviations from the mean, until none does.
@@ -31,21 +26,22 @@ def sigma_clip(rows: DataFrame, key: str, value: str, deviations: float, task_va
     large = materialize(aggregate(values, [key], total="count(*)").where(f"total > {task_values}"))
     if large.isEmpty():
         return _clip_in_tasks(values, key, deviations)
-    small = _clip_in_tasks(attach(values, large, [key], "left_anti"), key, deviations)
-    return small.unionByName(_clip_by_passes(materialize(attach(values, large, [key], "left_semi")), large, key, deviations))
+    in_tasks = _clip_in_tasks(attach(values, large, [key], "left_anti"), key, deviations)
+    by_passes = _clip_by_passes(materialize(attach(values, large, [key], "left_semi")), large, key, deviations)
+    return in_tasks.unionByName(by_passes)
 
 
 def _clip_in_tasks(values: DataFrame, key: str, deviations: float) -> DataFrame:
     def clip(kept: np.ndarray) -> tuple:
         total, passes = len(kept), 0
         while kept.min() < kept.max():
-            inside = np.abs(kept - kept.mean()) <= deviations * kept.std(ddof=1)
-            if inside.all():
+            extreme = np.abs(kept - kept.mean()) > deviations * kept.std(ddof=1)
+            if not extreme.any():
                 return total, len(kept), passes, kept.mean(), kept.std(ddof=1)
-            kept, passes = kept[inside], passes + 1
+            kept, passes = kept[~extreme], passes + 1
         return total, len(kept), passes, kept[0], 0.0 if len(kept) > 1 else None
 
-    @F.pandas_udf(_RESULT)
+    @F.pandas_udf("total bigint, kept bigint, passes int, mean double, stddev double")
     def clip_each(groups: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(clip, groups), columns=["total", "kept", "passes", "mean", "stddev"])
 
@@ -54,28 +50,27 @@ def _clip_in_tasks(values: DataFrame, key: str, deviations: float) -> DataFrame:
 
 
 def _clip_by_passes(values: DataFrame, groups: DataFrame, key: str, deviations: float) -> DataFrame:
+    """The values that a group keeps always form an interval, so two bounds are its whole state."""
+    few_groups = fits_broadcast(groups)
     bounds = groups.selectExpr(key, "total", "double('-Infinity') AS low", "double('Infinity') AS high")
     settled = []
     while not bounds.isEmpty():
-        kept = attach(values, broadcast_if_small(bounds), [key]).where("value BETWEEN low AND high")
-        state = materialize(
-            aggregate(
-                kept,
-                [key, "total"],
-                kept="count(*)",
-                mean="avg(value)",
-                stddev="stddev_samp(value)",
-                smallest="min(value)",
-                largest="max(value)",
-            ).selectExpr(
-                "*",
-                f"greatest(smallest, mean - {deviations} * stddev) AS low",
-                f"least(largest, mean + {deviations} * stddev) AS high",
-            )
-        )
-        drops_any = "smallest < largest AND (smallest < low OR high < largest)"
-        settled.append(
-            state.where(f"NOT ({drops_any})").selectExpr(key, "total", "kept", f"{len(settled)} AS passes", "mean", "stddev")
+        kept = attach(values, F.broadcast(bounds) if few_groups else bounds, [key]).where("value BETWEEN low AND high")
+        # The bounds never reach past the values still kept, so that a dropped one can't return.
+        low = f"greatest(min(value), avg(value) - {deviations} * stddev_samp(value))"
+        high = f"least(max(value), avg(value) + {deviations} * stddev_samp(value))"
+        state = aggregate(
+            kept,
+            [key, "total"],
+            kept="count(*)",
+            passes=str(len(settled)),
+            mean="avg(value)",
+            stddev="stddev_samp(value)",
+            low=low,
+            high=high,
+            drops_any=f"min(value) < max(value) AND (min(value) < {low} OR {high} < max(value))",
         )
-        bounds = state.where(drops_any).selectExpr(key, "total", "low", "high")
+        state = materialize(state)
+        settled.append(state.where("NOT drops_any").drop("low", "high", "drops_any"))
+        bounds = state.where("drops_any").select(key, "total", "low", "high")
     return union_all(settled)

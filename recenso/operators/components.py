@@ -12,12 +12,12 @@ from recenso.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Turn undirected (graph, node, other) links into (graph, node, root), the root being the component's smallest node.
+    """Turn undirected (graph, node, other) links into (graph, node, root).
 
-    Each `graph` value is a graph of its own. Roots themselves get no row.
+    Each `graph` value is a graph of its own. A component's root is its smallest node, and gets no row itself.
     """
-    edges = links.where("node <> other").selectExpr("graph", "greatest(node, other) AS high", "least(node, other) AS low")
-    edges = materialize(edges.distinct())
+    edges = links.selectExpr("graph", "greatest(node, other) AS high", "least(node, other) AS low")
+    edges = materialize(edges.where("high <> low").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.toDF("graph", "node", "root")

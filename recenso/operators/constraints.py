@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from recenso.catalog import Table
-from recenso.operators.grouping import aggregate, copies_of, union_all
-from recenso.operators.joins import attach
+from recenso.operators.grouping import COPIES, aggregate, copies_of, union_all
+from recenso.operators.joins import attach, enrich
 
 
 class Audit(NamedTuple):
@@ -23,35 +23,28 @@ def audit(tables: Sequence[Table], rows_of: Callable[[Table], DataFrame]) -> dic
     `rows_of` gives the rows of a table or of its parent. Every copy of a repeated key is a
     violation. A null pointer to the parent, like a rule with an unknown result, is none.
     """
-    rows = union_all(_constrained_columns(table, rows_of(table)) for table in tables)
-    parents = list(dict.fromkeys(table.parent for table in tables if table.parent))
-    broken = "broken"
-    if parents:
-        known = union_all(
-            rows_of(parent).selectExpr(f"'{parent.name}' AS parent", f"{parent.key} AS parent_key", "true AS found")
-            for parent in parents
-        )
-        rows = attach(rows, known.distinct(), ["parent", "parent_key"], "left")
-        broken += " OR (parent_key IS NOT NULL AND found IS NULL)"
-    per_key = aggregate(rows, ["tabela", "key"], copies="sum(copies)", faulty=f"sum(IF({broken}, copies, 0))")
-    per_table = aggregate(
-        per_key, ["tabela"], total="sum(copies)", violations="sum(IF(copies > 1 OR key IS NULL, copies, faulty))"
-    )
+    keys = union_all(_faults_per_key(table, rows_of) for table in tables)
+    violations = "sum(IF(copies > 1 OR key IS NULL, copies, faulty))"
+    per_table = aggregate(keys, ["tabela"], total="sum(copies)", violations=violations)
     found = {row.tabela: Audit(row.total, row.violations) for row in per_table.collect()}
     return {table.name: found.get(table.name, Audit()) for table in tables}
 
 
-def _constrained_columns(table: Table, rows: DataFrame) -> DataFrame:
-    faults = [f"({table.check}) <=> false", *(f"{column} IS NULL" for column in table.mandatory)]
-    parent, parent_key = (f"'{table.parent.name}'", table.parent.key) if table.parent else ("''", "string(NULL)")
-    return rows.selectExpr(
-        f"'{table.name}' AS tabela",
-        f"{table.key} AS key",
-        f"{parent} AS parent",
-        f"{parent_key} AS parent_key",
-        f"{copies_of(rows)} AS copies",
-        f"{' OR '.join(faults)} AS broken",
-    )
+def _faults_per_key(table: Table, rows_of: Callable[[Table], DataFrame]) -> DataFrame:
+    """For each key its `copies`, and how many of them are `faulty` in some other way than being repeated."""
+    rows = rows_of(table)
+    faults = [f"NOT ({table.check})", *(f"{column} IS NULL" for column in table.mandatory)]
+    if table.parent:
+        pointer = table.parent.key
+        known = rows_of(table.parent).select(pointer).distinct().selectExpr("*", "true AS has_parent")
+        # Rows that are summarised by this very key have no hot one, and are already partitioned by it.
+        summarised = COPIES in rows.columns and pointer == table.key
+        rows = enrich(rows, [known], pointer) if summarised else attach(rows, known, [pointer], "left")
+        faults.append(f"({pointer} IS NOT NULL AND has_parent IS NULL)")
+    copies = copies_of(rows)
+    faulty = f"IF({' OR '.join(faults)}, {copies}, 0)"
+    counts = aggregate(rows, [table.key], copies=f"sum({copies})", faulty=f"sum({faulty})")
+    return counts.selectExpr(f"'{table.name}' AS tabela", f"{table.key} AS key", "copies", "faulty")
 
 
 def broken_rules(rows: DataFrame, keep: Sequence[str], rules: Mapping[str, str], name: str = "rule") -> DataFrame:

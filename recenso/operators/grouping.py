@@ -23,13 +23,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def smallest_per_key(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """One row per key, each attribute being its own smallest non-null value.
-
-    Spark sorts its input to take the minimum of text. Names repeat on thousands of rows, so they
-    are made distinct by hashing first and only the spellings are sorted.
-    """
-    spellings = rows.selectExpr(*keys, *attributes).distinct()
-    return aggregate(spellings, keys, **{name: f"min({name})" for name in attributes})
+    """One row per key. Each attribute is its own smallest non-null value, so they may come from different rows."""
+    return aggregate(rows, keys, **{name: f"min({name})" for name in attributes})
 
 
 def agreed_per_key(rows: DataFrame, key: str, flag: str, keep: Sequence[str] | None = None) -> DataFrame:
@@ -60,5 +55,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(tabela, registros) for every table, 0 for an empty one, counted in a single stage."""
     spark = next(iter(tables.values())).sparkSession
     zeros = summary_frame(spark, [(name, 0) for name in tables], "tabela string, registros bigint").coalesce(1)
-    tagged = [rows.selectExpr(f"'{name}' AS tabela", f"{copies_of(rows)} AS registros") for name, rows in tables.items()]
+    tagged = [
+        rows.selectExpr(f"'{name}' AS tabela", f"{copies_of(rows)} AS registros") for name, rows in tables.items()
+    ]
     return aggregate(union_all([zeros, *tagged]), ["tabela"], registros="sum(registros)")

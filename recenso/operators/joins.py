@@ -10,7 +10,7 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a `lookup` that has one row per key. Null keys match each other.
+    """Join `rows` to a `lookup` that has one row per key, of the same types. Null keys match each other.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle and nothing downstream relies on the join's partitioning. A plain join to an aggregate

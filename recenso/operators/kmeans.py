@@ -58,9 +58,13 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> str:
     return f"int(array_position({distances}, array_min({distances}))) - 1"
 
 
-def _lloyd_step(points: DataFrame, features: Sequence[str], centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, int]:
+def _lloyd_step(
+    points: DataFrame, features: Sequence[str], centres: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray, int]:
     """The means of the non-empty clusters around `centres`, and how many rows had another cluster around `earlier`."""
-    assigned = points.selectExpr(*features, f"{_nearest(features, centres)} AS cluster", f"{_nearest(features, earlier)} AS was")
+    assigned = points.selectExpr(
+        *features, f"{_nearest(features, centres)} AS cluster", f"{_nearest(features, earlier)} AS was"
+    )
     mean = f"array({', '.join(f'avg({name})' for name in features)})"
     clusters = sorted(aggregate(assigned, ["cluster"], mean=mean, moved="count_if(cluster <> was)").collect())
     return np.array([cluster.mean for cluster in clusters]), sum(cluster.moved for cluster in clusters)
@@ -80,8 +84,8 @@ def _with_farthest_points(points: DataFrame, features: Sequence[str], centres: n
 def _seed_centres(points: DataFrame, key: str, features: Sequence[str], k: int, count: int) -> np.ndarray:
     # Far points are drawn more readily. For standardised features the chances add up to `SEED_SAMPLE` at most.
     remoteness = f"({' + '.join(f'{name} * {name}' for name in features)}) / {len(features)}"
-    drawn = points.selectExpr(key, *features, f"least(1D, {number(SEED_SAMPLE / count / 2)} * (1 + {remoteness})) AS chance")
-    sample = drawn.where(f"{uniform_hash(key)} < chance").drop(key).toArrow()
+    chance = f"least(1D, {number(SEED_SAMPLE / count / 2)} * (1 + {remoteness}))"
+    sample = points.where(f"{uniform_hash(key)} < {chance}").selectExpr(*features, f"{chance} AS chance").toArrow()
     sample, copies = np.unique(np.column_stack(sample.columns), axis=0, return_counts=True)
     sample, weights = sample[:, :-1], copies / sample[:, -1]
 
@@ -90,7 +94,9 @@ def _seed_centres(points: DataFrame, key: str, features: Sequence[str], k: int,
     return _with_farthest_points(points, features, centres, k)
 
 
-def _fit_sample(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _fit_sample(
+    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and centres of weighted k-means on distinct points, from a k-means++ start."""
     if len(sample) <= k:
         return 0.0, sample

@@ -20,6 +20,7 @@ from recenso.operators.kdtree import KdTree
 from recenso.operators.ordered import top_per_group
 from recenso.session import materialize
 
+# Tasks receive these functions by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_POINTS = 2048
@@ -42,9 +43,9 @@ def nearest_outside_group(
     # there were that many. So a crowd of copies is searched once, and shares the answer afterwards.
     distinct = top_per_group(points, ["location", group], key, k).drop("ranking")
     distinct = top_per_group(distinct, ["location"], key, 2 * k)
-    searched = materialize(distinct.selectExpr("location", f"xxhash64({group}) AS owner", f"struct({', '.join(key)}) AS peer"))
+    searched = distinct.selectExpr("location", f"xxhash64({group}) AS owner", f"struct({', '.join(key)}) AS peer")
 
-    matches = _search(searched, k, cell_points).selectExpr("location", "explode(matches) AS match")
+    matches = _search(materialize(searched), k, cell_points).selectExpr("location", "explode(matches) AS match")
     nearby = aggregate(matches, ["location"], matches="sort_array(collect_set(match))")
     eligible = f"slice(filter(matches, match -> NOT match.peer.{group} <=> {group}), 1, {k})"
     ranked = attach(points, nearby, ["location"]).selectExpr(*key, f"posexplode({eligible}) AS (place, match)")
@@ -91,7 +92,8 @@ def _visits(points: DataFrame) -> PandasCogroupedOps:
     )
     visitors = visitors.join(loads, "cell").where("NOT owner <=> sole_owner")
     visitors = visitors.selectExpr("cell", "pmod(xxhash64(location), tasks) AS task", "location", "owner", "radius")
-    hosts = points.join(loads, "cell").selectExpr("cell", "explode(sequence(0, tasks - 1))", "location", "owner", "peer")
+    hosts = points.join(loads, "cell")
+    hosts = hosts.selectExpr("cell", "explode(sequence(0, tasks - 1))", "location", "owner", "peer")
     # Naming the columns anew lets Spark tell them from the visitors', which come from the same rows.
     hosts = hosts.toDF("cell", "task", "location", "owner", "peer")
     return visitors.groupBy("cell", "task").cogroup(hosts.groupBy("cell", "task"))

@@ -1,4 +1,4 @@
-"""Running sums, exact medians and top rows per group, for groups of any size.
+"""Running sums, ranks, exact medians and top rows per group, for groups of any size.
 
 A window, like Spark's exact `percentile`, takes a whole group into one task. Here the rows are
 cut into ordered slices of even size instead, and only the slices' totals meet.
@@ -66,6 +66,13 @@ def running_sums(
     return slices.join(F.broadcast(cut_groups), ["_slice", "_group"], "left").selectExpr(*rows.columns, *results)
 
 
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, descending: bool = False) -> DataFrame:
+    """One row per group and distinct value, with the `first_rank` and `last_rank`, from 1, of the rows that hold it."""
+    counts = aggregate(rows, [*keys, value], n="count(*)")
+    ranked = running_sums(counts, keys, [f"{value} DESC" if descending else value], ["n"])
+    return ranked.selectExpr(*keys, value, "n_before + 1 AS first_rank", "n_before + n AS last_rank")
+
+
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, sums: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -90,7 +97,8 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], li
     rows per task. Longer lists are numbered through slices.
     """
     if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} {_order_by(order)}) AS ranking")
+        group = f"PARTITION BY {', '.join(keys)} {_order_by(order)}"
+        ranked = rows.selectExpr("*", f"row_number() OVER ({group}) AS ranking")
     else:
         counted = running_sums(rows.selectExpr("*", "1L AS place"), keys, order, ["place"])
         ranked = counted.selectExpr(*rows.columns, "try_cast(place_before + 1 AS int) AS ranking")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recenso.catalog import INCOME
+from recenso.catalog import HEADS, INCOME, MEAN_INCOME
 from recenso.functions.arithmetic import all_positive, known_mean
 from recenso.model.census import Census
 from recenso.model.territory import MUNICIPALITY_KEY, REGIONAL_KEY
@@ -20,7 +20,7 @@ QUANTILE_ACCURACY = 10_000
 def _sector_incomes(spark: SparkSession, staging_dir: str, *names: str) -> DataFrame:
     """The valid sectors, with their mean `income` and the number of `heads` behind it."""
     profile = Census(spark, staging_dir).profile(INCOME, names=names)
-    return profile.withColumnsRenamed({"renda_media_responsavel": "income", "responsaveis_domicilio": "heads"})
+    return profile.withColumnsRenamed({MEAN_INCOME: "income", HEADS: "heads"})
 
 
 def income_variance_decomposition(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -64,9 +64,9 @@ def income_gini(spark: SparkSession, staging_dir: str) -> DataFrame:
         "stack(3, 'municipio', cd_municipio, 'uf', cd_uf, 'pais', NULL) AS (level, code)", "income", "heads"
     )
     incomes = aggregate(in_units, [*unit, "income"], sectors="count(*)", heads="sum(heads)")
-    ranked = running_sums(incomes.selectExpr("*", "heads * income AS earnings"), unit, ["income"], ["heads", "earnings"])
+    incomes = incomes.selectExpr("*", "heads * income AS earnings")
     return aggregate(
-        ranked,
+        running_sums(incomes, unit, ["income"], ["heads", "earnings"]),
         unit,
         qtd_setores="sum(sectors)",
         renda_media="sum(earnings) / sum(heads)",

@@ -1,19 +1,21 @@
 """Who lives where: age and literacy."""
 
+import math
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recenso.catalog import AGE_BANDS, LITERACY, LITERACY_BANDS, POPULATION
-from recenso.functions.arithmetic import ratio, wide
+from recenso.functions.arithmetic import ratio, weighted_mean, wide
 from recenso.model.census import Census
-from recenso.model.territory import REGIONAL_KEY
+from recenso.model.indicators import illiteracy
+from recenso.model.territory import MUNICIPALITY_KEY, REGIONAL_KEY
 from recenso.operators.grouping import aggregate
-from recenso.operators.joins import with_totals
+from recenso.operators.joins import attach, with_totals
 from recenso.session import materialize
 
 
-def _aged(start: int, end: int = 200) -> str:
+def _aged(start: int, end: float = math.inf) -> str:
     """The sum of the bands that begin at `start` or later and before `end`."""
     return "(" + (" + ".join(band for band, age in AGE_BANDS.items() if start <= age < end) or "0") + ")"
 
@@ -28,7 +30,7 @@ def age_structure(spark: SparkSession, staging_dir: str) -> DataFrame:
     sectors = Census(spark, staging_dir).profile(POPULATION).where(" AND ".join(f"{name} >= 0" for name in counts))
     totals = aggregate(
         sectors,
-        ["cd_municipio"],
+        MUNICIPALITY_KEY,
         qtd_setores="count(*)",
         **{name: wide(f"try_sum({name})") for name in counts},
     )
@@ -69,5 +71,41 @@ def illiteracy_by_age(spark: SparkSession, staging_dir: str) -> DataFrame:
         " + ".join(f"weight_{band}" for band in rates),
     )
     return with_totals(regionals, age_mix).selectExpr(
-        *REGIONAL_KEY, *(f"{rate} AS rate_{band}" for band, rate in rates.items()), f"{standardised} AS standardised_rate"
+        *REGIONAL_KEY,
+        *(f"{rate} AS rate_{band}" for band, rate in rates.items()),
+        f"{standardised} AS standardised_rate",
+    )
+
+
+def smoothed_illiteracy(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Each sector's illiteracy, drawn towards its municipality's as far as its few people leave it to chance.
+
+    On a map of crude rates the extremes are mostly tiny sectors. This is the empirical Bayes
+    estimate of Marshall (1991); `own_weight` is the part that the sector's crude rate has in it.
+    """
+    sectors = Census(spark, staging_dir).profile(LITERACY)
+    sectors = sectors.where("alf_15mais_sabe_ler >= 0 AND alf_15mais_nao_sabe_ler >= 0").selectExpr(
+        "cd_setor",
+        "cd_municipio",
+        "double(alf_15mais_sabe_ler) + alf_15mais_nao_sabe_ler AS people",
+        f"{illiteracy()} AS crude_rate",
+    )
+    sectors = materialize(sectors.where("people > 0"))
+    moments = aggregate(
+        sectors,
+        MUNICIPALITY_KEY,
+        municipal_rate=weighted_mean("crude_rate", "people"),
+        mean_square=weighted_mean("crude_rate * crude_rate", "people"),
+        mean_people="avg(people)",
+    )
+    # The variance between sectors that is left once sampling noise is taken out.
+    between = "greatest(mean_square - municipal_rate * municipal_rate - municipal_rate / mean_people, 0)"
+    own_weight = f"coalesce({ratio(between, f'{between} + municipal_rate / people')}, 0)"
+    return attach(sectors, moments, MUNICIPALITY_KEY, "left").selectExpr(
+        "cd_setor",
+        "cd_municipio",
+        "crude_rate",
+        "municipal_rate",
+        f"{own_weight} AS own_weight",
+        f"municipal_rate + {own_weight} * (crude_rate - municipal_rate) AS smoothed_rate",
     )

@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recenso.catalog import INCOME, SANITATION, SERVICES, variables_of
+from recenso.catalog import HEADS, HOUSEHOLDS, INCOME, MEAN_INCOME, SANITATION, SERVICES, variables_of
 from recenso.functions.arithmetic import all_positive, ratio, wide
 from recenso.model.census import Census
+from recenso.model.indicators import sewer_share
 from recenso.operators.grouping import aggregate
 from recenso.operators.joins import attach
-from recenso.operators.ordered import running_sums
+from recenso.operators.ordered import running_sums, value_ranks
 from recenso.session import materialize
 
-HOUSEHOLDS = "domicilios_pp_ocupados"
-MEAN_INCOME = "renda_media_responsavel"
-
 
 def service_coverage_urban_rural(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The share of households with each service in a municipality's urban, rural and unclassified sectors.
@@ -76,6 +74,25 @@ def sewer_deficit_priority(spark: SparkSession, staging_dir: str) -> DataFrame:
     )
 
 
+def sewer_segregation(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """How far each municipality's households without a sewer live apart from those with one.
+
+    Duncan's dissimilarity index is 0 if all sectors have the same coverage, and 1 if each is either
+    fully served or not at all; then works in a few places close the gap. It is null without both kinds.
+    """
+    sectors = Census(spark, staging_dir).profile(SANITATION).where(f"esgoto_rede_geral BETWEEN 0 AND {HOUSEHOLDS}")
+    kinds = ["double(esgoto_rede_geral) AS served", f"double({HOUSEHOLDS} - esgoto_rede_geral) AS unserved"]
+    sectors = materialize(sectors.where(f"{HOUSEHOLDS} > 0").selectExpr("cd_municipio", *kinds))
+    totals = aggregate(sectors, ["cd_municipio"], all_served="sum(served)", all_unserved="sum(unserved)")
+    return aggregate(
+        attach(sectors, totals, ["cd_municipio"], "left"),
+        ["cd_municipio"],
+        qtd_setores="count(*)",
+        unserved_share="sum(unserved) / sum(served + unserved)",
+        dissimilarity=f"sum(abs({ratio('served', 'all_served')} - {ratio('unserved', 'all_unserved')})) / 2",
+    )
+
+
 def sanitation_income_correlation(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Pearson's and Spearman's correlation of income and sewer coverage over each municipality's sectors.
 
@@ -83,17 +100,16 @@ def sanitation_income_correlation(spark: SparkSession, staging_dir: str) -> Data
     """
     sectors = Census(spark, staging_dir).profile(INCOME, SANITATION)
     sectors = materialize(
-        sectors.where(all_positive(HOUSEHOLDS, "responsaveis_domicilio", MEAN_INCOME))
+        sectors.where(all_positive(HOUSEHOLDS, HEADS, MEAN_INCOME))
         .where("esgoto_rede_geral IS NOT NULL")
-        .selectExpr("cd_municipio", f"{MEAN_INCOME} AS income", f"{ratio('esgoto_rede_geral', HOUSEHOLDS)} AS coverage")
+        .selectExpr("cd_municipio", f"{MEAN_INCOME} AS income", f"{sewer_share()} AS coverage")
     )
-    # Both variables are ranked in one pass over their distinct values, which share the mean of their ranks.
-    group = ["cd_municipio", "variable"]
-    values = aggregate(sectors.unpivot("cd_municipio", None, "variable", "value"), [*group, "value"], n="count(*)")
-    ranks = running_sums(values, group, ["value"], ["n"]).selectExpr(*group, "value", "n_before + (n + 1) / 2 AS rank")
+    # Both variables are ranked in one pass over their distinct values. Equal values share their mean rank.
+    values = sectors.unpivot("cd_municipio", None, "variable", "value")
+    ranks = value_ranks(values, ["cd_municipio", "variable"], "value")
     for variable in ("income", "coverage"):
         own = ranks.where(f"variable = '{variable}'").selectExpr(
-            "cd_municipio", f"value AS {variable}", f"rank AS {variable}_rank"
+            "cd_municipio", f"value AS {variable}", f"(first_rank + last_rank) / 2 AS {variable}_rank"
         )
         sectors = attach(sectors, own, ["cd_municipio", variable], "left")
 

@@ -8,7 +8,8 @@ WITH in_units AS (
         unnest([[cd_municipio, id_bairro], [cd_municipio, cd_regional], [cd_municipio], []]) AS unit
     FROM sector_profile
 ), offers AS (
-    SELECT *, count(weight) OVER enclosing AS donors, sum(weight * income) OVER enclosing / sum(weight) OVER enclosing AS mean
+    SELECT *, count(weight) OVER enclosing AS donors,
+        sum(weight * income) OVER enclosing / sum(weight) OVER enclosing AS mean
     FROM in_units
     WINDOW enclosing AS (PARTITION BY level, unit)
 )

@@ -6,8 +6,10 @@ WITH taken AS (
 ), ranked AS (
     SELECT
         *,
-        rank() OVER (PARTITION BY cd_municipio ORDER BY x) + (count(*) OVER (PARTITION BY cd_municipio, x) - 1) / 2 AS rx,
-        rank() OVER (PARTITION BY cd_municipio ORDER BY y) + (count(*) OVER (PARTITION BY cd_municipio, y) - 1) / 2 AS ry
+        rank() OVER (PARTITION BY cd_municipio ORDER BY x)
+            + (count(*) OVER (PARTITION BY cd_municipio, x) - 1) / 2 AS rx,
+        rank() OVER (PARTITION BY cd_municipio ORDER BY y)
+            + (count(*) OVER (PARTITION BY cd_municipio, y) - 1) / 2 AS ry
     FROM taken
 )
 SELECT cd_municipio, qtd_setores, if(defined, plain, NULL) AS pearson, if(defined, of_ranks, NULL) AS spearman

@@ -1,7 +1,8 @@
 -- uses: sector_profile
 SELECT
     cd_municipio,
-    CASE upper(trim(situacao, ' ')) WHEN 'URBANA' THEN 'urbana' WHEN 'RURAL' THEN 'rural' ELSE 'desconhecida' END AS zone,
+    CASE upper(trim(situacao, ' '))
+        WHEN 'URBANA' THEN 'urbana' WHEN 'RURAL' THEN 'rural' ELSE 'desconhecida' END AS zone,
     service,
     count(*) AS qtd_setores,
     sum(domicilios_pp_ocupados)::bigint AS households,

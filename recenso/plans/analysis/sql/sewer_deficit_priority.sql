@@ -1,6 +1,7 @@
 -- uses: sector_profile
 WITH deficits AS (
-    SELECT cd_uf, cd_municipio, id_bairro, sum(greatest(domicilios_pp_ocupados - esgoto_rede_geral, 0))::bigint AS deficit
+    SELECT
+        cd_uf, cd_municipio, id_bairro, sum(greatest(domicilios_pp_ocupados - esgoto_rede_geral, 0))::bigint AS deficit
     FROM sector_profile
     WHERE domicilios_pp_ocupados > 0 AND esgoto_rede_geral >= 0
     GROUP BY ALL

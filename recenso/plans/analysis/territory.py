@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recenso.catalog import INCOME, POPULATION, SANITATION, TERRITORY, UNKNOWN_NEIGHBOURHOOD, UNKNOWN_REGIONAL
+from recenso.catalog import (
+    HEADS,
+    HOUSEHOLDS,
+    INCOME,
+    MEAN_INCOME,
+    POPULATION,
+    SANITATION,
+    TERRITORY,
+    UNKNOWN_NEIGHBOURHOOD,
+    UNKNOWN_REGIONAL,
+)
 from recenso.functions.arithmetic import all_positive, ratio, wide
 from recenso.functions.text import is_filled
 from recenso.model.census import Census
@@ -24,19 +34,20 @@ def territory_rollup(spark: SparkSession, staging_dir: str) -> DataFrame:
     Sectors are summed to neighbourhoods first, so only those are repeated for the five levels.
     """
     census = Census(spark, staging_dir)
-    heads = f"IF({all_positive('responsaveis_domicilio', 'renda_media_responsavel')}, responsaveis_domicilio, NULL)"
+    heads = f"IF({all_positive(HEADS, MEAN_INCOME)}, {HEADS}, NULL)"
     terms = {
         "sectors": "1",
         "residents": wide("pop_total"),
-        "households": wide("domicilios_pp_ocupados"),
+        "households": wide(HOUSEHOLDS),
         "area": "area_km2",
         "heads": heads,
-        "earnings": f"{heads} * renda_media_responsavel",
+        "earnings": f"{heads} * {MEAN_INCOME}",
     }
     sums = {name: f"sum({term})" for name, term in terms.items()}
-    neighbourhoods = census.with_names(aggregate(census.profile(POPULATION, INCOME, SANITATION), PLACE, **sums), ["cd_uf"])
+    neighbourhoods = aggregate(census.profile(POPULATION, INCOME, SANITATION), PLACE, **sums)
     level = "array('bairro', 'regional', 'municipio', 'uf', 'pais')[bit_count(grouping_id())] AS level"
-    units = neighbourhoods.rollup("cd_uf", *PLACE).agg(F.expr(level), *(F.expr(f"sum({name}) AS {name}") for name in terms))
+    totals = [F.sum(name).alias(name) for name in terms]
+    units = census.with_names(neighbourhoods, ["cd_uf"]).rollup("cd_uf", *PLACE).agg(F.expr(level), *totals)
     return units.selectExpr(
         "level",
         "cd_uf",
@@ -60,10 +71,9 @@ def comparable_areas(spark: SparkSession, staging_dir: str) -> DataFrame:
 
     # Linking each of a neighbourhood's sub-districts to the first connects them without forming all pairs.
     neighbourhood = ["cd_municipio", "cd_bairro"]
-    spanning = aggregate(
-        pieces.where(f"cd_bairro <> '{UNKNOWN_NEIGHBOURHOOD}'"), neighbourhood, first="min(cd_regional)", spans="count(*)"
-    ).where("spans > 1")
-    links = attach(pieces, spanning, neighbourhood).selectExpr("cd_municipio AS graph", "cd_regional AS node", "first AS other")
+    known = pieces.where(f"cd_bairro <> '{UNKNOWN_NEIGHBOURHOOD}'")
+    spanning = aggregate(known, neighbourhood, other="min(cd_regional)", spans="count(*)").where("spans > 1")
+    links = attach(known, spanning, neighbourhood).selectExpr("cd_municipio AS graph", "cd_regional AS node", "other")
     linked = connected_components(links).toDF(*REGIONAL_KEY, "area_id")
 
     regionals = attach(aggregate(pieces, REGIONAL_KEY, sectors="sum(sectors)"), linked, REGIONAL_KEY, "left")
@@ -89,9 +99,11 @@ def approx_distinct_territories(spark: SparkSession, staging_dir: str) -> DataFr
         registros="count(*)",
         **{name: f"theta_sketch_agg({code}, {SKETCH_BITS})" for name, code in codes.items()},
     )
-    return aggregate(
-        states.selectExpr("stack(2, 'uf', cd_uf, 'pais', NULL) AS (level, cd_uf)", "registros", *codes),
-        ["level", "cd_uf"],
-        registros="sum(registros)",
-        **{name: f"theta_sketch_estimate(theta_union_agg({name}, {SKETCH_BITS}))" for name in codes},
+    country = aggregate(
+        states,
+        [],
+        registros="coalesce(sum(registros), 0)",
+        **{name: f"theta_union_agg({name}, {SKETCH_BITS})" for name in codes},
     )
+    figures = ["registros", *(f"theta_sketch_estimate({name}) AS {name}" for name in codes)]
+    return states.selectExpr("'uf' AS level", "cd_uf", *figures).union(country.selectExpr("'pais'", "NULL", *figures))

@@ -1,35 +1,47 @@
-"""Vulnerability sector by sector, which shows the pockets that a neighbourhood's average hides."""
+"""Rankings by vulnerability."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recenso.catalog import INCOME, LITERACY, SANITATION
+from recenso.catalog import HEADS, HOUSEHOLDS, INCOME, LITERACY, MEAN_INCOME, SANITATION
 from recenso.functions.arithmetic import round_scaled
 from recenso.model.census import Census
 from recenso.model.indicators import illiteracy, sewer_share
-from recenso.operators.ordered import running_sums
-from recenso.operators.scores import composite_score
-from recenso.plans.reports.measures import VULNERABILITY_MIN_HOUSEHOLDS, VULNERABILITY_SIGNS
+from recenso.operators.grouping import aggregate
+from recenso.operators.joins import attach
+from recenso.operators.ordered import running_sums, value_ranks
+from recenso.operators.scores import composite_score, standardise
+from recenso.plans.reports.measures import (
+    NEIGHBOURHOOD_KEY,
+    VULNERABILITY_MIN_HOUSEHOLDS,
+    VULNERABILITY_SIGNS,
+    vulnerability_indicators,
+)
+from recenso.session import materialize
 
 
 def sector_vulnerability_ranking(
     spark: SparkSession, staging_dir: str, min_households: int = VULNERABILITY_MIN_HOUSEHOLDS
 ) -> DataFrame:
-    """Every sector's vulnerability against one national baseline, with its rank from 1 and its decile."""
+    """Every sector's vulnerability against one national baseline, with its rank from 1 and its decile.
+
+    This shows the pockets that a neighbourhood's average hides.
+    """
     sectors = (
         Census(spark, staging_dir)
         .profile(INCOME, SANITATION, LITERACY)
-        .where(f"domicilios_pp_ocupados >= {min_households} AND responsaveis_domicilio > 0")
+        .where(f"{HOUSEHOLDS} >= {min_households} AND {HEADS} > 0")
         .selectExpr(
             "cd_setor",
             "cd_municipio",
-            "renda_media_responsavel AS income",
+            f"{MEAN_INCOME} AS income",
             f"{sewer_share()} AS sewer",
             f"{illiteracy()} AS illiteracy",
         )
         .dropna(subset=list(VULNERABILITY_SIGNS))
     )
     scored = composite_score(sectors, VULNERABILITY_SIGNS, "score").where("score IS NOT NULL")
-    scored = scored.selectExpr("cd_setor", "cd_municipio", f"{round_scaled('score', 2)} AS indice_vulnerabilidade", "1L AS place")
+    index = f"{round_scaled('score', 2)} AS indice_vulnerabilidade"
+    scored = scored.selectExpr("cd_setor", "cd_municipio", index, "1L AS place")
     return running_sums(scored, [], ["indice_vulnerabilidade DESC", "cd_setor"], ["place"]).selectExpr(
         "cd_setor",
         "cd_municipio",
@@ -37,3 +49,26 @@ def sector_vulnerability_ranking(
         "place_before + 1 AS ranking",
         "int(1 + (10 * place_before) DIV place_total) AS decile",
     )
+
+
+def vulnerability_rank_stability(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Each neighbourhood's vulnerability rank in its municipality, and its rank with each indicator left out.
+
+    A priority that holds in all four doesn't rest on a single figure. Equal rounded scores share a rank.
+    """
+    profile = Census(spark, staging_dir).profile(INCOME, SANITATION, LITERACY, names=["nm_bairro"])
+    indicators = list(VULNERABILITY_SIGNS)
+    scores = standardise(vulnerability_indicators(profile, NEIGHBOURHOOD_KEY), indicators, ["cd_municipio"])
+
+    left_out = {"ranking": None} | {f"ranking_without_{name}": name for name in indicators}
+    variants = []
+    for variant, omitted in left_out.items():
+        total = " + ".join(f"{sign} * z_{name}" for name, sign in VULNERABILITY_SIGNS.items() if name != omitted)
+        variants.append(f"'{variant}', {round_scaled(total, 2)}")
+    scored = scores.dropna(subset=[f"z_{name}" for name in indicators]).selectExpr(
+        *NEIGHBOURHOOD_KEY, f"stack({len(variants)}, {', '.join(variants)}) AS (variant, score)"
+    )
+    scored, group = materialize(scored), ["cd_municipio", "variant"]
+    ranked = attach(scored, value_ranks(scored, group, "score", descending=True), [*group, "score"])
+    ranks = {variant: f"max(IF(variant = '{variant}', first_rank, NULL))" for variant in left_out}
+    return aggregate(ranked, NEIGHBOURHOOD_KEY, **ranks)

@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from recenso.catalog import AGE_BANDS, INDICATORS, LITERACY_BANDS, SERVICES, variables_of
+from recenso.catalog import HOUSEHOLDS, INDICATORS, LITERACY_BANDS, MEAN_INCOME, SERVICES, variables_of
 from recenso.functions.arithmetic import clamp, number, ratio, ratio_of_sums, uniform_hash
 from recenso.model.census import Census
 from recenso.model.indicators import illiteracy
@@ -25,7 +25,6 @@ TEST_SHARE = 0.2
 INCOME_QUALITY_EXPORT = Export("income_prediction_quality", ("test_sectors",))
 SEWER_QUALITY_EXPORT = Export("sewer_gap_quality", ("test_sectors",))
 
-_HOUSEHOLDS = "domicilios_pp_ocupados"
 _RIDGE = 0.001
 
 
@@ -37,26 +36,28 @@ def _share(part: str, whole: str) -> str:
 _PEOPLE_FEATURES = {
     "urban": "double(lower(trim(situacao)) = 'urbana')",
     "log_density": f"ln({clamp(ratio('pop_total', 'area_km2'), 0.01, 1e6)})",
-    "log_household_size": f"ln({clamp(ratio('pop_total', _HOUSEHOLDS), 1, 10)})",
+    "log_household_size": f"ln({clamp(ratio('pop_total', HOUSEHOLDS), 1, 10)})",
     "illiteracy": clamp(illiteracy(), 0, 1),
 }
 _INCOME_FEATURES = {
     **_PEOPLE_FEATURES,
     **{f"illiteracy_{band}": clamp(illiteracy(band), 0, 1) for band in LITERACY_BANDS},
-    **{f"share_{band}": _share(band, "pop_total") for band in AGE_BANDS},
-    **{f"share_{service.name}": _share(service.name, _HOUSEHOLDS) for service in variables_of(SERVICES)},
+    "children": _share("double(pop_0_4) + pop_5_9 + pop_10_14", "pop_total"),
+    "elderly": _share("double(pop_60_69) + pop_70_mais", "pop_total"),
+    **{f"share_{service.name}": _share(service.name, HOUSEHOLDS) for service in variables_of(SERVICES)},
 }
-_SEWER_FEATURES = {**_PEOPLE_FEATURES, "log_income": clamp("ln(renda_media_responsavel)", 0, 15)}
+_SEWER_FEATURES = {**_PEOPLE_FEATURES, "log_income": clamp(f"ln({MEAN_INCOME})", 0, 15)}
 
 
 def income_prediction(spark: SparkSession, staging_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every inhabited sector's income as predicted by a ridge regression of log income on its people and services."""
-    observed = "IF(renda_media_responsavel > 0, renda_media_responsavel, NULL)"
+    observed = f"IF({MEAN_INCOME} > 0, {MEAN_INCOME}, NULL)"
     sectors = _examples(spark, staging_dir, f"ln({observed})", _INCOME_FEATURES, f"{observed} AS observed")
     regression = LinearRegression(solver="normal", regParam=_RIDGE)
+    log_income = _fit(sectors, list(_INCOME_FEATURES), regression, link=lambda linear: linear)
     # Beyond these bounds the exponential is no longer a positive, finite double.
-    estimate = _fit(sectors, list(_INCOME_FEATURES), regression, lambda linear: f"least(greatest({linear}, -700), 700)")
-    predicted = sectors.selectExpr("cd_setor", "split", "observed", f"exp({estimate}) AS predicted")
+    income = f"exp(least(greatest({log_income}, -700), 700))"
+    predicted = sectors.selectExpr("cd_setor", "split", "observed", f"{income} AS predicted")
 
     quality = aggregate(
         predicted.where("split = 'test'"),
@@ -75,12 +76,13 @@ def sewer_gap_classifier(spark: SparkSession, staging_dir: str, output_dir: str
     Sewers are laid by area, so the other training sectors of the neighbourhood and of the
     municipality count as evidence, besides the sector's own people and income.
     """
-    underserved = f"esgoto_rede_geral < {_HOUSEHOLDS} / 2"
+    underserved = f"esgoto_rede_geral < {HOUSEHOLDS} / 2"
     sectors = _examples(spark, staging_dir, f"double({underserved})", _SEWER_FEATURES, *PLACE)
     surroundings = {"neighbourhood_odds": PLACE, "municipality_odds": MUNICIPALITY_KEY}
     sectors = materialize(_with_local_odds(sectors, surroundings).drop(*PLACE))
     regression = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
-    estimate = _fit(sectors, [*_SEWER_FEATURES, *surroundings], regression, lambda linear: f"1 / (1 + exp(-({linear})))")
+    features = [*_SEWER_FEATURES, *surroundings]
+    estimate = _fit(sectors, features, regression, link=lambda linear: f"1 / (1 + exp(-({linear})))")
     predicted = sectors.selectExpr("cd_setor", "split", "label = 1 AS underserved", f"{estimate} AS probability")
     SEWER_QUALITY_EXPORT.write(_classifier_quality(predicted.where("split = 'test'")), output_dir)
     return predicted
@@ -88,7 +90,7 @@ def sewer_gap_classifier(spark: SparkSession, staging_dir: str, output_dir: str
 
 def _examples(spark: SparkSession, staging_dir: str, label: str, features: Mapping[str, str], *keep: str) -> DataFrame:
     """The sectors that have households, with their `label`, `split` and features."""
-    sectors = Census(spark, staging_dir).profile(*INDICATORS).where(f"{_HOUSEHOLDS} > 0")
+    sectors = Census(spark, staging_dir).profile(*INDICATORS).where(f"{HOUSEHOLDS} > 0")
     held_out = f"{uniform_hash('cd_setor')} < {TEST_SHARE}"
     split = f"CASE WHEN isnull({label}) THEN 'unlabelled' WHEN {held_out} THEN 'test' ELSE 'train' END"
     named = [f"{sql} AS {name}" for name, sql in {"label": label, "split": split, **features}.items()]
@@ -102,12 +104,16 @@ def _with_local_odds(sectors: DataFrame, areas: Mapping[str, Sequence[str]]) ->
         tallies = aggregate(training, key, yes="count_if(label = 1)", no="count_if(label = 0)")
         yes = "coalesce(yes, 0) - int(split = 'train' AND label = 1)"
         no = "coalesce(no, 0) - int(split = 'train' AND label = 0)"
-        sectors = attach(sectors, tallies, key, "left").selectExpr(*sectors.columns, f"ln(({yes} + 1) / ({no} + 1)) AS {name}")
+        odds = f"ln(({yes} + 1) / ({no} + 1)) AS {name}"
+        sectors = attach(sectors, tallies, key, "left").selectExpr(*sectors.columns, odds)
     return sectors
 
 
 def _fit(
-    sectors: DataFrame, features: list[str], regression: LinearRegression | LogisticRegression, link: Callable[[str], str]
+    sectors: DataFrame,
+    features: list[str],
+    regression: LinearRegression | LogisticRegression,
+    link: Callable[[str], str],
 ) -> str:
     """Fit a linear model to the training sectors, and return its estimate of the label as SQL.
 
@@ -119,7 +125,8 @@ def _fit(
     summary = training.selectExpr(
         *(f"struct(avg({name}) AS mean, min({name}) < max({name}) AS varies) AS {name}" for name in columns)
     ).first()
-    centred = {name: f"coalesce({name} - {number(summary[name].mean)}, 0D)" for name in features if summary[name].varies}
+    varying = [name for name in features if summary[name].varies]
+    centred = {name: f"coalesce({name} - {number(summary[name].mean)}, 0D)" for name in varying}
     if not (summary.label.varies and centred):
         return link("0D") if summary.label.mean is None else number(summary.label.mean)
 

@@ -39,7 +39,8 @@ def vulnerability_pca(spark: SparkSession, staging_dir: str) -> DataFrame:
     """
     signed = {name: f"{sign} * z_{name}" for name, sign in VULNERABILITY_SIGNS.items()}
     points = _standardised_neighbourhoods(spark, staging_dir).dropna(subset=[f"z_{name}" for name in signed])
-    moments = points.selectExpr(*(f"coalesce(covar_samp({x}, {y}), 0)" for x, y in product(signed.values(), repeat=2))).first()
+    pairs = product(signed.values(), repeat=2)
+    moments = points.selectExpr(*(f"coalesce(covar_samp({x}, {y}), 0)" for x, y in pairs)).first()
     variances, directions = np.linalg.eigh(np.reshape(tuple(moments), (len(signed), len(signed))))
     weights = directions[:, -1] if directions[:, -1].sum() >= 0 else -directions[:, -1]
     return points.selectExpr(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recenso.catalog import INDICATORS
+from recenso.catalog import HOUSEHOLDS, INDICATORS, MEAN_INCOME
 from recenso.functions.arithmetic import all_positive
 from recenso.model.census import Census
 from recenso.model.indicators import illiteracy, sewer_share
@@ -10,7 +10,7 @@ from recenso.operators.kmeans import k_means
 from recenso.operators.scores import standardise
 
 _FEATURES = {
-    "log_income": "ln(renda_media_responsavel)",
+    "log_income": f"ln({MEAN_INCOME})",
     "log_density": "ln(pop_total / area_km2)",
     "sewer": sewer_share(),
     "illiteracy": illiteracy(),
@@ -25,9 +25,10 @@ def sector_typology(spark: SparkSession, staging_dir: str, types: int = 5) -> Da
     sectors = (
         Census(spark, staging_dir)
         .profile(*INDICATORS)
-        .where(all_positive("renda_media_responsavel", "pop_total", "area_km2", "domicilios_pp_ocupados"))
+        .where(all_positive(MEAN_INCOME, "pop_total", "area_km2", HOUSEHOLDS))
         .selectExpr("cd_setor", *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
         .where("sewer BETWEEN 0 AND 1 AND illiteracy BETWEEN 0 AND 1")
     )
-    points = standardise(sectors, list(_FEATURES)).selectExpr("cd_setor", *(f"coalesce(z_{name}, 0D) AS {name}" for name in _FEATURES))
+    scores = [f"coalesce(z_{name}, 0D) AS {name}" for name in _FEATURES]
+    points = standardise(sectors, list(_FEATURES)).selectExpr("cd_setor", *scores)
     return k_means(points, "cd_setor", list(_FEATURES), types).selectExpr("cd_setor", "cluster_id", "distance")

@@ -26,13 +26,15 @@ def model_load(
     return summary_frame(spark, rows, "tabela string, registros bigint, violations bigint, written boolean")
 
 
-def load_table(spark: SparkSession, staging_dir: str, table: Table, municipality: str, warehouse: str | None) -> DataFrame:
+def load_table(
+    spark: SparkSession, staging_dir: str, table: Table, municipality: str, warehouse: str | None
+) -> DataFrame:
     """Validate one table and replace its stored copy if it passes. Returns its rows either way."""
     warehouse = warehouse or new_folder(spark)
     model = MunicipalModel(spark, staging_dir, municipality)
     result = model.load([table], warehouse)[table.name]
     if result.violations:
-        log.warning("%s was not stored: %d of its %d rows break a constraint", table.name, result.violations, result.rows)
+        log.warning("Not storing %s: %d of %d rows break a constraint", table.name, result.violations, result.rows)
         return model.rows(table)
     return read_table(spark, warehouse, table.name, table.schema)
 

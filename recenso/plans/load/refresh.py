@@ -93,7 +93,8 @@ def _export_municipality(
     }
     writers = {export.name: partial(_export, export, rows, f"{output_dir}/checks") for export, rows in checks.items()}
     for export in municipal.REPORTS:
-        writers[export.name] = partial(_export, export, partial(municipal.report, export, profile), f"{output_dir}/queries")
+        rows = partial(municipal.report, export, profile)
+        writers[export.name] = partial(_export, export, rows, f"{output_dir}/queries")
     return dict(zip(writers, concurrently(spark, writers.values())))
 
 

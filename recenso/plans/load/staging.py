@@ -54,8 +54,7 @@ def column_measures(tables: Mapping[str, DataFrame]) -> DataFrame:
             .selectExpr(f"'{name}' AS tabela", "count(*) AS registros", f"array({figures}) AS figures")
             .withColumn("names", F.lit(rows.columns))
         )
-    return (
-        union_all(measured)
-        .selectExpr("*", "posexplode(names) AS (place, coluna)")
-        .selectExpr("tabela", "coluna", "registros", "figures[place][0] AS filled_cells", "figures[place][1] AS total_chars")
+    columns = union_all(measured).selectExpr("*", "posexplode(names) AS (place, coluna)")
+    return columns.selectExpr(
+        "tabela", "coluna", "registros", "figures[place][0] AS filled_cells", "figures[place][1] AS total_chars"
     )

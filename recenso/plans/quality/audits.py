@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recenso.catalog import INCOME, INDICATORS, TERRITORY, UNKNOWN_NEIGHBOURHOOD
+from recenso.catalog import (
+    AGE_BANDS,
+    HEADS,
+    HOUSEHOLDS,
+    INCOME,
+    INDICATORS,
+    MEAN_INCOME,
+    TERRITORY,
+    UNKNOWN_NEIGHBOURHOOD,
+)
 from recenso.functions.arithmetic import ratio
 from recenso.functions.text import is_filled
 from recenso.model.census import Census
@@ -37,6 +46,29 @@ def indicator_coverage(spark: SparkSession, staging_dir: str) -> DataFrame:
     )
 
 
+def cross_file_consistency(spark: SparkSession, staging_dir: str, tolerance_percent: int = 10) -> DataFrame:
+    """Per municipality, the sectors where two files disagree on residents, households or adults.
+
+    Many of them in one place suggest files from different releases, or rows filed under the wrong
+    codes. Figures disagree if they differ by more than the tolerance, taken of the larger.
+    """
+    adults = " + ".join(f"double({band})" for band, age in AGE_BANDS.items() if age >= 15)
+    counterparts = {
+        "residents": ("pop_total", "moradores_domicilios"),
+        "households": (HOUSEHOLDS, HEADS),
+        "adults": (adults, "double(alf_15mais_sabe_ler) + alf_15mais_nao_sabe_ler"),
+    }
+    pairs = [f"'{figure}', double({one}), double({other})" for figure, (one, other) in counterparts.items()]
+    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (figure, one, other)"
+    return aggregate(
+        Census(spark, staging_dir).profile(*INDICATORS).selectExpr("cd_municipio", stacked).dropna(),
+        ["cd_municipio", "figure"],
+        compared_sectors="count(*)",
+        disagreeing_sectors=f"count_if(100 * abs(one - other) > {tolerance_percent} * greatest(abs(one), abs(other)))",
+        largest_gap="max(abs(one - other))",
+    )
+
+
 def territory_name_conflicts(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The codes that have several spellings, with the one that the model keeps and the one most used."""
     levels = "'municipio', cd_mun, nm_mun, 'regional', cd_subdist, nm_subdist, 'bairro', cd_bairro, nm_bairro"
@@ -77,16 +109,15 @@ def income_outlier_sectors(spark: SparkSession, staging_dir: str, cut_off: float
 
     They are measured by exact medians, which the outliers themselves can't drag along.
     """
-    income = "renda_media_responsavel"
-    sectors = Census(spark, staging_dir).profile(INCOME).where(f"{income} > 0")
-    sectors = materialize(sectors.selectExpr("cd_setor", "cd_municipio", income))
-    medians = exact_median(sectors, MUNICIPALITY_KEY, income, "median_income")
+    sectors = Census(spark, staging_dir).profile(INCOME).where(f"{MEAN_INCOME} > 0")
+    sectors = materialize(sectors.selectExpr("cd_setor", "cd_municipio", MEAN_INCOME))
+    medians = exact_median(sectors, MUNICIPALITY_KEY, MEAN_INCOME, "median_income")
     baselines = exact_median(
         attach(sectors, medians, MUNICIPALITY_KEY, "left"),
         [*MUNICIPALITY_KEY, "median_income"],
-        f"abs({income} - median_income)",
+        f"abs({MEAN_INCOME} - median_income)",
         "median_deviation",
     )
-    score = ratio(f"{NORMAL_QUARTILE}D * ({income} - median_income)", "median_deviation")
+    score = ratio(f"{NORMAL_QUARTILE}D * ({MEAN_INCOME} - median_income)", "median_deviation")
     scored = attach(sectors, baselines, MUNICIPALITY_KEY, "left").selectExpr("*", f"{score} AS robust_z")
     return scored.where(f"abs(robust_z) > {cut_off}")

@@ -1,12 +1,12 @@
-"""The source files cell by cell: as a long table of measures, and as an account of what fails to parse."""
+"""The source files cell by cell: as a long table of measures, and as an account of what is lost or withheld."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recenso.catalog import DICTIONARY, TERRITORY, WITHHELD, Source, Variable
-from recenso.functions.parsing import PARSERS
-from recenso.functions.text import is_filled, quoted
+from recenso.catalog import DICTIONARY, IDENTITIES, TERRITORY, WITHHELD, Source, Variable, variables_of
+from recenso.functions.parsing import PARSERS, parse_variable
+from recenso.functions.text import identifier, is_filled, quoted
 from recenso.operators.grouping import aggregate, union_all
 from recenso.session import summary_frame
 from recenso.sources.tables import read_source
@@ -21,7 +21,10 @@ def _cells(spark: SparkSession, staging_dir: str, dictionary: Sequence[Variable]
         groups.setdefault((variable.source, variable.type), []).append(variable)
     tables = []
     for (source, data_type), variables in groups.items():
-        entries = [f"struct({quoted(item.code.lower())}, {quoted(item.name)}, `{item.code}` AS cell)" for item in variables]
+        entries = [
+            f"struct({quoted(variable.code.lower())}, {quoted(variable.name)}, {identifier(variable.code)} AS cell)"
+            for variable in variables
+        ]
         tables.append(
             read_source(spark, staging_dir, source, [item.code for item in variables])
             .selectExpr("cd_setor", f"inline(array({', '.join(entries)})) AS (variavel, campo, cell)")
@@ -30,7 +33,9 @@ def _cells(spark: SparkSession, staging_dir: str, dictionary: Sequence[Variable]
     return union_all(tables)
 
 
-def dictionary_projection(spark: SparkSession, staging_dir: str, dictionary: Sequence[Variable] = DICTIONARY) -> DataFrame:
+def dictionary_projection(
+    spark: SparkSession, staging_dir: str, dictionary: Sequence[Variable] = DICTIONARY
+) -> DataFrame:
     """The wide, coded indicator files as one row per keyed source row and readable variable. Takes no shuffle."""
     cells = _cells(spark, staging_dir, dictionary).where(f"{is_filled('cd_setor')} AND valor IS NOT NULL")
     return cells.selectExpr("cd_setor", "variavel", "campo", "valor")
@@ -56,6 +61,35 @@ def parse_failure_audit(spark: SparkSession, staging_dir: str) -> DataFrame:
         min_value="min(valor)",
         max_value="max(valor)",
     )
-    expected = summary_frame(spark, [(item.source.table, item.code) for item in variables], "tabela string, variavel string")
+    # The variables of an empty table get their rows too.
+    listed = [(variable.source.table, variable.code) for variable in variables]
+    expected = summary_frame(spark, listed, "tabela string, variavel string")
     counts = [f"coalesce({name}, 0) AS {name}" for name in classes]
     return expected.join(found, key, "left").selectExpr(*key, *counts, "min_value", "max_value")
+
+
+def withheld_cell_exposure(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Per population and literacy variable, the withheld cells that anyone can work out from the rest of their row.
+
+    A cell is exposed if it is the only unknown in a total and its parts. The values aren't returned.
+    """
+    tables = []
+    for source, identities in IDENTITIES.items():
+        variables = variables_of(source)
+        unknowns = [
+            f"{' + '.join(f'int(isnull({name}))' for name in measures)} AS {identity}"
+            for identity, measures in identities.items()
+        ]
+        entries = []
+        for variable in variables:
+            exposed = " OR ".join(f"{name} = 1" for name, measures in identities.items() if variable.name in measures)
+            entries.append(f"struct('{variable.code}', {variable.code} = '{WITHHELD}', {exposed})")
+        tables.append(
+            read_source(spark, staging_dir, source)
+            .where(f"'{WITHHELD}' IN ({', '.join(variable.code for variable in variables)})")
+            .selectExpr("*", *map(parse_variable, variables))
+            .selectExpr("*", *unknowns, f"'{source.table}' AS tabela")
+            .selectExpr("tabela", f"inline(array({', '.join(entries)})) AS (variavel, withheld, exposed)")
+        )
+    withheld = union_all(tables).where("withheld")
+    return aggregate(withheld, ["tabela", "variavel"], withheld_cells="count(*)", exposed_cells="count_if(exposed)")

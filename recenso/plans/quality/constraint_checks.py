@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recenso.catalog import (
-    AGE_BANDS,
-    DEMOGRAPHY,
-    HOUSEHOLDS,
+    DWELLINGS,
+    IDENTITIES,
     INDICATORS,
-    LITERACY_BANDS,
     MUNICIPALITY,
     NEIGHBOURHOOD,
-    READING,
     SECTOR,
     SERVICES,
     SOURCES,
@@ -22,6 +19,7 @@ from recenso.functions.parsing import parse_decimal
 from recenso.functions.text import is_filled
 from recenso.model.census import Census
 from recenso.model.indicators import indicator_copies, typed_measures
+from recenso.model.territory import sector_listings
 from recenso.operators.constraints import broken_rules
 from recenso.operators.grouping import COPIES, aggregate, union_all
 from recenso.operators.joins import attach
@@ -68,11 +66,25 @@ def check_not_null(spark: SparkSession, staging_dir: str) -> DataFrame:
     return unfilled.selectExpr("cd_municipio", "coluna", "source_rows")
 
 
-def check_foreign_key(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """The keys of indicator files that the territory doesn't know, whose rows a load drops without a word.
+def load_readiness(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """For every municipality, whether its model would load, and how many faults of each kind stand in the way."""
+    territory = Census(spark, staging_dir).territory
+    findings = {
+        "repeated_keys": check_primary_key(spark, staging_dir),
+        "unfilled_columns": check_not_null(spark, staging_dir),
+        "negative_areas": sector_listings(territory).where(f"NOT ({SECTOR.check})"),
+    }
+    tagged = [rows.selectExpr("cd_municipio", f"'{kind}' AS fault") for kind, rows in findings.items()]
+    return aggregate(
+        union_all([*tagged, territory.selectExpr("cd_municipio", "NULL AS fault")]),
+        ["cd_municipio"],
+        ready="count(fault) = 0",
+        **{kind: f"count_if(fault = '{kind}')" for kind in findings},
+    )
 
-    The keys of all seven files are counted in one aggregation, which takes the place of six anti joins.
-    """
+
+def _rows_per_key(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Every key of any source, with a column per staging table that counts its rows there."""
     keys = union_all(
         read_source(spark, staging_dir, source, codes=())
         .where(is_filled("cd_setor") if source == TERRITORY else "cd_setor IS NOT NULL")
@@ -80,12 +92,37 @@ def check_foreign_key(spark: SparkSession, staging_dir: str) -> DataFrame:
         for place, source in enumerate(SOURCES)
     )
     counts = {source.table: f"count_if(source = {place})" for place, source in enumerate(SOURCES)}
-    unknown = aggregate(keys, ["cd_setor"], **counts).where(f"{TERRITORY.table} = 0").drop(TERRITORY.table)
+    return aggregate(keys, ["cd_setor"], **counts)
+
+
+def _orphans(rows_per_key: DataFrame) -> DataFrame:
+    unknown = rows_per_key.where(f"{TERRITORY.table} = 0").drop(TERRITORY.table)
     orphans = unknown.unpivot("cd_setor", None, "tabela", "registros").where("registros > 0")
     return orphans.selectExpr("tabela", "cd_setor", "registros")
 
 
-def _adds_up(total: str, parts: list[str]) -> str:
+def check_foreign_key(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """The keys of indicator files that the territory doesn't know, whose rows a load drops without a word.
+
+    The keys of all seven files are counted in one aggregation, which takes the place of six anti joins.
+    """
+    return _orphans(_rows_per_key(spark, staging_dir))
+
+
+def sector_key_repairs(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """The unknown keys that name a known sector once padding, a letter suffix or a spreadsheet's '.0' is taken off.
+
+    `fills_gap` tells that the file has no row under the repaired key, so that the repair would add no repeat.
+    """
+    keys = _rows_per_key(spark, staging_dir)
+    digits = r"regexp_extract(cd_setor, r'\A\s*+(\d++)(?:[A-Za-z]++|[.,]0++)?+\s*+\z')"
+    counts = ", ".join(f"'{source.table}', {source.table}" for source in SOURCES)
+    known = keys.where(f"{TERRITORY.table} > 0").selectExpr("cd_setor AS repaired_key", f"map({counts}) AS rows_in")
+    repaired = attach(_orphans(keys).selectExpr("*", f"{digits} AS repaired_key"), known, ["repaired_key"])
+    return repaired.selectExpr("tabela", "cd_setor", "repaired_key", "registros", "rows_in[tabela] = 0 AS fills_gap")
+
+
+def _adds_up(total: str, *parts: str) -> str:
     return f"{' + '.join(map(wide, parts))} = {total}"
 
 
@@ -99,20 +136,12 @@ def check_row_predicate(spark: SparkSession, staging_dir: str) -> DataFrame:
     def typed(source: Source) -> DataFrame:
         return typed_measures(census.staged(source), source)
 
-    households = aggregate(typed(HOUSEHOLDS), ["cd_setor"], households="max(domicilios_pp_ocupados)")
-    population_rules = {
-        "sex_total": _adds_up("pop_total", ["pop_masculina", "pop_feminina"]),
-        "age_total": _adds_up("pop_total", list(AGE_BANDS)),
-    }
-    literacy_rules = {
-        rule: _adds_up(f"alf_15mais_{skill}", [f"alf_{band}_{skill}" for band in LITERACY_BANDS])
-        for rule, skill in (("literate_total", "sabe_ler"), ("illiterate_total", "nao_sabe_ler"))
-    }
+    households = aggregate(typed(DWELLINGS), ["cd_setor"], households="max(domicilios_pp_ocupados)")
     checks = [
         (census.staged(TERRITORY), {"area": f"{parse_decimal('area_km2')} >= 0"}),
-        (typed(DEMOGRAPHY), population_rules),
-        (typed(READING), literacy_rules),
         (attach(typed(SERVICES), households, ["cd_setor"]), {"sewer_households": "esgoto_rede_geral <= households"}),
     ]
+    for source, identities in IDENTITIES.items():
+        checks.append((typed(source), {rule: _adds_up(*measures) for rule, measures in identities.items()}))
     broken = union_all(broken_rules(rows, ["cd_setor"], rules) for rows, rules in checks)
     return aggregate(broken, ["cd_setor", "rule"], registros="count(*)")

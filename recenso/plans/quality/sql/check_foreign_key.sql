@@ -1,11 +1,4 @@
-WITH source_keys (tabela, cd_setor) AS (
-    SELECT 'stg_demografia', cd_setor FROM stg_demografia
-    UNION ALL SELECT 'stg_domicilio1', cd_setor FROM stg_domicilio1
-    UNION ALL SELECT 'stg_domicilio2', setor FROM stg_domicilio2
-    UNION ALL SELECT 'stg_domicilio3', setor FROM stg_domicilio3
-    UNION ALL SELECT 'stg_renda_responsavel', cd_setor FROM stg_renda_responsavel
-    UNION ALL SELECT 'stg_alfabetizacao', cd_setor FROM stg_alfabetizacao
-)
+-- uses: source_keys
 SELECT tabela, cd_setor, count(*) AS registros
 FROM source_keys ANTI JOIN (FROM stg_setores_br WHERE cd_setor <> '') USING (cd_setor)
 WHERE cd_setor IS NOT NULL

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from recenso.catalog import HEADS, HOUSEHOLDS, MEAN_INCOME
 from recenso.functions.arithmetic import all_positive, ratio, ratio_of_sums, round_scaled, steady_sum, weighted_mean
 from recenso.operators.grouping import aggregate
 from recenso.operators.ordered import exact_median
@@ -23,10 +24,6 @@ DENSEST_FIRST = ("densidade_demografica DESC", "nm_regional", "nm_bairro")
 SANITATION_MIN_HOUSEHOLDS = 30
 VULNERABILITY_MIN_HOUSEHOLDS = 20
 
-HEADS = "responsaveis_domicilio"
-HOUSEHOLDS = "domicilios_pp_ocupados"
-MEAN_INCOME = "renda_media_responsavel"
-
 # Whether more of an indicator makes a place more vulnerable (+1) or less (-1).
 VULNERABILITY_SIGNS = {"income": -1, "sewer": -1, "illiteracy": +1}
 # The profile columns that the vulnerability index reads.
@@ -61,7 +58,9 @@ def regional_population(profile: DataFrame) -> DataFrame:
 def neighbourhood_density(profile: DataFrame) -> DataFrame:
     """The density of every neighbourhood that has an area and a known population."""
     group = ["cd_municipio", *REPORT_NAMES]
-    totals = aggregate(profile, group, qtd_setores="count(*)", pop_total="try_sum(pop_total)", area=steady_sum("area_km2"))
+    totals = aggregate(
+        profile, group, qtd_setores="count(*)", pop_total="try_sum(pop_total)", area=steady_sum("area_km2")
+    )
     return totals.where("area > 0 AND pop_total IS NOT NULL").selectExpr(
         *group,
         "qtd_setores",

@@ -47,7 +47,8 @@ def delivery_intake(
     earlier = store.read()
     pending = attach(read_deliveries(spark, delivery_dir), earlier.select("id_entrega"), ["id_entrega"], "left_anti")
     inspected = materialize(inspect_deliveries(pending).selectExpr(*_VERDICT, "arquivo", "csv"))
-    concurrently(spark, [partial(store.append, inspected.where("status = 'ok'")), partial(export_rejected, inspected, output_dir)])
+    accepted = inspected.where("status = 'ok'")
+    concurrently(spark, [partial(store.append, accepted), partial(export_rejected, inspected, output_dir)])
     known = earlier.selectExpr("*", "'ok' AS status", "NULL AS candidates")
     return inspected.selectExpr(*_VERDICT).unionByName(known.selectExpr(*_VERDICT))
 
@@ -85,14 +86,8 @@ def delivery_merge(
     if qualified(spark, warehouse) == qualified(spark, staging_dir):
         raise ValueError("The merged tables can't replace the staging tables that they are read from")
     tables = [source.table for source in SOURCES]
-    inspected, *staged = concurrently(
-        spark,
-        [
-            lambda: materialize(inspect_deliveries(read_deliveries(spark, delivery_dir or staging_dir)).drop("csv")),
-            *(partial(read_table, spark, staging_dir, table) for table in tables),
-        ],
-    )
-    staged = dict(zip(tables, staged))
+    staged = dict(zip(tables, concurrently(spark, [partial(read_table, spark, staging_dir, name) for name in tables])))
+    inspected = materialize(inspect_deliveries(read_deliveries(spark, delivery_dir or staging_dir)).drop("csv"))
     winners = materialize(_latest_records(inspected, {table: rows.columns for table, rows in staged.items()}))
     replaced = broadcast_if_small(winners.select("tabela", "cd_setor"))
 
@@ -103,25 +98,26 @@ def delivery_merge(
         delivered = winners.where(own).selectExpr(*(f"cells[{place}]" for place in range(len(rows.columns))))
         return write_table(untouched.union(delivered), warehouse, table)
 
-    concurrently(spark, [partial(export_rejected, inspected, output_dir), *(partial(write_merged, table) for table in tables)])
+    writers = [partial(write_merged, table) for table in tables]
+    concurrently(spark, [*writers, partial(export_rejected, inspected, output_dir)])
     return _changes(staged, winners, replaced)
 
 
 def _latest_records(inspected: DataFrame, layouts: dict[str, list[str]]) -> DataFrame:
     """Per table and key the record received last, its `cells` in the order of the table's columns."""
-    columns_of = ", ".join(
-        f"'{table}', array({', '.join(quoted(column.lower()) for column in columns)})" for table, columns in layouts.items()
-    )
+    entries = [f"'{table}', array({', '.join(map(quoted, columns))})" for table, columns in layouts.items()]
+    layout = f"try_element_at(map({', '.join(entries)}), tabela)"
     # Each file's header is matched once. A column that it lacks gets position -1, which reads as null.
     files = inspected.selectExpr("*", "transform(header, name -> lower(name)) AS names").selectExpr(
-        "*", f"transform(try_element_at(map({columns_of}), tabela), name -> int(array_position(names, name)) - 1) AS places"
+        "*", f"transform({layout}, name -> int(array_position(names, lower(name))) - 1) AS places"
     )
     arrival = ["recebido_em", "id_entrega", "record_no"]
-    records = delivered_records(files, "tabela", "recebido_em", "id_entrega", "places")
-    aligned = records.selectExpr("tabela", *arrival, f"transform(places, place -> {blank_to_null('get(cells, place)')}) AS cells")
-    return latest_per_key(aligned.selectExpr("*", "cells[0] AS cd_setor"), ["tabela", "cd_setor"], arrival).where(
-        "cells[0] IS NOT NULL"
+    aligned = delivered_records(files, "tabela", "recebido_em", "id_entrega", "places").selectExpr(
+        "tabela", *arrival, f"transform(places, place -> {blank_to_null('get(cells, place)')}) AS cells"
     )
+    latest = latest_per_key(aligned.selectExpr("*", "cells[0] AS cd_setor"), ["tabela", "cd_setor"], arrival)
+    # A filter on the key itself would be pushed down, and split every record a second time.
+    return latest.where("cells[0] IS NOT NULL")
 
 
 def _changes(staged: dict[str, DataFrame], winners: DataFrame, replaced: DataFrame) -> DataFrame:
@@ -142,5 +138,5 @@ def _changes(staged: dict[str, DataFrame], winners: DataFrame, replaced: DataFra
         key,
         id_entrega="max(id_entrega)",
         replaced_rows="count(*) - 1",
-        action="CASE WHEN count(*) = 1 THEN 'inserted' WHEN min(cells) = max(cells) THEN 'unchanged' ELSE 'updated' END",
+        action="IF(count(*) = 1, 'inserted', IF(min(cells) = max(cells), 'unchanged', 'updated'))",
     )

@@ -1,29 +1,24 @@
-"""Applying income revisions: to the current table, to its history and to the report that depends on it."""
+"""Applying income revisions: to the current table, to its history and to the report that depends on it.
+
+The revisions are read from `revision_dir`, by default the staging folder.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recenso.catalog import INCOME, LITERACY, SANITATION
+from recenso.catalog import HEADS, INCOME, LITERACY, MEAN_INCOME, SANITATION
 from recenso.model.census import Census
 from recenso.operators.grouping import aggregate, latest_per_key
 from recenso.operators.joins import attach, enrich
 from recenso.operators.ordered import running_sums
-from recenso.plans.reports import measures
-from recenso.plans.reports.measures import NEIGHBOURHOOD_KEY, REPORT_NAMES
+from recenso.plans.reports.measures import NEIGHBOURHOOD_KEY, REPORT_NAMES, VULNERABILITY_INPUTS, vulnerability_scores
 from recenso.session import concurrently, materialize, new_folder
 from recenso.sources.batches import KeyedTable
 from recenso.sources.revisions import MALFORMED, PUBLICATION_ORDER, REVISION_SCHEMA, read_revisions, typed_revisions
 from recenso.sources.tables import write_table
 
 
-def census_income(profile: DataFrame, *keep: str) -> DataFrame:
-    """The census's own income rows in the shape of revisions. Having no publication, they lose to any."""
-    return profile.where("has_renda").selectExpr(
-        "cd_setor", *keep, "timestamp(NULL) AS publicado_em", "bigint(NULL) AS id_revisao", "false AS withdrawn", *INCOME.values
-    )
-
-
 def income_table(spark: SparkSession, warehouse: str) -> KeyedTable:
     """Each sector's latest income row. A withdrawal stays in it, so that no older upsert can undo it."""
     schema = f"{INCOME.schema}, id_revisao bigint, publicado_em timestamp, withdrawn boolean"
@@ -35,6 +30,21 @@ def rejected_revisions(spark: SparkSession, warehouse: str) -> KeyedTable:
     return KeyedTable(spark, warehouse, "rejected_revisions", f"{REVISION_SCHEMA}, reason string", ["id_revisao"])
 
 
+def vulnerability_table(spark: SparkSession, warehouse: str) -> KeyedTable:
+    """The stored national vulnerability report. Its batch 0 is the report before any revision."""
+    schema = (
+        "cd_municipio string, cd_regional string, nm_regional string, nm_bairro string, "
+        "renda_media double, perc_esgoto double, perc_analfabetismo double, indice_vulnerabilidade double"
+    )
+    return KeyedTable(spark, warehouse, "current_vulnerability", schema, NEIGHBOURHOOD_KEY)
+
+
+def _census_income(census: Census) -> DataFrame:
+    """Every valid sector with the income that the census gave it, if `has_renda`, in the shape of a revision."""
+    unpublished = ["bigint(NULL) AS id_revisao", "timestamp(NULL) AS publicado_em", "false AS withdrawn"]
+    return census.profile(INCOME).selectExpr("cd_setor", "has_renda", *INCOME.values, *unpublished)
+
+
 def income_revision_upsert(
     spark: SparkSession, staging_dir: str, revision_dir: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
@@ -45,24 +55,22 @@ def income_revision_upsert(
     warehouse = warehouse or new_folder(spark)
     table = income_table(spark, warehouse)
     revisions = read_revisions(spark, revision_dir or staging_dir)
-    census = Census(spark, staging_dir)
-    is_new = not table.exists()
-    profile = census.profile(INCOME).select("cd_setor", "has_renda", *INCOME.values) if is_new else census.profile().select("cd_setor")
-    profile = materialize(profile)
-    sectors = profile.selectExpr("cd_setor", "true AS is_valid")
+    census, is_new = Census(spark, staging_dir), not table.exists()
+    sectors = materialize(_census_income(census) if is_new else census.profile().select("cd_setor"))
+    valid = sectors.selectExpr("cd_setor", "true AS is_valid")
 
     def apply() -> None:
         if is_new:
-            table.merge(census_income(profile))
-        latest = latest_per_key(typed_revisions(revisions), ["cd_setor"], PUBLICATION_ORDER)
+            table.merge(sectors.where("has_renda"))
         publication = f"struct({', '.join(PUBLICATION_ORDER)})"
         applied = table.read().where("id_revisao IS NOT NULL").selectExpr("cd_setor", f"{publication} AS applied")
-        candidates = latest.join(sectors, "cd_setor", "left_semi").join(applied, "cd_setor", "left")
-        table.merge(candidates.where(f"applied IS NULL OR {publication} > applied"))
+        latest = latest_per_key(typed_revisions(revisions), ["cd_setor"], PUBLICATION_ORDER)
+        candidates = enrich(latest, [valid, applied], "cd_setor")
+        table.merge(candidates.where(f"is_valid AND (applied IS NULL OR {publication} > applied)"))
 
     def set_aside() -> None:
         reason = f"coalesce({MALFORMED}, IF(is_valid, NULL, 'unknown_sector')) AS reason"
-        judged = attach(revisions, sectors, ["cd_setor"], "left").selectExpr(*revisions.columns, reason)
+        judged = attach(revisions, valid, ["cd_setor"], "left").selectExpr(*revisions.columns, reason)
         rejected_revisions(spark, warehouse).merge(judged.where("reason IS NOT NULL").distinct())
 
     concurrently(spark, [apply, set_aside])
@@ -76,35 +84,21 @@ def income_revision_history(
 
     `valid_to` is exclusive. The census row has no start, the current one no end, and a withdrawal leaves a gap.
     """
-    profile = materialize(Census(spark, staging_dir).profile(INCOME).select("cd_setor", "has_renda", *INCOME.values))
+    sectors = materialize(_census_income(Census(spark, staging_dir)))
     revisions = typed_revisions(read_revisions(spark, revision_dir or staging_dir))
     # Of revisions published at the same instant, only the winner ever held.
     revisions = latest_per_key(revisions, ["cd_setor", "publicado_em"], ["id_revisao"])
-    revisions = attach(revisions, profile.select("cd_setor", "has_renda"), ["cd_setor"])
+    revisions = attach(revisions, sectors.select("cd_setor", "has_renda"), ["cd_setor"])
     counted = revisions.selectExpr("*", "1 AS events", "int(NOT withdrawn) AS upserts")
     timeline = running_sums(counted, ["cd_setor"], ["publicado_em"], ["events", "upserts"], look_ahead=True)
 
-    reissued = timeline.where("NOT withdrawn").selectExpr(
-        "cd_setor",
-        "int(int(has_renda) + upserts_before + 1) AS version",
-        "id_revisao",
-        "publicado_em AS valid_from",
-        "publicado_em_next AS valid_to",
-        *INCOME.values,
-    )
-    first_revised = timeline.where("events_before = 0").selectExpr("cd_setor", "publicado_em AS valid_to")
-    original = census_income(profile).join(first_revised, "cd_setor", "left")
-    original = original.selectExpr("cd_setor", "1 AS version", "id_revisao", "publicado_em AS valid_from", "valid_to", *INCOME.values)
-    return write_table(original.unionByName(reissued), warehouse or new_folder(spark), "income_history")
-
-
-def vulnerability_table(spark: SparkSession, warehouse: str) -> KeyedTable:
-    """The stored national vulnerability report. Its batch 0 is the report before any revision."""
-    schema = (
-        "cd_municipio string, cd_regional string, nm_regional string, nm_bairro string, "
-        "renda_media double, perc_esgoto double, perc_analfabetismo double, indice_vulnerabilidade double"
-    )
-    return KeyedTable(spark, warehouse, "current_vulnerability", schema, NEIGHBOURHOOD_KEY)
+    period = ["id_revisao", "publicado_em AS valid_from", "publicado_em_next AS valid_to", *INCOME.values]
+    version = "int(int(has_renda) + upserts_before + 1) AS version"
+    reissued = timeline.where("NOT withdrawn").selectExpr("cd_setor", version, *period)
+    first_revised = timeline.where("events_before = 0").selectExpr("cd_setor", "publicado_em AS publicado_em_next")
+    original = enrich(sectors.where("has_renda"), [first_revised], "cd_setor")
+    history = original.selectExpr("cd_setor", "1 AS version", *period).unionByName(reissued)
+    return write_table(history, warehouse or new_folder(spark), "income_history")
 
 
 def incremental_vulnerability_refresh(
@@ -116,24 +110,33 @@ def incremental_vulnerability_refresh(
     """
     report = vulnerability_table(spark, warehouse or new_folder(spark))
     census = Census(spark, staging_dir)
-    income = [measures.HEADS, measures.MEAN_INCOME]
-    revisions = typed_revisions(read_revisions(spark, revision_dir or staging_dir))
-    latest = latest_per_key(revisions.select("cd_setor", *PUBLICATION_ORDER, "withdrawn", *income), ["cd_setor"], PUBLICATION_ORDER)
-    latest = latest.selectExpr("cd_setor", f"struct(withdrawn, {', '.join(income)}) AS revision")
-    sectors = census.with_names(enrich(census.profile(INCOME, SANITATION, LITERACY), [latest], "cd_setor"), REPORT_NAMES)
-    sectors = materialize(sectors.select(*measures.VULNERABILITY_INPUTS, "revision"))
+    revisions = typed_revisions(read_revisions(spark, revision_dir or staging_dir)).selectExpr(
+        "cd_setor", *PUBLICATION_ORDER, f"struct(withdrawn, {HEADS}, {MEAN_INCOME}) AS revision"
+    )
+    latest = latest_per_key(revisions, ["cd_setor"], PUBLICATION_ORDER)
+    sectors = enrich(census.profile(INCOME, SANITATION, LITERACY), [latest], "cd_setor")
+    sectors = materialize(census.with_names(sectors, REPORT_NAMES).select(*VULNERABILITY_INPUTS, "revision"))
     touched = materialize(sectors.where("revision IS NOT NULL").select("cd_municipio").distinct())
 
     def store_census_report() -> None:
         if not report.exists():
-            report.merge(measures.vulnerability_scores(sectors))
-
-    current = [f"CASE WHEN revision IS NULL THEN {name} WHEN NOT revision.withdrawn THEN revision.{name} END AS {name}" for name in income]
-    revised = attach(sectors, touched, ["cd_municipio"], "left_semi").selectExpr(f"* EXCEPT ({', '.join(income)})", *current)
-    _, rescored = concurrently(spark, [store_census_report, partial(measures.vulnerability_scores, revised)])
+            report.merge(vulnerability_scores(sectors))
 
+    revised = _with_current_income(attach(sectors, touched, ["cd_municipio"], "left_semi"))
+    _, rescored = concurrently(spark, [store_census_report, partial(vulnerability_scores, revised)])
     after = report.replace_groups(touched, rescored)
-    before = attach(report.read(as_of=0), touched, ["cd_municipio"], "left_semi")
+    return _index_moves(attach(report.read(as_of=0), touched, ["cd_municipio"], "left_semi"), after)
+
+
+def _with_current_income(sectors: DataFrame) -> DataFrame:
+    current = [
+        f"CASE WHEN revision IS NULL THEN {name} WHEN NOT revision.withdrawn THEN revision.{name} END AS {name}"
+        for name in (HEADS, MEAN_INCOME)
+    ]
+    return sectors.selectExpr(f"* EXCEPT ({HEADS}, {MEAN_INCOME})", *current)
+
+
+def _index_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     return aggregate(
         before.selectExpr("*", "false AS is_after").unionByName(after.selectExpr("*", "true AS is_after")),
         NEIGHBOURHOOD_KEY,

@@ -2,7 +2,8 @@
 WITH counting AS (
     FROM income_events QUALIFY row_number() OVER (PARTITION BY cd_setor, publicado_em ORDER BY id_revisao DESC) = 1
 ), periods AS (
-    SELECT *, lead(publicado_em) OVER (PARTITION BY cd_setor ORDER BY publicado_em NULLS FIRST) AS valid_to FROM counting
+    SELECT *, lead(publicado_em) OVER (PARTITION BY cd_setor ORDER BY publicado_em NULLS FIRST) AS valid_to
+    FROM counting
 )
 SELECT
     cd_setor,

@@ -23,6 +23,11 @@ class Batch(NamedTuple):
     is_snapshot: bool
     path: str
 
+    @classmethod
+    def in_folder(cls, path: str) -> "Batch":
+        kind, _, number = path.rpartition("/")[2].partition("-")
+        return cls(int(number), kind == "snapshot", path)
+
 
 class AppendTable:
     """A table that only gains rows."""
@@ -36,8 +41,7 @@ class AppendTable:
     def batches(self) -> list[Batch]:
         """The complete batches, oldest first."""
         folders = [marker.rpartition("/")[0] for marker in matching(self.spark, self.path, "*/_SUCCESS")]
-        labels = [folder.rpartition("/")[2].partition("-") for folder in folders]
-        return sorted(Batch(int(number), kind == "snapshot", folder) for (kind, _, number), folder in zip(labels, folders))
+        return sorted(map(Batch.in_folder, folders))
 
     def append(self, rows: DataFrame, number: int | None = None, is_snapshot: bool = False) -> DataFrame:
         """Store `rows` as the batch with this number, by default the next, and return that batch as stored."""
@@ -97,13 +101,13 @@ class KeyedTable:
         stored = self._log.append(rows, number, is_snapshot=compact or not live)
         return stored.where(f"_batch = {number} AND NOT {REMOVED}").selectExpr(*self.columns)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
         """Make `rows` the only rows of the distinct `groups`, whose columns are part of the key."""
         earlier = attach(self.read().selectExpr(*self.key), groups, groups.columns, "left_semi")
         candidates = rows.selectExpr("*", "true AS _kept").unionByName(
             earlier.selectExpr("*", "false AS _kept"), allowMissingColumns=True
         )
-        return self.merge(latest_per_key(candidates, self.key, ["_kept"]).selectExpr("*", f"NOT _kept AS {REMOVED}"), number)
+        return self.merge(latest_per_key(candidates, self.key, ["_kept"]).selectExpr("*", f"NOT _kept AS {REMOVED}"))
 
     @staticmethod
     def _live(batches: Sequence[Batch]) -> Sequence[Batch]:

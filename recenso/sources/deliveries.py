@@ -9,11 +9,19 @@ from recenso.sources import archives
 from recenso.sources.tables import read_table
 
 DELIVERIES = "entregas"
-DELIVERY_SCHEMA = "id_entrega bigint, tabela string, arquivo string, tipo string, recebido_em timestamp, conteudo binary"
+DELIVERY_SCHEMA = (
+    "id_entrega bigint, tabela string, arquivo string, tipo string, recebido_em timestamp, conteudo binary"
+)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, DELIVERIES, DELIVERY_SCHEMA)
+    return over_all_cores(read_table(spark, folder, DELIVERIES, DELIVERY_SCHEMA))
+
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores: unpacking costs far more per byte than reading."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, "id_entrega") if scan.rdd.getNumPartitions() < cores else scan
 
 
 def inspect_deliveries(deliveries: DataFrame, has_archives: bool = True) -> DataFrame:
@@ -73,4 +81,6 @@ def delivered_cells(inspected: DataFrame, *keep: str) -> DataFrame:
     records = delivered_records(inspected, *keep, "header")
     # A record always has a cell; the outer form spares Spark from splitting it again to check that.
     cells = records.selectExpr(*keep, "record_no", "header", "posexplode_outer(cells) AS (place, cell)")
-    return cells.selectExpr(*keep, "record_no", "place + 1 AS cell_no", "header[place] AS coluna", "nullif(cell, '') AS valor")
+    return cells.selectExpr(
+        *keep, "record_no", "place + 1 AS cell_no", "header[place] AS coluna", "nullif(cell, '') AS valor"
+    )

@@ -49,7 +49,8 @@ class Export:
         One task reads a file from start to end, so this takes each file's record count and no sort.
         """
         records = self.read(spark, folder, schema)
-        placed = materialize(records.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _id"))
+        origin = ["_metadata.file_name AS _file", "monotonically_increasing_id() AS _id"]
+        placed = materialize(records.selectExpr("*", *origin))
         # The writer makes no more files than there are shuffle partitions.
         files = sorted(aggregate(placed, ["_file"], first_id="min(_id)", records="count(*)").collect())
         shifts, next_line = [], 1

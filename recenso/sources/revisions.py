@@ -11,8 +11,9 @@ from recenso.functions.text import is_filled
 from recenso.sources.tables import read_table, text_schema
 
 REVISIONS = "renda_revisoes"
-REVISION_SCHEMA = "id_revisao bigint, cd_setor string, operacao string, publicado_em timestamp, recebido_em timestamp, " + (
-    text_schema([variable.code for variable in variables_of(EARNINGS)])
+REVISION_SCHEMA = (
+    "id_revisao bigint, cd_setor string, operacao string, publicado_em timestamp, recebido_em timestamp, "
+    + text_schema([variable.code for variable in variables_of(EARNINGS)])
 )
 # Of two revisions of a sector, the one that is greater in these columns wins.
 PUBLICATION_ORDER = ("publicado_em", "id_revisao")

@@ -25,9 +25,10 @@ def locate_sources(spark: SparkSession, source_dir: str, manifest: Sequence[Sour
     A zipped source `x.csv` is looked for as `x.csv`, already unpacked, then as `x.zip`, then as
     the last by name of the dated archives `x_*.zip`.
     """
-    unsupported = [f"{source.file_name} ({source.kind})" for source in manifest if source.kind not in (PLAIN_CSV, ZIPPED_CSV)]
+    kinds = (PLAIN_CSV, ZIPPED_CSV)
+    unsupported = [f"{source.file_name} ({source.kind})" for source in manifest if source.kind not in kinds]
     if unsupported:
-        raise ValueError(f"Sources must be of kind {PLAIN_CSV} or {ZIPPED_CSV}: {', '.join(unsupported)}")
+        raise ValueError(f"Sources must be of kind {' or '.join(kinds)}: {', '.join(unsupported)}")
     paths = {source: _locate(spark, source_dir, source) for source in manifest}
     missing = [source.file_name for source, path in paths.items() if path is None]
     if missing:

@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from recenso.operators.grouping import aggregate, union_all
 from recenso.session import concurrently, materialize, new_folder
 from recenso.sources.batches import AppendTable
-from recenso.sources.deliveries import DELIVERIES, DELIVERY_SCHEMA, delivered_records, inspect_deliveries
+from recenso.sources.deliveries import (
+    DELIVERIES,
+    DELIVERY_SCHEMA,
+    delivered_records,
+    inspect_deliveries,
+    over_all_cores,
+)
 from recenso.sources.tables import stream_table
 from recenso.streaming.runner import FILES_PER_BATCH, run_batches
 
+_RECORD = "id_entrega bigint, tabela string, record_no bigint, cells array<string>"
 _RECEIPT = "id_entrega bigint, tabela string, arquivo string, recebido_em timestamp, status string, member string"
 
 
@@ -19,7 +26,7 @@ class Landing:
 
     def __init__(self, spark: SparkSession, warehouse: str):
         table = partial(AppendTable, spark, warehouse)
-        self.records = table("landed_records", "id_entrega bigint, tabela string, record_no bigint, cells array<string>")
+        self.records = table("landed_records", _RECORD)
         self.landed = table("landed_deliveries", f"{_RECEIPT}, header array<string>")
         self.failed = table("failed_deliveries", f"{_RECEIPT}, candidates array<string>")
 
@@ -36,7 +43,7 @@ def stream_delivery_ingest(
     landing = Landing(spark, warehouse)
 
     def land(deliveries: DataFrame, number: int) -> None:
-        inspected = materialize(inspect_deliveries(deliveries).drop("csv"))
+        inspected = materialize(inspect_deliveries(over_all_cores(deliveries)).drop("csv"))
         outputs = {
             landing.records: delivered_records(inspected, "id_entrega", "tabela"),
             landing.landed: inspected.where("status = 'ok'"),

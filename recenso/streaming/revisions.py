@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recenso.catalog import INCOME
+from recenso.catalog import HEADS, INCOME, MEAN_INCOME
 from recenso.functions.arithmetic import all_positive, weighted_mean
 from recenso.model.census import Census
 from recenso.operators.grouping import aggregate, latest_per_key
@@ -18,7 +18,6 @@ LATE_AFTER_HOURS = 24
 
 _HOUR_MICROS = 3600 * 10**6
 _NEIGHBOURHOOD = ("cd_municipio", "id_bairro")
-_HEADS, _INCOME = "responsaveis_domicilio", "renda_media_responsavel"
 
 
 def neighbourhood_income(spark: SparkSession, warehouse: str) -> KeyedTable:
@@ -34,13 +33,13 @@ def revision_activity(spark: SparkSession, warehouse: str) -> KeyedTable:
 
 
 def _mean_incomes(sectors: DataFrame) -> DataFrame:
-    counts = f"NOT withdrawn AND {all_positive(_HEADS, _INCOME)}"
+    counts = f"NOT withdrawn AND {all_positive(HEADS, MEAN_INCOME)}"
     return aggregate(
         sectors,
         _NEIGHBOURHOOD,
         qtd_setores=f"count_if({counts})",
         revised_sectors=f"count_if({counts} AND revised)",
-        renda_media=weighted_mean(_INCOME, f"IF({counts}, {_HEADS}, NULL)"),
+        renda_media=weighted_mean(MEAN_INCOME, f"IF({counts}, {HEADS}, NULL)"),
     ).selectExpr("*", f"qtd_setores = 0 AS {REMOVED}")
 
 
@@ -58,11 +57,11 @@ def stream_current_income(
     """
     warehouse = warehouse or new_folder(spark)
     profile = Census(spark, staging_dir).profile(INCOME)
-    profile = materialize(profile.select("cd_setor", *_NEIGHBOURHOOD, "has_renda", _HEADS, _INCOME))
+    profile = materialize(profile.select("cd_setor", *_NEIGHBOURHOOD, "has_renda", HEADS, MEAN_INCOME))
     places = profile.selectExpr("cd_setor", *_NEIGHBOURHOOD, "true AS revised")
     schema = (
         "cd_setor string, cd_municipio string, id_bairro string, revised boolean, withdrawn boolean, "
-        f"{_HEADS} double, {_INCOME} double"
+        f"{HEADS} double, {MEAN_INCOME} double"
     )
     sectors = KeyedTable(spark, warehouse, "sector_income", schema, ["cd_setor"])
     means = neighbourhood_income(spark, warehouse)
@@ -70,7 +69,7 @@ def stream_current_income(
     concurrently(spark, [lambda: sectors.merge(census, 0), lambda: means.merge(_mean_incomes(census), 0)])
 
     feed = stream_table(spark, revision_dir or staging_dir, REVISIONS, REVISION_SCHEMA, files_per_batch)
-    revisions = typed_revisions(feed).select("cd_setor", *PUBLICATION_ORDER, "withdrawn", _HEADS, _INCOME)
+    revisions = typed_revisions(feed).select("cd_setor", *PUBLICATION_ORDER, "withdrawn", HEADS, MEAN_INCOME)
     maintain_summary(
         entities=latest_per_key(revisions, ["cd_setor"], PUBLICATION_ORDER),
         locate=lambda winners: winners.join(places, "cd_setor"),

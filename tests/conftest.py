@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from recenso.session import build_session
 from tests.inputs import awkward_tables, write_tables
+from tests.support import CLUSTER_PLANS
 
 
 @pytest.fixture(scope="session")
@@ -43,8 +44,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def cluster_plans(configure: Callable[[dict[str, str]], None]) -> None:
-    """Plans as large tables get them: every shuffle keeps its partitions, and nothing is broadcast unasked."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(CLUSTER_PLANS)
 
 
 @pytest.fixture(scope="session")

@@ -33,7 +33,7 @@ SCHEMAS["entregas"] = {
 }
 
 # Cells as a careless spreadsheet might leave them.
-DIRTY_CELLS = [None, "", " ", "X", "x", "-", "0", "-0", "-3", "+7", " 12 ", "12.5", "12,0", "1e2", "12d", "1.234,5", "NaN"]
+DIRTY_CELLS = [None, *"| |X|x|-|0|-0|-3|+7| 12 |12.5|12,0|1e2|12d|1.234,5|NaN".split("|")]
 
 
 def add_part(folder: Path | str, table: str, rows: Iterable[dict]) -> None:
@@ -71,13 +71,18 @@ def staging_tables(sectors: Iterable[dict]) -> dict[str, list[dict]]:
     return tables
 
 
+def write_census(folder: Path, sectors: Iterable[dict]) -> str:
+    return write_tables(folder, **staging_tables(sectors))
+
+
 def hour(number: float) -> datetime:
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(hours=number)
 
 
 def revision(number: int, code: str | None, published: float | None, income: object = None, **columns: object) -> dict:
     """An upsert with ten heads and the given mean income, or a withdrawal if there is none."""
-    figures = {"operacao": "delete"} if income is None else {"operacao": "upsert", "v06001": "10", "v06004": str(income)}
+    upsert = {"operacao": "upsert", "v06001": "10", "v06004": str(income)}
+    figures = {"operacao": "delete"} if income is None else upsert
     times = {"publicado_em": None if published is None else hour(published), "recebido_em": hour((published or 0) + 1)}
     return {"id_revisao": number, "cd_setor": code, **times, **figures, **columns}
 
@@ -125,8 +130,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     sectors = [sector(mostly(f"S{number:03d}", None, "", "S001 "), **place(), **figures()) for number in range(600)]
     # Two neighbourhoods whose codes join to the same id, and a sector in each and in both.
-    for code, neighbourhood, regional in [("T1", "a|b", "c"), ("T2", "a", "b|c"), ("T3", "a|b", "c"), ("T3", "a", "b|c")]:
+    twins = [("T1", "a|b", "c"), ("T2", "a", "b|c"), ("T3", "a|b", "c"), ("T3", "a", "b|c")]
+    for code, neighbourhood, regional in twins:
         sectors.append(sector(code, cd_mun="1100015", cd_bairro=neighbourhood, cd_subdist=regional, **figures()))
+    sectors += [sector("71"), sector("72")]
     reissued = staging_tables(sector(f"S{number:03d}", **place(), **figures()) for number in range(500, 640))
 
     tables = {}
@@ -135,7 +142,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         repeats = [{**row, "nota": "again"} for row in draw.sample(kept, 40)]
         tables[table] = kept + repeats + draw.sample(reissued[table], 25) + [kept[7]] * 30 + [{}]
         draw.shuffle(tables[table])
-    tables["stg_domicilio3"] = [{"setor": code} for code in ("S002", "S999", "S999", "", None)]
+    tables["stg_domicilio3"] = [{"setor": code} for code in ("S999", "S999", "", None, "71", " 71", "72.0", "72P")]
 
     revisions = []
     for number in draw.sample(range(1000), 300):

@@ -13,6 +13,9 @@ from recenso.catalog import SOURCES
 from recenso.definitions import standalone_sql
 from recenso.sources.revisions import REVISIONS
 
+# Plans as large tables get them: every shuffle keeps its partitions, and nothing is broadcast unasked.
+CLUSTER_PLANS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in a folder."""

@@ -96,7 +96,10 @@ def unruly_deliveries():
         (b"\xef\xbb\xbf", "csv"),
         (b"a;b\n1;revis\xe3o\n", "csv"),
         (b"a\n\xed\xa0\x80\n", "csv"),
-        (b'\xef\xbb\xbf\r\n"v00001","x","CD_SETOR","V00001"\r\n\r\n"5","a""b\r\nc","S2","6"\r\n,,,\r\n7,a"b\\,S3,', "csv"),
+        (
+            b'\xef\xbb\xbf\r\n"v00001","x","CD_SETOR","V00001"\r\n\r\n"5","a""b\r\nc","S2","6"\r\n,,,\r\n7,a"b\\,S3,',
+            "csv",
+        ),
         (b'cd_setor\tnota\nS4\t"' + b'long ""text""\n' * 30_000 + b'"\n' + b"S5\t\n" * 3000, "csv"),
     ]
     draw = random.Random(10)
@@ -116,7 +119,8 @@ def folder(request, sample, tmp_path_factory):
         delivery(9003, b"cd_setor;v00001\nS7;4\n", recebido_em=hour(1)),
         delivery(9004, b"cd_setor;v00001\nS7;5\n", tabela="stg_outra"),
     ]
-    return write_tables(tmp_path_factory.mktemp("unruly"), entregas=unruly_deliveries() + rivals, stg_domicilio1=staged * 2)
+    deliveries = unruly_deliveries() + rivals
+    return write_tables(tmp_path_factory.mktemp("unruly"), entregas=deliveries, stg_domicilio1=staged * 2)
 
 
 def test_intake(spark, folder, tmp_path):
@@ -160,7 +164,8 @@ def test_merge(spark, folder, tmp_path):
             staged[row[source.key]].append(tuple(row.values()))
         for key, (number, values) in winners.items():
             same = [tuple(cell or None for cell in row) == values for row in staged[key]]
-            changes.append((source.table, key, number, len(same), ("unchanged" if all(same) else "updated") if same else "inserted"))
+            action = ("unchanged" if all(same) else "updated") if same else "inserted"
+            changes.append((source.table, key, number, len(same), action))
             staged[key] = [values]
         merged = read_table(spark, str(tmp_path), source.table)
         assert merged.columns == table.column_names
@@ -172,7 +177,10 @@ def test_ingest(spark, folder):
     groups = defaultdict(list)
     for row, status, _, _, records in examined(folder):
         groups[row["tabela"], status].append((len(records) - 1 if records else 0, row["recebido_em"]))
-    expected = [(*key, len(files), sum(n for n, _ in files), max(at for _, at in files)) for key, files in groups.items()]
+    expected = [
+        (*key, len(files), sum(count for count, _ in files), max(received for _, received in files))
+        for key, files in groups.items()
+    ]
     assert_same_rows(recenso.stream_delivery_ingest(spark, folder), expected)
 
 
@@ -186,10 +194,12 @@ def test_a_member_that_fails_its_checksum_is_a_bad_archive(spark, tmp_path):
 
 def test_intake_stores_each_accepted_file_once_and_unpacked(spark, tmp_path):
     content, warehouse = b"cd_setor\nS1\n", str(tmp_path / "warehouse")
-    folder = write_tables(tmp_path, entregas=[delivery(1, zipped({"x/Extrato.csv": content}), "csv_zip"), delivery(2, b"")])
+    archive = zipped({"x/Extrato.csv": content})
+    folder = write_tables(tmp_path, entregas=[delivery(1, archive, "csv_zip"), delivery(2, b"")])
     first = recenso.delivery_intake(spark, folder, warehouse).collect()
     add_part(folder, "entregas", [delivery(3, content)])
-    assert_same_rows(recenso.delivery_intake(spark, folder, warehouse), [*first, (3, "stg_domicilio1", "ok", None, None, 1)])
+    second = recenso.delivery_intake(spark, folder, warehouse)
+    assert_same_rows(second, [*first, (3, "stg_domicilio1", "ok", None, None, 1)])
     stored = accepted_deliveries(spark, warehouse).read().select("id_entrega", "arquivo", "csv")
     assert_same_rows(stored, [(1, "Extrato.csv", content), (3, "Extrato.csv", content)])
 

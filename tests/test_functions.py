@@ -44,14 +44,15 @@ def test_counts(spark):
         "9007199254740993.4": 2**53 + 1,
         "-9223372036854775808": -(2**63),
     }
-    unreadable = [None, "", " ", "X", "12,0", "12d", "1_000", "0x1F", "١٢", "12\0", "NaN", "9223372036854775808", "1e99999999"]
+    unreadable = [None, "", " ", "X", "12,0", "12d", "1_000", "0x1F", "١٢", "12\0", "NaN", str(2**63), "1e99999999"]
     assert evaluate(spark, parse_count("cell"), [*cases, *unreadable]) == [*cases.values(), *[None] * len(unreadable)]
 
 
 @pytest.mark.usefixtures("either_mode")
 def test_decimals(spark):
     cases = {"0,0389290920": 0.038929092, "1.5": 1.5, " -2,5 ": -2.5, "1,0E2": 100.0, ",5": 0.5, "1" + "0" * 30: 1e30}
-    unreadable = [None, "", "X", "1.234,5", "12d", "1f", "0x1p3", "R$ 900", "NaN", "Infinity", "-inf", "1e400", "9" * 400]
+    unreadable = [None, "", "X", "1.234,5", "12d", "1f", "0x1p3", "R$ 900"]
+    unreadable += ["NaN", "Infinity", "-inf", "1e400", "9" * 400]
     assert evaluate(spark, parse_decimal("cell"), [*cases, *unreadable]) == [*cases.values(), *[None] * len(unreadable)]
 
 
@@ -86,7 +87,8 @@ def test_a_fingerprint_tells_where_the_null_is_but_not_the_sign_of_zero(spark):
 
 
 def test_rounding_works_on_the_binary_value(spark):
-    assert evaluate(spark, round_scaled("cell", 2), [1.005, 0.285, 0.125, -0.125, None], "double") == [1.0, 0.28, 0.13, -0.13, None]
+    cases = {1.005: 1.0, 0.285: 0.28, 0.125: 0.13, -0.125: -0.13, None: None}
+    assert evaluate(spark, round_scaled("cell", 2), cases, "double") == list(cases.values())
 
 
 @pytest.mark.usefixtures("either_mode")

@@ -46,7 +46,8 @@ def test_index_weights_are_the_first_principal_component(spark, folder):
     result = recenso.vulnerability_pca(spark, folder).toPandas().set_index(KEY).sort_index()
     assert result.index.equals(vectors.index)
     np.testing.assert_allclose(result.pop("score"), vectors.values @ weights, atol=1e-9)
-    np.testing.assert_allclose(result.drop_duplicates(), [[*weights, strengths[0] ** 2 / np.sum(strengths**2)]], atol=1e-9)
+    explained = strengths[0] ** 2 / np.sum(strengths**2)
+    np.testing.assert_allclose(result.drop_duplicates(), [[*weights, explained]], atol=1e-9)
 
 
 def converged_cost(points, random):
@@ -62,7 +63,8 @@ def converged_cost(points, random):
 
 def test_sector_types_are_as_tight_as_the_best_of_ten_runs_and_repeatable(spark, configure, folder):
     sectors = defined("sector_profile", folder).to_pandas().set_index("cd_setor").sort_index()
-    sectors = sectors.query("renda_media_responsavel > 0 and pop_total > 0 and area_km2 > 0 and domicilios_pp_ocupados > 0")
+    positive = ["renda_media_responsavel", "pop_total", "area_km2", "domicilios_pp_ocupados"]
+    sectors = sectors[(sectors[positive] > 0).all(axis=1)]
     features = {
         "income": np.log(sectors.renda_media_responsavel),
         "density": np.log(sectors.pop_total / sectors.area_km2),
@@ -92,7 +94,8 @@ def test_predicted_income_explains_over_half_of_the_held_out_variance(spark, sam
     error, variance = np.mean(np.log(test.predicted / test.observed) ** 2), np.var(np.log(test.observed))
     assert error <= variance / 2
     assert len(test) / result.observed.count() == pytest.approx(0.2, abs=0.02)
-    assert list(map(float, exported(tmp_path, "income_prediction_quality")[1])) == pytest.approx([len(test), error, variance])
+    expected = [len(test), error, variance]
+    assert list(map(float, exported(tmp_path, "income_prediction_quality")[1])) == pytest.approx(expected)
 
 
 def test_sewer_gaps_are_ranked_and_calibrated_on_held_out_sectors(spark, sample, tmp_path):
@@ -111,9 +114,12 @@ def test_sewer_gaps_are_ranked_and_calibrated_on_held_out_sectors(spark, sample,
         (recenso.sewer_gap_classifier, "stg_domicilio2", "setor", "v00309", 1),
     ],
 )
-def test_every_sector_is_estimated_and_nothing_is_learned_from_test_rows(spark, awkward, tmp_path, job, table, key, variable, upper):
+def test_every_sector_is_estimated_and_nothing_is_learned_from_test_rows(
+    spark, awkward, tmp_path, job, table, key, variable, upper
+):
     def run(folder):
-        return job(spark, folder).toDF("cd_setor", "split", "label", "estimate").toPandas().set_index("cd_setor").sort_index()
+        result = job(spark, folder).toDF("cd_setor", "split", "label", "estimate")
+        return result.toPandas().set_index("cd_setor").sort_index()
 
     before = run(awkward)
     inhabited = defined("sector_profile", awkward).to_pandas().query("domicilios_pp_ocupados > 0")
@@ -129,7 +135,8 @@ def test_every_sector_is_estimated_and_nothing_is_learned_from_test_rows(spark,
 
 
 def test_models_cope_with_sectors_that_are_all_alike(spark, tmp_path):
-    figures = {"pop_total": 90, "responsaveis_domicilio": 30, "renda_media_responsavel": 1500, "domicilios_pp_ocupados": 30}
+    figures = {"pop_total": 90, "domicilios_pp_ocupados": 30}
+    figures |= {"responsaveis_domicilio": 30, "renda_media_responsavel": 1500}
     figures |= {"esgoto_rede_geral": 3, "alf_15mais_sabe_ler": 70, "alf_15mais_nao_sabe_ler": 7}
     folder = write_tables(tmp_path, **staging_tables(sector(f"S{n}", cd_mun=n % 3, **figures) for n in range(9)))
     assert recenso.vulnerability_pca(spark, folder).count() == 0
@@ -140,7 +147,8 @@ def test_models_cope_with_sectors_that_are_all_alike(spark, tmp_path):
 
 
 def test_estimated_quantiles_are_within_a_thousandth_of_their_rank(spark, folder):
-    sectors = defined("sector_profile", folder).to_pandas().query("renda_media_responsavel > 0").fillna({"cd_uf": "none"})
+    sectors = defined("sector_profile", folder).to_pandas().fillna({"cd_uf": "none"})
+    sectors = sectors.query("renda_media_responsavel > 0")
     rows = recenso.approx_income_quantiles(spark, folder).collect()
     assert len({row[:3] for row in rows}) == len(rows) == 6 * (sectors.cd_uf.nunique() + 1)
     for row in rows:
@@ -162,7 +170,10 @@ def test_distinct_territories_are_exact_while_they_are_few(spark, folder):
 
 def test_estimates_of_many_territories_are_close_and_unmoved_by_repeats(spark, tmp_path):
     rows = spark.range(300_000, numPartitions=1).selectExpr(
-        "string(id) AS cd_setor", "IF(id < 200000, '31', NULL) AS cd_uf", "'M' AS cd_mun", "IF(id < 50000, string(id), '') AS cd_bairro"
+        "string(id) AS cd_setor",
+        "IF(id < 200000, '31', NULL) AS cd_uf",
+        "'M' AS cd_mun",
+        "IF(id < 50000, string(id), '') AS cd_bairro",
     )
     estimates = []
     for name, copy in (("once", rows), ("repeated", rows.union(rows.sample(0.5, 1)).repartition(7))):

@@ -44,7 +44,8 @@ def test_running_sums_carry_over_between_slices(spark, skewed_pairs):
     for key, values in grouped(skewed_pairs).items():
         values.sort()
         following = [*values[1:], None]
-        expected += [(key, value, sum(values[:place]), sum(values), following[place]) for place, value in enumerate(values)]
+        for place, value in enumerate(values):
+            expected.append((key, value, sum(values[:place]), sum(values), following[place]))
     assert_same_rows(running_sums(rows, ["key"], ["value"], ["value"], look_ahead=True), expected)
 
 
@@ -75,7 +76,8 @@ def test_top_per_group(spark, configure, skewed_pairs, threshold):
 def test_attach_matches_null_keys_and_only_in_the_same_column(spark):
     rows = summary_frame(spark, [("a", None), (None, "a"), ("a", "b")], "first string, second string")
     lookup = summary_frame(spark, [("a", None, 1)], "first string, second string, value int")
-    assert_same_rows(attach(rows, lookup, ["first", "second"], "left"), [("a", None, 1), (None, "a", None), ("a", "b", None)])
+    expected = [("a", None, 1), (None, "a", None), ("a", "b", None)]
+    assert_same_rows(attach(rows, lookup, ["first", "second"], "left"), expected)
     assert_same_rows(attach(rows, lookup, ["first", "second"], "left_anti"), [(None, "a"), ("a", "b")])
 
 
@@ -87,7 +89,8 @@ def test_attach_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, con
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
-    rows = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "xxhash64(id) AS value")
+    numbers = spark.range(90_000, numPartitions=8)
+    rows = numbers.selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "xxhash64(id) AS value")
     sizes = aggregate(rows, ["key"], size="count(*)")
 
     def plan(joined):
@@ -104,7 +107,8 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, monkeypatch):
 
 
 def test_smallest_attributes_may_come_from_different_rows(spark):
-    rows = summary_frame(spark, [("k", "b", "x"), ("k", "a", None), ("k", "Á", "y")], "key string, one string, two string")
+    spellings = [("k", "b", "x"), ("k", "a", None), ("k", "Á", "y")]
+    rows = summary_frame(spark, spellings, "key string, one string, two string")
     assert_same_rows(smallest_per_key(rows, ["key"], ["one", "two"]), [("k", "a", "x")])
 
 
@@ -115,7 +119,8 @@ def test_rows_agree_only_if_their_nulls_do(spark):
 
 
 def test_the_latest_row_is_taken_whole(spark):
-    rows = summary_frame(spark, [("k", 1, 9, "old"), ("k", 2, 1, "tied"), ("k", 2, 2, None)], "key string, at int, id int, v string")
+    versions = [("k", 1, 9, "old"), ("k", 2, 1, "tied"), ("k", 2, 2, None)]
+    rows = summary_frame(spark, versions, "key string, at int, id int, v string")
     assert_same_rows(latest_per_key(rows, ["key"], ["at", "id"]), [("k", 2, 2, None)])
 
 
@@ -126,7 +131,8 @@ def test_an_empty_table_is_counted_too(spark):
 def test_composite_score_is_relative_to_each_group(spark):
     rows = [("a", 1.0, 10.0), ("a", 2.0, 30.0), ("a", 3.0, 20.0), ("a", None, None), ("lone", 1.0, 1.0)]
     rows += [("flat", 0.1, 1.0), ("flat", 0.1, 2.0), ("flat", 0.1, 3.0)]
-    scored = composite_score(summary_frame(spark, rows, "key string, x double, y double"), {"x": 1, "y": -1}, "z", ["key"])
+    frame = summary_frame(spark, rows, "key string, x double, y double")
+    scored = composite_score(frame, {"x": 1, "y": -1}, "z", ["key"])
     assert_same_rows(scored, [(*row, score) for row, score in zip(rows, [0.0, -1.0, 1.0, *[None] * 5])])
 
 
@@ -135,7 +141,7 @@ def test_audit_counts_each_faulty_row_once(spark):
         MUNICIPALITY: [("M", None, None, "Estado")],
         REGIONAL: [("R", "Norte", "M"), (None, "Sul", "M")],
         NEIGHBOURHOOD: [("B|R", None, "Alfa", "R"), ("B|Q", "B", "Alfa", "Q"), ("C|R", "C", "Beta", None)],
-        SECTOR: [("1", "B|R", None, None), ("2", "B|R", "", 0.0), ("3", "B|R", "", -1.0), *[("4", "none", "", -1.0)] * 2],
+        SECTOR: [("1", "B|R", None, None), ("2", "B|R", "", 0.0), ("3", "B|R", "", -1.0), *[("4", "?", "", -1.0)] * 2],
     }
     audits = audit(list(rows), lambda table: summary_frame(spark, rows[table], table.schema))
     assert audits == {"municipio": (1, 1), "regional": (2, 1), "bairro": (3, 2), "setor_censitario": (5, 3)}
@@ -222,7 +228,8 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, layout):
         nearest = np.sort(distances[number, groups != group])[:5]
         assert [row.ranking for row in found[number]] == list(range(1, len(nearest) + 1))
         assert len(set(peers)) == len(peers) and group not in groups[peers]
-        assert np.allclose([row.distance for row in found[number]], nearest) and np.allclose(distances[number, peers], nearest)
+        assert np.allclose([row.distance for row in found[number]], nearest)
+        assert np.allclose(distances[number, peers], nearest)
 
 
 def clustered(spark, points, k):
@@ -233,7 +240,7 @@ def clustered(spark, points, k):
 
 def test_k_means_finds_a_crowd_of_copies_and_a_few_remote_points(spark):
     random = np.random.default_rng(6)
-    blobs = [np.zeros((6000, 2)), random.normal((10, 0), 0.1, (6000, 2)), random.normal((20, 0), 0.1, (6000, 2)), [(30, 9000)] * 2]
+    blobs = [np.zeros((6000, 2)), *(random.normal((x, 0), 0.1, (6000, 2)) for x in (10, 20)), [(30, 9000)] * 2]
     rows = clustered(spark, np.concatenate(blobs).tolist(), 4)
     assert [row.cluster_id for row in rows] == [number for number, blob in enumerate(blobs, 1) for _ in blob]
 

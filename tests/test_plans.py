@@ -30,16 +30,19 @@ def test_a_municipality_is_cut_at_the_scans(spark, configure, awkward):
 
 
 def test_the_top_neighbourhoods_are_cut_before_the_shuffle(spark, awkward):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(recenso.national_densest_neighbourhoods(spark, awkward)))
+    plan = final_plan(recenso.national_densest_neighbourhoods(spark, awkward))
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
-@pytest.mark.parametrize(("job", "shuffles"), [("dictionary_projection", 0), ("check_foreign_key", 1), ("check_not_null", 1)])
+@pytest.mark.parametrize(
+    ("job", "shuffles"), [("dictionary_projection", 0), ("check_foreign_key", 1), ("check_not_null", 1)]
+)
 def test_scans_that_need_few_shuffles(spark, awkward, job, shuffles):
     assert final_plan(getattr(recenso, job)(spark, awkward)).count("Exchange") == shuffles
 
 
 @pytest.mark.parametrize("municipality", [None, "1100015"])
-def test_parsing_the_widest_source_stays_within_what_the_jvm_will_compile(spark, configure, awkward, capsys, municipality):
+def test_parsing_stays_within_what_the_jvm_will_compile(spark, configure, awkward, capsys, municipality):
     configure({"spark.sql.adaptive.enabled": "false"})
     Census(spark, awkward, municipality).profile(*INDICATORS).select("pop_total", "has_renda").explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

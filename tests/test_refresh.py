@@ -10,7 +10,7 @@ import recenso
 from recenso.catalog import MODEL, PLAIN_CSV, SOURCES, columns_read
 from recenso.plans.load.national import read_municipality
 from recenso.sources.tables import read_table
-from tests.inputs import sector, staging_tables, write_tables, zipped
+from tests.inputs import sector, staging_tables, write_census, write_tables, zipped
 from tests.support import assert_same_rows, defined, exported, final_plan
 
 MEASURES = (
@@ -24,6 +24,7 @@ MEASURES = (
     "esgoto_rede_geral",
 )
 SOUTH = {"cd_subdist": "R2", "nm_subdist": "Sul"}
+BETA = {**SOUTH, "cd_bairro": "B2", "nm_bairro": "Beta"}
 
 
 def figures(*values):
@@ -34,8 +35,8 @@ TOWN = [
     sector("S1", area_km2="0,5", **figures(100, 10, 1000, 800, 90, 10, 10, 5)),
     sector("S2", area_km2="1,5", **figures(300, 30, 2000, 1200, 190, 10, 30, 27)),
     sector("S3", **SOUTH, **figures(500, 20, "3000,5", 2000, 100, 0, 25, 25)),
-    sector("S4", **SOUTH, cd_bairro="B2", nm_bairro="Beta", area_km2="0,25", **figures(200, 50, 900, 900, 80, 20, 50, 30)),
-    sector("S4", **SOUTH, cd_bairro="B2", nm_bairro="Beta", area_km2="0,75"),
+    sector("S4", **BETA, area_km2="0,25", **figures(200, 50, 900, 900, 80, 20, 50, 30)),
+    sector("S4", **BETA, area_km2="0,75"),
     sector("S5", cd_subdist="", nm_subdist="", cd_bairro="", nm_bairro="", area_km2="X"),
     sector("S6", **SOUTH, cd_bairro="B3", nm_bairro="Gama", area_km2="0", **figures(*"XXXXXX", 10)),
     sector("", cd_bairro="B4", nm_bairro="Delta"),
@@ -66,7 +67,8 @@ def refresh(spark, tmp_path):
 
     def run(sectors, without=None, **options):
         folders = {"warehouse": str(tmp_path / "warehouse"), "output_dir": str(tmp_path)}
-        result = recenso.full_refresh(spark, write_source_files(tmp_path / "raw", sectors, without), **folders, **options)
+        source_dir = write_source_files(tmp_path / "raw", sectors, without)
+        result = recenso.full_refresh(spark, source_dir, **folders, **options)
         return {row.product: row.registros for row in result.collect()}
 
     return run
@@ -159,7 +161,7 @@ def test_staging_measures_every_stored_column(spark, tmp_path):
 )
 def test_one_violation_keeps_all_tables_from_being_written(spark, tmp_path, sectors, violations):
     warehouse = tmp_path / "warehouse"
-    result = recenso.model_load(spark, write_tables(tmp_path, **staging_tables(sectors)), warehouse=str(warehouse)).collect()
+    result = recenso.model_load(spark, write_census(tmp_path, sectors), warehouse=str(warehouse)).collect()
     assert {row.tabela: row.violations for row in result if row.violations} == violations
     assert not any(row.written for row in result) and not warehouse.exists()
 
@@ -172,8 +174,8 @@ def test_a_key_that_is_hot_in_both_household_files_is_counted_without_pairing_it
 
 def test_a_faulty_table_is_returned_but_leaves_the_stored_one(spark, tmp_path):
     warehouse = str(tmp_path / "warehouse")
-    good = write_tables(tmp_path / "good", **staging_tables([sector("S1", area_km2="9,5"), sector("S1", area_km2="10,2")]))
-    bad = write_tables(tmp_path / "bad", **staging_tables([sector("S2", area_km2="-1")]))
+    good = write_census(tmp_path / "good", [sector("S1", area_km2="9,5"), sector("S1", area_km2="10,2")])
+    bad = write_census(tmp_path / "bad", [sector("S2", area_km2="-1")])
     recenso.dim_setor(spark, good, warehouse=warehouse)
     assert_same_rows(recenso.dim_setor(spark, bad, warehouse=warehouse), [("S2", "B1|R1", "Urbana", -1.0)])
     assert_same_rows(read_table(spark, warehouse, "setor_censitario"), [("S1", "B1|R1", "Urbana", 10.2)])
@@ -200,7 +202,7 @@ def test_a_national_refresh_stores_its_products_and_forgets_what_left_the_input(
     assert_same_rows(padded, recenso.sector_profile(spark, awkward).where("cd_municipio = '3106200 '"))
     assert "PartitionFilters: [isnotnull(shard" in final_plan(padded) and "EqualTo(cd_municipio" in final_plan(padded)
 
-    result = recenso.national_refresh(spark, write_tables(tmp_path / "town", **staging_tables(TOWN)), warehouse, str(tmp_path))
+    result = recenso.national_refresh(spark, write_census(tmp_path / "town", TOWN), warehouse, str(tmp_path))
     assert {row.cd_municipio for row in result.collect()} == {"3106200"}
     assert read_municipality(spark, warehouse, "1100015").count() == 0
 
@@ -213,8 +215,11 @@ def test_the_quarantine_holds_the_source_rows_behind_each_rejection(spark, tmp_p
         sector("moved", pop_total=2, cd_mun="1100015"),
     ]
     warehouse = str(tmp_path / "warehouse")
-    result = recenso.model_quarantine(spark, write_tables(tmp_path, **staging_tables(sectors)), warehouse)
-    expected = [("indicador_populacao", "clash", "conflicting_values", 2), ("setor_censitario", "moved", "several_places", 2)]
+    result = recenso.model_quarantine(spark, write_census(tmp_path, sectors), warehouse)
+    expected = [
+        ("indicador_populacao", "clash", "conflicting_values", 2),
+        ("setor_censitario", "moved", "several_places", 2),
+    ]
     assert_same_rows(result, expected)
     stored = [json.loads(row.source_row) for row in read_table(spark, warehouse, "quarantined_rows").collect()]
     assert sorted(row.get("v01006") or row["cd_mun"] for row in stored) == ["1", "1.0", "1100015", "2", "3106200"]

@@ -3,25 +3,32 @@
 import pytest
 
 import recenso
+from recenso.catalog import HEADS, HOUSEHOLDS, MEAN_INCOME
 from recenso.plans.updates.income import rejected_revisions, vulnerability_table
 from tests.inputs import awkward_tables, hour, revision, sector, staging_tables, write_tables
 from tests.support import assert_same_rows, defined
 
-FIGURES = {"responsaveis_domicilio": 10, "domicilios_pp_ocupados": 30, "esgoto_rede_geral": 9, "alf_15mais_sabe_ler": 50}
+FIGURES = {HEADS: 10, MEAN_INCOME: 100, HOUSEHOLDS: 30, "esgoto_rede_geral": 9, "alf_15mais_sabe_ler": 50}
 
 
 @pytest.fixture
 def census(tmp_path):
-    sectors = [sector(code, cd_bairro=code, nm_bairro=code, renda_media_responsavel=100, **FIGURES) for code in ("S1", "S2")]
+    sectors = [sector(code, cd_bairro=code, nm_bairro=code, **FIGURES) for code in ("S1", "S2")]
     unpublished = sector("S3", cd_bairro="S3", nm_bairro="S3", domicilios_pp_ocupados=30, alf_15mais_sabe_ler=50)
-    elsewhere = sector("S4", cd_mun="1100015", renda_media_responsavel=100, **FIGURES)
+    elsewhere = sector("S4", cd_mun="1100015", **FIGURES)
     return write_tables(tmp_path / "census", **staging_tables([*sectors, unpublished, elsewhere]))
 
 
 def test_an_older_upsert_in_a_later_batch_does_not_undo_a_withdrawal(spark, census, tmp_path):
     warehouse = str(tmp_path / "warehouse")
-    unusable = [revision(7, "S9", 1, 1), revision(8, "S2", None, 1), revision(9, "S2", 1, 1, operacao="UPSERT"), revision(10, None, 1)]
-    newer = write_tables(tmp_path / "newer", renda_revisoes=[revision(1, "S1", 5), revision(3, "S3", 5, 300), *unusable * 2])
+    unusable = [
+        revision(7, "S9", 1, 1),
+        revision(8, "S2", None, 1),
+        revision(9, "S2", 1, 1, operacao="UPSERT"),
+        revision(10, None, 1),
+    ]
+    usable = [revision(1, "S1", 5), revision(3, "S3", 5, 300)]
+    newer = write_tables(tmp_path / "newer", renda_revisoes=usable + unusable * 2)
     older = write_tables(tmp_path / "older", renda_revisoes=[revision(4, "S1", 4, 400), revision(2, "S3", 5, 200)])
     for batch in (newer, older, newer):
         result = recenso.income_revision_upsert(spark, census, batch, warehouse)
@@ -49,7 +56,8 @@ def test_a_withdrawal_leaves_a_gap_in_the_history(spark, census, tmp_path):
 def test_groups_enter_and_leave_the_report_and_other_municipalities_are_not_rewritten(spark, census, tmp_path):
     feed = write_tables(tmp_path / "feed", renda_revisoes=[revision(1, "S1", 1), revision(2, "S3", 1, 300)])
     result = recenso.incremental_vulnerability_refresh(spark, census, feed, str(tmp_path))
-    assert_same_rows(result.select("nm_bairro", "presence"), [("S1", "before_only"), ("S2", "both"), ("S3", "after_only")])
+    expected = [("S1", "before_only"), ("S2", "both"), ("S3", "after_only")]
+    assert_same_rows(result.select("nm_bairro", "presence"), expected)
     report = vulnerability_table(spark, str(tmp_path))
     assert_same_rows(report.read().select("nm_bairro"), [("Alfa",), ("S2",), ("S3",)])
     assert {row.cd_municipio for row in spark.read.parquet(f"{report.path}/batch-*").collect()} == {"3106200"}

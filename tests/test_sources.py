@@ -35,7 +35,8 @@ class TestSourceFiles:
     )
     def test_text_survives_verbatim(self, spark, tmp_path, kind, delimiter, ending, encoding):
         draw = random.Random(7)
-        rows = [[troublesome_text(draw) for _ in range(3)] for _ in range(400)] + [["", "", ""], ["007", "NULL", "NaN"]] * 2
+        rows = [[troublesome_text(draw) for _ in range(3)] for _ in range(400)]
+        rows += [["", "", ""], ["007", "NULL", "NaN"]] * 2
         text = io.StringIO()
         writer = csv.writer(text, delimiter=delimiter, lineterminator=ending, quoting=csv.QUOTE_ALL)
         writer.writerows([["CD_setor", "a.b `c`", "V1"], *rows])
@@ -163,7 +164,8 @@ def test_merges_follow_a_dictionary_through_several_snapshots(spark, tmp_path):
         changes = [(key, number, draw.random() < 0.3) for key in draw.sample([None, *range(9)], 4)]
         stored = table.merge(summary_frame(spark, changes, f"key int, value int, {REMOVED} boolean"))
         kept = {key: value for key, value, removed in changes if not removed}
-        states.append({key: value for key, value in states[-1].items() if key not in [row[0] for row in changes]} | kept)
+        touched = [key for key, _, _ in changes]
+        states.append({key: value for key, value in states[-1].items() if key not in touched} | kept)
         assert dict(stored.collect()) == kept
         assert_same_rows(table.read(), list(states[-1].items()))
     assert dict(table.read(as_of=1).collect()) == states[2]
