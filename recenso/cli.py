@@ -30,12 +30,29 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+class _ErrorLog(logging.StreamHandler):
+    """Prints what a job logs, and remembers whether any of it was an error."""
+
+    seen = False
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.seen |= record.levelno >= logging.ERROR
+        super().emit(record)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job. The exit status is 1 if a load was refused, so that a scheduler notices."""
     options = vars(build_parser().parse_args(arguments))
     job, path, shown = getattr(recenso, options.pop("job")), options.pop("save"), options.pop("show")
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    result = job(build_session(), **options)
+    log, errors = logging.getLogger("recenso"), _ErrorLog()
+    log.setLevel(logging.INFO)
+    log.addHandler(errors)
+    try:
+        result = job(build_session(), **options)
+    finally:
+        log.removeHandler(errors)
     if path:
         result.write.parquet(path)
     else:
         result.show(shown, truncate=False)
+    return int(errors.seen)

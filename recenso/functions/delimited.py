@@ -11,6 +11,7 @@ DELIMITERS = (";", ",", "\t")
 # D stands for the delimiter. All quantifiers are possessive, so no text can cause backtracking.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^D\r\n]++|\r(?!\n))*+'
+_SIMPLE_CELL = r'(?:"[^"D]*+"|[^"D]*+)'
 _EMPTY_LINES = r"(?:\r?\n)*+"
 
 
@@ -44,6 +45,13 @@ def is_whole_record(line: str, delimiter: str) -> str:
     return f"""(NOT contains({line}, '"') OR {line} RLIKE {pattern})"""
 
 
+def is_strict_record(text: str, delimiter: str, width: int) -> str:
+    """True for one record of `width` cells that has quotes only around whole cells and doubled inside them."""
+    cell = rf'(?:"{_QUOTED_TEXT}"|[^"D\n]*+)'
+    pattern = _for_delimiter(rf"\A{cell}(?:D{cell}){{{width - 1}}}+\r?\z", delimiter)
+    return f"{text} RLIKE {pattern}"
+
+
 def split_records(text: str, delimiter: str, width: str) -> str:
     """The text's records as an array, header included and empty lines skipped.
 
@@ -54,10 +62,16 @@ def split_records(text: str, delimiter: str, width: str) -> str:
 
 
 def split_cells(record: str, delimiter: str) -> str:
-    """A record's cells as an array of text, with quoting removed."""
-    pattern = _for_delimiter(rf"\G({_CELL})D", delimiter)
+    """A record's cells as an array of text, with quoting removed.
+
+    Most records have no cell that holds a quote or the delimiter, and are simply split.
+    """
+    is_simple = _for_delimiter(rf"\A{_SIMPLE_CELL}(?:D{_SIMPLE_CELL})*+\z", delimiter)
+    simple = f"""split(replace({record}, '"'), {delimiter}, -1)"""
+
     inner = rf"""regexp_replace(cell, r'\A"({_QUOTED_TEXT})"(?s:.*+)', '$1')"""
     trailing = rf"""regexp_replace(cell, r'\A"{_QUOTED_TEXT}"', '')"""
     unquoted = f"""IF(startswith(cell, '"'), replace({inner}, '""', '"') || {trailing}, cell)"""
-    quoted_cells = f"transform(regexp_extract_all({record} || {delimiter}, {pattern}), cell -> {unquoted})"
-    return f"""IF(contains({record}, '"'), {quoted_cells}, split({record}, {delimiter}, -1))"""
+    each_cell = _for_delimiter(rf"\G({_CELL})D", delimiter)
+    general = f"transform(regexp_extract_all({record} || {delimiter}, {each_cell}), cell -> {unquoted})"
+    return f"IF({record} RLIKE {is_simple}, {simple}, {general})"

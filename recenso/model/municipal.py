@@ -1,5 +1,6 @@
 """The strict model of one municipality: eight tables, stored only if their constraints hold."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -14,6 +15,8 @@ from recenso.operators.joins import attach, enrich
 from recenso.session import concurrently, materialize
 from recenso.sources.tables import read_table, write_typed
 
+log = logging.getLogger(__name__)
+
 _DIMENSION_BUILDERS = {
     MUNICIPALITY: territory.municipalities,
     REGIONAL: territory.regionals,
@@ -52,6 +55,9 @@ class MunicipalModel:
         audits = audit(tables, self.outline)
         if passed(audits):
             concurrently(spark, [partial(write_typed, self.rows(table), warehouse, table) for table in tables])
+        else:
+            faults = {name: result.violations for name, result in audits.items() if result.violations}
+            log.error("Nothing stored for %s. Rows that break a constraint: %s", self._census.municipality, faults)
         return audits
 
     def _own_rows(self, source: Source) -> DataFrame:
@@ -69,6 +75,12 @@ def read_model(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     return {table.name: read_table(spark, warehouse, table.name, table.schema) for table in MODEL}
 
 
+def register_views(spark: SparkSession, warehouse: str) -> None:
+    """Make the eight stored tables available to `spark.sql` under their names."""
+    for name, rows in read_model(spark, warehouse).items():
+        rows.createOrReplaceTempView(name)
+
+
 def stored_profile(model: Mapping[str, DataFrame]) -> DataFrame:
     """The stored tables joined to one row per sector, with the columns that the reports read."""
     places = attach(model[NEIGHBOURHOOD.name], model[REGIONAL.name], [REGIONAL.key])

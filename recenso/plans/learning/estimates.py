@@ -12,12 +12,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from recenso.catalog import HOUSEHOLDS, INDICATORS, LITERACY_BANDS, MEAN_INCOME, SERVICES, variables_of
-from recenso.functions.arithmetic import clamp, number, ratio, ratio_of_sums, uniform_hash
+from recenso.functions.arithmetic import clamp, number, ratio, ratio_of_sums, uniform_hash, weighted_mean
 from recenso.model.census import Census
 from recenso.model.indicators import illiteracy
 from recenso.model.territory import MUNICIPALITY_KEY, PLACE
 from recenso.operators.grouping import aggregate
 from recenso.operators.joins import attach
+from recenso.operators.ordered import running_sums
 from recenso.session import materialize
 from recenso.sources.exports import Export
 
@@ -137,21 +138,15 @@ def _fit(
 
 
 def _classifier_quality(tested: DataFrame) -> DataFrame:
-    """Calibration and the area under the ROC curve, for which probabilities that agree to four places tie."""
+    """Calibration, and the area under the ROC curve: how often an underserved sector outranks a served one."""
     levels = aggregate(
-        tested.selectExpr("*", "round(probability, 4) AS level"),
-        ["level"],
-        yes="double(count_if(underserved))",
-        no="double(count_if(NOT underserved))",
-        expected="sum(probability)",
+        tested, ["probability"], yes="double(count_if(underserved))", no="double(count_if(NOT underserved))"
     )
-    # There are at most 10,001 levels, however many sectors.
-    ordered = levels.selectExpr("*", "sum(no) OVER (ORDER BY level) - no / 2 AS outranked")
     return aggregate(
-        ordered,
+        running_sums(levels, [], ["probability"], ["no"]),
         [],
         test_sectors="bigint(coalesce(sum(yes + no), 0))",
         underserved_share=ratio_of_sums("yes", "yes + no"),
-        mean_probability=ratio_of_sums("expected", "yes + no"),
-        area_under_roc=ratio("sum(yes * outranked)", "sum(yes) * sum(no)"),
+        mean_probability=weighted_mean("probability", "yes + no"),
+        area_under_roc=ratio("sum(yes * (no_before + no / 2))", "sum(yes) * sum(no)"),
     )

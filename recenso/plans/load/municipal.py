@@ -4,8 +4,6 @@ A table that breaks a constraint is never stored. The single-table jobs return i
 same, so that the fault can be looked at.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from recenso import catalog
@@ -14,8 +12,6 @@ from recenso.model.municipal import MunicipalModel, passed
 from recenso.session import new_folder, summary_frame
 from recenso.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def model_load(
     spark: SparkSession, staging_dir: str, municipality: str = DEFAULT_MUNICIPALITY, warehouse: str | None = None
@@ -32,11 +28,9 @@ def load_table(
     """Validate one table and replace its stored copy if it passes. Returns its rows either way."""
     warehouse = warehouse or new_folder(spark)
     model = MunicipalModel(spark, staging_dir, municipality)
-    result = model.load([table], warehouse)[table.name]
-    if result.violations:
-        log.warning("Not storing %s: %d of %d rows break a constraint", table.name, result.violations, result.rows)
-        return model.rows(table)
-    return read_table(spark, warehouse, table.name, table.schema)
+    if passed(model.load([table], warehouse)):
+        return read_table(spark, warehouse, table.name, table.schema)
+    return model.rows(table)
 
 
 def dim_municipio(

@@ -4,7 +4,6 @@ A refresh replaces every product and reads nothing that an earlier run left, so
 from a stop is to run it again.
 """
 
-import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -28,8 +27,6 @@ from recenso.session import concurrently, materialize, new_folder, summary_frame
 from recenso.sources.exports import Export
 from recenso.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
 # The products of a municipal refresh by layer. The last two layers are folders of the output.
 PRODUCTS = {
     "staging": [source.table for source in SOURCES],
@@ -57,13 +54,9 @@ def full_refresh(
     _require_model_columns(staged)
 
     written = dict(staged)
-    audits = MunicipalModel(spark, warehouse, municipality).load(MODEL, warehouse)
-    if passed(audits):
+    if passed(MunicipalModel(spark, warehouse, municipality).load(MODEL, warehouse)):
         model = read_model(spark, warehouse)
         written |= model | _export_municipality(spark, staged, model, output_dir)
-    else:
-        faults = {name: result.violations for name, result in audits.items() if result.violations}
-        log.error("Stopped after staging. Rows of municipality %s that break a constraint: %s", municipality, faults)
 
     counts = dict(row_counts(written).collect())
     rows = [(layer, product, counts.get(product)) for layer, products in PRODUCTS.items() for product in products]

@@ -57,7 +57,7 @@ def _scan(spark: SparkSession, delivery_dir: str, kind: str, output_dir: str | N
     deliveries = read_deliveries(spark, delivery_dir).where(f"tipo = '{kind}'")
     inspected = materialize(inspect_deliveries(deliveries, has_archives=kind == ZIPPED_CSV).drop("csv"))
     export_rejected(inspected, output_dir)
-    return delivered_cells(inspected, "id_entrega", *keep)
+    return delivered_cells(inspected, *keep)
 
 
 def csv_text_scan(spark: SparkSession, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def _latest_records(inspected: DataFrame, layouts: dict[str, list[str]]) -> Data
         "*", f"transform({layout}, name -> int(array_position(names, lower(name))) - 1) AS places"
     )
     arrival = ["recebido_em", "id_entrega", "record_no"]
-    aligned = delivered_records(files, "tabela", "recebido_em", "id_entrega", "places").selectExpr(
+    aligned = delivered_records(files, "tabela", "recebido_em", "places").selectExpr(
         "tabela", *arrival, f"transform(places, place -> {blank_to_null('get(cells, place)')}) AS cells"
     )
     latest = latest_per_key(aligned.selectExpr("*", "cells[0] AS cd_setor"), ["tabela", "cd_setor"], arrival)

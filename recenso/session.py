@@ -1,5 +1,6 @@
 """The Spark session, the shared folder for intermediate results, and concurrent actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -11,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 SETTINGS = {
@@ -55,7 +58,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder, for a job that was given no place for its products."""
-    return f"{shared_folder(spark).rstrip('/')}/recenso-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/recenso-{uuid.uuid4().hex}"
+    log.info("No folder was given, so products go to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import lzma
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
@@ -15,6 +15,8 @@ from pyspark import cloudpickle
 # Tasks receive these functions by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterator[pa.RecordBatch]
+
 UNPACKED_SCHEMA = "failure string, member string, candidates array<string>, content binary"
 _UNPACKED_TYPE = pa.struct(
     {"failure": pa.string(), "member": pa.string(), "candidates": pa.list_(pa.string()), "content": pa.binary()}
@@ -62,17 +64,15 @@ def _unpack(content: bytes, expected: str) -> dict:
         return {"failure": "bad_archive"}
 
 
-def header_lines(files: Iterator[pa.RecordBatch], expected: str, encoding: str) -> Iterator[pa.RecordBatch]:
-    """The header line of the expected member of each (path, content) archive."""
-    for member in _members(files, expected):
-        yield pa.record_batch({"line": [_read_header(member, encoding)]})
+def header_lines(files: Batches, expected: str, encoding: str) -> Batches:
+    """The header line and unpacked size of the expected member of each (path, content) archive."""
+    for member, size in _members(files, expected):
+        yield pa.record_batch({"line": [_read_header(member, encoding)], "size": [size]})
 
 
-def text_records(
-    files: Iterator[pa.RecordBatch], expected: str, encoding: str, delimiter: str, columns: list[str]
-) -> Iterator[pa.RecordBatch]:
+def text_records(files: Batches, expected: str, encoding: str, delimiter: str, columns: list[str]) -> Batches:
     """The records of the expected member of each archive, inflated and parsed a block at a time."""
-    for member in _members(files, expected):
+    for member, _ in _members(files, expected):
         names = next(csv.reader([_read_header(member, encoding)], delimiter=delimiter))
         if names != columns:
             raise ValueError(f"The parts of {expected} have different headers: {names} and {columns}")
@@ -87,13 +87,25 @@ def text_records(
             )
 
 
+def to_blocks(files: Batches, read: Callable[[Batches], Batches]) -> Batches:
+    """Each batch that `read` gives as a single binary cell, which a shuffle moves without looking at its rows."""
+    for batch in read(files):
+        yield pa.record_batch({"block": [batch.serialize().to_pybytes()]})
+
+
+def from_blocks(blocks: Batches, columns: Sequence[str]) -> Batches:
+    schema = pa.schema((column, pa.string()) for column in columns)
+    for batch in blocks:
+        yield from (pa.ipc.read_record_batch(pa.py_buffer(block.as_py()), schema) for block in batch["block"])
+
+
 def _read_header(member: zipfile.ZipExtFile, encoding: str) -> str:
     """The first non-empty line. The member is left at the start of the next."""
     lines = (line.decode(encoding).lstrip("\N{BYTE ORDER MARK}").rstrip("\r\n") for line in member)
     return next(filter(None, lines), "")
 
 
-def _members(files: Iterator[pa.RecordBatch], expected: str) -> Iterator[zipfile.ZipExtFile]:
+def _members(files: Batches, expected: str) -> Iterator[tuple[zipfile.ZipExtFile, int]]:
     for batch in files:
         for path, content in zip(batch["path"], batch["content"]):
             archive = zipfile.ZipFile(io.BytesIO(content.as_py()))
@@ -102,4 +114,4 @@ def _members(files: Iterator[pa.RecordBatch], expected: str) -> Iterator[zipfile
             if member is None:
                 raise FileNotFoundError(f"{path} holds no {expected}. Its CSV files: {', '.join(candidates) or 'none'}")
             with archive.open(member) as stream:
-                yield stream
+                yield stream, archive.getinfo(member).file_size

@@ -12,6 +12,7 @@ DELIVERIES = "entregas"
 DELIVERY_SCHEMA = (
     "id_entrega bigint, tabela string, arquivo string, tipo string, recebido_em timestamp, conteudo binary"
 )
+LARGE_DELIVERY_RECORDS = 10_000
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,16 +72,22 @@ def inspect_deliveries(deliveries: DataFrame, has_archives: bool = True) -> Data
 
 
 def delivered_records(inspected: DataFrame, *keep: str) -> DataFrame:
-    """One row per data record of the 'ok' deliveries: `keep`, `record_no` from 1 and the `cells`."""
-    records = inspected.selectExpr(*keep, "delimiter", "posexplode(records) AS (place, record)")
-    return records.selectExpr(*keep, "place + 1L AS record_no", f"{split_cells('record', 'delimiter')} AS cells")
+    """One row per data record of the 'ok' deliveries: `id_entrega`, `keep`, `record_no` from 1 and the `cells`.
+
+    The records of a large delivery are spread over many tasks before they are split into cells.
+    """
+    columns = ["id_entrega", *keep, "delimiter", "posexplode(records) AS (place, record)"]
+    small = inspected.where(f"registros <= {LARGE_DELIVERY_RECORDS}").selectExpr(*columns)
+    large = inspected.where(f"registros > {LARGE_DELIVERY_RECORDS}").selectExpr(*columns)
+    return small.union(large.repartition("id_entrega", "place")).selectExpr(
+        "id_entrega", *keep, "place + 1L AS record_no", f"{split_cells('record', 'delimiter')} AS cells"
+    )
 
 
 def delivered_cells(inspected: DataFrame, *keep: str) -> DataFrame:
     """One row per data cell of the 'ok' deliveries, with its header name. An empty cell is null."""
     records = delivered_records(inspected, *keep, "header")
     # A record always has a cell; the outer form spares Spark from splitting it again to check that.
-    cells = records.selectExpr(*keep, "record_no", "header", "posexplode_outer(cells) AS (place, cell)")
-    return cells.selectExpr(
-        *keep, "record_no", "place + 1 AS cell_no", "header[place] AS coluna", "nullif(cell, '') AS valor"
+    return records.selectExpr("*", "posexplode_outer(cells) AS (place, cell)").selectExpr(
+        "id_entrega", *keep, "record_no", "place + 1 AS cell_no", "header[place] AS coluna", "nullif(cell, '') AS valor"
     )

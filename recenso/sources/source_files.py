@@ -16,8 +16,12 @@ from recenso.functions.delimited import DELIMITERS, is_whole_record
 from recenso.functions.text import quoted
 from recenso.sources import archives
 from recenso.sources.files import literal, matching
+from recenso.sources.multiline import records_from_lines
 from recenso.sources.tables import text_schema
 
+# The largest file, unpacked, that is left to a single task.
+TASK_FILE_BYTES = 32 * 2**20
+
 
 def locate_sources(spark: SparkSession, source_dir: str, manifest: Sequence[Source]) -> dict[Source, str]:
     """The path of every source in the manifest, or one error that names all that are missing.
@@ -57,20 +61,28 @@ def read_source_file(spark: SparkSession, source: Source, path: str, encoding: s
 def read_csv(spark: SparkSession, path: str, delimiter: str | None = None, encoding: str = "UTF-8") -> DataFrame:
     """Headered CSV with every column as text. Empty cells, quoted or not, are null.
 
-    Spark can split a file over many tasks only if no cell holds a line break. A parallel pass over
-    the lines finds out, and also catches the bad bytes that the CSV reader would replace silently.
+    Spark's reader can split a file over many tasks only if no cell holds a line break. A parallel pass
+    over the lines finds out, and also catches the bad bytes that the reader would replace silently.
     """
-    lines = spark.read.text(path, lineSep="\n").where(r"value NOT IN ('', '\r')")
-    first = lines.selectExpr("binary(value)").first()
+    lines = spark.read.text(path, lineSep="\n")
+    filled = lines.where(r"value NOT IN ('', '\r')")
+    first = filled.selectExpr("binary(value)").first()
     header = bytes(first[0]).decode(encoding) if first else ""
     delimiter, columns = _parse_header(path, header, delimiter)
 
-    # Read line by line, a record of nothing but tabs would be dropped as blank.
-    stands_alone = rf"{is_whole_record('value', quoted(delimiter))} AND value RLIKE r'\S'"
-    splittable, valid_utf8 = lines.selectExpr(f"every({stands_alone})", "every(is_valid_utf8(value))").first()
-    is_utf8 = codecs.lookup(encoding).name == "utf-8"
-    if is_utf8 and not valid_utf8:
-        raise ValueError(f"{path} is not valid UTF-8; pass its encoding")
+    splittable, valid_utf8, largest_file = filled.selectExpr(
+        # When it splits, the reader also drops a record of nothing but tabs as blank.
+        rf"every({is_whole_record('value', quoted(delimiter))} AND value RLIKE r'\S')",
+        "every(is_valid_utf8(value))",
+        "max(_metadata.file_size)",
+    ).first()
+    if codecs.lookup(encoding).name == "utf-8":
+        if not valid_utf8:
+            raise ValueError(f"{path} is not valid UTF-8; pass its encoding")
+        if not splittable and largest_file > TASK_FILE_BYTES:
+            records = records_from_lines(lines, header, delimiter, columns)
+            if records is not None:
+                return records
     return spark.read.csv(
         path,
         schema=text_schema(columns),
@@ -90,18 +102,25 @@ def read_zipped_csv(
 ) -> DataFrame:
     """The CSV called `member`, at any depth of each archive under `path`, with every column as text.
 
-    A deflated stream can't be split, so the work spreads over archives, each of up to 2 GiB. The
-    member is streamed in blocks and may be of any size.
+    An archive may be up to 2 GiB, and its member of any size. A deflated stream can't be split, so one
+    task inflates it. Turning it into Spark's rows takes far longer than that, so the blocks of a large
+    member are first handed out to other tasks.
     """
     files = spark.read.format("binaryFile").load(path).selectExpr("path", "content")
-    first = files.mapInArrow(partial(archives.header_lines, expected=member, encoding=encoding), "line string").first()
-    delimiter, columns = _parse_header(path, first.line if first else "", delimiter)
+    headers = partial(archives.header_lines, expected=member, encoding=encoding)
+    line, size = files.mapInArrow(headers, "line string, size bigint").first() or ("", 0)
+    delimiter, columns = _parse_header(path, line, delimiter)
     records = partial(archives.text_records, expected=member, encoding=encoding, delimiter=delimiter, columns=columns)
-    return files.mapInArrow(records, text_schema(columns))
+    if size <= TASK_FILE_BYTES:
+        return files.mapInArrow(records, text_schema(columns))
+    blocks = files.mapInArrow(partial(archives.to_blocks, read=records), "block binary")
+    return blocks.hint("rebalance").mapInArrow(partial(archives.from_blocks, columns=columns), text_schema(columns))
 
 
 def _parse_header(path: str, line: str, delimiter: str | None) -> tuple[str, list[str]]:
     if not line:
         raise ValueError(f"{path} has no header")
     delimiter = delimiter or max(DELIMITERS, key=line.count)
+    if delimiter not in DELIMITERS:
+        raise ValueError(f"The delimiter must be one of {DELIMITERS}")
     return delimiter, next(csv.reader([line], delimiter=delimiter))

@@ -45,7 +45,7 @@ def stream_delivery_ingest(
     def land(deliveries: DataFrame, number: int) -> None:
         inspected = materialize(inspect_deliveries(over_all_cores(deliveries)).drop("csv"))
         outputs = {
-            landing.records: delivered_records(inspected, "id_entrega", "tabela"),
+            landing.records: delivered_records(inspected, "tabela"),
             landing.landed: inspected.where("status = 'ok'"),
             landing.failed: inspected.where("status <> 'ok'"),
         }

@@ -12,6 +12,7 @@ import pytest
 import recenso
 from recenso.catalog import SOURCES
 from recenso.plans.updates.deliveries import accepted_deliveries
+from recenso.sources.deliveries import LARGE_DELIVERY_RECORDS
 from recenso.sources.tables import read_table
 from tests.inputs import add_part, delivery, hour, write_tables, zipped
 from tests.support import assert_same_rows, exported
@@ -100,7 +101,8 @@ def unruly_deliveries():
             b'\xef\xbb\xbf\r\n"v00001","x","CD_SETOR","V00001"\r\n\r\n"5","a""b\r\nc","S2","6"\r\n,,,\r\n7,a"b\\,S3,',
             "csv",
         ),
-        (b'cd_setor\tnota\nS4\t"' + b'long ""text""\n' * 30_000 + b'"\n' + b"S5\t\n" * 3000, "csv"),
+        (b'cd_setor\tnota\nS4\t"' + b'long ""text""\n' * 30_000 + b'"\nS5\t\n', "csv"),
+        (b"cd_setor;v00001\n" + b"".join(b'"S8";%d\n' % n for n in range(LARGE_DELIVERY_RECORDS + 1)), "csv"),
     ]
     draw = random.Random(10)
     tokens = ["a", "ç", " ", ";", ";", ",", "\t", '"', '""', "\n", "\r\n", "\r", "\\", "$1"]

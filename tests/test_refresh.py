@@ -8,6 +8,7 @@ import pytest
 
 import recenso
 from recenso.catalog import MODEL, PLAIN_CSV, SOURCES, columns_read
+from recenso.model.municipal import register_views
 from recenso.plans.load.national import read_municipality
 from recenso.sources.tables import read_table
 from tests.inputs import sector, staging_tables, write_census, write_tables, zipped
@@ -128,6 +129,8 @@ def test_a_refresh_replaces_every_product_and_a_faulty_one_none(spark, refresh,
     for table in MODEL:
         stored = read_table(spark, str(tmp_path / "warehouse"), table.name)
         assert (tuple(stored.dtypes), stored.count()) == (table.columns, counts[table.name])
+    register_views(spark, str(tmp_path / "warehouse"))
+    assert spark.sql("SELECT sum(pop_total) FROM indicador_populacao").first()[0] == 1100
 
 
 def test_an_absent_municipality_gives_empty_tables_and_bare_headers(refresh, tmp_path):

@@ -43,7 +43,12 @@ def test_every_job_is_a_command_with_the_options_of_its_function():
 
 
 def test_a_command_prints_or_saves_its_result(spark, awkward, tmp_path, capsys):
-    main(["check_not_null", awkward])
+    assert main(["check_not_null", awkward]) == 0
     assert "2200053" in capsys.readouterr().out
     main(["check_not_null", awkward, "--save", str(tmp_path / "result")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), defined("check_not_null", awkward))
+
+
+def test_a_refused_load_fails_the_command(spark, awkward, capsys):
+    assert main(["fact_renda", awkward]) == 1
+    assert "indicador_renda" in capsys.readouterr().err

@@ -72,6 +72,54 @@ def test_a_large_plain_file_is_split_over_tasks(spark, configure, tmp_path):
     assert_same_rows(result, rows)
 
 
+@pytest.fixture
+def small_splits(configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    monkeypatch.setattr("recenso.sources.source_files.TASK_FILE_BYTES", 0)
+
+
+@pytest.mark.usefixtures("small_splits", "cluster_plans")
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_large_files_with_line_breaks_in_cells_are_split_over_tasks(spark, tmp_path, ending):
+    draw = random.Random(11)
+    rows = [[troublesome_text(draw) for _ in range(5)] for _ in range(400)] + [list("abcde"), ["\n" * 900, *"bcde"]]
+    for name in ("1.csv", "2.csv"):
+        text = io.StringIO()
+        csv.writer(text, delimiter=";", lineterminator=ending).writerows([list("abcde"), [], *rows])
+        (tmp_path / name).write_bytes(text.getvalue().encode("utf-8-sig"))
+    result = read_csv(spark, str(tmp_path))
+    assert result.selectExpr("spark_partition_id()").distinct().count() > 20
+    assert_same_rows(result, [tuple(cell or None for cell in row) for row in rows * 2])
+
+    (tmp_path / "3.csv").write_bytes(f"e;d;c;b;a{ending}".encode())
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.usefixtures("small_splits")
+@pytest.mark.parametrize(
+    ("records", "expected"),
+    [
+        (b'1;"x\n2;y\nz"\n', [("1", "x\n2;y\nz")]),
+        (b'1;5" pipe\n2;6" pipe\n3;"x\ny"\n', [("1", '5" pipe'), ("2", '6" pipe'), ("3", "x\ny")]),
+    ],
+    ids=["a record inside a cell", "stray quotes"],
+)
+def test_lines_that_could_be_joined_wrongly_are_read_from_the_start(spark, tmp_path, records, expected):
+    assert rows_of(read_either(spark, tmp_path, "plain", b"a;b\n" + records)) == expected
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_a_large_member_is_handed_out_in_blocks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("recenso.sources.source_files.TASK_FILE_BYTES", 4096)
+    monkeypatch.setattr("recenso.sources.archives._BLOCK_BYTES", 4096)
+    rows = [(f"{number:05d}", "two\nlines", None) for number in range(2000)]
+    content = "a;b;c\n" + "".join(f'{code};"{text}";\n' for code, text, _ in rows)
+    result = read_either(spark, tmp_path, "zipped", content.encode())
+    assert result.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert_same_rows(result, rows)
+
+
 def test_a_source_may_come_in_parts_with_one_header(spark, tmp_path):
     (tmp_path / "1.zip").write_bytes(zipped({"d.csv": b"a;b\n1;2\n"}))
     (tmp_path / "2.zip").write_bytes(zipped({"x/d.csv": b"a;b\n3;4\n"}))
