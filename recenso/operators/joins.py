@@ -40,8 +40,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """`rows`, marked for broadcast only if their measured size allows it."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    """`rows`, marked for broadcast if their measured size allows it, else for a shuffle whatever Spark estimates."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def standardise(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
         **{f"_spread_{name}": spread(name) for name in columns},
     )
     beside = attach(rows, baseline, keys, "left") if keys else with_totals(rows, baseline)
-    scores = [f"{ratio(f'{name} - _mean_{name}', f'_spread_{name}')} AS z_{name}" for name in columns]
+    # Values so large that their sum overflows give no score either.
+    scores = [f"nanvl({ratio(f'{name} - _mean_{name}', f'_spread_{name}')}, NULL) AS z_{name}" for name in columns]
     return beside.selectExpr(*rows.columns, *scores)
 
 

@@ -1,9 +1,11 @@
 """Types of sector."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recenso.catalog import HOUSEHOLDS, INDICATORS, MEAN_INCOME
-from recenso.functions.arithmetic import all_positive
+from recenso.functions.arithmetic import all_positive, number
 from recenso.model.census import Census
 from recenso.model.indicators import illiteracy, sewer_share
 from recenso.operators.kmeans import k_means
@@ -11,7 +13,7 @@ from recenso.operators.scores import standardise
 
 _FEATURES = {
     "log_income": f"ln({MEAN_INCOME})",
-    "log_density": "ln(pop_total / area_km2)",
+    "log_density": f"ln(least(pop_total / area_km2, {number(sys.float_info.max)}))",
     "sewer": sewer_share(),
     "illiteracy": illiteracy(),
 }

@@ -1,3 +1,5 @@
+"""The expressions, on made-up cells that are often malformed on purpose."""
+
 import math
 import random
 import re

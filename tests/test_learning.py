@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 import recenso
-from tests.inputs import awkward_tables, sector, staging_tables, write_tables
+from tests.inputs import awkward_tables, sector, write_census, write_tables
 from tests.support import defined, exported, run_sql
 
 KEY = ["cd_municipio", "cd_regional", "nm_bairro"]
@@ -138,7 +138,7 @@ def test_models_cope_with_sectors_that_are_all_alike(spark, tmp_path):
     figures = {"pop_total": 90, "domicilios_pp_ocupados": 30}
     figures |= {"responsaveis_domicilio": 30, "renda_media_responsavel": 1500}
     figures |= {"esgoto_rede_geral": 3, "alf_15mais_sabe_ler": 70, "alf_15mais_nao_sabe_ler": 7}
-    folder = write_tables(tmp_path, **staging_tables(sector(f"S{n}", cd_mun=n % 3, **figures) for n in range(9)))
+    folder = write_census(tmp_path, [sector(f"S{n}", cd_mun=n % 3, **figures) for n in range(9)])
     assert recenso.vulnerability_pca(spark, folder).count() == 0
     assert [row.distance for row in recenso.similar_neighbourhoods(spark, folder).collect()] == [0] * 6
     assert [row[1:] for row in recenso.sector_typology(spark, folder).collect()] == [(1, 0)] * 9
@@ -146,6 +146,16 @@ def test_models_cope_with_sectors_that_are_all_alike(spark, tmp_path):
     assert [row.probability for row in recenso.sewer_gap_classifier(spark, folder).collect()] == [1] * 9
 
 
+def test_figures_that_overflow_a_double_do_not_stop_the_models(spark, tmp_path):
+    figures = {"pop_total": 90, "domicilios_pp_ocupados": 30, "responsaveis_domicilio": 30, "alf_15mais_sabe_ler": 70}
+    varying = ("cd_mun", "renda_media_responsavel", "esgoto_rede_geral", "alf_15mais_nao_sabe_ler")
+    sectors = [sector(f"S{n}", **figures, **dict.fromkeys(varying, n)) for n in range(1, 8)]
+    sectors[0] |= {"renda_media_responsavel": "1e308", "area_km2": "1e-320"}
+    folder = write_census(tmp_path, sectors)
+    for job, rows in ((recenso.similar_neighbourhoods, 35), (recenso.sector_typology, 7)):
+        assert np.isfinite(job(spark, folder).toPandas().distance).sum() == rows
+
+
 def test_estimated_quantiles_are_within_a_thousandth_of_their_rank(spark, folder):
     sectors = defined("sector_profile", folder).to_pandas().fillna({"cd_uf": "none"})
     sectors = sectors.query("renda_media_responsavel > 0")

@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, exported, rows_of
 
 
 def troublesome_text(draw):
+    """Made-up text out of the characters that CSV finds hard."""
     return "".join(draw.choices(' "\\;,\t\r\n#0aç\U0001f3d8', k=draw.randrange(6)))
 
 
