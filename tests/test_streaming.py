@@ -1,6 +1,8 @@
 """Batch boundaries, late files and stops in the middle of a batch don't change what a stream stores."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
@@ -83,3 +85,22 @@ def test_records_land_exactly_once_although_a_batch_is_replayed(spark, tmp_path)
     result = recenso.stream_delivery_ingest(spark, folder, warehouse, files_per_batch=1)
     assert_same_rows(result.drop("tabela"), [("ok", 3, 2, hour(4)), ("empty", 1, 0, hour(2))])
     assert_same_rows(Landing(spark, warehouse).records.read().drop("tabela"), [(1, 1, ["S1", ""]), (3, 1, ["S1", ""])])
+
+
+def test_given_an_interval_a_stream_keeps_polling_until_it_is_stopped(spark, tmp_path):
+    folder = write_tables(tmp_path, entregas=[delivery(1, b"")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(recenso.stream_delivery_ingest, spark, folder, interval="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                add_part(tmp_path / "arriving", "entregas", [delivery(2, b"")])
+                next(tmp_path.glob("arriving/*/*")).rename(tmp_path / "entregas.parquet" / "later.parquet")
+                # The first call may return on a poll that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert running.result().first().deliveries == 2
