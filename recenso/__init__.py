@@ -70,6 +70,7 @@ from recenso.plans.updates.income import (
     income_revision_history,
     income_revision_upsert,
     incremental_vulnerability_refresh,
+    vulnerability_as_of,
 )
 from recenso.streaming.deliveries import stream_delivery_ingest
 from recenso.streaming.population import stream_population_totals
@@ -148,6 +149,7 @@ __all__ = [
     "stream_revision_activity",
     "territory_name_conflicts",
     "territory_rollup",
+    "vulnerability_as_of",
     "vulnerability_index",
     "vulnerability_pca",
     "vulnerability_rank_stability",

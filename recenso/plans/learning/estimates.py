@@ -29,8 +29,9 @@ SEWER_QUALITY_EXPORT = Export("sewer_gap_quality", ("test_sectors",))
 _RIDGE = 0.001
 
 
-def _share(part: str, whole: str) -> str:
-    return clamp(ratio(part, whole), 0, 1)
+def _stretched(share: str) -> str:
+    """A share under the arcsine transform, which gives differences near 0 and near 1 their due weight."""
+    return f"asin(sqrt({clamp(share, 0, 1)}))"
 
 
 # Each feature is held to a plausible range, so that a mistyped count can't dominate the fit.
@@ -38,14 +39,14 @@ _PEOPLE_FEATURES = {
     "urban": "double(lower(trim(situacao)) = 'urbana')",
     "log_density": f"ln({clamp(ratio('pop_total', 'area_km2'), 0.01, 1e6)})",
     "log_household_size": f"ln({clamp(ratio('pop_total', HOUSEHOLDS), 1, 10)})",
-    "illiteracy": clamp(illiteracy(), 0, 1),
+    "illiteracy": _stretched(illiteracy()),
 }
 _INCOME_FEATURES = {
     **_PEOPLE_FEATURES,
-    **{f"illiteracy_{band}": clamp(illiteracy(band), 0, 1) for band in LITERACY_BANDS},
-    "children": _share("double(pop_0_4) + pop_5_9 + pop_10_14", "pop_total"),
-    "elderly": _share("double(pop_60_69) + pop_70_mais", "pop_total"),
-    **{f"share_{service.name}": _share(service.name, HOUSEHOLDS) for service in variables_of(SERVICES)},
+    **{f"illiteracy_{band}": _stretched(illiteracy(band)) for band in LITERACY_BANDS},
+    "children": _stretched(ratio("double(pop_0_4) + pop_5_9 + pop_10_14", "pop_total")),
+    "elderly": _stretched(ratio("double(pop_60_69) + pop_70_mais", "pop_total")),
+    **{f"share_{service.name}": _stretched(ratio(service.name, HOUSEHOLDS)) for service in variables_of(SERVICES)},
 }
 _SEWER_FEATURES = {**_PEOPLE_FEATURES, "log_income": clamp(f"ln({MEAN_INCOME})", 0, 15)}
 

@@ -3,9 +3,11 @@
 The revisions are read from `revision_dir`, by default the staging folder.
 """
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recenso.catalog import HEADS, INCOME, LITERACY, MEAN_INCOME, SANITATION
 from recenso.model.census import Census
@@ -109,13 +111,8 @@ def incremental_vulnerability_refresh(
     A score is relative to its municipality, so one revision moves all its neighbourhoods and none elsewhere.
     """
     report = vulnerability_table(spark, warehouse or new_folder(spark))
-    census = Census(spark, staging_dir)
-    revisions = typed_revisions(read_revisions(spark, revision_dir or staging_dir)).selectExpr(
-        "cd_setor", *PUBLICATION_ORDER, f"struct(withdrawn, {HEADS}, {MEAN_INCOME}) AS revision"
-    )
-    latest = latest_per_key(revisions, ["cd_setor"], PUBLICATION_ORDER)
-    sectors = enrich(census.profile(INCOME, SANITATION, LITERACY), [latest], "cd_setor")
-    sectors = materialize(census.with_names(sectors, REPORT_NAMES).select(*VULNERABILITY_INPUTS, "revision"))
+    revisions = read_revisions(spark, revision_dir or staging_dir)
+    sectors = materialize(_with_latest_revision(Census(spark, staging_dir), revisions))
     touched = materialize(sectors.where("revision IS NOT NULL").select("cd_municipio").distinct())
 
     def store_census_report() -> None:
@@ -128,6 +125,29 @@ def incremental_vulnerability_refresh(
     return _index_moves(attach(report.read(as_of=0), touched, ["cd_municipio"], "left_semi"), after)
 
 
+def vulnerability_as_of(
+    spark: SparkSession, staging_dir: str, revision_dir: str | None = None, instant: str | None = None
+) -> DataFrame:
+    """The national vulnerability report with the revisions published up to an ISO 8601 `instant`, by default all.
+
+    This reproduces a past report. An instant without a time zone is taken as UTC.
+    """
+    revisions = read_revisions(spark, revision_dir or staging_dir)
+    if instant is not None:
+        until = datetime.fromisoformat(instant)
+        revisions = revisions.where(F.col("publicado_em") <= until.replace(tzinfo=until.tzinfo or UTC))
+    return vulnerability_scores(_with_current_income(_with_latest_revision(Census(spark, staging_dir), revisions)))
+
+
+def _with_latest_revision(census: Census, revisions: DataFrame) -> DataFrame:
+    """What the vulnerability index reads of each valid sector, and the `revision` that holds for it, if any."""
+    income = f"struct(withdrawn, {HEADS}, {MEAN_INCOME}) AS revision"
+    candidates = typed_revisions(revisions).selectExpr("cd_setor", *PUBLICATION_ORDER, income)
+    latest = latest_per_key(candidates, ["cd_setor"], PUBLICATION_ORDER)
+    sectors = enrich(census.profile(INCOME, SANITATION, LITERACY), [latest], "cd_setor")
+    return census.with_names(sectors, REPORT_NAMES).select(*VULNERABILITY_INPUTS, "revision")
+
+
 def _with_current_income(sectors: DataFrame) -> DataFrame:
     current = [
         f"CASE WHEN revision IS NULL THEN {name} WHEN NOT revision.withdrawn THEN revision.{name} END AS {name}"

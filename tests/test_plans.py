@@ -7,7 +7,7 @@ import pytest
 import recenso
 from recenso.catalog import INDICATORS, POPULATION
 from recenso.model.census import Census
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan
 
 pytestmark = pytest.mark.usefixtures("cluster_plans")
 
@@ -46,3 +46,23 @@ def test_parsing_stays_within_what_the_jvm_will_compile(spark, configure, awkwar
     configure({"spark.sql.adaptive.enabled": "false"})
     Census(spark, awkward, municipality).profile(*INDICATORS).select("pop_total", "has_renda").explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize("job", ["sector_vulnerability_ranking", "income_gini", "comparable_areas"])
+def test_results_outlive_every_block_that_executors_hold(spark, awkward, job):
+    context = spark.sparkContext._jsc.sc()
+    first_shuffle = context.newShuffleId()
+    result = getattr(recenso, job)(spark, awkward)
+    before = result.collect()
+    for shuffle in range(first_shuffle, context.newShuffleId()):
+        context.env().blockManager().master().removeShuffle(shuffle, True)
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+    spark.sparkContext.setJobGroup(job, "after the loss")
+    after = result.collect()
+    context.clearJobGroup()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for number in tracker.getJobIdsForGroup(job) for stage in tracker.getJobInfo(number).stageIds]
+    assert sum(tracker.getStageInfo(stage).numCompletedTasks > 0 for stage in stages) > 1
+    assert_same_rows(after, before)

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 import recenso
@@ -201,6 +202,9 @@ def test_a_national_refresh_stores_its_products_and_forgets_what_left_the_input(
         header, *records = exported(tmp_path, name)
         assert (header, len(records)) == (expected.schema.names, expected.num_rows)
 
+    for part in tmp_path.glob("warehouse/sector_profile.parquet/*/*.parquet"):
+        codes = pq.read_table(part)["cd_municipio"].to_pylist()
+        assert codes == sorted(codes)
     padded = read_municipality(spark, warehouse, "3106200 ")
     assert_same_rows(padded, recenso.sector_profile(spark, awkward).where("cd_municipio = '3106200 '"))
     assert "PartitionFilters: [isnotnull(shard" in final_plan(padded) and "EqualTo(cd_municipio" in final_plan(padded)

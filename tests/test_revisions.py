@@ -68,4 +68,13 @@ def test_the_refreshed_report_equals_a_full_rebuild(spark, awkward, tmp_path):
     for feed in (early, awkward, awkward):
         result = recenso.incremental_vulnerability_refresh(spark, awkward, feed, str(tmp_path))
     assert_same_rows(result, defined("incremental_vulnerability_refresh", awkward))
-    assert_same_rows(vulnerability_table(spark, str(tmp_path)).read(), defined("revised_vulnerability", awkward))
+    assert_same_rows(vulnerability_table(spark, str(tmp_path)).read(), defined("vulnerability_as_of", awkward))
+
+
+@pytest.mark.parametrize("instant", ["2025-01-02T06:00", "2025-01-02T03:00-03:00"])
+def test_a_past_report_knows_only_what_was_published_by_then(spark, awkward, tmp_path, instant):
+    tables = awkward_tables()
+    published = [row for row in tables["renda_revisoes"] if row["publicado_em"] and row["publicado_em"] <= hour(30)]
+    back_then = write_tables(tmp_path, **{**tables, "renda_revisoes": published})
+    result = recenso.vulnerability_as_of(spark, awkward, instant=instant)
+    assert_same_rows(result, defined("vulnerability_as_of", back_then))
