@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recenso.catalog import TERRITORY, Source, Table
 from recenso.functions.text import is_filled
 from recenso.model.indicators import presence_flag, reconciled_indicator
 from recenso.model.territory import assessed_sectors, territory_rows, with_names
-from recenso.operators.joins import enrich, fits_broadcast
+from recenso.operators.grouping import aggregate
+from recenso.operators.joins import enrich, within_broadcast_limit
 from recenso.sources.tables import read_source
 
 
@@ -29,13 +30,25 @@ class Census:
         return self.territory.where(is_filled("cd_setor")).select("cd_setor")
 
     @cached_property
+    def _codes(self) -> Row:
+        """The range of the sector codes, and whether they are few enough to broadcast."""
+        few = within_broadcast_limit(["cd_setor"])
+        return aggregate(self.sector_codes, [], lowest="min(cd_setor)", highest="max(cd_setor)", few=few).first()
+
+    @property
     def cuts_at_scan(self) -> bool:
         """Whether this is a municipality with few enough sector codes to send them to every task."""
-        return self.municipality is not None and fits_broadcast(self.sector_codes)
+        return self.municipality is not None and self._codes.few
 
     def staged(self, source: Source) -> DataFrame:
-        """A source's keyed rows. With `cuts_at_scan`, only the municipality's are parsed and shuffled."""
-        rows = read_source(self.spark, self.staging_dir, source).where(is_filled("cd_setor"))
+        """A source's keyed rows. With `cuts_at_scan`, only the municipality's are parsed and shuffled.
+
+        A municipality's codes lie close together, so their range lets Parquet skip most of a file in code order.
+        """
+        rows = read_source(self.spark, self.staging_dir, source)
+        if self.municipality is None:
+            return rows.where(is_filled("cd_setor"))
+        rows = rows.where(F.col("cd_setor").between(self._codes.lowest, self._codes.highest))
         return rows.join(F.broadcast(self.sector_codes), "cd_setor", "left_semi") if self.cuts_at_scan else rows
 
     def assessed(self, *indicators: Table) -> DataFrame:

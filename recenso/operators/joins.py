@@ -33,10 +33,14 @@ def enrich(rows: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:
     return reduce(lambda joined, table: joined.join(table.hint("merge"), key, "left"), tables, rows)
 
 
+def within_broadcast_limit(columns: Sequence[str]) -> str:
+    """SQL aggregate: whether these columns of codes and numbers are small enough to send to every executor."""
+    row_bytes = f"octet_length(concat_ws('', {', '.join(columns)})) + {16 * (len(columns) + 1)}"
+    return f"coalesce(sum({row_bytes}), 0) <= {BROADCAST_LIMIT_BYTES}"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of codes and numbers, and tell whether every executor may be sent a copy."""
-    row_bytes = f"octet_length(concat_ws('', {', '.join(rows.columns)})) + {16 * (len(rows.columns) + 1)}"
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+    return rows.selectExpr(within_broadcast_limit(rows.columns)).first()[0]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ def test_a_municipality_is_cut_at_the_scans(spark, configure, awkward):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(Census(spark, awkward, "1100015").profile(POPULATION).select("cd_setor", "pop_total"))
     assert "EqualTo(cd_mun,1100015)" in plan and "nm_bairro" not in plan
+    assert "LessThanOrEqual(cd_setor,T3)" in next(line for line in plan.splitlines() if "stg_demografia" in line)
     assert plan.index("partial_min(pop_total") < plan.index("LeftSemi, BuildRight")
 
 
