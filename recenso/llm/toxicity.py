@@ -1,8 +1,8 @@
 """Toxicity by a classifier chain (Read et al., "Classifier Chains for Multi-label Classification", 2011).
 
-One logistic model per category reads the words of the whole text and the probabilities of all
-earlier categories. In training those probabilities are predicted out of fold, so that a later model
-learns how far to trust them on texts that the earlier ones have never seen.
+One logistic model per category reads the words and stems of the whole text, and the probabilities
+of all earlier categories. In training those probabilities are predicted out of fold, so that a later
+model learns how far to trust them on texts that the earlier ones have never seen.
 """
 
 import re
@@ -22,9 +22,11 @@ from recenso.operators.grouping import aggregate
 from recenso.session import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_WORDS = 6_000_000
+MAX_WORDS = 8_000_000
 FOLDS = 4
-WORDS_PER_MODEL = 256
+STEM_SIZES = (4, 5, 7)
+WORDS_PER_MODEL = 512
+MIN_SURENESS = 0.4
 # Penalties on the summed loss: absolute for word weights, most of which should be zero, and squared for all.
 LASSO = 0.5
 RIDGE = 0.02
@@ -39,10 +41,16 @@ CATEGORY_CUES = {
 _WORD = re.compile(r"\w+")
 
 
+def _words_and_stems(text: str) -> set[str]:
+    """A text's distinct words, whatever their case, and their beginnings, which stand in for unseen inflections."""
+    words = set(_WORD.findall(text.casefold()))
+    return words | {f"{word[:size]}-" for size in STEM_SIZES for word in words if len(word) >= size}
+
+
 def _word_hashes(texts: pa.Array) -> pa.Array:
-    """The 64-bit hashes of each text's distinct words, whatever their case, in ascending order."""
-    words = (set(_WORD.findall(text.casefold())) for text in texts.to_pylist())
-    hashes = [np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, own)), np.uint64)) for own in words]
+    """The 64-bit hashes of each text's words and stems, in ascending order."""
+    words = (map(str.encode, _words_and_stems(text)) for text in texts.to_pylist())
+    hashes = [np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64)) for own in words]
     return pa.ListArray.from_arrays(bounds_of(list(map(len, hashes))), np.concatenate(hashes).view(np.int64))
 
 
@@ -78,24 +86,39 @@ def _probabilities(weights: np.ndarray, rows: np.ndarray, places: np.ndarray, de
     return sigmoid(np.bincount(rows, weights[places], len(dense)) + (dense * weights[-dense.shape[1] :]).sum(axis=1))
 
 
-def _telling_words(bags: _Bags, labels: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words that are most surely over-represented in positive texts, and how surely, the best being 1."""
-    positive, every = bags.texts_with_each_word(training & (labels == 1)), bags.texts_with_each_word(training)
-    rate = (np.sum(training & (labels == 1)) + 0.5) / (training.sum() + 1)
-    words = np.flatnonzero(positive > rate * every)
-    positive, every = positive[words], every[words]
-    negative = np.maximum(every - positive, 1e-9)
-    surprise = positive * np.log(positive / (rate * every)) + negative * np.log(negative / ((1 - rate) * every))
-    best = np.argsort(-surprise, kind="stable")[:WORDS_PER_MODEL]
-    return bags.vocabulary.to_numpy()[words[best]], surprise[best] / surprise.max(initial=1e-9)
+def _surprise(positive: np.ndarray, negative: np.ndarray, rate: float) -> np.ndarray:
+    """The log-likelihood ratio by which words in so many positive and negative texts exceed the base `rate`."""
+    share = np.clip(positive / np.maximum(positive + negative, 1e-9), rate, 1 - 1e-12)
+    return positive * np.log(share / rate) + negative * np.log((1 - share) / (1 - rate))
+
+
+def _telling_words(bags: _Bags, positive: np.ndarray, negative: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words that mark the positive texts, and their surprise relative to what chance gives in this vocabulary.
+
+    A text counts half for every word already chosen from it, so a crowd of near copies can't take all places.
+    """
+    rate = (positive.sum() + 0.5) / (positive.sum() + negative.sum() + 1)
+    by_chance, against = np.log(len(bags.vocabulary) + 2), bags.texts_with_each_word(negative)
+    sureness = _surprise(bags.texts_with_each_word(positive), against, rate) / by_chance
+    promising = positive[bags.rows] & (sureness > MIN_SURENESS)[bags.words]
+    rows, (words, places) = bags.rows[promising], np.unique(bags.words[promising], return_inverse=True)
+    unexplained, chosen = np.ones(len(positive)), []
+    for _ in range(min(WORDS_PER_MODEL, len(words))):
+        gains = _surprise(np.bincount(places, unexplained[rows]), against[words], rate)
+        gains[chosen] = 0
+        if gains.max() < 1:
+            break
+        chosen.append(gains.argmax())
+        unexplained[rows[places == chosen[-1]]] /= 2
+    return bags.vocabulary.to_numpy()[words[chosen]], sureness[words[chosen]]
 
 
 def _fit_link(bags: _Bags, dense: np.ndarray, labels: np.ndarray, training: np.ndarray) -> _Link:
     """Logistic regression with an adaptive lasso: the less telling a word is alone, the more its weight costs."""
     training = training & ~np.isnan(labels)
-    words, sureness = _telling_words(bags, labels, training)
+    words, sureness = _telling_words(bags, training & (labels == 1), training & (labels == 0))
     rows, places = bags.occurrences(words)
-    lasso = np.append(LASSO / np.maximum(sureness, 1e-3), np.zeros(dense.shape[1]))
+    lasso = np.append(LASSO / sureness**2, np.zeros(dense.shape[1]))
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         errors = np.where(training, _probabilities(weights, rows, places, dense) - labels, 0)
