@@ -14,7 +14,7 @@ from recenso.llm.jobs import packing_layout, trusted_documents
 from recenso.llm.quality import drop_low_quality
 from recenso.llm.simhash import drop_near_duplicates
 from recenso.session import new_folder
-from recenso.sources.tables import read_table, write_table
+from recenso.sources.tables import read_table, table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +52,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result as `<output_dir>/<stage>.parquet` for the next."""
+    """Apply the stages to `documents`, storing each one's result as `<output_dir>/<stage>.parquet` for the next.
+
+    Nothing is overwritten, so `output_dir` must not hold an earlier run.
+    """
     folder = output_dir or new_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
+        docs = read_table(spark, folder, name)
     return docs
