@@ -69,7 +69,7 @@ def fit_coder(sample: np.ndarray, key_bits: int, min_cosine: float, recall: floa
     partners = _at_cosine(probes, min_cosine, random)
     # Learning from displaced points keeps the problem well posed for a sample of very few vectors.
     points = _at_cosine(probes[: PROBES // 2], min_cosine, random)
-    centre = points.mean(axis=0)
+    centre = unit(sample).mean(axis=0)
     centre *= MAX_CENTRE / max(np.linalg.norm(centre), MAX_CENTRE)
     components = np.linalg.svd(points - centre, full_matrices=False)[2][:ROTATION_BITS].T
     components = np.pad(components, [(0, 0), (0, ROTATION_BITS - components.shape[1])])
