@@ -1,5 +1,6 @@
 """A web page as a tree of elements and a list of text blocks, read with the standard library's HTML tokeniser."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -53,6 +54,11 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
+def _tokenisable(html: str) -> str:
+    """Respells what the tokeniser would refuse: marked sections as comments, and overlong numeric references."""
+    return re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<!_["))
+
+
 class Page(HTMLParser):
     """Any string is a page: open elements end with their parent, and an end tag without a start is ignored."""
 
@@ -63,8 +69,7 @@ class Page(HTMLParser):
         self._open, self._open_blocks, self._open_tags = [0], [0], Counter()
         self._pieces: list[str] = []
         self._linked_chars = self._links = 0
-        # Browsers take a marked section for a comment, where the tokeniser would refuse an unknown one.
-        self.feed(html.replace("<![", "<!_["))
+        self.feed(_tokenisable(html))
         self.close()
         self._end_block()
 
