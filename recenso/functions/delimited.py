@@ -1,18 +1,24 @@
-"""CSV held in a column, where the delimiter and the header can change from row to row.
+"""The one grammar of CSV that source files and deliveries are read by, as expressions over a column.
 
-`from_csv` needs both fixed, so these use patterns instead and stay in the JVM. A cell that starts
-with a double quote may hold delimiters, line breaks and doubled quotes. Backslashes, lone carriage
-returns and quotes elsewhere are ordinary characters.
+Records end with LF or CRLF. A cell that starts with a double quote may hold delimiters, line breaks
+and doubled quotes. Backslashes, lone carriage returns and quotes elsewhere are ordinary characters.
+Unlike with `from_csv`, the delimiter and the header can change from row to row.
 """
 
+from recenso.functions.text import quoted
+
 # In order of preference.
 DELIMITERS = (";", ",", "\t")
+# A record has to fit in memory, so a quote that stays open for longer than this counts as never closed.
+LONGEST_RECORD_BYTES = 128 * 2**20
+UNCLOSED_QUOTE = "has a quoted cell that is never closed"
 
 # D stands for the delimiter. All quantifiers are possessive, so no text can cause backtracking.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^D\r\n]++|\r(?!\n))*+'
 _SIMPLE_CELL = r'(?:"[^"D]*+"|[^"D]*+)'
 _EMPTY_LINES = r"(?:\r?\n)*+"
+RECORD = f"{_CELL}(?:D{_CELL})*+"
 
 
 def _for_delimiter(pattern: str, delimiter: str) -> str:
@@ -24,6 +30,12 @@ def decode_utf8(content: str) -> str:
     return f"try_validate_utf8(string(IF(startswith({content}, X'EFBBBF'), substr({content}, 4), {content})))"
 
 
+def decode_strictly(content: str, encoding: str) -> str:
+    """Bytes as text; bytes that the encoding doesn't allow fail the query."""
+    is_utf8 = encoding.lower().replace("-", "") == "utf8"
+    return f"validate_utf8(string({content}))" if is_utf8 else f"decode({content}, {quoted(encoding)})"
+
+
 def delimiter_of(text: str) -> str:
     """The one of `DELIMITERS` that is most frequent in the first non-empty line."""
     line = rf"regexp_extract({text}, r'\A{_EMPTY_LINES}([^\n]*+)')"
@@ -35,30 +47,24 @@ def delimiter_of(text: str) -> str:
 
 
 def first_record(text: str, delimiter: str) -> str:
-    pattern = _for_delimiter(rf"\A{_EMPTY_LINES}({_CELL}(?:D{_CELL})*+)", delimiter)
+    pattern = _for_delimiter(rf"\A{_EMPTY_LINES}({RECORD})", delimiter)
     return f"regexp_extract({text}, {pattern})"
 
 
 def is_whole_record(line: str, delimiter: str) -> str:
     """True for a line that doesn't end inside a quoted cell."""
-    pattern = _for_delimiter(rf"\A{_CELL}(?:D{_CELL})*+\z", delimiter)
+    pattern = _for_delimiter(rf"\A{RECORD}\z", delimiter)
     return f"""(NOT contains({line}, '"') OR {line} RLIKE {pattern})"""
 
 
-def is_strict_record(text: str, delimiter: str, width: int) -> str:
-    """True for one record of `width` cells that has quotes only around whole cells and doubled inside them."""
-    cell = rf'(?:"{_QUOTED_TEXT}"|[^"D\n]*+)'
-    pattern = _for_delimiter(rf"\A{cell}(?:D{cell}){{{width - 1}}}+\r?\z", delimiter)
-    return f"{text} RLIKE {pattern}"
-
-
-def split_records(text: str, delimiter: str, width: str) -> str:
+def split_records(text: str, delimiter: str, width: str | None = None) -> str:
     """The text's records as an array, header included and empty lines skipped.
 
-    At an unclosed quote, or a record that doesn't have `width` cells, the array ends with ''.
+    At an unclosed quote, or a record that doesn't have the given `width` in cells, the array ends with ''.
     """
     record = rf"\G{_EMPTY_LINES}(?!\z)(?:({_CELL}(?:D{_CELL}){{N}}+)(?:\r?\n|\z)|(?s:.++))"
-    return f"regexp_extract_all({text}, replace({_for_delimiter(record, delimiter)}, 'N', string({width} - 1)))"
+    delimiters = f"string({width} - 1)" if width else "'0,'"
+    return f"regexp_extract_all({text}, replace({_for_delimiter(record, delimiter)}, 'N', {delimiters}))"
 
 
 def split_cells(record: str, delimiter: str) -> str:

@@ -7,13 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recenso.catalog import PLAIN_CSV, SOURCES, ZIPPED_CSV
+from recenso.catalog import PLAIN_CSV, SOURCES, ZIPPED_CSV, Source
 from recenso.functions.text import blank_to_null, identifier, quoted
 from recenso.operators.grouping import aggregate, latest_per_key, union_all
 from recenso.operators.joins import attach, broadcast_if_small
 from recenso.session import concurrently, materialize, new_folder
 from recenso.sources.batches import AppendTable
-from recenso.sources.deliveries import delivered_cells, delivered_records, inspect_deliveries, read_deliveries
+from recenso.sources.deliveries import delivered_cells, delivered_records, inspect_deliveries, read_deliveries, verdicts
 from recenso.sources.exports import Export
 from recenso.sources.files import qualified
 from recenso.sources.tables import read_table, write_table
@@ -23,14 +23,14 @@ _VERDICT = ("id_entrega", "tabela", "status", "member", "candidates", "registros
 
 
 def accepted_deliveries(spark: SparkSession, warehouse: str) -> AppendTable:
-    """The stored CSV files that passed intake, unpacked."""
-    schema = "id_entrega bigint, tabela string, arquivo string, member string, registros bigint, csv binary"
-    return AppendTable(spark, warehouse, "accepted_deliveries", schema)
+    """The stored CSV files that passed intake, unpacked. A file is its `csv` blocks in order of `block_no`."""
+    described = "id_entrega bigint, tabela string, arquivo string, member string, registros bigint"
+    return AppendTable(spark, warehouse, "accepted_deliveries", f"{described}, block_no int, csv binary")
 
 
 def export_rejected(inspected: DataFrame, output_dir: str | None) -> None:
     """Report every delivery that isn't 'ok', with the CSV files that its archive held instead of the expected one."""
-    rejected = inspected.where("status <> 'ok'").selectExpr(
+    rejected = verdicts(inspected).where("status <> 'ok'").selectExpr(
         "id_entrega", "tabela", "arquivo", "status", "member", "to_json(candidates) AS candidates"
     )
     REJECTED_EXPORT.write(rejected, output_dir)
@@ -44,18 +44,18 @@ def delivery_intake(
     Deliveries that an earlier run stored aren't opened again.
     """
     store = accepted_deliveries(spark, warehouse or new_folder(spark))
-    earlier = store.read()
+    earlier = verdicts(store.read())
     pending = attach(read_deliveries(spark, delivery_dir), earlier.select("id_entrega"), ["id_entrega"], "left_anti")
-    inspected = materialize(inspect_deliveries(pending).selectExpr(*_VERDICT, "arquivo", "csv"))
+    inspected = inspect_deliveries(pending, keep_csv=True)
     accepted = inspected.where("status = 'ok'")
     concurrently(spark, [partial(store.append, accepted), partial(export_rejected, inspected, output_dir)])
     known = earlier.selectExpr("*", "'ok' AS status", "NULL AS candidates")
-    return inspected.selectExpr(*_VERDICT).unionByName(known.selectExpr(*_VERDICT))
+    return verdicts(inspected).selectExpr(*_VERDICT).unionByName(known.selectExpr(*_VERDICT))
 
 
 def _scan(spark: SparkSession, delivery_dir: str, kind: str, output_dir: str | None, *keep: str) -> DataFrame:
     deliveries = read_deliveries(spark, delivery_dir).where(f"tipo = '{kind}'")
-    inspected = materialize(inspect_deliveries(deliveries, has_archives=kind == ZIPPED_CSV).drop("csv"))
+    inspected = inspect_deliveries(deliveries, has_archives=kind == ZIPPED_CSV)
     export_rejected(inspected, output_dir)
     return delivered_cells(inspected, *keep)
 
@@ -86,8 +86,8 @@ def delivery_merge(
     if qualified(spark, warehouse) == qualified(spark, staging_dir):
         raise ValueError("The merged tables can't replace the staging tables that they are read from")
     tables = [source.table for source in SOURCES]
-    staged = dict(zip(tables, concurrently(spark, [partial(read_table, spark, staging_dir, name) for name in tables])))
-    inspected = materialize(inspect_deliveries(read_deliveries(spark, delivery_dir or staging_dir)).drop("csv"))
+    staged = dict(zip(tables, concurrently(spark, [partial(_key_first, spark, staging_dir, item) for item in SOURCES])))
+    inspected = inspect_deliveries(read_deliveries(spark, delivery_dir or staging_dir))
     winners = materialize(_latest_records(inspected, {table: rows.columns for table, rows in staged.items()}))
     replaced = broadcast_if_small(winners.select("tabela", "cd_setor"))
 
@@ -103,6 +103,11 @@ def delivery_merge(
     return _changes(staged, winners, replaced)
 
 
+def _key_first(spark: SparkSession, staging_dir: str, source: Source) -> DataFrame:
+    rows = read_table(spark, staging_dir, source.table)
+    return rows.select(source.key, *map(identifier, rows.drop(source.key).columns))
+
+
 def _latest_records(inspected: DataFrame, layouts: dict[str, list[str]]) -> DataFrame:
     """Per table and key the record received last, its `cells` in the order of the table's columns."""
     entries = [f"'{table}', array({', '.join(map(quoted, columns))})" for table, columns in layouts.items()]

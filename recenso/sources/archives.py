@@ -1,29 +1,38 @@
-"""Opening ZIP archives inside tasks, which Spark has no built-in for."""
+"""Opening ZIP archives inside tasks, which Spark has no built-in for.
 
-import csv
+A member is inflated a block at a time, so it may be of any size. Blocks end between records and
+come with the header, so that Spark can parse each of them on its own.
+"""
+
+import codecs
 import io
 import lzma
+import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count
+from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.csv as arrow_csv
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
+from recenso.catalog import PLAIN_CSV
+from recenso.functions.delimited import DELIMITERS, LONGEST_RECORD_BYTES, RECORD
+
 # Tasks receive these functions by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-UNPACKED_SCHEMA = "failure string, member string, candidates array<string>, content binary"
-_UNPACKED_TYPE = pa.struct(
-    {"failure": pa.string(), "member": pa.string(), "candidates": pa.list_(pa.string()), "content": pa.binary()}
-)
+BLOCK_BYTES = 4 * 2**20
+# `head` is the header line to put before a block that isn't the first, and `is_whole` marks a file's only block.
+BLOCK_FIELDS = {"block_no": pa.int32(), "is_whole": pa.bool_(), "head": pa.binary(), "csv": pa.binary()}
+OUTCOME_FIELDS = {"failure": pa.string(), "member": pa.string(), "candidates": pa.list_(pa.string())}
 # What zipfile and its decompressors raise on truncated, corrupt, encrypted or exotic archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
-_BLOCK_BYTES = 8 * 2**20
 
 
 def csv_members(archive: zipfile.ZipFile) -> list[str]:
@@ -47,71 +56,95 @@ def choose_member(candidates: Sequence[str], expected: str) -> str | None:
     return min(alike, key=lambda path: (differences(path), path), default=None)
 
 
-def unpack(archives: pa.Array, expected: pa.Array) -> pa.Array:
-    """Each archive's expected member, or the `failure` that keeps it from being read. Null stays null."""
-    pairs = zip(archives.to_pylist(), expected.to_pylist())
-    return pa.array([_unpack(content, name) if content else None for content, name in pairs], _UNPACKED_TYPE)
-
-
-def _unpack(content: bytes, expected: str) -> dict:
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        candidates = csv_members(archive)
-        if member := choose_member(candidates, expected):
-            return {"member": member, "content": archive.read(member)}
-        return {"failure": "no_match", "candidates": candidates} if candidates else {"failure": "no_csv"}
-    except _DAMAGE:
-        return {"failure": "bad_archive"}
+def csv_blocks(file: BinaryIO, delimiter: str | None = None) -> Iterator[dict]:
+    """A CSV file as rows of `BLOCK_FIELDS`. If a record never ends, the last row has no `csv`."""
+    head, pending = b"", file.read(BLOCK_BYTES)
+    for number in count():
+        end = 0
+        while not end and len(pending) <= LONGEST_RECORD_BYTES and (following := file.read(BLOCK_BYTES)):
+            next_head, end = _whole_records(head, pending, delimiter)
+            pending += following
+        if not end:
+            rest = None if file.read(1) else pending
+            yield {"block_no": number, "is_whole": number == 0, "head": head, "csv": rest}
+            return
+        yield {"block_no": number, "is_whole": False, "head": head, "csv": pending[:end]}
+        head, pending = next_head, pending[end:]
+
+
+def _whole_records(head: bytes, block: bytes, delimiter: str | None) -> tuple[bytes, int]:
+    """The header line, and where the last complete record of the block ends: 0 if there is none."""
+    text = re.sub(rb"\A(?:\r?\n)*+", b"", (head + block).removeprefix(codecs.BOM_UTF8), count=1)
+    delimiter = delimiter or max(DELIMITERS, key=text.partition(b"\n")[0].decode("latin-1").count)
+    line = rf"{RECORD}\r?\n".replace("D", delimiter).encode()
+    found = re.match(b"(%b)(?:%b)*+" % (line, line) if b'"' in text else rb"([^\n]*+\n)(?s:.*\n)?", text)
+    return (found[1], found.end() - len(text) + len(block)) if found else (head, 0)
+
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += len(row.get("csv") or b"") + 256
+        if size >= BLOCK_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, size = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema)
+
+
+def delivery_blocks(deliveries: Batches, schema: pa.Schema) -> Batches:
+    """Each delivery once per block of its CSV. A `failure` is its last row, and stops no other delivery."""
+    rows = (batch.slice(place, 1).to_pylist()[0] for batch in deliveries for place in range(len(batch)))
+    return _in_batches((row | block for row in rows for block in _delivered(row)), schema)
+
+
+def _delivered(delivery: dict) -> Iterator[dict]:
+    failed = {"block_no": 0, "is_whole": True}
+    if delivery["failure"]:
+        yield failed
+    elif delivery["tipo"] == PLAIN_CSV:
+        yield from csv_blocks(io.BytesIO(delivery["conteudo"]))
+    else:
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(delivery["conteudo"]))
+            candidates = csv_members(archive)
+            if member := choose_member(candidates, delivery["arquivo"]):
+                for block in csv_blocks(archive.open(member)):
+                    yield block | {"member": member}
+                    failed = {"block_no": block["block_no"] + 1, "is_whole": False}
+            else:
+                yield failed | {"failure": "no_match" if candidates else "no_csv", "candidates": candidates or None}
+        except _DAMAGE:
+            yield failed | {"failure": "bad_archive"}
 
 
 def header_lines(files: Batches, expected: str, encoding: str) -> Batches:
-    """The header line and unpacked size of the expected member of each (path, content) archive."""
+    """The first non-empty line and the unpacked size of the expected member of each (path, content) archive."""
     for member, size in _members(files, expected):
-        yield pa.record_batch({"line": [_read_header(member, encoding)], "size": [size]})
+        lines = (line.removeprefix(codecs.BOM_UTF8).removesuffix(b"\n").removesuffix(b"\r") for line in member)
+        yield pa.record_batch({"header": [next(filter(None, lines), b"").decode(encoding)], "size": [size]})
 
 
-def text_records(files: Batches, expected: str, encoding: str, delimiter: str, columns: list[str]) -> Batches:
-    """The records of the expected member of each archive, inflated and parsed a block at a time."""
-    for member, _ in _members(files, expected):
-        names = next(csv.reader([_read_header(member, encoding)], delimiter=delimiter))
-        if names != columns:
-            raise ValueError(f"The parts of {expected} have different headers: {names} and {columns}")
-        if member.peek(1):
-            yield from arrow_csv.open_csv(
-                member,
-                arrow_csv.ReadOptions(column_names=names, encoding=encoding, block_size=_BLOCK_BYTES),
-                arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
-                arrow_csv.ConvertOptions(
-                    column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True
-                ),
-            )
+def source_blocks(files: Batches, expected: str, delimiter: str) -> Batches:
+    """The blocks of the expected member of each (path, content) archive."""
+    blocks = (block for member, _ in _members(files, expected) for block in csv_blocks(member, delimiter))
+    return _in_batches(blocks, pa.schema(BLOCK_FIELDS))
 
 
-def to_blocks(files: Batches, read: Callable[[Batches], Batches]) -> Batches:
-    """Each batch that `read` gives as a single binary cell, which a shuffle moves without looking at its rows."""
-    for batch in read(files):
-        yield pa.record_batch({"block": [batch.serialize().to_pybytes()]})
-
-
-def from_blocks(blocks: Batches, columns: Sequence[str]) -> Batches:
-    schema = pa.schema((column, pa.string()) for column in columns)
-    for batch in blocks:
-        yield from (pa.ipc.read_record_batch(pa.py_buffer(block.as_py()), schema) for block in batch["block"])
-
-
-def _read_header(member: zipfile.ZipExtFile, encoding: str) -> str:
-    """The first non-empty line. The member is left at the start of the next."""
-    lines = (line.decode(encoding).lstrip("\N{BYTE ORDER MARK}").rstrip("\r\n") for line in member)
-    return next(filter(None, lines), "")
+def open_file(uri: str) -> pa.NativeFile:
+    file_system, path = FileSystem.from_uri(uri)
+    return file_system.open_input_file(path)
 
 
 def _members(files: Batches, expected: str) -> Iterator[tuple[zipfile.ZipExtFile, int]]:
+    """An archive that comes without its content is read in place."""
     for batch in files:
-        for path, content in zip(batch["path"], batch["content"]):
-            archive = zipfile.ZipFile(io.BytesIO(content.as_py()))
-            candidates = csv_members(archive)
-            member = choose_member(candidates, expected)
-            if member is None:
-                raise FileNotFoundError(f"{path} holds no {expected}. Its CSV files: {', '.join(candidates) or 'none'}")
-            with archive.open(member) as stream:
-                yield stream, archive.getinfo(member).file_size
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            with io.BytesIO(content.as_py()) if content.is_valid else open_file(path) as file:
+                archive = zipfile.ZipFile(file)
+                candidates = csv_members(archive)
+                member = choose_member(candidates, expected)
+                if member is None:
+                    found = ", ".join(candidates) or "none"
+                    raise FileNotFoundError(f"{path} holds no {expected}. Its CSV files: {found}")
+                yield archive.open(member), archive.getinfo(member).file_size

@@ -1,10 +1,15 @@
 """Deliveries: re-issued extracts of a source, each a CSV file or ZIP archive held in one row."""
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from recenso.catalog import PLAIN_CSV, ZIPPED_CSV
 from recenso.functions.delimited import decode_utf8, delimiter_of, first_record, split_cells, split_records
+from recenso.operators.joins import broadcast_if_small
+from recenso.session import materialize
 from recenso.sources import archives
 from recenso.sources.tables import read_table
 
@@ -14,6 +19,8 @@ DELIVERY_SCHEMA = (
 )
 LARGE_DELIVERY_RECORDS = 10_000
 
+_DESCRIPTION = ("id_entrega", "tabela", "arquivo", "recebido_em")
+
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return over_all_cores(read_table(spark, folder, DELIVERIES, DELIVERY_SCHEMA))
@@ -25,50 +32,67 @@ def over_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, "id_entrega") if scan.rdd.getNumPartitions() < cores else scan
 
 
-def inspect_deliveries(deliveries: DataFrame, has_archives: bool = True) -> DataFrame:
-    """Unpack every delivery and give it a `status`, so that a bad file never stops the others.
+def _blocks(deliveries: DataFrame, has_archives: bool) -> DataFrame:
+    """Each delivery's CSV in blocks, or its `failure`."""
+    failure = f"""CASE
+        WHEN tipo IS NULL OR tipo NOT IN ('{PLAIN_CSV}', '{ZIPPED_CSV}') THEN 'unsupported_kind'
+        WHEN conteudo IS NULL OR octet_length(conteudo) = 0 THEN 'empty' END"""
+    deliveries = deliveries.selectExpr("*", f"{failure} AS failure")
+    if not has_archives:
+        block = ["0 AS block_no", "true AS is_whole", "X'' AS head", "conteudo AS csv"]
+        return deliveries.selectExpr("*", *block, "string(NULL) AS member", "CAST(NULL AS array<string>) AS candidates")
+    described = to_arrow_schema(deliveries.select(*_DESCRIPTION).schema)
+    schema = pa.schema([*described, *pa.schema(archives.OUTCOME_FIELDS | archives.BLOCK_FIELDS)])
+    return deliveries.mapInArrow(partial(archives.delivery_blocks, schema=schema), from_arrow_schema(schema))
+
+
+def inspect_deliveries(deliveries: DataFrame, has_archives: bool = True, keep_csv: bool = False) -> DataFrame:
+    """Unpack every delivery and give it a `status`, so that neither a bad nor a huge file stops the others.
 
     The status is the first that applies of 'unsupported_kind', 'empty', 'bad_archive', 'no_csv',
-    'no_match' (with the `candidates`), 'bad_csv' and 'ok'. `member` is the file chosen in an archive
-    and `csv` the unpacked bytes. An 'ok' delivery has its `delimiter`, `header` and `records`, and
-    `registros` counts those. Only archives need Python, which `has_archives=False` leaves out.
+    'no_match' (with the `candidates`), 'bad_csv' and 'ok'. `member` is the file chosen in an archive.
+    An 'ok' delivery has its `delimiter` and `header`, and `registros` counts its records.
 
-    Store the result before filtering it: Spark would repeat the parsing to push a filter down.
+    There is a row per block of a few megabytes, numbered from 0 in `block_no`, with the block's
+    `records`, the number of `records_before` it and, with `keep_csv`, its bytes in `csv`. Only archives
+    need Python, which `has_archives=False` leaves out.
     """
-    unpacked = F.lit(None).cast(f"struct<{archives.UNPACKED_SCHEMA}>")
-    if has_archives:
-        unpack = F.arrow_udf(archives.unpack, archives.UNPACKED_SCHEMA).asNondeterministic()
-        unpacked = unpack(F.expr(f"IF(tipo = '{ZIPPED_CSV}', conteudo, NULL)"), "arquivo")
-    status = f"""CASE
-        WHEN tipo IS NULL OR tipo NOT IN ('{PLAIN_CSV}', '{ZIPPED_CSV}') THEN 'unsupported_kind'
-        WHEN conteudo IS NULL OR octet_length(conteudo) = 0 THEN 'empty'
-        WHEN unpacked.failure IS NOT NULL THEN unpacked.failure
-        WHEN try_element_at(lines, -1) <> '' THEN 'ok'
-        ELSE 'bad_csv' END"""
-    return (
-        deliveries.withColumn("unpacked", unpacked)
-        .selectExpr("*", f"IF(tipo = '{PLAIN_CSV}', conteudo, unpacked.content) AS csv")
-        .selectExpr("*", f"{decode_utf8('csv')} AS text")
+    parsed = materialize(
+        _blocks(deliveries, has_archives)
+        .selectExpr("*", f"{decode_utf8('concat(head, csv)')} AS text")
         .selectExpr("*", f"{delimiter_of('text')} AS delimiter")
         .selectExpr("*", f"{first_record('text', 'delimiter')} AS header_line")
         .selectExpr("*", f"{split_cells('header_line', 'delimiter')} AS header")
         .selectExpr("*", f"{split_records('text', 'delimiter', 'array_size(header)')} AS lines")
-        .selectExpr("*", f"{status} AS status")
         .selectExpr(
-            "id_entrega",
-            "tabela",
-            "arquivo",
-            "recebido_em",
-            "status",
-            "unpacked.member",
-            "unpacked.candidates",
-            "IF(status = 'ok', bigint(array_size(lines) - 1), NULL) AS registros",
-            "csv",
-            "delimiter",
-            "header",
-            "IF(status = 'ok', slice(lines, 2, array_size(lines)), NULL) AS records",
+            *_DESCRIPTION,
+            *("block_no", "is_whole", "member", "candidates", "delimiter", "header", *["csv"] * keep_csv),
+            "coalesce(failure, IF(try_element_at(lines, -1) <> '', 'ok', 'bad_csv')) AS status",
+            "array_size(lines) - 1L AS registros",
+            "slice(lines, 2, array_size(lines)) AS records",
         )
     )
+    # Only the few deliveries of several blocks need their verdicts merged. The graver status sorts first.
+    merged = parsed.where("NOT is_whole").selectExpr(
+        "id_entrega",
+        "block_no",
+        "min(status) OVER (PARTITION BY id_entrega) AS gravest",
+        "sum(registros) OVER (PARTITION BY id_entrega) AS total",
+        "sum(registros) OVER (PARTITION BY id_entrega ORDER BY block_no) - registros AS earlier",
+    )
+    status = "coalesce(gravest, status)"
+    return parsed.join(broadcast_if_small(merged), ["id_entrega", "block_no"], "left").selectExpr(
+        "* EXCEPT (is_whole, status, member, registros, gravest, total, earlier)",
+        f"{status} AS status",
+        f"IF({status} = 'bad_archive', NULL, member) AS member",
+        f"IF({status} = 'ok', coalesce(total, registros), NULL) AS registros",
+        "coalesce(earlier, 0) AS records_before",
+    )
+
+
+def verdicts(inspected: DataFrame) -> DataFrame:
+    """One row per delivery."""
+    return inspected.where("block_no = 0")
 
 
 def delivered_records(inspected: DataFrame, *keep: str) -> DataFrame:
@@ -76,11 +100,11 @@ def delivered_records(inspected: DataFrame, *keep: str) -> DataFrame:
 
     The records of a large delivery are spread over many tasks before they are split into cells.
     """
-    columns = ["id_entrega", *keep, "delimiter", "posexplode(records) AS (place, record)"]
+    columns = ["id_entrega", *keep, "delimiter", "records_before", "posexplode(records) AS (place, record)"]
     small = inspected.where(f"registros <= {LARGE_DELIVERY_RECORDS}").selectExpr(*columns)
     large = inspected.where(f"registros > {LARGE_DELIVERY_RECORDS}").selectExpr(*columns)
     return small.union(large.repartition("id_entrega", "place")).selectExpr(
-        "id_entrega", *keep, "place + 1L AS record_no", f"{split_cells('record', 'delimiter')} AS cells"
+        "id_entrega", *keep, "records_before + place + 1 AS record_no", f"{split_cells('record', 'delimiter')} AS cells"
     )
 
 

@@ -1,78 +1,92 @@
-"""Reading one large UTF-8 CSV file in many tasks although some of its cells hold line breaks.
+"""Finding the records of CSV files in many tasks, although cells may hold line breaks.
 
-Spark's reader gives such a file to a single task. Here it is split by lines instead. A line that
-is a record by itself stays where it is; only the others are shuffled and joined up again.
+Whether a line ends inside a quoted cell depends only on the line and on whether it starts inside one.
+So each split of a file works out its lines' states for both ways in which it could start, and only
+the splits' outcomes have to meet to tell which of the two holds.
 """
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
-
-from recenso.functions.delimited import is_strict_record, split_cells
-from recenso.functions.text import blank_to_null, identifier, quoted
+from recenso.functions.delimited import LONGEST_RECORD_BYTES, UNCLOSED_QUOTE, decode_strictly, is_whole_record
+from recenso.functions.text import quoted
 from recenso.operators.grouping import aggregate
-from recenso.operators.joins import attach
-from recenso.operators.ordered import running_sums
+from recenso.operators.joins import BROADCAST_LIMIT_BYTES
 from recenso.session import materialize
 
-_LONGEST_RUN_BYTES = 16 * 2**20
-
+# A line or record without the carriage return of a CRLF.
+WITHOUT_LINE_END = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
 
-def records_from_lines(lines: DataFrame, header: str, delimiter: str, columns: Sequence[str]) -> DataFrame | None:
-    """The data records of files that were read as text, or None if their lines can't be joined with certainty.
-
-    That happens with a stray quote, a ragged record, a part with another header, or a line inside a
-    cell that looks like a whole record. Only reading from the start can then tell what is meant.
-    """
-    is_record = is_strict_record("value", quoted(delimiter), len(columns))
-    is_header, is_empty = f"value = {quoted(header)}", r"value IN ('', '\r')"
-    stands_alone = f"{is_record} AND NOT ({is_header} OR {is_empty})"
 
-    joined = _join_open_quotes(_numbered_lines(lines, f"NOT ({stands_alone})"))
-    if joined is None:
-        return None
-    faults, headers = joined.selectExpr(
-        f"count_if(NOT ({is_record} OR {is_empty}))", f"count_if(line = 0 AND {is_header})"
-    ).first()
-    if faults or headers != len(lines.inputFiles()):
-        return None
-    records = lines.where(stands_alone).union(joined.where(f"line > 0 AND NOT {is_empty}").select("value"))
-    return (
-        records.selectExpr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS record")
-        .selectExpr(f"{split_cells('record', quoted(delimiter))} AS cells")
-        .selectExpr(*(f"{blank_to_null(f'cells[{n}]')} AS {identifier(name)}" for n, name in enumerate(columns)))
+def read_lines(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """The `value` of every line, with its `file`. Within a file, `split` and `line` ascend in reading order."""
+    return spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        f"{decode_strictly('binary(value)', encoding)} AS value",
     )
 
 
-def _numbered_lines(lines: DataFrame, wanted: str) -> DataFrame:
-    """The `wanted` lines with their `file` and their `line` in it, from 0. The others are only counted."""
-    split = ["file", "start"]
-    placed = lines.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS start",
-        "monotonically_increasing_id() AS id",
-        "value",
-    ).selectExpr(*split, "id", f"IF({wanted}, id, NULL) AS kept_id", "value")
-    placed = placed.selectExpr(*split, "id", "kept_id", "IF(kept_id IS NULL, NULL, value) AS value")
-    counted = materialize(aggregate(placed, [*split, "kept_id", "value"], first_id="min(id)", lines="count(*)"))
-    shifts = aggregate(counted, split, first_id="min(first_id)", lines="sum(lines)").selectExpr(
-        *split, "sum(lines) OVER (PARTITION BY file ORDER BY start) - lines - first_id AS shift"
+def _chained(steps: DataFrame, window: str) -> DataFrame:
+    """From whether each step ends inside a cell, starting `outside` or `inside` one, to the same for all up to it.
+
+    A step either keeps the state, flips it, or settles it whatever it was.
+    """
+    so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
+    return (
+        steps.selectExpr("*", f"count_if(outside AND NOT inside) {so_far} % 2 = 1 AS flipped")
+        .selectExpr("*", f"last(IF(outside = inside, inside <> flipped, NULL), true) {so_far} AS settled")
+        .selectExpr(
+            "* EXCEPT (outside, inside, flipped, settled)",
+            "coalesce(settled, false) <> flipped AS outside",
+            "coalesce(settled, true) <> flipped AS inside",
+        )
     )
-    kept = attach(counted.where("kept_id IS NOT NULL"), shifts, split)
-    return kept.selectExpr("file", "kept_id + shift AS line", "value")
 
 
-def _join_open_quotes(lines: DataFrame) -> DataFrame | None:
-    """Join each line with an odd number of quotes to those after it, up to the next such line.
+def join_lines(lines: DataFrame, delimiter: str) -> DataFrame:
+    """The rows of `read_lines`, with those that continue a quoted cell joined to the line that opened it.
 
-    None if such a run has a gap or is too long to be one record.
+    Raises `ValueError` if a file ends inside a cell.
     """
-    odd = lines.selectExpr("*", """(length(value) - length(replace(value, '"'))) % 2 AS odd""")
-    runs = running_sums(odd, ["file"], ["line"], ["odd"]).selectExpr(
-        "*", "IF(odd = 1 OR odd_before % 2 = 1, odd_before DIV 2, -1 - line) AS run"
+    in_split, in_file = "PARTITION BY file, split ORDER BY line", "PARTITION BY file ORDER BY split"
+    # The tasks follow the size of the files. With twice as many as there are splits, few get several.
+    tasks = 2 * lines.rdd.getNumPartitions()
+    steps = lines.repartition(tasks, "file", "split").selectExpr(
+        "*",
+        f"NOT {is_whole_record('value', quoted(delimiter))} AS outside",
+        f"""NOT {is_whole_record(f"concat({quoted('"')}, value)", quoted(delimiter))} AS inside""",
     )
-    implausible = f"max(line) - min(line) >= count(*) OR sum(octet_length(value) + 1) > {_LONGEST_RUN_BYTES}"
-    if not aggregate(runs, ["file", "run"], implausible=implausible).where("implausible").isEmpty():
-        return None
-    text = r"array_join(sort_array(collect_list(struct(line, value))).value, '\n')"
-    return materialize(aggregate(runs, ["file", "run"], line="min(line)", value=text))
+    # The line on which the record starts; null if that is in an earlier split.
+    openers = [
+        f"max(IF(lag({start}, 1, {start == 'inside'}) OVER ({in_split}), NULL, line)) OVER ({in_split}) AS if_{start}"
+        for start in ("outside", "inside")
+    ]
+    states = materialize(_chained(steps, in_split).selectExpr("*", *openers))
+
+    last_lines = aggregate(states, ["file", "split"], last="max(struct(line, outside, inside, if_outside, if_inside))")
+    opener = "IF(continued, if_inside, if_outside)"
+    own_start = f"IF({opener} IS NULL, NULL, struct(split, {opener} AS line))"
+    splits = (
+        _chained(last_lines.select("file", "split", "last.*"), in_file)
+        .selectExpr("*", f"lag(outside, 1, false) OVER ({in_file}) AS continued")
+        .selectExpr("*", f"max({own_start}) OVER ({in_file}) AS last_start")
+        .selectExpr("file", "split", "continued", f"lag(last_start) OVER ({in_file}) AS earlier_start")
+    )
+    # One row per split that starts inside a cell.
+    placed = states.join(splits.where("continued").hint("broadcast"), ["file", "split"], "left").selectExpr(
+        *lines.columns, f"coalesce({own_start}, earlier_start) AS start", "IF(continued, inside, outside) AS is_open"
+    )
+    opens_record = "start = struct(split, line)"
+    runs = placed.where(f"is_open OR NOT {opens_record}")
+    sizes = aggregate(runs, ["file", "start"], endless="every(is_open)", bytes="sum(octet_length(value) + 1)")
+    unclosed, total_bytes = sizes.selectExpr(
+        f"min(IF(endless OR bytes > {LONGEST_RECORD_BYTES}, file, NULL))", "sum(bytes + octet_length(file) + 64)"
+    ).first()
+    if unclosed:
+        raise ValueError(f"{unclosed} {UNCLOSED_QUOTE}")
+    text = r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n')"
+    joined = aggregate(runs, ["file", "start"], text=text)
+    joined = joined.hint("broadcast" if (total_bytes or 0) <= BROADCAST_LIMIT_BYTES else "merge")
+    records = placed.where(opens_record).join(joined, ["file", "start"], "left")
+    return records.selectExpr("file", "split", "line", "coalesce(text, value) AS value")

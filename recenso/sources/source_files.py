@@ -1,25 +1,34 @@
 """The national source files: CSV of unknown delimiter and columns, plain or zipped, read as text.
 
-A source is one file or a folder of parts with the same header. It is read whole or not at all:
-a ragged record or undecodable text is an error, not a row to skip.
+A source is one file or a folder of parts with the same header. It is read whole or not at all: a
+ragged record, an unclosed quote or undecodable text is an error, not a row to skip. Plain or zipped,
+small or large, its records are split into cells by the same expressions.
 """
 
-import codecs
 import csv
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from recenso.catalog import PLAIN_CSV, ZIPPED_CSV, Source
-from recenso.functions.delimited import DELIMITERS, is_whole_record
-from recenso.functions.text import quoted
+from recenso.functions.delimited import (
+    DELIMITERS,
+    UNCLOSED_QUOTE,
+    decode_strictly,
+    is_whole_record,
+    split_cells,
+    split_records,
+)
+from recenso.functions.text import blank_to_null, identifier, quoted
+from recenso.operators.grouping import aggregate
 from recenso.sources import archives
 from recenso.sources.files import literal, matching
-from recenso.sources.multiline import records_from_lines
-from recenso.sources.tables import text_schema
+from recenso.sources.multiline import WITHOUT_LINE_END, join_lines, read_lines
 
-# The largest file, unpacked, that is left to a single task.
+# The largest member that the task which inflates it also parses.
 TASK_FILE_BYTES = 32 * 2**20
 
 
@@ -61,40 +70,38 @@ def read_source_file(spark: SparkSession, source: Source, path: str, encoding: s
 def read_csv(spark: SparkSession, path: str, delimiter: str | None = None, encoding: str = "UTF-8") -> DataFrame:
     """Headered CSV with every column as text. Empty cells, quoted or not, are null.
 
-    Spark's reader can split a file over many tasks only if no cell holds a line break. A parallel pass
-    over the lines finds out, and also catches the bad bytes that the reader would replace silently.
+    A parallel pass over the lines checks the header of every part, and finds out whether any line
+    leaves a cell open. Only then do the lines have to be joined.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    filled = lines.where(r"value NOT IN ('', '\r')")
-    first = filled.selectExpr("binary(value)").first()
-    header = bytes(first[0]).decode(encoding) if first else ""
+    lines = read_lines(spark, path, encoding)
+    first = _records(lines).first()
+    header = first.record if first else ""
     delimiter, columns = _parse_header(path, header, delimiter)
-
-    splittable, valid_utf8, largest_file = filled.selectExpr(
-        # When it splits, the reader also drops a record of nothing but tabs as blank.
-        rf"every({is_whole_record('value', quoted(delimiter))} AND value RLIKE r'\S')",
-        "every(is_valid_utf8(value))",
-        "max(_metadata.file_size)",
-    ).first()
-    if codecs.lookup(encoding).name == "utf-8":
-        if not valid_utf8:
-            raise ValueError(f"{path} is not valid UTF-8; pass its encoding")
-        if not splittable and largest_file > TASK_FILE_BYTES:
-            records = records_from_lines(lines, header, delimiter, columns)
-            if records is not None:
-                return records
-    return spark.read.csv(
-        path,
-        schema=text_schema(columns),
-        header=True,
-        enforceSchema=False,
-        sep=delimiter,
-        escape='"',
-        lineSep="\r\n" if header.endswith("\r") else "\n",
-        multiLine=not splittable,
-        encoding=encoding,
-        mode="FAILFAST",
+    is_header = f"record = {quoted(header)}"
+
+    per_split = aggregate(
+        _records(lines),
+        ["file", "split"],
+        headed=f"min(line) <=> min(IF({is_header}, line, NULL))",
+        like_header=f"count_if({is_header})",
+        whole=f"every({is_whole_record('record', quoted(delimiter))})",
+    )
+    per_file = aggregate(
+        per_split, ["file"], same="min_by(headed, split)", echoes="sum(like_header) - 1", whole="every(whole)"
     )
+    same_headers, echoes, whole = per_file.selectExpr("every(same)", "sum(echoes)", "every(whole)").first()
+    if not same_headers:
+        raise ValueError(f"The parts of {path} have different headers")
+    records = _records(lines if whole else join_lines(lines, delimiter))
+    if echoes and not whole:
+        echoes = records.where(is_header).selectExpr("count(*) - count(DISTINCT file)").first()[0]
+    # A split can't tell a file's header from data that reads the same, so all go and the data is put back.
+    restored = spark.range(echoes).selectExpr(f"{quoted(header)} AS record")
+    return _as_table(records.where(f"NOT {is_header}").select("record").union(restored), path, delimiter, columns)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    return lines.where(r"value NOT IN ('', '\r')").selectExpr("file", "split", "line", f"{WITHOUT_LINE_END} AS record")
 
 
 def read_zipped_csv(
@@ -102,19 +109,48 @@ def read_zipped_csv(
 ) -> DataFrame:
     """The CSV called `member`, at any depth of each archive under `path`, with every column as text.
 
-    An archive may be up to 2 GiB, and its member of any size. A deflated stream can't be split, so one
-    task inflates it. Turning it into Spark's rows takes far longer than that, so the blocks of a large
-    member are first handed out to other tasks.
+    A deflated stream can't be split, so one task inflates it. Parsing takes far longer than that, so
+    the blocks of a large member are first handed out to other tasks. Archives are read in place and may
+    be of any size, except on a file system that only Spark can reach, which hands over up to 2 GiB.
     """
-    files = spark.read.format("binaryFile").load(path).selectExpr("path", "content")
+    files = spark.read.format("binaryFile").load(path)
+    content = "binary(NULL) AS content" if all(map(_opens_in_place, files.inputFiles()[:1])) else "content"
+    files = files.selectExpr("_metadata.file_path AS path", content)
     headers = partial(archives.header_lines, expected=member, encoding=encoding)
-    line, size = files.mapInArrow(headers, "line string, size bigint").first() or ("", 0)
-    delimiter, columns = _parse_header(path, line, delimiter)
-    records = partial(archives.text_records, expected=member, encoding=encoding, delimiter=delimiter, columns=columns)
-    if size <= TASK_FILE_BYTES:
-        return files.mapInArrow(records, text_schema(columns))
-    blocks = files.mapInArrow(partial(archives.to_blocks, read=records), "block binary")
-    return blocks.hint("rebalance").mapInArrow(partial(archives.from_blocks, columns=columns), text_schema(columns))
+    members = files.mapInArrow(headers, "header string, size bigint")
+    header, other, largest = members.selectExpr("min(header)", "max(header)", "max(size)").first()
+    if header != other:
+        raise ValueError(f"The parts of {path} have different headers")
+    delimiter, columns = _parse_header(path, header, delimiter)
+
+    cut = partial(archives.source_blocks, expected=member, delimiter=delimiter)
+    blocks = files.mapInArrow(cut, from_arrow_schema(pa.schema(archives.BLOCK_FIELDS)))
+    if largest > TASK_FILE_BYTES:
+        blocks = blocks.hint("rebalance")
+    listed = split_records(decode_strictly("head || csv || X'0A'", encoding), quoted(delimiter))
+    # Every block starts with the header, and one without records marks a record that never ends.
+    records = blocks.selectExpr(f"posexplode_outer({listed}) AS (place, record)")
+    return _as_table(records.where("NOT place <=> 0 OR record = ''"), path, delimiter, columns)
+
+
+def _opens_in_place(uri: str) -> bool:
+    try:
+        archives.open_file(uri).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _as_table(records: DataFrame, path: str, delimiter: str, columns: Sequence[str]) -> DataFrame:
+    """Each `record` as a row of `columns`. A blank record stands for an unclosed quote."""
+    ragged = quoted(f"{path} has a record that doesn't have {len(columns)} cells: ")
+    fault = f"IF(record <> '', {ragged} || left(record, 200), {quoted(f'{path} {UNCLOSED_QUOTE}')})"
+    checked = f"IF(record <> '' AND size(cells) = {len(columns)}, cells, raise_error({fault}))"
+    return (
+        records.selectExpr("record", f"{split_cells('record', quoted(delimiter))} AS cells")
+        .selectExpr(f"{checked} AS cells")
+        .selectExpr(*(f"{blank_to_null(f'cells[{n}]')} AS {identifier(name)}" for n, name in enumerate(columns)))
+    )
 
 
 def _parse_header(path: str, line: str, delimiter: str | None) -> tuple[str, list[str]]:

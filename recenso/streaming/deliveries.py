@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from recenso.operators.grouping import aggregate, union_all
-from recenso.session import concurrently, materialize, new_folder
+from recenso.session import concurrently, new_folder
 from recenso.sources.batches import AppendTable
 from recenso.sources.deliveries import (
     DELIVERIES,
@@ -13,6 +13,7 @@ from recenso.sources.deliveries import (
     delivered_records,
     inspect_deliveries,
     over_all_cores,
+    verdicts,
 )
 from recenso.sources.tables import stream_table
 from recenso.streaming.runner import FILES_PER_BATCH, run_batches
@@ -43,11 +44,11 @@ def stream_delivery_ingest(
     landing = Landing(spark, warehouse)
 
     def land(deliveries: DataFrame, number: int) -> None:
-        inspected = materialize(inspect_deliveries(over_all_cores(deliveries)).drop("csv"))
+        inspected = inspect_deliveries(over_all_cores(deliveries))
         outputs = {
             landing.records: delivered_records(inspected, "tabela"),
-            landing.landed: inspected.where("status = 'ok'"),
-            landing.failed: inspected.where("status <> 'ok'"),
+            landing.landed: verdicts(inspected).where("status = 'ok'"),
+            landing.failed: verdicts(inspected).where("status <> 'ok'"),
         }
         concurrently(spark, [partial(table.append, rows, number) for table, rows in outputs.items()])
 

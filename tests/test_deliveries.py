@@ -194,6 +194,33 @@ def test_a_member_that_fails_its_checksum_is_a_bad_archive(spark, tmp_path):
     assert recenso.delivery_intake(spark, folder).first().status == "bad_archive"
 
 
+def test_files_of_many_blocks_are_judged_whole_and_stop_no_other(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("recenso.sources.archives.BLOCK_BYTES", 500)
+    long_file = b"\xef\xbb\xbf" + b"\n" * 600 + b"cd_setor,nota\r\n"
+    long_file += b"".join(b'S%d,"a;\n""%b"\r\n\nT%d,5" pipe\n' % (n, "ç".encode() * n, n) for n in range(400))
+    # The stored checksum is corrupted on purpose, which only shows after the last block.
+    damaged = bytearray(zipped({"Extrato.csv": long_file}))
+    damaged[damaged.rindex(b"PK\x01\x02") + 16] ^= 0xFF
+    endings = (b"", b"ragged", b'S,"open', b"S,\xe3")
+    rows = [delivery(n, zipped({"Extrato.csv": long_file + end}), "csv_zip") for n, end in enumerate(endings)]
+    folder = write_tables(tmp_path, entregas=[*rows, delivery(4, long_file), delivery(5, b"cd_setor\nU\n")])
+    add_part(folder, "entregas", [delivery(6, bytes(damaged), "csv_zip")])
+
+    intake = recenso.delivery_intake(spark, folder, str(tmp_path / "warehouse"))
+    expected = [("ok", "Extrato.csv", 800), *[("bad_csv", "Extrato.csv", None)] * 3, ("ok", None, 800), ("ok", None, 1)]
+    found = intake.orderBy("id_entrega").select("status", "member", "registros").collect()
+    assert found == [*expected, ("bad_archive", None, None)]
+    stored = accepted_deliveries(spark, str(tmp_path / "warehouse")).read().where("id_entrega = 0").orderBy("block_no")
+    blocks = [row.csv for row in stored.collect()]
+    assert b"".join(blocks) == long_file and max(map(len, blocks)) < 2000
+
+    cells = [(no, n, cell) for no, record in enumerate(parse(long_file)[1:], 1) for n, cell in enumerate(record, 1)]
+    assert_same_rows(recenso.zip_csv_scan(spark, folder).select("record_no", "cell_no", "valor"), cells)
+    assert recenso.delivery_merge(spark, folder).count() == 801
+    landed = recenso.stream_delivery_ingest(spark, folder).select("status", "deliveries", "registros")
+    assert_same_rows(landed, [("ok", 3, 1601), ("bad_csv", 3, 0), ("bad_archive", 1, 0)])
+
+
 def test_intake_stores_each_accepted_file_once_and_unpacked(spark, tmp_path):
     content, warehouse = b"cd_setor\nS1\n", str(tmp_path / "warehouse")
     archive = zipped({"x/Extrato.csv": content})

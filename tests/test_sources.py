@@ -8,7 +8,7 @@ import pytest
 
 from recenso.catalog import DEMOGRAPHY, SOURCES, TERRITORY, Source
 from recenso.session import summary_frame
-from recenso.sources.archives import choose_member
+from recenso.sources.archives import choose_member, csv_blocks
 from recenso.sources.batches import REMOVED, AppendTable, KeyedTable
 from recenso.sources.exports import Export
 from recenso.sources.source_files import locate_sources, read_csv, read_zipped_csv
@@ -77,6 +77,7 @@ def test_a_large_plain_file_is_split_over_tasks(spark, configure, tmp_path):
 def small_splits(configure, monkeypatch):
     configure({"spark.sql.files.maxPartitionBytes": "700"})
     monkeypatch.setattr("recenso.sources.source_files.TASK_FILE_BYTES", 0)
+    monkeypatch.setattr("recenso.sources.archives.BLOCK_BYTES", 700)
 
 
 @pytest.mark.usefixtures("small_splits", "cluster_plans")
@@ -93,27 +94,73 @@ def test_large_files_with_line_breaks_in_cells_are_split_over_tasks(spark, tmp_p
     assert_same_rows(result, [tuple(cell or None for cell in row) for row in rows * 2])
 
     (tmp_path / "3.csv").write_bytes(f"e;d;c;b;a{ending}".encode())
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(Exception, match="different headers"):
         read_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.usefixtures("small_splits")
-@pytest.mark.parametrize(
-    ("records", "expected"),
-    [
-        (b'1;"x\n2;y\nz"\n', [("1", "x\n2;y\nz")]),
-        (b'1;5" pipe\n2;6" pipe\n3;"x\ny"\n', [("1", '5" pipe'), ("2", '6" pipe'), ("3", "x\ny")]),
-    ],
-    ids=["a record inside a cell", "stray quotes"],
-)
-def test_lines_that_could_be_joined_wrongly_are_read_from_the_start(spark, tmp_path, records, expected):
-    assert rows_of(read_either(spark, tmp_path, "plain", b"a;b\n" + records)) == expected
+@pytest.mark.parametrize("kind", ["plain", "zipped"])
+@pytest.mark.parametrize("padding", [0, 300], ids=["one split", "many splits"])
+class TestOneOutcomeAtEverySize:
+    @pytest.fixture
+    def read(self, request, spark, tmp_path, kind, padding):
+        """Reads records that lie between ordinary ones, and returns them alone."""
+        if padding:
+            request.getfixturevalue("small_splits")
+
+        def read(header, records):
+            ordinary = b"p;q\n" * padding
+            rows = rows_of(read_either(spark, tmp_path, kind, header + ordinary + records + ordinary))
+            assert rows.count(("p", "q")) == 2 * padding
+            return [row for row in rows if row != ("p", "q")]
+
+        return read
+
+    @pytest.mark.parametrize("header", [b"a;b\n", b"a;b\r\n"])
+    def test_mixed_line_ends_stray_quotes_and_records_inside_cells(self, read, header):
+        records = {
+            b"K;v\r\n": ("K", "v"),
+            b"L;v\rw\n": ("L", "v\rw"),
+            b'1;5" pipe\n': ("1", '5" pipe'),
+            b'2;"x\r\na;b\n' + b"3;y\n" * 500 + b'z"\r\n': ("2", "x\r\na;b\n" + "3;y\n" * 500 + "z"),
+            b"a;b\n": ("a", "b"),
+            b'"\n";"\n""\n" tail"\n': ("\n", '\n"\n tail"'),
+        }
+        assert_same_rows(read(header, b"".join(records)), list(records.values()))
+
+    def test_an_unclosed_quote_is_an_error(self, read):
+        with pytest.raises(Exception, match="never closed"):
+            read(b"a;b\n", b'1;x\n2;"open\n3;y\n')
+
+    def test_a_short_record_is_an_error(self, read):
+        with pytest.raises(Exception, match="have 2 cells: alone"):
+            read(b"a;b\n", b'1;"x\ny"\nalone\n')
+
+
+def test_a_quote_that_stays_open_is_refused_before_the_rest_of_a_member_is_in_memory(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("recenso.sources.archives.BLOCK_BYTES", 100)
+    monkeypatch.setattr("recenso.sources.archives.LONGEST_RECORD_BYTES", 1000)
+    content = b'a;b\n1;"open\n' + b"2;x\n" * 10_000
+    file = io.BytesIO(content)
+    assert list(csv_blocks(file))[-1]["csv"] is None and file.tell() < 1500
+    with pytest.raises(Exception, match="never closed"):
+        read_either(spark, tmp_path, "zipped", content).collect()
+
+
+@pytest.mark.parametrize("in_place", [True, False])
+def test_an_archive_is_read_in_place_or_else_through_spark(spark, configure, monkeypatch, tmp_path, in_place):
+    if in_place:
+        configure({"spark.sql.sources.binaryFile.maxLength": "10"})
+    else:
+        monkeypatch.setattr("recenso.sources.source_files._opens_in_place", lambda uri: False)
+    folder = tmp_path / "100% of the files"
+    folder.mkdir()
+    assert rows_of(read_either(spark, folder, "zipped", b"a;b\n1;2")) == [("1", "2")]
 
 
 @pytest.mark.usefixtures("cluster_plans")
 def test_a_large_member_is_handed_out_in_blocks(spark, monkeypatch, tmp_path):
     monkeypatch.setattr("recenso.sources.source_files.TASK_FILE_BYTES", 4096)
-    monkeypatch.setattr("recenso.sources.archives._BLOCK_BYTES", 4096)
+    monkeypatch.setattr("recenso.sources.archives.BLOCK_BYTES", 4096)
     rows = [(f"{number:05d}", "two\nlines", None) for number in range(2000)]
     content = "a;b;c\n" + "".join(f'{code};"{text}";\n' for code, text, _ in rows)
     result = read_either(spark, tmp_path, "zipped", content.encode())
