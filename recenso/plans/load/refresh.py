@@ -4,18 +4,19 @@ A refresh replaces every product and reads nothing that an earlier run left, so
 from a stop is to run it again.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recenso.catalog import DEFAULT_MUNICIPALITY, INDICATORS, MODEL, SOURCES, columns_read
+from recenso.catalog import DEFAULT_MUNICIPALITY, INDICATORS, MODEL, SOURCES
 from recenso.model.census import Census, valid_sectors
 from recenso.model.municipal import MunicipalModel, passed, read_model, stored_profile
 from recenso.model.territory import NAMES
 from recenso.operators.grouping import aggregate, row_counts, union_all
 from recenso.plans.load.national import PROFILE_TABLE, quarantine, write_profile
-from recenso.plans.load.staging import stage_sources
+from recenso.plans.load.staging import LACKING, REQUIRED_COLUMNS, column_measures, missing_columns, open_release
 from recenso.plans.quality.load_checks import (
     MISSING_DATA_EXPORT,
     MODEL_COUNTS_EXPORT,
@@ -25,7 +26,10 @@ from recenso.plans.quality.load_checks import (
 from recenso.plans.reports import municipal, national
 from recenso.session import concurrently, materialize, new_folder, summary_frame
 from recenso.sources.exports import Export
-from recenso.sources.tables import write_table
+from recenso.sources.files import exists
+from recenso.sources.tables import read_table, replace_tables, table_path, text_schema, write_table
+
+log = logging.getLogger(__name__)
 
 # The products of a municipal refresh by layer. The last two layers are folders of the output.
 PRODUCTS = {
@@ -50,8 +54,10 @@ def full_refresh(
     staging: the earlier model and exports stay as they were, and their counts here are null.
     """
     warehouse, output_dir = warehouse or new_folder(spark), output_dir or new_folder(spark)
-    staged = stage_sources(spark, source_dir, warehouse, encoding=encoding)
-    _require_model_columns(staged)
+    release = open_release(spark, source_dir, encoding=encoding)
+    if missing := missing_columns(release):
+        raise ValueError(f"{LACKING}: {', '.join(missing)}")
+    staged = replace_tables(spark, warehouse, release)
 
     written = dict(staged)
     if passed(MunicipalModel(spark, warehouse, municipality).load(MODEL, warehouse)):
@@ -63,16 +69,42 @@ def full_refresh(
     return summary_frame(spark, rows, "layer string, product string, registros bigint")
 
 
-def _require_model_columns(staged: Mapping[str, DataFrame]) -> None:
-    """A column that a source has lost would otherwise load as nulls."""
-    missing = [
-        f"{source.table}.{column}"
-        for source in SOURCES
-        for column in columns_read(source)
-        if column not in staged[source.table].columns
+def guarded_reload(
+    spark: SparkSession,
+    source_dir: str,
+    municipality: str = DEFAULT_MUNICIPALITY,
+    warehouse: str | None = None,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Reload staging and the model from a new release of the source files, unless that would do harm.
+
+    A missing or unreadable file raises, and a release that lacks required columns isn't `accepted`;
+    either way nothing stored changes. One row per required column tells whether it is `present`, how
+    many non-null cells it now has in staging, and how many rows the stored model now has in all.
+    """
+    warehouse = warehouse or new_folder(spark)
+    release = open_release(spark, source_dir, encoding=encoding)
+    if missing := missing_columns(release):
+        log.error("%s: %s", LACKING, ", ".join(missing))
+    else:
+        replace_tables(spark, warehouse, release)
+        MunicipalModel(spark, warehouse, municipality).load(MODEL, warehouse)
+
+    def stored(schemas: Mapping[str, str]) -> dict[str, DataFrame]:
+        found = [name for name in schemas if exists(spark, table_path(warehouse, name))]
+        return {name: read_table(spark, warehouse, name, schemas[name]) for name in found}
+
+    staged = stored({table: text_schema(columns) for table, columns in REQUIRED_COLUMNS.items()})
+    model = stored({table.name: table.schema for table in MODEL})
+    cells = {(row.tabela, row.coluna): row.filled_cells for row in column_measures(staged).collect()} if staged else {}
+    model_rows = sum(row.registros for row in row_counts(model).collect()) if model else None
+    rows = [
+        (table, column, f"{table}.{column}" not in missing, not missing, cells.get((table, column)), model_rows)
+        for table, columns in REQUIRED_COLUMNS.items()
+        for column in columns
     ]
-    if missing:
-        raise ValueError(f"The source files lack columns that the model needs: {', '.join(missing)}")
+    schema = "tabela string, coluna string, present boolean, accepted boolean, stored_cells bigint, model_rows bigint"
+    return summary_frame(spark, rows, schema)
 
 
 def _export_municipality(

@@ -6,11 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recenso.catalog import SOURCES, Source
+from recenso.catalog import MODEL, SOURCES, Source, columns_read
 from recenso.operators.grouping import union_all
 from recenso.session import concurrently, new_folder
 from recenso.sources.source_files import locate_sources, read_source_file
-from recenso.sources.tables import write_table
+from recenso.sources.tables import replace_tables
+
+# What the model reads of each staging table.
+REQUIRED_COLUMNS = {source.table: columns_read(source) for table in MODEL for source in table.sources}
+LACKING = "The source files lack columns that the model needs"
 
 
 def staging_load(
@@ -23,23 +27,29 @@ def staging_load(
     """Load the source files whole into staging tables, and measure every stored column.
 
     The measures let an operator reconcile the load with its files: the table's rows, and the
-    column's non-null cells and their total length.
+    column's non-null cells and their total length. Unless every file is read, the earlier tables stay.
     """
-    staged = stage_sources(spark, source_dir, warehouse or new_folder(spark), manifest, encoding)
-    return column_measures(staged)
+    release = open_release(spark, source_dir, manifest, encoding)
+    return column_measures(replace_tables(spark, warehouse or new_folder(spark), release))
 
 
-def stage_sources(
-    spark: SparkSession, source_dir: str, warehouse: str, manifest: Sequence[Source] = SOURCES, encoding: str = "UTF-8"
+def open_release(
+    spark: SparkSession, source_dir: str, manifest: Sequence[Source] = SOURCES, encoding: str = "UTF-8"
 ) -> dict[str, DataFrame]:
-    """Replace each source's staging table, and return the stored tables. Writes nothing if a file is missing."""
+    """Every source file of the manifest, ready to be read, under the name of its staging table."""
+    paths = locate_sources(spark, source_dir, manifest)
+    opened = concurrently(spark, [partial(read_source_file, spark, *located, encoding) for located in paths.items()])
+    return {source.table: rows for source, rows in zip(paths, opened)}
 
-    def stage(source: Source, path: str) -> DataFrame:
-        return write_table(read_source_file(spark, source, path, encoding), warehouse, source.table)
 
-    paths = locate_sources(spark, source_dir, manifest)
-    stored = concurrently(spark, [partial(stage, source, path) for source, path in paths.items()])
-    return {source.table: rows for source, rows in zip(paths, stored)}
+def missing_columns(release: Mapping[str, DataFrame]) -> list[str]:
+    """The `REQUIRED_COLUMNS` that the headers of a release lack, as table.column."""
+    return [
+        f"{table}.{column}"
+        for table, columns in REQUIRED_COLUMNS.items()
+        for column in columns
+        if column not in release[table].columns
+    ]
 
 
 def column_measures(tables: Mapping[str, DataFrame]) -> DataFrame:

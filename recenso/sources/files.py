@@ -1,6 +1,9 @@
-"""Finding files on whichever file system the session can reach."""
+"""Finding and moving files on whichever file system the session can reach."""
 
 import re
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +28,41 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a glob pattern, in order; none if the folder is missing."""
     glob, file_system = _on_file_system(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    located, file_system = _on_file_system(spark, path)
+    return file_system.exists(located)
+
+
+def move(spark: SparkSession, path: str, unused_path: str) -> None:
+    (source, file_system), (target, _) = _on_file_system(spark, path), _on_file_system(spark, unused_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not move {path} to {unused_path}")
+
+
+def concatenate(spark: SparkSession, pieces: Iterable[tuple[str, int]], path: str) -> None:
+    """Stream files, each from the given byte on, into one regular file that replaces an earlier one."""
+    target, file_system = _on_file_system(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # The usual local file system would leave a checksum file beside it.
+        file_system = file_system.getRawFileSystem()
+    with closing(file_system.create(target, True)) as output:
+        for piece, start in pieces:
+            source, source_system = _on_file_system(spark, piece)
+            with closing(source_system.open(source)) as stream:
+                stream.seek(start)
+                stream.transferTo(output)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under `parent` that is removed again afterwards, with whatever is still in it."""
+    folder = f"{parent}/_incoming-{uuid.uuid4().hex}"
+    located, file_system = _on_file_system(spark, folder)
+    file_system.mkdirs(located)
+    try:
+        yield folder
+    finally:
+        file_system.delete(located, True)

@@ -1,12 +1,17 @@
 """Parquet tables. A table is `<folder>/<name>.parquet`, either one file or a folder of parts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recenso.catalog import Source, Table, columns_read
 from recenso.functions.text import identifier
-from recenso.sources.files import literal
+from recenso.session import concurrently
+from recenso.sources.files import exists, literal, move, scratch_folder
+
+REPLACED_FOLDER = "_replaced"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,9 +29,16 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
 
 
 def read_source(spark: SparkSession, folder: str, source: Source, codes: Sequence[str] | None = None) -> DataFrame:
-    """The model's columns of a staging table, or the given `codes`, with the key named `cd_setor`."""
+    """The model's columns of a staging table, or the given `codes`, with the key named `cd_setor`.
+
+    A table that lacks one of them, or a folder without data files, is an error rather than a source of nulls.
+    """
     columns = columns_read(source) if codes is None else [source.key, *dict.fromkeys(codes)]
-    return read_table(spark, folder, source.table, text_schema(columns)).withColumnRenamed(source.key, "cd_setor")
+    rows = read_table(spark, folder, source.table)
+    stored = {column.lower() for column in rows.columns}
+    if missing := [f"{source.table}.{column}" for column in columns if column.lower() not in stored]:
+        raise ValueError(f"The staging tables in {folder} lack columns: {', '.join(missing)}")
+    return rows.selectExpr(*(f"string({identifier(column)})" for column in columns)).toDF("cd_setor", *columns[1:])
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -44,6 +56,23 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | Non
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(table_path(folder, name)))
 
 
+def replace_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write tables beside their earlier copies, and swap them in only once all are complete.
+
+    The earlier copies are kept under `REPLACED_FOLDER`, by the time of the swap. Returns the tables as stored.
+    """
+    with scratch_folder(spark, folder) as incoming:
+        concurrently(spark, [partial(rows.write.parquet, table_path(incoming, name)) for name, rows in tables.items()])
+        replaced = f"{folder}/{REPLACED_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        for name in tables:
+            if exists(spark, table_path(folder, name)):
+                move(spark, table_path(folder, name), table_path(replaced, name))
+        # A stop in between leaves tables missing, which readers refuse, and never a mix of old and new.
+        for name in tables:
+            move(spark, table_path(incoming, name), table_path(folder, name))
+    return {name: read_table(spark, folder, name, rows.schema.toDDL()) for name, rows in tables.items()}
+
+
 def write_typed(rows: DataFrame, folder: str, table: Table) -> DataFrame:
     """Store a model table with its declared column names, order and types."""
     typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns))
