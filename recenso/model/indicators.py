@@ -8,7 +8,7 @@ from recenso.catalog import Source, Table, variables_of
 from recenso.functions.arithmetic import ratio
 from recenso.functions.parsing import parse_variable
 from recenso.operators.grouping import COPIES, aggregate, agreed_per_key, union_all
-from recenso.operators.joins import enrich
+from recenso.operators.joins import enrich, left_join_in_tiles
 
 
 def sewer_share() -> str:
@@ -31,14 +31,14 @@ def typed_measures(staged: DataFrame, source: Source) -> DataFrame:
     return staged.selectExpr("cd_setor", *map(parse_variable, variables_of(source)))
 
 
-def indicator_rows(table: Table, staged: Sequence[DataFrame]) -> DataFrame:
+def indicator_rows(table: Table, staged: Sequence[DataFrame], may_repeat: bool = True) -> DataFrame:
     """An indicator table as its sources give it, so a repeated key gives repeated rows.
 
     `staged` holds the rows of each of `table.sources`, here and below.
     """
     rows, *optional = map(typed_measures, staged, table.sources)
     for part in optional:
-        rows = rows.join(part, "cd_setor", "left")
+        rows = left_join_in_tiles(rows, part, "cd_setor") if may_repeat else rows.join(part, "cd_setor", "left")
     return rows
 
 

@@ -1,76 +1,53 @@
 """Iterative sigma clipping per group."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from recenso.operators.grouping import aggregate, union_all
+from recenso.functions.arithmetic import number
+from recenso.operators.grouping import aggregate, latest_per_key, union_all
 from recenso.operators.joins import attach, fits_broadcast
 from recenso.session import materialize
 
-# The most values of one group that a single task is given, as an array of 8 MB.
-TASK_VALUES = 1_000_000
+# Beyond this magnitude, or below its inverse, the squares in a deviation would leave the range of a double.
+_EXTREME = 1e140
+# A power of two, so that scaling by it is exact.
+_RESCALE = 2.0**600
 
 
-def sigma_clip(rows: DataFrame, key: str, value: str, deviations: float, task_values: int = TASK_VALUES) -> DataFrame:
+def _at_any_magnitude(statistic: str) -> str:
+    """Aggregate: `avg` or `stddev_samp` of the values, without overflow or underflow."""
+    scale = number(_RESCALE)
+    return f"""CASE
+        WHEN max(abs(value)) > {number(_EXTREME)} THEN {statistic}(value / {scale}) * {scale}
+        WHEN max(abs(value)) < {number(1 / _EXTREME)} THEN {statistic}(value * {scale}) / {scale}
+        ELSE {statistic}(value) END"""
+
+
+def sigma_clip(rows: DataFrame, key: str, value: str, deviations: float) -> DataFrame:
     """Drop the values that lie more than `deviations` sample standard deviations from the mean, until none does.
 
     One row per key: how many non-null values it had in `total`, how many are `kept`, the `passes`
-    that dropped any, and the `mean` and `stddev` of those kept. Groups are counted first. Those that
-    fit a task are clipped there in one go; the others take one distributed aggregation per pass.
+    that dropped any, and the `mean` and `stddev` of those kept. The values that a group keeps always
+    form an interval, so a pass is one aggregation over the unsettled groups, whatever their size.
     """
     if deviations < 1:
         raise ValueError("Clipping at less than one deviation could drop every value")
     values = materialize(rows.selectExpr(key, f"double({value}) AS value").where("value IS NOT NULL"))
-    large = materialize(aggregate(values, [key], total="count(*)").where(f"total > {task_values}"))
-    if large.isEmpty():
-        return _clip_in_tasks(values, key, deviations)
-    in_tasks = _clip_in_tasks(attach(values, large, [key], "left_anti"), key, deviations)
-    by_passes = _clip_by_passes(materialize(attach(values, large, [key], "left_semi")), large, key, deviations)
-    return in_tasks.unionByName(by_passes)
-
-
-def _clip_in_tasks(values: DataFrame, key: str, deviations: float) -> DataFrame:
-    def clip(kept: np.ndarray) -> tuple:
-        total, passes = len(kept), 0
-        while kept.min() < kept.max():
-            extreme = np.abs(kept - kept.mean()) > deviations * kept.std(ddof=1)
-            if not extreme.any():
-                return total, len(kept), passes, kept.mean(), kept.std(ddof=1)
-            kept, passes = kept[~extreme], passes + 1
-        return total, len(kept), passes, kept[0], 0.0 if len(kept) > 1 else None
 
-    @F.pandas_udf("total bigint, kept bigint, passes int, mean double, stddev double")
-    def clip_each(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, groups), columns=["total", "kept", "passes", "mean", "stddev"])
+    def summarise(kept: DataFrame) -> DataFrame:
+        figures = {"mean": _at_any_magnitude("avg"), "stddev": _at_any_magnitude("stddev_samp")}
+        counts = {"total": "coalesce(max(total), count(*))", "kept": "count(*)", "passes": "max(passes)"}
+        return materialize(aggregate(kept, [key], **counts, **figures, smallest="min(value)", largest="max(value)"))
 
-    groups = aggregate(values, [key], members="collect_list(value)")
-    return groups.select(key, clip_each("members").alias("result")).selectExpr(key, "result.*")
-
-
-def _clip_by_passes(values: DataFrame, groups: DataFrame, key: str, deviations: float) -> DataFrame:
-    """The values that a group keeps always form an interval, so two bounds are its whole state."""
-    few_groups = fits_broadcast(groups)
-    bounds = groups.selectExpr(key, "total", "double('-Infinity') AS low", "double('Infinity') AS high")
-    settled = []
-    while not bounds.isEmpty():
-        kept = attach(values, F.broadcast(bounds) if few_groups else bounds, [key]).where("value BETWEEN low AND high")
-        # The bounds never reach past the values still kept, so that a dropped one can't return.
-        low = f"greatest(min(value), avg(value) - {deviations} * stddev_samp(value))"
-        high = f"least(max(value), avg(value) + {deviations} * stddev_samp(value))"
-        state = aggregate(
-            kept,
-            [key, "total"],
-            kept="count(*)",
-            passes=str(len(settled)),
-            mean="avg(value)",
-            stddev="stddev_samp(value)",
-            low=low,
-            high=high,
-            drops_any=f"min(value) < max(value) AND (min(value) < {low} OR {high} < max(value))",
+    def unsettled(state: DataFrame) -> DataFrame:
+        """The next bounds. They never reach past the values still kept, so that a dropped one can't return."""
+        low, high = f"mean - {number(deviations)} * stddev", f"mean + {number(deviations)} * stddev"
+        return state.where(f"smallest < largest AND (smallest < {low} OR {high} < largest)").selectExpr(
+            key, "total", "passes + 1 AS passes", f"greatest(smallest, {low}) AS low", f"least(largest, {high}) AS high"
         )
-        state = materialize(state)
-        settled.append(state.where("NOT drops_any").drop("low", "high", "drops_any"))
-        bounds = state.where("drops_any").select(key, "total", "low", "high")
-    return union_all(settled)
+
+    states = [summarise(values.selectExpr("*", "bigint(NULL) AS total", "0 AS passes"))]
+    # The unsettled groups only get fewer.
+    strategy = "broadcast" if fits_broadcast(unsettled(states[0])) else "merge"
+    while not (bounds := unsettled(states[-1])).isEmpty():
+        states.append(summarise(attach(values, bounds.hint(strategy), [key]).where("value BETWEEN low AND high")))
+    return latest_per_key(union_all(states), [key], ["passes"]).select(key, "total", "kept", "passes", "mean", "stddev")

@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recenso.session import materialize
+
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+TILE_ROWS = 1000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,6 +36,37 @@ def enrich(rows: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:
     return reduce(lambda joined, table: joined.join(table.hint("merge"), key, "left"), tables, rows)
 
 
+def left_join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """A left join in which a key may repeat on both sides.
+
+    Adaptive execution goes by a task's input, so it would leave the product of the repeats to one task.
+    Here each side's rows of a key are dealt into blocks of about `tile_rows`, and each pair of blocks is a tile.
+    """
+    left, right = (materialize(side.withColumn("_row", F.monotonically_increasing_id())) for side in (left, right))
+    sides = left.selectExpr(key, "true AS on_left").union(right.selectExpr(key, "false"))
+    blocks = sides.groupBy(key).agg(
+        F.expr(f"count_if(on_left) DIV {tile_rows} + 1 AS _left_blocks"),
+        F.expr(f"count_if(NOT on_left) DIV {tile_rows} + 1 AS _right_blocks"),
+    )
+    crowded = broadcast_if_small(materialize(blocks.where("_left_blocks * _right_blocks > 1")))
+    # A stated number of partitions keeps adaptive execution from merging the tiles again.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        tiled = attach(rows, crowded, [key], "left").selectExpr(
+            *rows.drop("_row").columns,
+            f"pmod(xxhash64(_row), coalesce({own}_blocks, 1)) AS {own}",
+            f"explode(sequence(0, coalesce({other}_blocks, 1) - 1)) AS {other}",
+            f"coalesce({other}_blocks, 1) AS {other}_blocks",
+        )
+        return tiled.repartition(partitions, key, "_left", "_right")
+
+    joined = tiles(left, "_left", "_right").join(tiles(right, "_right", "_left"), [key, "_left", "_right"], "left")
+    # A key of several right blocks has partners, even if one of its blocks happens to be empty.
+    matched = joined.where("_right_blocks = 1 OR _left_blocks IS NOT NULL")
+    return matched.drop("_left", "_right", "_left_blocks", "_right_blocks")
+
+
 def within_broadcast_limit(columns: Sequence[str]) -> str:
     """SQL aggregate: whether these columns of codes and numbers are small enough to send to every executor."""
     row_bytes = f"octet_length(concat_ws('', {', '.join(columns)})) + {16 * (len(columns) + 1)}"

@@ -9,6 +9,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LEAF_POINTS = 16
+# A widened probe looks for this many times the points that it needs, to find them on every side.
+_WIDENING = 8
 _QUERY_BLOCK = 1024
 _VISIT_BLOCK = 2**16
 _ROUNDING_MARGIN = 1e-12
@@ -51,20 +53,36 @@ class KdTree:
         return query, node
 
     def reach(self, queries: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
-        """For each query a radius that surely holds k eligible points, or infinity.
+        """For each query a radius that surely holds k eligible points; infinity only if the tree has fewer.
 
-        It is taken from the query's leaf, or else from as many points of ever larger nodes around it.
+        It is taken from the query's leaf, or else from ever larger nodes around it, until one holds enough.
         """
         radius, leaf = np.full(len(queries), np.inf), self.leaf_of(queries)
         probes = len(self.order) >> self.depth
-        for level in range(self.depth, -1, -1) if probes >= k else ():
-            for query in _blocks(np.flatnonzero(np.isinf(radius)), _QUERY_BLOCK):
-                start, end = self._run(leaf[query, None] >> (self.depth - level), level)
-                probed = start + np.arange(probes) * (end - start) // probes
-                distances = self._distances(queries[query, None], owners[query, None], probed)
-                radius[query] = np.partition(distances, k - 1)[:, k - 1]
+        for query in _blocks(np.arange(len(queries)), _QUERY_BLOCK) if probes >= k else ():
+            probed = self._run(leaf[query, None], self.depth)[0] + np.arange(probes)
+            radius[query] = self._kth_distance(queries[query], owners[query], probed, k)
+
+        unbounded = np.flatnonzero(np.isinf(radius))
+        for node, owner in set(zip(leaf[unbounded].tolist(), owners[unbounded].tolist())):
+            if len(probed := self._eligible_around(node, owner, k)) >= k:
+                for query in _blocks(unbounded[(leaf[unbounded] == node) & (owners[unbounded] == owner)], _QUERY_BLOCK):
+                    radius[query] = self._kth_distance(queries[query], owners[query], probed, k)
         return radius
 
+    def _eligible_around(self, leaf: int, owner: int, k: int) -> np.ndarray:
+        """A few points of other owners close to a leaf: at least k, if the tree has them."""
+        for level in range(self.depth, -1, -1):
+            start, end = self._run(leaf >> (self.depth - level), level)
+            eligible = start + np.flatnonzero(self.owners[start:end] != owner)
+            if len(eligible) >= _WIDENING * k:
+                break
+        centre = self.points[slice(*self._run(leaf, self.depth))].mean(axis=0)
+        return eligible[self._distances(centre, owner, eligible).argsort()[: _WIDENING * k]]
+
+    def _kth_distance(self, queries: np.ndarray, owners: np.ndarray, probed: np.ndarray, k: int) -> np.ndarray:
+        return np.partition(self._distances(queries[:, None], owners[:, None], probed), k - 1)[:, k - 1]
+
     def nearest(self, queries: np.ndarray, owners: np.ndarray, radius: np.ndarray, k: int) -> Matches:
         """(query, point, distance) of up to k eligible points within each query's radius, by query and distance."""
         radius = np.minimum(radius, self.reach(queries, owners, k)) + _ROUNDING_MARGIN

@@ -2,7 +2,7 @@
 
 MLlib seeds from the partitions and tries a single start. Here the best of several starts is found
 on a small weighted sample drawn by hash (Bachem et al., "Scalable k-Means Clustering via Lightweight
-Coresets", 2018), and Lloyd's iterations then run over all rows, one aggregation each.
+Coresets", 2018), and Lloyd's iterations then run over all rows, one aggregation each, until no row moves.
 """
 
 from collections.abc import Sequence
@@ -15,9 +15,6 @@ from recenso.operators.grouping import aggregate
 
 SEED_SAMPLE = 5000
 SEED_STARTS = 10
-# Iteration stops once no more than this share of the rows would change cluster.
-SETTLED_SHARE = 0.01
-MAX_ITERATIONS = 100
 
 
 def k_means(points: DataFrame, key: str, features: Sequence[str], k: int) -> DataFrame:
@@ -31,9 +28,12 @@ def k_means(points: DataFrame, key: str, features: Sequence[str], k: int) -> Dat
         return points.selectExpr("*", "1 AS cluster_id", "0D AS distance")
     centres = _seed_centres(points, key, features, k, count)
     means, _ = _lloyd_step(points, features, centres, centres)
-    for _ in range(MAX_ITERATIONS):
+    visited = set()
+    # Every step lowers the cost, so only rounding at an exact tie could lead back to earlier means.
+    while means.tobytes() not in visited:
+        visited.add(means.tobytes())
         next_means, moved = _lloyd_step(points, features, means, centres)
-        if moved <= SETTLED_SHARE * count:
+        if not moved:
             break
         while len(next_means) < len(means):
             means = _with_farthest_points(points, features, next_means, len(means))

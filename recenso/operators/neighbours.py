@@ -64,9 +64,13 @@ def _search(points: DataFrame, k: int, cell_points: int) -> DataFrame:
     answer = f"location array<double>, matches {matches}"
     home = F.arrow_udf(lambda locations: pa.array(cells.leaf_of(_coordinates(locations))), "bigint")
     residents = points.withColumn("cell", home("location")).groupBy("cell")
+    # One row per cell, so at most `MAX_CELLS`.
+    ranges = residents.agg(F.min("owner"), F.max("owner")).toArrow()
+    owner_range = np.zeros((2, 2 << cells.depth), np.int64)
+    owner_range[:, ranges["cell"].to_numpy()] = ranges[1], ranges[2]
     at_home = materialize(
         residents.applyInArrow(
-            lambda table: _search_home(table, cells, k),
+            lambda table: _search_home(table, cells, owner_range, k),
             f"{answer}, owner bigint, peer {peer}, cell bigint, radius double, visits array<bigint>",
         )
     )
@@ -75,22 +79,11 @@ def _search(points: DataFrame, k: int, cell_points: int) -> DataFrame:
 
 
 def _visits(points: DataFrame) -> PandasCogroupedOps:
-    """Each cell's visitors, in groups of a size that suits a task, with the cell's residents.
-
-    No point is sent to a cell whose residents all have the point's own owner.
-    """
+    """Each cell's visitors, in groups of a size that suits a task, with the cell's residents."""
     visitors = points.selectExpr("location", "owner", "radius", "explode(visits) AS cell")
-    traffic = points.select("cell", "owner").unionByName(visitors.select("cell"), allowMissingColumns=True)
     # One row per cell, so at most `MAX_CELLS`.
-    loads = F.broadcast(
-        aggregate(
-            traffic,
-            ["cell"],
-            sole_owner="IF(min(owner) = max(owner), min(owner), NULL)",
-            tasks=f"1 + count_if(owner IS NULL) DIV {TASK_VISITORS}",
-        )
-    )
-    visitors = visitors.join(loads, "cell").where("NOT owner <=> sole_owner")
+    loads = F.broadcast(aggregate(visitors, ["cell"], tasks=f"1 + count(*) DIV {TASK_VISITORS}"))
+    visitors = visitors.join(loads, "cell")
     visitors = visitors.selectExpr("cell", "pmod(xxhash64(location), tasks) AS task", "location", "owner", "radius")
     hosts = points.join(loads, "cell")
     hosts = hosts.selectExpr("cell", "explode(sequence(0, tasks - 1))", "location", "owner", "peer")
@@ -107,12 +100,15 @@ def _cut_into_cells(points: DataFrame, count: int, cell_points: int) -> KdTree:
     return KdTree(_coordinates(sample["location"]), sample["owner"].to_numpy(), depth)
 
 
-def _search_home(residents: pa.Table, cells: KdTree, k: int) -> pa.Table:
-    """Search a cell for its own points, and list the other cells that could hold nearer ones."""
+def _search_home(residents: pa.Table, cells: KdTree, owner_range: np.ndarray, k: int) -> pa.Table:
+    """Search a cell for its own points, and list the other cells that could hold nearer ones.
+
+    `owner_range` has each cell's least and greatest owner. No point visits a cell that has only its own.
+    """
     coordinates, owners = _coordinates(residents["location"]), residents["owner"].to_numpy()
     answer, radius = _search_cell(residents, residents, cells.reach(coordinates, owners, k), k)
     query, cell = cells.leaves_within(coordinates, radius)
-    abroad = cell != residents["cell"][0].as_py()
+    abroad = (cell != residents["cell"][0].as_py()) & (owner_range[:, cell] != owners[query]).any(axis=0)
     visits = _lists(query[abroad], pa.array(cell[abroad]), len(residents))
     carried = {name: residents[name] for name in ("owner", "peer", "cell")}
     return pa.table({**answer, **carried, "radius": radius, "visits": visits})

@@ -79,7 +79,7 @@ def test_sector_types_are_as_tight_as_the_best_of_ten_runs_and_repeatable(spark,
     assert result.index.equals(points.index)
     assert list(means.index) == [1, 2, 3, 4, 5] and means.income.is_monotonic_increasing
     np.testing.assert_allclose(result.distance, gaps[np.arange(len(gaps)), result.cluster_id - 1], atol=1e-9)
-    assert np.mean(gaps.argmin(axis=1) + 1 == result.cluster_id) >= 0.99
+    assert (gaps.argmin(axis=1) + 1 == result.cluster_id).all()
     best = min(converged_cost(points.values, np.random.default_rng(seed)) for seed in range(10))
     assert np.square(result.distance).sum() <= 1.05 * best
 

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -13,7 +13,8 @@ from recenso.operators.clipping import sigma_clip
 from recenso.operators.components import connected_components
 from recenso.operators.constraints import audit, broken_rules
 from recenso.operators.grouping import aggregate, agreed_per_key, latest_per_key, row_counts, smallest_per_key
-from recenso.operators.joins import attach
+from recenso.operators.joins import attach, left_join_in_tiles
+from recenso.operators.kdtree import KdTree
 from recenso.operators.kmeans import k_means
 from recenso.operators.ordered import exact_median, running_sums, top_per_group
 from recenso.operators.scores import composite_score, standardise
@@ -166,14 +167,18 @@ def test_connected_components_of_long_chains_hubs_and_random_graphs(spark):
     assert_same_rows(connected_components(summary_frame(spark, links, "graph string, node int, other int")), expected)
 
 
-@pytest.mark.parametrize("task_values", [1000, 100, 0], ids=["in tasks", "mixed", "by passes"])
-def test_sigma_clipping(spark, task_values):
+@pytest.mark.parametrize("broadcast_limit", [2**25, 0], ids=["few groups", "many groups"])
+def test_sigma_clipping(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("recenso.operators.joins.BROADCAST_LIMIT_BYTES", broadcast_limit)
     draw = random.Random(4)
     groups = {
         "skewed": [draw.lognormvariate(7, 0.7) for _ in range(400)] + [1e22],
         None: [0.1] * 30 + [5.0],
         "equal": [0.1] * 7,
         "lone": [3.0],
+        "overflowing": [1e308, 1e308, 5.0],
+        "one overflowing": [1e300, *map(float, range(20))],
+        "underflowing": [1e-200, 2e-200] * 10 + [1e-190],
     }
     expected = []
     for key, values in groups.items():
@@ -187,7 +192,7 @@ def test_sigma_clipping(spark, task_values):
         expected.append((key, len(values), len(kept), passes, statistics.mean(kept), deviation))
     pairs = [(key, value) for key, values in groups.items() for value in [*values, None]]
     rows = summary_frame(spark, pairs, "key string, x double")
-    assert_same_rows(sigma_clip(rows, "key", "x", 3.0, task_values), expected)
+    assert_same_rows(sigma_clip(rows, "key", "x", 3.0), expected)
 
 
 def scattered(random):
@@ -232,6 +237,27 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, layout):
         assert np.allclose(distances[number, peers], nearest)
 
 
+def test_visits_stay_few_when_one_owner_has_nearly_all_points():
+    random = np.random.default_rng(7)
+    points, owners = random.normal(size=(2**15, 3)), np.where(random.random(2**15) < 0.97, 0, np.arange(2**15))
+    cells, queries = KdTree(points, owners, depth=10), random.normal(size=(2000, 3))
+    radius = cells.reach(queries, np.zeros(2000, int), 5)
+    foreign = np.linalg.norm(queries[:, None] - points[owners != 0], axis=2)
+    assert np.isfinite(radius).all() and ((foreign <= radius[:, None] + 1e-12).sum(axis=1) >= 5).all()
+    assert len(cells.leaves_within(queries, radius)[0]) < 0.08 * 2**10 * len(queries)
+
+
+def test_the_product_of_a_key_that_repeats_on_both_sides_is_spread_over_tasks(spark):
+    left = [("hot", n % 7) for n in range(200)] + [("lonely", n) for n in range(50)] + [("few", 1), (None, 1)]
+    right = [("hot", n % 5) for n in range(150)] + [("few", n) for n in range(7)] + [("unasked", 1), (None, 1)]
+    sides = summary_frame(spark, left, "key string, a int"), summary_frame(spark, right, "key string, b int")
+    rows = left_join_in_tiles(*sides, "key", tile_rows=2).selectExpr("*", "spark_partition_id() AS task").collect()
+    partners = grouped(pair for pair in right if pair[0])
+    expected = [(key, a, b) for key, a in left for b in partners.get(key, [None])]
+    assert Counter(row[:3] for row in rows) == Counter(expected)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 5
+
+
 def clustered(spark, points, k):
     rows = summary_frame(spark, [(number, *point) for number, point in enumerate(points)], "id int, x double, y double")
     scores = standardise(rows, ["x", "y"]).selectExpr("id", "coalesce(z_x, 0D) AS x", "coalesce(z_y, 0D) AS y")
