@@ -1,19 +1,24 @@
 """The model as seen from a staging folder. Nearly every job starts from `Census.profile`."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recenso.catalog import TERRITORY, Source, Table
-from recenso.functions.text import is_filled
+from recenso.functions.text import is_filled, quoted
 from recenso.model.indicators import presence_flag, reconciled_indicator
 from recenso.model.territory import assessed_sectors, territory_rows, with_names
-from recenso.operators.grouping import aggregate
-from recenso.operators.joins import enrich, within_broadcast_limit
+from recenso.operators.joins import attach, broadcast_if_small, enrich
+from recenso.session import materialize
 from recenso.sources.tables import read_source
 
+# A sector's code starts with the digits of its municipality.
+PREFIX_DIGITS = 7
+# The most prefixes that are written into a scan's filter, where Parquet can skip by them. More are joined.
+LISTED_PREFIXES = 32
+
 
 class Census:
     """The staged census of one municipality, or of the whole country if none is named."""
@@ -22,7 +27,9 @@ class Census:
         self.spark = spark
         self.staging_dir = staging_dir
         self.municipality = municipality
-        self.territory = territory_rows(read_source(spark, staging_dir, TERRITORY), municipality)
+        rows = territory_rows(read_source(spark, staging_dir, TERRITORY), municipality)
+        # Every job reads the territory several times, so a municipality's share is cut from the national file once.
+        self.territory = rows if municipality is None else materialize(rows)
 
     @cached_property
     def sector_codes(self) -> DataFrame:
@@ -30,26 +37,24 @@ class Census:
         return self.territory.where(is_filled("cd_setor")).select("cd_setor")
 
     @cached_property
-    def _codes(self) -> Row:
-        """The range of the sector codes, and whether they are few enough to broadcast."""
-        few = within_broadcast_limit(["cd_setor"])
-        return aggregate(self.sector_codes, [], lowest="min(cd_setor)", highest="max(cd_setor)", few=few).first()
-
-    @property
-    def cuts_at_scan(self) -> bool:
-        """Whether this is a municipality with few enough sector codes to send them to every task."""
-        return self.municipality is not None and self._codes.few
+    def _cut(self) -> Callable[[DataFrame], DataFrame]:
+        if self.municipality is None:
+            return lambda rows: rows.where(is_filled("cd_setor"))
+        prefix = f"left(cd_setor, {PREFIX_DIGITS}) AS _prefix"
+        prefixes = self.sector_codes.selectExpr(prefix).distinct()
+        listed = [f"startswith(cd_setor, {quoted(row[0])})" for row in prefixes.take(LISTED_PREFIXES + 1)]
+        if len(listed) <= LISTED_PREFIXES:
+            return lambda rows: rows.where(" OR ".join(sorted(listed)) or "false")
+        known = broadcast_if_small(prefixes)
+        return lambda rows: attach(rows.selectExpr("*", prefix), known, ["_prefix"], "left_semi").drop("_prefix")
 
     def staged(self, source: Source) -> DataFrame:
-        """A source's keyed rows. With `cuts_at_scan`, only the municipality's are parsed and shuffled.
+        """A source's keyed rows; for a municipality, those whose code starts like one of its own.
 
-        A municipality's codes lie close together, so their range lets Parquet skip most of a file in code order.
+        That is a few more than it has, but the cut is made before parsing, holds for a municipality
+        of any size, and lets a stray code bring in only the one municipality that it points to.
         """
-        rows = read_source(self.spark, self.staging_dir, source)
-        if self.municipality is None:
-            return rows.where(is_filled("cd_setor"))
-        rows = rows.where(F.col("cd_setor").between(self._codes.lowest, self._codes.highest))
-        return rows.join(F.broadcast(self.sector_codes), "cd_setor", "left_semi") if self.cuts_at_scan else rows
+        return self._cut(read_source(self.spark, self.staging_dir, source))
 
     def assessed(self, *indicators: Table) -> DataFrame:
         """Every sector code with its `fault` and the measures of the given indicators.

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from recenso.model import territory
 from recenso.model.census import Census
 from recenso.model.indicators import indicator_copies, indicator_rows, presence_flag
 from recenso.operators.constraints import Audit, audit
-from recenso.operators.joins import attach, enrich
+from recenso.operators.joins import attach, enrich, fits_broadcast
 from recenso.session import concurrently, materialize
 from recenso.sources.tables import read_table, write_typed
 
@@ -30,15 +30,15 @@ class MunicipalModel:
 
     def __init__(self, spark: SparkSession, staging_dir: str, municipality: str):
         self._census = Census(spark, staging_dir, municipality)
-        self._computed: dict[Table, DataFrame] = {}
+        self._computed: dict[Table | Source, DataFrame] = {}
 
-    def rows(self, table: Table) -> DataFrame:
-        """A table's rows, including those that break a constraint."""
+    def rows(self, table: Table, may_repeat: bool = True) -> DataFrame:
+        """A table's rows, including those that break a constraint. Once validated, no key `may_repeat`."""
         if table in self._computed:
             return self._computed[table]
         if table in DIMENSIONS:
             return _DIMENSION_BUILDERS[table](self._census.territory).selectExpr(table.key, *table.values)
-        return indicator_rows(table, list(map(self._own_rows, table.sources)))
+        return indicator_rows(table, list(map(self._own_rows, table.sources)), may_repeat)
 
     def outline(self, table: Table) -> DataFrame:
         """As much of a table as counting and validating it take: of an indicator, its keys and their copies."""
@@ -49,21 +49,28 @@ class MunicipalModel:
     def load(self, tables: Sequence[Table], warehouse: str) -> dict[str, Audit]:
         """Validate the tables, and replace them in the warehouse only if all of them pass."""
         spark = self._census.spark
-        dimensions = [table for table in tables if table in DIMENSIONS]
-        computed = concurrently(spark, [partial(materialize, self.rows(table)) for table in dimensions])
-        self._computed.update(zip(dimensions, computed))
+        # Both validating and writing read these, so they are cut from the national tables once.
+        parts = {table: self.rows(table) for table in tables if table in DIMENSIONS}
+        parts |= {source: self._own_rows(source) for table in tables if table in INDICATORS for source in table.sources}
+        self._computed.update(zip(parts, concurrently(spark, [partial(materialize, rows) for rows in parts.values()])))
         audits = audit(tables, self.outline)
         if passed(audits):
-            concurrently(spark, [partial(write_typed, self.rows(table), warehouse, table) for table in tables])
+            valid = {table: self.rows(table, may_repeat=False) for table in tables}
+            concurrently(spark, [partial(write_typed, rows, warehouse, table) for table, rows in valid.items()])
         else:
             faults = {name: result.violations for name, result in audits.items() if result.violations}
             log.error("Nothing stored for %s. Rows that break a constraint: %s", self._census.municipality, faults)
         return audits
 
+    @cached_property
+    def _own_codes(self) -> DataFrame:
+        codes = self._census.sector_codes
+        return codes.hint("broadcast") if fits_broadcast(codes) else codes.distinct().hint("merge")
+
     def _own_rows(self, source: Source) -> DataFrame:
-        census = self._census
-        rows = census.staged(source)
-        return rows if census.cuts_at_scan else attach(rows, census.sector_codes.distinct(), ["cd_setor"], "left_semi")
+        if source in self._computed:
+            return self._computed[source]
+        return attach(self._census.staged(source), self._own_codes, ["cd_setor"], "left_semi")
 
 
 def passed(audits: Mapping[str, Audit]) -> bool:

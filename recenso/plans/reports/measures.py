@@ -1,19 +1,25 @@
-"""What the five reports compute, from a profile with one row per sector and its territory names.
+"""What the five reports compute, from a profile with one row per sector.
 
 The reports group by name, so namesakes within a sub-district merge. Every figure stays within its
 municipality, which lets the same code serve one municipality and the whole country.
+
+A profile without names comes with a `Naming`. Its sectors are then summed by place code first, and
+only the places are joined to their names, which spares the sectors a second shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from recenso.catalog import HEADS, HOUSEHOLDS, MEAN_INCOME
-from recenso.functions.arithmetic import all_positive, ratio, ratio_of_sums, round_scaled, steady_sum, weighted_mean
+from recenso.functions.arithmetic import all_positive, ratio, ratio_of_sums, round_scaled, steady_sum, wide
+from recenso.model.territory import PLACE
 from recenso.operators.grouping import aggregate
 from recenso.operators.ordered import exact_median
 from recenso.operators.scores import composite_score
 
+Naming = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 REPORT_NAMES = ("nm_regional", "nm_bairro")
 NEIGHBOURHOOD_KEY = ("cd_municipio", "cd_regional", "nm_bairro")
 NEIGHBOURHOOD_GROUP = ("cd_municipio", "cd_regional", "nm_regional", "nm_bairro")
@@ -39,34 +45,43 @@ VULNERABILITY_INPUTS = (
 )
 
 
-def regional_population(profile: DataFrame) -> DataFrame:
+def _named_sums(profile: DataFrame, group: Sequence[str], naming: Naming | None, **sums: str) -> DataFrame:
+    """Rows of the `group` columns and of `sums` that add up to each group's."""
+    if naming is None:
+        return aggregate(profile, group, **sums)
+    codes = dict.fromkeys([*PLACE, *(column for column in group if column in profile.columns)])
+    return naming(aggregate(profile, list(codes), **sums), [column for column in group if column not in codes])
+
+
+def _populated(profile: DataFrame, group: Sequence[str], naming: Naming | None, **more: str) -> DataFrame:
+    """The sectors, population and area of each group."""
+    sums = {"sectors": "count(*)", "residents": f"sum({wide('pop_total')})", "area": steady_sum("area_km2")}
+    return aggregate(
+        _named_sums(profile, [*group, "id_bairro"], naming, **sums),
+        group,
+        **more,
+        qtd_setores="sum(sectors)",
+        pop_total="try_cast(sum(residents) AS bigint)",
+        area_km2_total=steady_sum("area"),
+    )
+
+
+def regional_population(profile: DataFrame, naming: Naming | None = None) -> DataFrame:
     """Neighbourhoods, sectors, population, area and density per sub-district name.
 
     A sector of unknown population still adds its area.
     """
-    regionals = aggregate(
-        profile,
-        ["cd_municipio", "nm_regional"],
-        qtd_bairros="count(DISTINCT id_bairro)",
-        qtd_setores="count(*)",
-        pop_total="try_sum(pop_total)",
-        area_km2_total=steady_sum("area_km2"),
-    )
+    regionals = _populated(profile, ["cd_municipio", "nm_regional"], naming, qtd_bairros="count(DISTINCT id_bairro)")
     return regionals.selectExpr("*", f"{ratio('pop_total', 'area_km2_total')} AS densidade_demografica")
 
 
-def neighbourhood_density(profile: DataFrame) -> DataFrame:
+def neighbourhood_density(profile: DataFrame, naming: Naming | None = None) -> DataFrame:
     """The density of every neighbourhood that has an area and a known population."""
-    group = ["cd_municipio", *REPORT_NAMES]
-    totals = aggregate(
-        profile, group, qtd_setores="count(*)", pop_total="try_sum(pop_total)", area=steady_sum("area_km2")
-    )
-    return totals.where("area > 0 AND pop_total IS NOT NULL").selectExpr(
-        *group,
-        "qtd_setores",
-        "pop_total",
-        f"{round_scaled('area', 4)} AS area_km2_total",
-        f"{round_scaled(ratio('pop_total', 'area'), 2)} AS densidade_demografica",
+    totals = _populated(profile, ["cd_municipio", *REPORT_NAMES], naming)
+    return totals.where("area_km2_total > 0 AND pop_total IS NOT NULL").selectExpr(
+        "* EXCEPT (area_km2_total)",
+        f"{round_scaled('area_km2_total', 4)} AS area_km2_total",
+        f"{round_scaled(ratio('pop_total', 'area_km2_total'), 2)} AS densidade_demografica",
     )
 
 
@@ -81,25 +96,32 @@ def mean_to_median_income(profile: DataFrame) -> DataFrame:
     )
 
 
-def _living_conditions(profile: DataFrame, group: Sequence[str], min_households: int, **more: str) -> DataFrame:
-    """Mean `income` and `sewer` coverage of the groups with enough households.
+def _living_conditions(
+    profile: DataFrame, group: Sequence[str], min_households: int, naming: Naming | None, **shares: tuple[str, str]
+) -> DataFrame:
+    """Mean `income`, `sewer` coverage and further (part, whole) `shares` of the groups with enough households.
 
     A sector whose income or sewer count is withheld stays in the divisor, and so lowers the figure.
     """
+    shares = {"sewer": ("esgoto_rede_geral", HOUSEHOLDS)} | shares
+    sums = {"earnings": steady_sum(f"{MEAN_INCOME} * {HEADS}"), "heads": steady_sum(HEADS)}
+    for name, (part, whole) in shares.items():
+        sums |= {f"{name}_part": f"sum(double({part}))", f"{name}_whole": f"sum(double({whole}))"}
     groups = aggregate(
-        profile.where(all_positive(HEADS, HOUSEHOLDS)),
+        _named_sums(profile.where(all_positive(HEADS, HOUSEHOLDS)), group, naming, **sums),
         group,
-        households=f"sum(double({HOUSEHOLDS}))",
-        income=weighted_mean(MEAN_INCOME, HEADS),
-        sewer=ratio_of_sums("esgoto_rede_geral", HOUSEHOLDS),
-        **more,
+        households="sum(sewer_whole)",
+        income=ratio(steady_sum("earnings"), steady_sum("heads")),
+        **{name: ratio_of_sums(f"{name}_part", f"{name}_whole") for name in shares},
     )
     return groups.where(f"households >= {min_households}").drop("households")
 
 
-def sewer_and_income(profile: DataFrame, min_households: int = SANITATION_MIN_HOUSEHOLDS) -> DataFrame:
+def sewer_and_income(
+    profile: DataFrame, min_households: int = SANITATION_MIN_HOUSEHOLDS, naming: Naming | None = None
+) -> DataFrame:
     """Each neighbourhood's sewer coverage in percent, beside its mean income."""
-    return _living_conditions(profile, NEIGHBOURHOOD_GROUP, min_households).selectExpr(
+    return _living_conditions(profile, NEIGHBOURHOOD_GROUP, min_households, naming).selectExpr(
         *NEIGHBOURHOOD_GROUP,
         f"{round_scaled('sewer', 4)} * 100 AS perc_esgoto",
         f"{round_scaled('income', 2)} AS renda_media_bairro",
@@ -107,16 +129,21 @@ def sewer_and_income(profile: DataFrame, min_households: int = SANITATION_MIN_HO
 
 
 def vulnerability_indicators(
-    profile: DataFrame, group: Sequence[str] = NEIGHBOURHOOD_GROUP, min_households: int = VULNERABILITY_MIN_HOUSEHOLDS
+    profile: DataFrame,
+    group: Sequence[str] = NEIGHBOURHOOD_GROUP,
+    min_households: int = VULNERABILITY_MIN_HOUSEHOLDS,
+    naming: Naming | None = None,
 ) -> DataFrame:
     """Each neighbourhood's unrounded `income`, `sewer` and `illiteracy`, over its sectors with a literacy row."""
-    illiteracy = ratio_of_sums("alf_15mais_nao_sabe_ler", "double(alf_15mais_sabe_ler) + alf_15mais_nao_sabe_ler")
-    return _living_conditions(profile.where("has_alfabetizacao"), group, min_households, illiteracy=illiteracy)
+    illiteracy = ("alf_15mais_nao_sabe_ler", "double(alf_15mais_sabe_ler) + alf_15mais_nao_sabe_ler")
+    return _living_conditions(profile.where("has_alfabetizacao"), group, min_households, naming, illiteracy=illiteracy)
 
 
-def vulnerability_scores(profile: DataFrame, min_households: int = VULNERABILITY_MIN_HOUSEHOLDS) -> DataFrame:
+def vulnerability_scores(
+    profile: DataFrame, min_households: int = VULNERABILITY_MIN_HOUSEHOLDS, naming: Naming | None = None
+) -> DataFrame:
     """Each neighbourhood's three indicators and the sum of their standard scores within its municipality."""
-    indicators = vulnerability_indicators(profile, min_households=min_households)
+    indicators = vulnerability_indicators(profile, min_households=min_households, naming=naming)
     return composite_score(indicators, VULNERABILITY_SIGNS, "score", ["cd_municipio"]).selectExpr(
         *NEIGHBOURHOOD_GROUP,
         f"{round_scaled('income', 2)} AS renda_media",

@@ -6,12 +6,13 @@ from recenso.catalog import INCOME, LITERACY, POPULATION, SANITATION
 from recenso.model.census import Census
 from recenso.operators.ordered import top_per_group
 from recenso.plans.reports import measures, municipal
-from recenso.plans.reports.measures import REPORT_NAMES
+from recenso.plans.reports.measures import REPORT_NAMES, Naming
 from recenso.sources.exports import Export
 
 
-def _densest(profile: DataFrame, limit: int = measures.DENSEST_LISTED) -> DataFrame:
-    ranked = top_per_group(measures.neighbourhood_density(profile), ["cd_municipio"], measures.DENSEST_FIRST, limit)
+def _densest(profile: DataFrame, limit: int = measures.DENSEST_LISTED, naming: Naming | None = None) -> DataFrame:
+    densities = measures.neighbourhood_density(profile, naming)
+    ranked = top_per_group(densities, ["cd_municipio"], measures.DENSEST_FIRST, limit)
     return ranked.selectExpr("cd_municipio", "ranking", "* EXCEPT (cd_municipio, ranking)")
 
 
@@ -31,14 +32,16 @@ REPORTS = {
 
 def national_population_by_regional(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Neighbourhoods, sectors, population, area and density of every municipality's sub-districts."""
-    return measures.regional_population(Census(spark, staging_dir).profile(POPULATION, names=["nm_regional"]))
+    census = Census(spark, staging_dir)
+    return measures.regional_population(census.profile(POPULATION), census.with_names)
 
 
 def national_densest_neighbourhoods(
     spark: SparkSession, staging_dir: str, limit: int = measures.DENSEST_LISTED
 ) -> DataFrame:
     """The most densely populated neighbourhoods of every municipality, ranked from 1."""
-    return _densest(Census(spark, staging_dir).profile(POPULATION, names=REPORT_NAMES), limit)
+    census = Census(spark, staging_dir)
+    return _densest(census.profile(POPULATION), limit, census.with_names)
 
 
 def national_income_inequality(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -50,13 +53,14 @@ def national_sanitation_vs_income(
     spark: SparkSession, staging_dir: str, min_households: int = measures.SANITATION_MIN_HOUSEHOLDS
 ) -> DataFrame:
     """Sewer coverage beside mean income for every neighbourhood with enough households."""
-    profile = Census(spark, staging_dir).profile(INCOME, SANITATION, names=REPORT_NAMES)
-    return measures.sewer_and_income(profile, min_households)
+    census = Census(spark, staging_dir)
+    return measures.sewer_and_income(census.profile(INCOME, SANITATION), min_households, census.with_names)
 
 
 def national_vulnerability_index(
     spark: SparkSession, staging_dir: str, min_households: int = measures.VULNERABILITY_MIN_HOUSEHOLDS
 ) -> DataFrame:
     """Every neighbourhood's vulnerability relative to the others of its municipality."""
-    profile = Census(spark, staging_dir).profile(INCOME, SANITATION, LITERACY, names=REPORT_NAMES)
-    return measures.vulnerability_scores(profile, min_households)
+    census = Census(spark, staging_dir)
+    profile = census.profile(INCOME, SANITATION, LITERACY)
+    return measures.vulnerability_scores(profile, min_households, census.with_names)
