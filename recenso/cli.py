@@ -24,7 +24,10 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, type=convert)
             elif convert:
                 option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
+                # A stream keeps its progress in the warehouse, and would begin again in a new one.
+                required = name.startswith("stream_") and parameter.name == "warehouse"
+                hint = "required" if required else "default: %(default)s"
+                command.add_argument(option, type=convert, default=parameter.default, required=required, help=hint)
         command.add_argument("--save", metavar="PATH", help="store the whole result as Parquet in this new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print if it isn't stored")
     return parser

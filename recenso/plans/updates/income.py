@@ -4,15 +4,14 @@ The revisions are read from `revision_dir`, by default the staging folder.
 """
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recenso.catalog import HEADS, INCOME, LITERACY, MEAN_INCOME, SANITATION
+from recenso.catalog import HEADS, HOUSEHOLDS, INCOME, LITERACY, MEAN_INCOME, SANITATION
 from recenso.model.census import Census
 from recenso.operators.grouping import aggregate, latest_per_key
-from recenso.operators.joins import attach, enrich
+from recenso.operators.joins import attach, broadcast_if_small, enrich
 from recenso.operators.ordered import running_sums
 from recenso.plans.reports.measures import NEIGHBOURHOOD_KEY, REPORT_NAMES, VULNERABILITY_INPUTS, vulnerability_scores
 from recenso.session import concurrently, materialize, new_folder
@@ -20,6 +19,9 @@ from recenso.sources.batches import KeyedTable
 from recenso.sources.revisions import MALFORMED, PUBLICATION_ORDER, REVISION_SCHEMA, read_revisions, typed_revisions
 from recenso.sources.tables import write_table
 
+# The close of the first quarter in which revisions were published.
+FIRST_QUARTER_END = "2025-04-01T00:00:00Z"
+
 
 def income_table(spark: SparkSession, warehouse: str) -> KeyedTable:
     """Each sector's latest income row. A withdrawal stays in it, so that no older upsert can undo it."""
@@ -38,7 +40,18 @@ def vulnerability_table(spark: SparkSession, warehouse: str) -> KeyedTable:
         "cd_municipio string, cd_regional string, nm_regional string, nm_bairro string, "
         "renda_media double, perc_esgoto double, perc_analfabetismo double, indice_vulnerabilidade double"
     )
-    return KeyedTable(spark, warehouse, "current_vulnerability", schema, NEIGHBOURHOOD_KEY)
+    return KeyedTable(spark, warehouse, "current_vulnerability", schema, NEIGHBOURHOOD_KEY, ["cd_municipio"])
+
+
+def vulnerability_inputs(spark: SparkSession, warehouse: str) -> KeyedTable:
+    """What the index reads of each valid sector, with the income of the latest revision that has been applied."""
+    schema = (
+        "cd_setor string, cd_municipio string, cd_regional string, nm_regional string, nm_bairro string, "
+        f"{HEADS} double, {MEAN_INCOME} double, {HOUSEHOLDS} bigint, esgoto_rede_geral bigint, "
+        "has_alfabetizacao boolean, alf_15mais_sabe_ler bigint, alf_15mais_nao_sabe_ler bigint, "
+        "publicado_em timestamp, id_revisao bigint"
+    )
+    return KeyedTable(spark, warehouse, "vulnerability_inputs", schema, ["cd_setor"], ["cd_municipio"])
 
 
 def _census_income(census: Census) -> DataFrame:
@@ -106,29 +119,43 @@ def income_revision_history(
 def incremental_vulnerability_refresh(
     spark: SparkSession, staging_dir: str, revision_dir: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
-    """Rescore the municipalities that the revisions so far touch, and show how their indices moved since the census.
+    """Rescore the municipalities that a batch of revisions touches, and show how their indices moved since the census.
 
     A score is relative to its municipality, so one revision moves all its neighbourhoods and none elsewhere.
+    Only the first run reads the census. Batches may come in any order and any number of times.
     """
-    report = vulnerability_table(spark, warehouse or new_folder(spark))
-    revisions = read_revisions(spark, revision_dir or staging_dir)
-    sectors = materialize(_with_latest_revision(Census(spark, staging_dir), revisions))
-    touched = materialize(sectors.where("revision IS NOT NULL").select("cd_municipio").distinct())
+    warehouse = warehouse or new_folder(spark)
+    report, inputs = vulnerability_table(spark, warehouse), vulnerability_inputs(spark, warehouse)
+    if not inputs.exists():
+        census = Census(spark, staging_dir).profile(INCOME, SANITATION, LITERACY, names=REPORT_NAMES)
+        inputs.merge(census.selectExpr("*", "timestamp(NULL) AS publicado_em", "bigint(NULL) AS id_revisao"))
+    census = inputs.read(as_of=0)
+
+    revisions = typed_revisions(read_revisions(spark, revision_dir or staging_dir))
+    income = [f"IF(withdrawn, NULL, {name}) AS {name}" for name in (HEADS, MEAN_INCOME)]
+    revisions = revisions.selectExpr("cd_setor", *PUBLICATION_ORDER, *income)
+    latest = broadcast_if_small(materialize(latest_per_key(revisions, ["cd_setor"], PUBLICATION_ORDER)))
+    touched = materialize(census.join(latest, "cd_setor", "left_semi").select("cd_municipio").distinct())
 
     def store_census_report() -> None:
         if not report.exists():
-            report.merge(vulnerability_scores(sectors))
+            report.merge(vulnerability_scores(census))
+
+    def rescore() -> DataFrame:
+        publication = f"struct({', '.join(PUBLICATION_ORDER)})"
+        stored = inputs.read(groups=touched).selectExpr("*", f"{publication} AS applied").drop(*latest.columns[1:])
+        inputs.merge(stored.join(latest, "cd_setor").where(f"applied.id_revisao IS NULL OR {publication} > applied"))
+        return vulnerability_scores(inputs.read(groups=touched))
 
-    revised = _with_current_income(attach(sectors, touched, ["cd_municipio"], "left_semi"))
-    _, rescored = concurrently(spark, [store_census_report, partial(vulnerability_scores, revised)])
+    _, rescored = concurrently(spark, [store_census_report, rescore])
     after = report.replace_groups(touched, rescored)
-    return _index_moves(attach(report.read(as_of=0), touched, ["cd_municipio"], "left_semi"), after)
+    return _index_moves(report.read(as_of=0, groups=touched), after)
 
 
 def vulnerability_as_of(
-    spark: SparkSession, staging_dir: str, revision_dir: str | None = None, instant: str | None = None
+    spark: SparkSession, staging_dir: str, revision_dir: str | None = None, instant: str | None = FIRST_QUARTER_END
 ) -> DataFrame:
-    """The national vulnerability report with the revisions published up to an ISO 8601 `instant`, by default all.
+    """The national vulnerability report with the revisions published up to an ISO 8601 `instant`, or all for None.
 
     This reproduces a past report. An instant without a time zone is taken as UTC.
     """

@@ -1,3 +1,2 @@
--- The national vulnerability report, rebuilt in full with every revision applied.
--- uses: revised_profile as sector_profile, national_vulnerability_index
-SELECT * FROM national_vulnerability_index
+-- uses: first_quarter_revisions as renda_revisoes, revised_vulnerability_index
+SELECT * FROM revised_vulnerability_index

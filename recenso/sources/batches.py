@@ -8,14 +8,17 @@ A table has one writer at a time.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recenso.operators.grouping import latest_per_key
-from recenso.operators.joins import attach
+from recenso.operators.joins import attach, broadcast_if_small
 from recenso.sources.files import literal, matching
 
 REMOVED = "_removed"
+# The most groups that are written into a scan's filter, where Parquet can skip by them. More are only joined.
+LISTED_GROUPS = 1000
 
 
 class Batch(NamedTuple):
@@ -65,12 +68,22 @@ class KeyedTable:
 
     A merge writes only its changes, and readers lay them over the last snapshot. After
     `snapshot_every` batches the merge writes a new snapshot, and earlier folders are no longer read.
+    Rows are stored in the order of `cluster_by`, so that a few groups can be read without the rest. A
+    key must keep its values of those columns.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, name: str, schema: str, key: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        cluster_by: Sequence[str] = (),
+        snapshot_every: int = 16,
     ):
         self.key = list(key)
+        self._cluster_by = list(cluster_by)
         self._snapshot_every = snapshot_every
         self._log = AppendTable(spark, folder, name, f"{schema}, {REMOVED} boolean, _batch bigint")
         self.path = self._log.path
@@ -79,11 +92,15 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._log.batches())
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after the batch numbered `as_of`."""
+    def read(self, as_of: int | None = None, groups: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those after the batch numbered `as_of`; all, or those of the distinct `groups`."""
         batches = self._live([batch for batch in self._log.batches() if as_of is None or batch.number <= as_of])
-        changes = self._log.read(batches[1:]) if batches[1:] else None
-        return self._overlay(self._log.read(batches[:1]), changes).selectExpr(*self.columns)
+        snapshot, changes = self._log.read(batches[:1]), self._log.read(batches[1:])
+        if groups is not None:
+            nearly, wanted = _could_be_among(groups), broadcast_if_small(groups)
+            snapshot = attach(snapshot.where(nearly), wanted, groups.columns, "left_semi")
+            changes = attach(changes.where(nearly), wanted, groups.columns, "left_semi")
+        return self._overlay(snapshot, changes if batches[1:] else None).selectExpr(*self.columns)
 
     def merge(self, changes: DataFrame, number: int | None = None) -> DataFrame:
         """Apply one row per changed key, and return these rows as stored.
@@ -98,12 +115,15 @@ class KeyedTable:
         compact = len(live) >= self._snapshot_every
         if compact:
             rows = self._overlay(self._log.read(live[:1]), rows.unionByName(self._log.read(live[1:])))
+        if self._cluster_by:
+            layout = dict.fromkeys([*self._cluster_by, *self.key])
+            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
         stored = self._log.append(rows, number, is_snapshot=compact or not live)
         return stored.where(f"_batch = {number} AND NOT {REMOVED}").selectExpr(*self.columns)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
         """Make `rows` the only rows of the distinct `groups`, whose columns are part of the key."""
-        earlier = attach(self.read().selectExpr(*self.key), groups, groups.columns, "left_semi")
+        earlier = self.read(groups=groups).selectExpr(*self.key)
         candidates = rows.selectExpr("*", "true AS _kept").unionByName(
             earlier.selectExpr("*", "false AS _kept"), allowMissingColumns=True
         )
@@ -119,3 +139,13 @@ class KeyedTable:
             untouched = attach(snapshot, changes.selectExpr(*self.key), self.key, "left_anti")
             snapshot = untouched.unionByName(latest_per_key(changes, self.key, ["_batch"]))
         return snapshot.where(f"NOT {REMOVED}")
+
+
+def _could_be_among(groups: DataFrame) -> Column:
+    """A filter on plain columns that every row of the `groups` passes."""
+    listed, passes = groups.take(LISTED_GROUPS + 1), F.lit(True)
+    for name in groups.columns if len(listed) <= LISTED_GROUPS else ():
+        values = {row[name] for row in listed}
+        if None not in values:
+            passes &= F.col(name).isin(sorted(values))
+    return passes

@@ -8,7 +8,7 @@ from recenso.model.census import Census
 from recenso.model.indicators import typed_measures
 from recenso.model.territory import REGIONAL_KEY
 from recenso.operators.grouping import aggregate, agreed_per_key
-from recenso.operators.joins import attach
+from recenso.operators.joins import attach, broadcast_if_small
 from recenso.session import materialize, new_folder
 from recenso.sources.batches import KeyedTable
 from recenso.sources.tables import stream_table, text_schema
@@ -54,8 +54,8 @@ def stream_population_totals(
     totals = population_totals(spark, warehouse)
     maintain_summary(
         entities=agreed_per_key(typed, "cd_setor", "agreed", keep=["pop_total"]),
-        locate=lambda reports: reports.join(sectors, "cd_setor"),
-        members=KeyedTable(spark, warehouse, "reported_sectors", schema, ["cd_setor"]),
+        locate=lambda reports: sectors.join(broadcast_if_small(reports), "cd_setor"),
+        members=KeyedTable(spark, warehouse, "reported_sectors", schema, ["cd_setor"], cluster_by=REGIONAL_KEY),
         summarise=summarise,
         summary=totals,
         interval=interval,

@@ -6,8 +6,8 @@ from recenso.catalog import HEADS, INCOME, MEAN_INCOME
 from recenso.functions.arithmetic import all_positive, weighted_mean
 from recenso.model.census import Census
 from recenso.operators.grouping import aggregate, latest_per_key
-from recenso.operators.joins import attach
-from recenso.session import concurrently, materialize, new_folder
+from recenso.operators.joins import attach, broadcast_if_small
+from recenso.session import materialize, new_folder
 from recenso.sources.batches import REMOVED, KeyedTable
 from recenso.sources.revisions import PUBLICATION_ORDER, REVISION_SCHEMA, REVISIONS, typed_revisions
 from recenso.sources.tables import stream_table
@@ -53,26 +53,27 @@ def stream_current_income(
 ) -> DataFrame:
     """Keep each neighbourhood's mean income current, starting from the census, whatever order revisions arrive in.
 
-    A neighbourhood whose last income is withdrawn leaves the table.
+    A neighbourhood whose last income is withdrawn leaves the table. Only the first run reads the census.
     """
     warehouse = warehouse or new_folder(spark)
-    profile = Census(spark, staging_dir).profile(INCOME)
-    profile = materialize(profile.select("cd_setor", *_NEIGHBOURHOOD, "has_renda", HEADS, MEAN_INCOME))
-    places = profile.selectExpr("cd_setor", *_NEIGHBOURHOOD, "true AS revised")
     schema = (
         "cd_setor string, cd_municipio string, id_bairro string, revised boolean, withdrawn boolean, "
         f"{HEADS} double, {MEAN_INCOME} double"
     )
-    sectors = KeyedTable(spark, warehouse, "sector_income", schema, ["cd_setor"])
+    sectors = KeyedTable(spark, warehouse, "sector_income", schema, ["cd_setor"], cluster_by=_NEIGHBOURHOOD)
     means = neighbourhood_income(spark, warehouse)
-    census = profile.where("has_renda").selectExpr("*", "false AS revised", "false AS withdrawn")
-    concurrently(spark, [lambda: sectors.merge(census, 0), lambda: means.merge(_mean_incomes(census), 0)])
+    if not sectors.exists():
+        profile = Census(spark, staging_dir).profile(INCOME)
+        sectors.merge(profile.selectExpr("*", "false AS revised", "false AS withdrawn"))
+    census = sectors.read(as_of=0)
+    means.merge(_mean_incomes(census), 0)
+    places = census.selectExpr("cd_setor", *_NEIGHBOURHOOD, "true AS revised")
 
     feed = stream_table(spark, revision_dir or staging_dir, REVISIONS, REVISION_SCHEMA, files_per_batch)
     revisions = typed_revisions(feed).select("cd_setor", *PUBLICATION_ORDER, "withdrawn", HEADS, MEAN_INCOME)
     maintain_summary(
         entities=latest_per_key(revisions, ["cd_setor"], PUBLICATION_ORDER),
-        locate=lambda winners: winners.join(places, "cd_setor"),
+        locate=lambda winners: places.join(broadcast_if_small(winners), "cd_setor"),
         members=sectors,
         summarise=_mean_incomes,
         summary=means,
@@ -114,11 +115,20 @@ def stream_revision_activity(
     )
     schema = "id_revisao bigint, day date, cd_uf string, cd_setor string, is_delete boolean, is_late boolean"
     activity = revision_activity(spark, warehouse)
+    seen = KeyedTable(spark, warehouse, "seen_revisions", schema, ["id_revisao"], cluster_by=activity.key)
+
+    def first_sightings(arrived: DataFrame) -> DataFrame:
+        """The stored table tells copies from new revisions, so the stream needs no state of its own."""
+        arrived = arrived.distinct()
+        known = seen.read(groups=arrived.select("day").distinct()).select("id_revisao")
+        own_states = attach(states, broadcast_if_small(arrived.select("cd_setor")), ["cd_setor"], "left_semi")
+        new = arrived.join(known, "id_revisao", "left_anti")
+        return attach(new, own_states, ["cd_setor"], "left").fillna(UNKNOWN_STATE, "cd_uf")
+
     maintain_summary(
-        # Unlike dropDuplicates, an aggregate merges the copies of a revision before the shuffle.
-        entities=latest_per_key(revisions, ["id_revisao"], ["day"]),
-        locate=lambda arrived: attach(arrived, states, ["cd_setor"], "left").fillna(UNKNOWN_STATE, "cd_uf"),
-        members=KeyedTable(spark, warehouse, "seen_revisions", schema, ["id_revisao"]),
+        entities=revisions,
+        locate=first_sightings,
+        members=seen,
         summarise=_daily_activity,
         summary=activity,
         interval=interval,

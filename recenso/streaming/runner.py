@@ -4,17 +4,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from recenso.operators.joins import attach, broadcast_if_small
 from recenso.sources.batches import KeyedTable
 from recenso.sources.tables import read_table, write_table
 
 FILES_PER_BATCH = 1000
+# A stream keeps a row per sector, which has to be able to outgrow the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def run_batches(
     stream: DataFrame, step: Callable[[DataFrame, int], None], progress_dir: str, interval: str | None
 ) -> None:
-    """Hand each micro-batch's new or changed rows to `step`, with a number from 1 that a replay keeps."""
+    """Hand each micro-batch's new or changed rows to `step`, with a number from 1 that a replay keeps.
+
+    A session that hasn't chosen a state store gets the `STATE_STORE` settings.
+    """
+    settings = stream.sparkSession.conf
+    for name, value in STATE_STORE.items():
+        settings.set(name, settings.get(name, value))
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{progress_dir}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     query = writer.foreachBatch(lambda rows, batch_id: step(rows, batch_id + 1)).start()
@@ -35,10 +47,10 @@ def maintain_summary(
     """Keep a summary per group current while the entities in the groups change.
 
     Spark can't aggregate the updates of a streaming aggregate again, so the work is split in two.
-    `entities` is the streaming aggregate that settles each entity's state, with no watermark
-    because nothing is ever too late. Each batch's changed entities get their group from `locate`
-    and are merged into `members`; the groups they touch are then summarised afresh. Adding and
-    subtracting instead would let rounding errors pile up.
+    `entities` is the stream of each entity's settled state, with no watermark because nothing is
+    ever too late. Each batch's changed entities get their group from `locate` and are merged into
+    `members`, which is clustered by group; only the groups they touch are then read and summarised
+    afresh. Adding and subtracting instead would let rounding errors pile up.
     """
     spark = entities.sparkSession
     progress_dir = f"{summary.path}_stream"
@@ -48,7 +60,6 @@ def maintain_summary(
         # moves the rest to the caller's session, where adaptive execution isn't switched off.
         write_table(updates, progress_dir, "updates")
         changed = members.merge(locate(read_table(spark, progress_dir, "updates", updates.schema.toDDL())), number)
-        touched = broadcast_if_small(changed.select(*summary.key).distinct())
-        summary.merge(summarise(attach(members.read(), touched, summary.key, "left_semi")), number)
+        summary.merge(summarise(members.read(groups=changed.select(*summary.key).distinct())), number)
 
     run_batches(entities, step, progress_dir, interval)

@@ -2,12 +2,15 @@
 
 import csv
 import math
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from recenso.catalog import SOURCES
 from recenso.definitions import standalone_sql
@@ -56,6 +59,21 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def measuring_work(spark: SparkSession) -> Iterator[Counter]:
+    """Counts, once the block has ended, the records that its stages `read` from files and `shuffled`."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for number in {number for job in jobs if job for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [float(f"{value:.7g}") if isinstance(value, float) else -math.inf for value in row]

@@ -5,9 +5,11 @@ import re
 import pytest
 
 import recenso
-from recenso.catalog import INDICATORS, POPULATION
+from recenso.catalog import DEMOGRAPHY, HEADS, HOUSEHOLDS, INDICATORS, MEAN_INCOME, POPULATION
 from recenso.model.census import Census
-from tests.support import assert_same_rows, final_plan
+from recenso.sources.batches import KeyedTable
+from tests.inputs import add_part, revision, sector, write_census, write_tables
+from tests.support import assert_same_rows, final_plan, measuring_work
 
 pytestmark = pytest.mark.usefixtures("cluster_plans")
 
@@ -22,12 +24,57 @@ def test_unused_measures_are_not_shuffled(spark, awkward):
     assert re.findall(r"partial_min\((pop_\w+)#", plan) == ["pop_total"]
 
 
-def test_a_municipality_is_cut_at_the_scans(spark, configure, awkward):
+@pytest.fixture(scope="module")
+def country(tmp_path_factory):
+    """100 municipalities of 300 sectors. The first also lists a code of the last, and one beyond all."""
+    figures = {HEADS: 10, MEAN_INCOME: 100, HOUSEHOLDS: 30, "pop_total": 1, "alf_15mais_sabe_ler": 5}
+    codes = [(f"{town}{number:08d}", town) for town in range(1100000, 1100100) for number in range(300)]
+    codes += [("110009999999999", 1100000), ("999999900000000", 1100000)]
+    sectors = [sector(code, cd_mun=town, **figures) for code, town in codes]
+    return write_census(tmp_path_factory.mktemp("country"), sectors)
+
+
+def test_a_municipality_is_cut_at_the_scans(spark, configure, country):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = final_plan(Census(spark, awkward, "1100015").profile(POPULATION).select("cd_setor", "pop_total"))
-    assert "EqualTo(cd_mun,1100015)" in plan and "nm_bairro" not in plan
-    assert "LessThanOrEqual(cd_setor,T3)" in next(line for line in plan.splitlines() if "stg_demografia" in line)
-    assert plan.index("partial_min(pop_total") < plan.index("LeftSemi, BuildRight")
+    plan = final_plan(Census(spark, country, "1100007").profile(POPULATION, names=["nm_regional", "nm_bairro"]))
+    (scan,) = (line for line in plan.splitlines() if "FileScan" in line)
+    assert "stg_demografia" in scan and "StringStartsWith(cd_setor,1100007)" in scan
+
+
+@pytest.mark.parametrize("listed_prefixes", [32, 0], ids=["filtered", "joined"])
+def test_stray_codes_bring_in_only_the_municipalities_they_point_to(spark, monkeypatch, country, listed_prefixes):
+    monkeypatch.setattr("recenso.model.census.LISTED_PREFIXES", listed_prefixes)
+    # Enough for the prefixes, but not for the sector codes.
+    monkeypatch.setattr("recenso.operators.joins.BROADCAST_LIMIT_BYTES", 1000)
+    assert Census(spark, country, "1100000").staged(DEMOGRAPHY).count() == 602
+    with measuring_work(spark) as work:
+        assert recenso.population_by_regional(spark, country, "1100000").first().pop_total == 302
+    assert work["shuffled"] < 2000 and work["read"] < 2.2 * 30_000
+
+
+def test_names_are_joined_to_places_and_not_to_sectors(spark, country):
+    with measuring_work(spark) as work:
+        assert len(recenso.national_population_by_regional(spark, country).collect()) == 100
+    assert 2 * 30_000 < work["shuffled"] < 2.1 * 30_000
+
+
+@pytest.mark.parametrize("job", [recenso.incremental_vulnerability_refresh, recenso.stream_current_income])
+def test_one_more_revision_shuffles_only_its_own_municipality(spark, country, tmp_path, job):
+    feed = write_tables(tmp_path / "feed", renda_revisoes=[revision(1, "110000700000001", 1, 500)])
+    job(spark, country, feed, str(tmp_path))
+    add_part(feed, "renda_revisoes", [revision(2, "110000700000002", 1, 700)])
+    with measuring_work(spark) as work:
+        job(spark, country, feed, str(tmp_path)).collect()
+    assert 0 < work["shuffled"] < 3000
+
+
+def test_one_group_of_a_clustered_table_is_read_without_the_rest(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "members", "id bigint, team bigint", ["id"], cluster_by=["team"])
+    for ids in (spark.range(80_000), spark.range(79_000, 81_000)):
+        table.merge(ids.selectExpr("id", "id % 1000 AS team"))
+    with measuring_work(spark) as work:
+        members = table.read(groups=spark.range(7, 8).toDF("team")).collect()
+    assert sorted(members) == [(number, 7) for number in range(7, 81_000, 1000)] and work["read"] < 16_000
 
 
 def test_the_top_neighbourhoods_are_cut_before_the_shuffle(spark, awkward):

@@ -68,7 +68,15 @@ def test_the_refreshed_report_equals_a_full_rebuild(spark, awkward, tmp_path):
     for feed in (early, awkward, awkward):
         result = recenso.incremental_vulnerability_refresh(spark, awkward, feed, str(tmp_path))
     assert_same_rows(result, defined("incremental_vulnerability_refresh", awkward))
-    assert_same_rows(vulnerability_table(spark, str(tmp_path)).read(), defined("vulnerability_as_of", awkward))
+    assert_same_rows(vulnerability_table(spark, str(tmp_path)).read(), defined("revised_vulnerability_index", awkward))
+
+
+def test_separate_batches_in_any_order_equal_a_full_rebuild_and_need_the_census_once(spark, awkward, tmp_path):
+    revisions = awkward_tables()["renda_revisoes"]
+    for part, staging_dir in [(2, awkward), (0, "gone"), (1, "gone")]:
+        batch = write_tables(tmp_path / str(part), renda_revisoes=revisions[part::3])
+        recenso.incremental_vulnerability_refresh(spark, staging_dir, batch, str(tmp_path))
+    assert_same_rows(vulnerability_table(spark, str(tmp_path)).read(), defined("revised_vulnerability_index", awkward))
 
 
 @pytest.mark.parametrize("instant", ["2025-01-02T06:00", "2025-01-02T03:00-03:00"])
@@ -77,4 +85,4 @@ def test_a_past_report_knows_only_what_was_published_by_then(spark, awkward, tmp
     published = [row for row in tables["renda_revisoes"] if row["publicado_em"] and row["publicado_em"] <= hour(30)]
     back_then = write_tables(tmp_path, **{**tables, "renda_revisoes": published})
     result = recenso.vulnerability_as_of(spark, awkward, instant=instant)
-    assert_same_rows(result, defined("vulnerability_as_of", back_then))
+    assert_same_rows(result, defined("revised_vulnerability_index", back_then))

@@ -42,6 +42,12 @@ def test_every_job_is_a_command_with_the_options_of_its_function():
     assert (options.staging_dir, options.limit, options.output_dir, options.municipality) == ("in", 3, "out", "3106200")
 
 
+def test_a_stream_must_be_told_where_to_keep_its_progress(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["stream_current_income", "in"])
+    assert "required: --warehouse" in capsys.readouterr().err
+
+
 def test_a_command_prints_or_saves_its_result(spark, awkward, tmp_path, capsys):
     assert main(["check_not_null", awkward]) == 0
     assert "2200053" in capsys.readouterr().out
