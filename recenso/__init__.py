@@ -32,7 +32,7 @@ from recenso.plans.load.municipal import (
     model_load,
 )
 from recenso.plans.load.national import csv_report_sink, model_quarantine, national_sectors, sector_profile
-from recenso.plans.load.refresh import full_refresh, national_refresh
+from recenso.plans.load.refresh import full_refresh, guarded_reload, national_refresh
 from recenso.plans.load.staging import staging_load
 from recenso.plans.quality.audits import (
     cross_file_consistency,
@@ -51,6 +51,8 @@ from recenso.plans.quality.constraint_checks import (
     sector_key_repairs,
 )
 from recenso.plans.quality.load_checks import model_row_counts, sectors_missing_data, staging_row_counts
+from recenso.plans.quality.reconciliation import report_reconciliation
+from recenso.plans.reports.files import named_report_files
 from recenso.plans.reports.municipal import (
     densest_neighbourhoods,
     income_inequality,
@@ -72,6 +74,7 @@ from recenso.plans.updates.income import (
     incremental_vulnerability_refresh,
     vulnerability_as_of,
 )
+from recenso.plans.updates.national import delivery_refresh
 from recenso.streaming.deliveries import stream_delivery_ingest
 from recenso.streaming.population import stream_population_totals
 from recenso.streaming.revisions import stream_current_income, stream_revision_activity
@@ -91,6 +94,7 @@ __all__ = [
     "csv_text_scan",
     "delivery_intake",
     "delivery_merge",
+    "delivery_refresh",
     "densest_neighbourhoods",
     "dictionary_projection",
     "dim_bairro",
@@ -102,6 +106,7 @@ __all__ = [
     "fact_renda",
     "fact_saneamento",
     "full_refresh",
+    "guarded_reload",
     "illiteracy_by_age",
     "income_gini",
     "income_inequality",
@@ -117,6 +122,7 @@ __all__ = [
     "model_load",
     "model_quarantine",
     "model_row_counts",
+    "named_report_files",
     "national_densest_neighbourhoods",
     "national_income_inequality",
     "national_population_by_regional",
@@ -127,6 +133,7 @@ __all__ = [
     "neighbourhood_identity_audit",
     "parse_failure_audit",
     "population_by_regional",
+    "report_reconciliation",
     "sanitation_income_correlation",
     "sanitation_vs_income",
     "sector_key_repairs",

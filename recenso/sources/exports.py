@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recenso.functions.delimited import split_cells
+from recenso.functions.text import quoted
 from recenso.operators.grouping import aggregate
-from recenso.operators.ordered import sort_columns
+from recenso.operators.ordered import running_sums, sort_columns
 from recenso.session import materialize, new_folder, summary_frame
-from recenso.sources.files import literal
+from recenso.sources.files import concatenate, literal, matching
+from recenso.sources.multiline import join_lines, read_lines
 
 _DIALECT = {"header": True, "sep": ",", "escape": '"', "lineSep": "\n"}
 _VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -39,6 +42,16 @@ class Export:
         ordered.write.csv(self.path(folder or new_folder(rows.sparkSession)), mode="overwrite", **_DIALECT, **_VERBATIM)
         return ordered
 
+    def join_parts(self, spark: SparkSession, folder: str, target_folder: str) -> str:
+        """Copy the export in `folder` into the single file `<name>.csv`, with one header, and return its path.
+
+        The rows were sorted and formatted in parallel. A file has one writer, but only bytes pass through it.
+        """
+        first, *others = matching(spark, self.path(folder), "part-*.csv")
+        header_bytes = len(spark.read.text(literal(first)).first().value.encode()) + 1 if others else 0
+        concatenate(spark, [(first, 0), *((part, header_bytes) for part in others)], self.path(target_folder))
+        return self.path(target_folder)
+
     def read(self, spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
         """The export with its declared columns and types. A record that doesn't fit them is an error."""
         return spark.read.csv(literal(self.path(folder)), schema, multiLine=True, mode="FAILFAST", **_DIALECT)
@@ -59,3 +72,11 @@ class Export:
             next_line += count
         per_file = F.broadcast(summary_frame(spark, shifts, "_file string, _shift bigint"))
         return placed.join(per_file, "_file").selectExpr("_id + _shift AS line_no", *records.columns)
+
+
+def read_cells(spark: SparkSession, files: list[str]) -> DataFrame:
+    """(file, line_no, cells) for each record of single-file exports, the header being 0. Empty cells are null."""
+    records = join_lines(read_lines(spark, list(map(literal, files))), _DIALECT["sep"]).selectExpr("*", "1L AS records")
+    cells = f"transform({split_cells('value', quoted(_DIALECT['sep']))}, cell -> nullif(cell, '')) AS cells"
+    numbered = running_sums(records, ["file"], ["split", "line"], ["records"])
+    return numbered.selectExpr("file", "records_before AS line_no", cells)

@@ -12,7 +12,7 @@ from recenso.definitions import definition_files
 from tests.support import CLUSTER_PLANS, assert_same_rows, defined
 
 DEFINED_JOBS = [name for name in recenso.__all__ if name in definition_files()]
-FILE_JOBS = ["full_refresh", "staging_load"]
+FILE_JOBS = ["full_refresh", "guarded_reload", "named_report_files", "staging_load"]
 OTHER_JOBS = [name for name in recenso.__all__ if name not in DEFINED_JOBS + FILE_JOBS]
 
 

@@ -4,16 +4,17 @@ import csv
 import io
 import json
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import recenso
-from recenso.catalog import MODEL, PLAIN_CSV, SOURCES, columns_read
+from recenso.catalog import DEMOGRAPHY, MODEL, PLAIN_CSV, SERVICES, SOURCES, columns_read
 from recenso.model.municipal import register_views
 from recenso.plans.load.national import read_municipality
 from recenso.sources.tables import read_table
-from tests.inputs import sector, staging_tables, write_census, write_tables, zipped
-from tests.support import assert_same_rows, defined, exported, final_plan
+from tests.inputs import add_part, delivery, sector, staging_tables, write_census, write_tables, zipped
+from tests.support import assert_same_rows, defined, exported, final_plan, rows_of
 
 MEASURES = (
     "pop_total",
@@ -144,6 +145,37 @@ def test_a_source_that_lost_a_variable_stops_the_refresh(refresh):
         refresh(TOWN, without="v00309")
 
 
+def test_a_failed_restage_leaves_the_earlier_tables_and_a_good_one_sets_them_aside(spark, tmp_path):
+    warehouse = tmp_path / "warehouse"
+    recenso.staging_load(spark, write_source_files(tmp_path / "first", TOWN), str(warehouse))
+    files = sorted(warehouse.rglob("*"))
+    second = write_source_files(tmp_path / "second", TOWN[:2])
+    # A ragged record, on purpose. The unpacked file is preferred to its archive.
+    (tmp_path / "second" / DEMOGRAPHY.file_name).write_bytes(b"cd_setor;v01006\nS1;1;2\n")
+    with pytest.raises(Exception, match="S1;1;2"):
+        recenso.staging_load(spark, second, str(warehouse))
+    assert sorted(warehouse.rglob("*")) == files
+
+    recenso.staging_load(spark, write_source_files(tmp_path / "third", TOWN[:2]), str(warehouse))
+    (earlier,) = warehouse.glob("_replaced/*")
+    assert [read_table(spark, str(folder), DEMOGRAPHY.table).count() for folder in (warehouse, earlier)] == [2, 6]
+
+
+@pytest.mark.parametrize("job", [recenso.model_load, recenso.national_refresh])
+@pytest.mark.parametrize(("columns", "error"), [(["setor", "v00111"], "stg_domicilio2.v00309"), (None, "infer schema")])
+def test_a_missing_column_or_a_folder_without_files_stops_a_load_before_it_writes(spark, tmp_path, job, columns, error):
+    tables = staging_tables(TOWN)
+    for source in set(SOURCES) - {SERVICES}:
+        add_part(tmp_path, source.table, tables[source.table])
+    folder = tmp_path / f"{SERVICES.table}.parquet"
+    folder.mkdir()
+    if columns:
+        pq.write_table(pa.table(dict.fromkeys(columns, ["1"])), folder / "part.parquet")
+    with pytest.raises(Exception, match=error):
+        job(spark, str(tmp_path), warehouse=str(tmp_path / "warehouse"))
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_staging_measures_every_stored_column(spark, tmp_path):
     sectors = [sector("001", nm_bairro=" São\n\U0001f3d8"), sector("001", nm_bairro=""), sector(None, nm_bairro='"')]
     result = recenso.staging_load(spark, write_source_files(tmp_path, sectors)).collect()
@@ -230,3 +262,75 @@ def test_the_quarantine_holds_the_source_rows_behind_each_rejection(spark, tmp_p
     assert_same_rows(result, expected)
     stored = [json.loads(row.source_row) for row in read_table(spark, warehouse, "quarantined_rows").collect()]
     assert sorted(row.get("v01006") or row["cd_mun"] for row in stored) == ["1", "1.0", "1100015", "2", "3106200"]
+
+
+def test_a_release_that_lacks_columns_is_reported_in_full_and_changes_nothing(spark, tmp_path, caplog):
+    warehouse = tmp_path / "warehouse"
+
+    def reload(name, sectors, without=None):
+        source_dir = write_source_files(tmp_path / name, sectors, without)
+        result = recenso.guarded_reload(spark, source_dir, warehouse=str(warehouse))
+        return {row[:2]: row[2:] for row in result.collect()}
+
+    first = reload("first", TOWN, without="cd_setor")
+    assert len(first) == 51 and sum(not present for present, *_ in first.values()) == 5
+    assert {row[1:] for row in first.values()} == {(False, None, None)} and caplog.text.count(".cd_setor") == 5
+
+    assert reload("second", TOWN)["stg_domicilio2", "v00309"] == (True, True, 5, 36)
+    files = sorted(warehouse.rglob("*"))
+    assert reload("third", TOWN[:1], without="v00309")["stg_domicilio2", "v00309"] == (False, False, 5, 36)
+    with pytest.raises(FileNotFoundError):
+        recenso.guarded_reload(spark, str(tmp_path), warehouse=str(warehouse))
+    assert sorted(warehouse.rglob("*")) == files
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_named_files_are_single_ordered_and_replaced_although_constraints_are_broken(spark, awkward, tmp_path):
+    def published(municipality):
+        result = recenso.named_report_files(spark, awkward, municipality, str(tmp_path))
+        files = [path for path in tmp_path.rglob("*") if path.is_file()]
+        texts = {str(path.relative_to(tmp_path)): path.read_bytes().decode() for path in files}
+        records = {path: list(csv.reader(io.StringIO(text, newline=""), strict=True)) for path, text in texts.items()}
+        numbered = [(path, line_no, row) for path, rows in records.items() for line_no, row in enumerate(rows)]
+        cells = [(path, line_no, [cell or None for cell in row]) for path, line_no, row in numbered]
+        assert len(files) == 8
+        assert_same_rows(result.drop("sort_value"), cells)
+        return result.orderBy("line_no").collect(), records
+
+    rows, records = published("3106200")
+    assert_same_rows(records["checks/setores_sem_dados.csv"][1:], rows_of(defined("sectors_missing_data", awkward)))
+    for product, job, column, descending in [
+        ("vulnerabilidade", "vulnerability_index", "indice_vulnerabilidade", True),
+        ("saneamento_renda", "sanitation_vs_income", "perc_esgoto", False),
+        ("populacao_por_regional", "population_by_regional", "pop_total", True),
+    ]:
+        path, expected = f"queries/{product}.csv", defined(job, awkward)
+        values = sorted(expected[column].drop_null().to_pylist(), reverse=descending)
+        assert records[path][0] == expected.column_names
+        found = [row.sort_value for row in rows if row.path == path]
+        assert found == pytest.approx([None, *values, *[None] * expected[column].null_count])
+    assert sorted(map(len, published("absent")[1].values())) == [1] * 6 + [8, 9]
+
+
+def test_deliveries_reach_the_national_products_and_only_real_changes_are_listed(spark, tmp_path):
+    territory = "cd_setor;cd_mun;cd_uf;nm_uf;nm_mun;cd_subdist;cd_bairro;nm_bairro;area_km2\n"
+    territory += "S8;3106200;31;Estado;Cidade;R2;B2;Abeta;1\nS6;3106200;31;Estado;Cidade;R2;B3;Gama;-1\n"
+    deliveries = [
+        delivery(1, territory.encode(), tabela="stg_setores_br"),
+        delivery(2, b"cd_setor;v00001\nS1;10.0\nS2;31\nS5;\n"),
+        delivery(3, b"cd_setor;v00001\nS3;1;ragged\n"),
+    ]
+    folder = write_tables(tmp_path / "census", **staging_tables(TOWN), entregas=deliveries)
+    city, warehouse = "3106200", str(tmp_path / "warehouse")
+    expected = [
+        ("S2", "changed", ["domicilios_pp_ocupados"], city, city),
+        ("S4", "changed", ["nm_bairro"], city, city),
+        ("S5", "changed", ["has_saneamento"], city, city),
+        ("S6", "removed", [], city, None),
+        ("S8", "added", [], None, city),
+    ]
+    for _ in range(2):
+        assert_same_rows(recenso.delivery_refresh(spark, folder, None, warehouse, str(tmp_path)), expected)
+    assert [record[0] for record in exported(tmp_path, "changed_sectors")[1:]] == [row[0] for row in expected]
+    assert exported(tmp_path, "rejected_deliveries")[1][0] == "3"
+    assert "Abeta" in {record[3] for record in exported(tmp_path, "national_vulnerability_index")}
