@@ -71,25 +71,25 @@ def parse_failure_audit(spark: SparkSession, staging_dir: str) -> DataFrame:
 def withheld_cell_exposure(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Per population and literacy variable, the withheld cells that anyone can work out from the rest of their row.
 
-    A cell is exposed if it is the only unknown in a total and its parts. The values aren't returned.
+    A cell is exposed if it is the only unknown in a total and its parts, or becomes that once others
+    have been worked out. The values aren't returned.
     """
     tables = []
     for source, identities in IDENTITIES.items():
         variables = variables_of(source)
-        unknowns = [
-            f"{' + '.join(f'int(isnull({name}))' for name in measures)} AS {identity}"
-            for identity, measures in identities.items()
-        ]
-        entries = []
-        for variable in variables:
-            exposed = " OR ".join(f"{name} = 1" for name, measures in identities.items() if variable.name in measures)
-            entries.append(f"struct('{variable.code}', {variable.code} = '{WITHHELD}', {exposed})")
-        tables.append(
+        bits = {variable.name: 1 << place for place, variable in enumerate(variables)}
+        rows = (
             read_source(spark, staging_dir, source)
             .where(f"'{WITHHELD}' IN ({', '.join(variable.code for variable in variables)})")
             .selectExpr("*", *map(parse_variable, variables))
-            .selectExpr("*", *unknowns, f"'{source.table}' AS tabela")
-            .selectExpr("tabela", f"inline(array({', '.join(entries)})) AS (variavel, withheld, exposed)")
+            .selectExpr("*", f"{' + '.join(f'IF(isnull({name}), {bit}, 0)' for name, bit in bits.items())} AS unknown")
         )
+        # An identity gives at most one cell, so as many turns of each as there are identities leave nothing to deduce.
+        turns = [sum(map(bits.get, measures)) for measures in identities.values()] * len(identities)
+        deduce = "(cells, identity) -> IF(bit_count(cells & identity) = 1, cells & ~identity, cells)"
+        rows = rows.selectExpr("*", f"aggregate(array({', '.join(map(str, turns))}), unknown, {deduce}) AS hidden")
+        entries = [f"struct('{v.code}', {v.code} = '{WITHHELD}', hidden & {bits[v.name]} = 0)" for v in variables]
+        cells = f"inline(array({', '.join(entries)})) AS (variavel, withheld, exposed)"
+        tables.append(rows.selectExpr(f"'{source.table}' AS tabela", cells))
     withheld = union_all(tables).where("withheld")
     return aggregate(withheld, ["tabela", "variavel"], withheld_cells="count(*)", exposed_cells="count_if(exposed)")

@@ -10,10 +10,15 @@ WITH identities (variables) AS (
     SELECT 'stg_alfabetizacao' AS tabela, row_number() OVER () AS line, * FROM stg_alfabetizacao
 ), cells AS (
     SELECT *, regexp_full_match(cell, '[-+.\deE\s]+') AND try_cast(cell AS bigint) IS NOT NULL AS known
-    FROM (UNPIVOT source_rows ON COLUMNS('^v\d+$') INTO NAME variavel VALUE cell)
-), judged AS (
-    SELECT *, count_if(known) OVER (PARTITION BY line, variables) = len(variables) - 1 AS follows
+    FROM source_rows UNPIVOT INCLUDE NULLS (cell FOR variavel IN (COLUMNS('^v\d+$')))
+), first_step AS (
+    SELECT *, count(*) FILTER (known) OVER (PARTITION BY tabela, line, variables) = len(variables) - 1 AS direct
     FROM cells JOIN (SELECT variables, unnest(variables) AS variavel FROM identities) USING (variavel)
+), judged AS (
+    -- No chain of identities that share a cell is longer than two.
+    SELECT
+        *, direct OR count(*) FILTER (found) OVER (PARTITION BY tabela, line, variables) = len(variables) - 1 AS follows
+    FROM (SELECT *, bool_or(known OR direct) OVER (PARTITION BY tabela, line, variavel) AS found FROM first_step)
 )
 SELECT tabela, variavel, count(DISTINCT line) AS withheld_cells, count(DISTINCT line) FILTER (follows) AS exposed_cells
 FROM judged

@@ -50,6 +50,8 @@ def cluster_plans(configure: Callable[[dict[str, str]], None]) -> None:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A generated census of about ten thousand sectors."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
