@@ -68,7 +68,7 @@ def _windows(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
 
 
 def _decisions(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the 8 bits of each gram's last byte: the bit, the bits before it behind a leading 1, and each order's slot."""
+    """Per bit of each gram's last byte: the bit, those before it behind a leading 1, and each order's slot."""
     context_bits = 8 * (ORDERS - 1)
     marked, shifts = (grams >> context_bits) | 256, np.arange(8, 0, -1)[:, None]
     orders = np.arange(ORDERS)[:, None, None]
@@ -106,7 +106,9 @@ class Mixer:
         """The log odds that each bit is 1."""
         return self._forward(odds, trust, partial)[0]
 
-    def learn(self, odds: np.ndarray, trust: np.ndarray, partial: np.ndarray, bits: np.ndarray, times: np.ndarray) -> None:
+    def learn(
+        self, odds: np.ndarray, trust: np.ndarray, partial: np.ndarray, bits: np.ndarray, times: np.ndarray
+    ) -> None:
         """Predict bits that occurred so many `times`, then take one step against the error."""
         logits, gates, knots, between = self._forward(odds, trust, partial)
         errors = (bits - 1 / (1 + np.exp(-logits))) * times
@@ -143,7 +145,7 @@ class ContextMixingModel:
         return pa.StructArray.from_arrays(columns, ["n_bytes", "bits_per_byte", "log10_probability"])
 
     def score(self, column: str = "text") -> Column:
-        """The struct (n_bytes, bits_per_byte, log10_probability) of a whole text. A null or empty one is its end mark."""
+        """The struct (n_bytes, bits_per_byte, log10_probability) of a whole text; null or empty is the end mark."""
         return map_texts(self._measure, "n_bytes long, bits_per_byte double, log10_probability double", column)
 
 

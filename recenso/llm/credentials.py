@@ -37,7 +37,13 @@ _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?"
 
 PATTERNS = (
-    Pattern("assign", "secret", rf"(?i)(?:password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", 4, 12),
+    Pattern(
+        "assign",
+        "secret",
+        rf"(?i)(?:password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)",
+        shortest=4,
+        strong_from=12,
+    ),
     Pattern("access", "identifier", r"(AKIA[A-Z0-9]{14,})", strong_from=18),
     Pattern("hex", "secret", r"([0-9a-f]{16,})", strong_from=16),
     Pattern(
@@ -157,5 +163,6 @@ def mask_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> DataF
     masked = joined.select("row", F.array_join(pieces, mask).alias("masked"))
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.coalesce(F.length("masked").cast(docs.schema["n_chars"].dataType), "row.n_chars"))
+        length = F.length("masked").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
     return masked.select(F.inline(F.array(row)))

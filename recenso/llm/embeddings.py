@@ -26,6 +26,7 @@ MIN_COSINE = 0.98
 RECALL = 0.9995
 SAMPLE_SIZE = 4096
 BLOCK_ROWS = 512
+KEYS_PER_STEP = 2**20
 # Keys grow with the largest label, so that its buckets hold about 2**4 unrelated vectors.
 KEY_BITS = range(16, 31)
 BUCKET_BITS = 4
@@ -56,9 +57,15 @@ def _candidates(tiles: pa.RecordBatch, bounds: np.ndarray, radius: int) -> Itera
     keys = tiles["keys"].flatten().to_numpy().reshape(len(tiles), -1)
     table, block, low, high = (tiles[name].to_numpy() for name in ("table", "block", "low_block", "high_block"))
     for first, end in pairwise(bounds.tolist()):
-        differences = keys[first:end, None] ^ keys[None, first:end]
-        pairs = np.triu(differences[:, :, : table[first]].all(axis=2), 1)
-        pairs &= np.bitwise_count(differences).sum(axis=2, dtype=np.int32) <= radius
+        size = end - first
+        pairs, distances = np.triu(np.ones((size, size), bool), 1), 0
+        step = max(KEYS_PER_STEP // size**2, 1)
+        for start in range(0, keys.shape[1], step):
+            some = keys[first:end, start : start + step].T.copy()
+            differences = some[:, :, None] ^ some[:, None]
+            pairs &= differences[: max(table[first] - start, 0)].all(axis=0)
+            distances += np.bitwise_count(differences).sum(axis=0, dtype=np.int16)
+        pairs &= distances <= radius
         if low[first] != high[first]:
             pairs &= block[first:end, None] != block[None, first:end]
         if pairs.any():
@@ -80,9 +87,8 @@ def _tiles(nodes: DataFrame, coder: Coder, block_rows: int) -> DataFrame:
     entries = attach(entries, buckets, _BUCKET).selectExpr(
         "*", f"pmod(xxhash64(node), {blocks}) AS block", f"explode(sequence(0, {blocks} - 1)) AS partner"
     )
-    return entries.selectExpr(
-        *_BUCKET, "least(block, partner) AS low_block", "greatest(block, partner) AS high_block", "block", "node", "keys"
-    )
+    tile = ["least(block, partner) AS low_block", "greatest(block, partner) AS high_block"]
+    return entries.selectExpr(*_BUCKET, *tile, "block", "node", "keys")
 
 
 def _search(nodes: DataFrame, coder: Coder, min_cosine: float, block_rows: int) -> DataFrame:
@@ -137,10 +143,9 @@ def embedding_clusters(
     digest = F.struct(F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(1), "embedding").alias("high"))
     usable = F.col("label").isNotNull() & _is_usable(F.col("embedding"))
     rows = vectors.select("vec_id", "label", "embedding", digest.alias("digest"), usable.alias("usable"))
-    distinct = aggregate(
-        rows.where("usable"), ["label", "digest"], embedding="first(embedding)", copies="count(*)", first_id="min(vec_id)"
-    )
-    nodes = materialize(distinct.selectExpr("*", "size(embedding) AS dimensions", "monotonically_increasing_id() AS node"))
+    merged = {"embedding": "first(embedding)", "copies": "count(*)", "first_id": "min(vec_id)"}
+    nodes = aggregate(rows.where("usable"), ["label", "digest"], **merged)
+    nodes = materialize(nodes.selectExpr("*", "size(embedding) AS dimensions", "monotonically_increasing_id() AS node"))
 
     total, largest = nodes.groupBy("label").count().selectExpr("sum(count)", "max(count)").first()
     found = summary_frame(vectors.sparkSession, [], _FOUND)

@@ -80,7 +80,7 @@ def _shares_in_top_bins(weights: np.ndarray, positive: np.ndarray, texts: np.nda
 
 
 def minimise_non_negative_risk(prior: float, positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """Weights that minimise prior * P(good is rejected) + max(0, P(unlabelled is accepted) - prior * P(good is accepted))."""
+    """The weights that minimise prior P(reject | good) + max(0, P(accept | any) - prior P(accept | good))."""
 
     def acceptance(inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
         accepted = sigmoid(inputs @ weights)
@@ -129,7 +129,8 @@ def train_quality(
     if not len(trusted_signals):
         return QualityModel(0.5, _Norms(np.zeros(len(SIGNALS)), np.ones(len(SIGNALS))), np.zeros(_INPUTS))
 
-    total, *spread = measured.selectExpr("count(*)", *(f"stddev_pop(signals[{n}])" for n in range(len(SIGNALS)))).first()
+    deviations = (f"stddev_pop(signals[{place}])" for place in range(len(SIGNALS)))
+    total, *spread = measured.selectExpr("count(*)", *deviations).first()
     norms = _Norms(np.median(trusted_signals, axis=0), np.array(spread, np.float32))
     positive = docs.sparkSession.sparkContext.broadcast(norms.inputs(trusted_signals))
     sharded = measured.selectExpr("draw", "signals", f"pmod(draw, {total // shard_rows + 1}) AS shard")

@@ -157,7 +157,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MA
 
 
 def split_by_cues(examples: DataFrame, label: str, cues: Mapping[str, Sequence[str]] = CATEGORY_CUES) -> DataFrame:
-    """Weak category labels for a corpus that has only an overall one: a positive text is of the kinds it has cues of."""
+    """Weak category labels where there is only an overall one: a positive text is of the kinds it has cues of."""
 
     def has_cue(words: Sequence[str]) -> Column:
         return F.coalesce(F.col("text").rlike(rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b"), F.lit(False))

@@ -16,10 +16,12 @@ from tests.llm.corpora import documents, is_held_out, odd_rows, prose, table_row
 from tests.support import assert_same_rows
 
 
-@pytest.mark.parametrize(("job", "label", "accuracy"), [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.93)])
+@pytest.mark.parametrize(
+    ("job", "label", "accuracy"), [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.93)]
+)
 def test_held_out_labels_are_predicted_but_never_read(spark, sample, tmp_path, job, label, accuracy):
     result = job(spark, sample).collect()
-    assert sorted(row.doc_id for row in result) == sorted(doc_id for (doc_id,) in table_rows(sample, "documents", "doc_id"))
+    assert sorted(row[:1] for row in result) == sorted(table_rows(sample, "documents", "doc_id"))
     assert all(0 <= row.score <= 1 and row.held_out == is_held_out(row.doc_id, 5) for row in result)
     labels = dict(table_rows(sample, "labels", "doc_id", label))
     right = [row.predicted == labels[row.doc_id] for row in result if row.held_out and row.doc_id in labels]
@@ -27,7 +29,8 @@ def test_held_out_labels_are_predicted_but_never_read(spark, sample, tmp_path, j
 
     flipped = F.expr(f"IF(crc32(string(doc_id)) % 5 = 0, 1 - {label}, {label})")
     write_table(read_table(spark, sample, "labels").withColumn(label, flipped), str(tmp_path), "labels")
-    write_table(read_table(spark, sample, "documents").select("doc_id", "text").repartition(5), str(tmp_path), "documents")
+    bare = read_table(spark, sample, "documents").select("doc_id", "text").repartition(5)
+    write_table(bare, str(tmp_path), "documents")
     scores = dict(job(spark, str(tmp_path)).select("doc_id", "score").collect())
     assert scores == pytest.approx({row.doc_id: row.score for row in result}, abs=1e-6)
 
@@ -42,7 +45,7 @@ def rude_texts(draw, count):
 
 def test_a_chain_learns_each_category_despite_gaps_and_a_crowd_of_near_copies(spark):
     draw, schema = random.Random(8), "text string, insult int, threat int, either int"
-    rows = [(text, insult, None if n % 3 == 0 else threat, either) for n, (text, insult, threat, either) in enumerate(rude_texts(draw, 800))]
+    rows = [row if n % 3 else (*row[:2], None, row[3]) for n, row in enumerate(rude_texts(draw, 800))]
     crowd = prose(draw, 1000)
     rows += [(f"{crowd} {n}", 0, 0, 1) for n in range(400)]
     chain = train_chain(summary_frame(spark, rows, schema), ["insult", "threat", "either"])

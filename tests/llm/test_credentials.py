@@ -35,7 +35,8 @@ def strong_findings(doc_id, text):
 
 def test_strong_findings_in_the_sample_and_in_scrambled_texts(spark, sample, tmp_path):
     draw = random.Random(3)
-    pieces = ["PassWord", "token", "to\N{KELVIN SIGN}en", "ApiKey", *"==:: \"'\n\U0001f3d8é", "AKIA", "Q7" * 7, "abcdef01"]
+    pieces = ["PassWord", "token", "to\N{KELVIN SIGN}en", "ApiKey", "AKIA", "Q7" * 7, "abcdef01"]
+    pieces += "==:: \"'\n\U0001f3d8é"
     rows = table_rows(sample, "documents", "doc_id", "text") + odd_rows() + [(5000, f"{HEX} \U0001f3d8 " * 20_000)]
     rows += [(2000 + n, "".join(draw.choices(pieces, k=80))) for n in range(1000)] * 2
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
@@ -87,7 +88,8 @@ def test_masking_leaves_everything_else_and_nothing_to_find(spark, monkeypatch,
     docs = documents(spark, rows).withColumn("n_chars", F.lit(-1).cast("long"))
     result = mask_secrets(docs)
     assert result.dtypes == docs.dtypes
-    expected = [(doc_id, masked[text], len(masked[text])) if text in masked else (doc_id, text, -1) for doc_id, text in rows]
+    changed = {text: (after, len(after)) for text, after in masked.items()}
+    expected = [(doc_id, *changed.get(text, (text, -1))) for doc_id, text in rows]
     assert_same_rows(result.select("doc_id", "text", "n_chars"), expected)
     assert find_secrets(result).collect() == []
 

@@ -64,7 +64,8 @@ def test_texts_of_few_different_words_and_items_of_every_length(spark, monkeypat
     def text(words):
         return "".join(draw.choice(["a", "A", "a", "b", "É"]) + draw.choice([" ", "_", ",\n"]) for _ in range(words))
 
-    items = [(n, text(n % 19)) for n in range(60) if n % 19 > 4] + [(60, "x"), (61, "É É"), (62, "b b b"), (63, "b É b É")]
+    items = [(n, text(n % 19)) for n in range(60) if n % 19 > 4]
+    items += [(60, "x"), (61, "É É"), (62, "b b b"), (63, "b É b É")]
     assert_found(spark, [(n, text(n % 70) + draw.choice(["", "", "X"])) for n in range(280)], items, size)
 
 

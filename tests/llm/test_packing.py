@@ -109,6 +109,7 @@ def test_no_documents_give_no_sequences(spark):
 
 
 def test_a_length_that_cannot_be_packed_is_refused(spark):
-    pieces = summary_frame(spark, [(1, 0, 11), (2, 0, None), (3, 0, 0), (4, 0, 10)], "doc_id long, piece int, length long")
+    rows = [(1, 0, 11), (2, 0, None), (3, 0, 0), (4, 0, 10)]
+    pieces = summary_frame(spark, rows, "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="3 pieces"):
         pack(pieces, capacity=10)

@@ -42,8 +42,8 @@ def test_planted_cases_go_at_their_stage_and_the_rest_is_packed(spark, sample, t
     assert len(good & kept[0].keys()) > 0.98 * len(good)
     assert kept[3].keys() == kept[2].keys() == {row.doc_id for row in packed.collect()}
     assert (kept[3][-3], kept[3][-5]) == (fresh[0], f"password=[REDACTED] {fresh[2]}")
-    for stage in stages:
-        assert pq.read_table(f"{output}/{stage}.parquet").column_names == pq.read_schema(f"{sample}/documents.parquet").names
+    columns = pq.read_schema(f"{sample}/documents.parquet").names
+    assert all(pq.read_table(f"{output}/{stage}.parquet").column_names == columns for stage in stages)
 
 
 def test_empty_tables_and_a_folder_that_already_holds_a_run(spark, sample, tmp_path):
