@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from types import ModuleType
 
 import recenso
 from recenso.session import build_session
@@ -11,11 +12,12 @@ from recenso.session import build_session
 _ARGUMENT_TYPES = {str: str, str | None: str, int: int, float: float}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="recenso", description=recenso.__doc__)
+def build_parser(jobs: ModuleType = recenso) -> argparse.ArgumentParser:
+    """A command for each function that the module `jobs` lists in `__all__`."""
+    parser = argparse.ArgumentParser(prog=jobs.__package__, description=jobs.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name in recenso.__all__:
-        job = getattr(recenso, name)
+    for name in jobs.__all__:
+        job = getattr(jobs, name)
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(job).parameters.values():
@@ -43,10 +45,10 @@ class _ErrorLog(logging.StreamHandler):
         super().emit(record)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: ModuleType = recenso) -> int:
     """Run one job. The exit status is 1 if a load was refused, so that a scheduler notices."""
-    options = vars(build_parser().parse_args(arguments))
-    job, path, shown = getattr(recenso, options.pop("job")), options.pop("save"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, path, shown = getattr(jobs, options.pop("job")), options.pop("save"), options.pop("show")
     log, errors = logging.getLogger("recenso"), _ErrorLog()
     log.setLevel(logging.INFO)
     log.addHandler(errors)

@@ -12,9 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from recenso.catalog import SOURCES
 from recenso.definitions import standalone_sql
-from recenso.sources.revisions import REVISIONS
 
 # Plans as large tables get them: every shuffle keeps its partitions, and nothing is broadcast unasked.
 CLUSTER_PLANS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -23,9 +21,9 @@ CLUSTER_PLANS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spar
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as database:
-        for table in (*(source.table for source in SOURCES), REVISIONS):
-            path = Path(folder, f"{table}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 
