@@ -1,4 +1,4 @@
-"""Telling documents apart, and applying decisions to them.
+"""Telling documents apart, sampling them, and applying decisions to them.
 
 A document is known by its id together with a hash of its text. So a row without an id, or one that
 shares its id with another text, is still judged on its own, while repeated rows share one verdict.
@@ -21,6 +21,13 @@ def held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
 
 
+def hash_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """The at most `size` rows whose 64-bit hash `draw` is smallest. Nearly all others are dropped before they meet."""
+    total = max(rows.count(), 1)
+    limit = (2**64 - 1) * min(2 * size + 100, total) // total - 2**63
+    return rows.where(draw <= limit).orderBy(draw).limit(size)
+
+
 def sized_for_join(rows: DataFrame) -> DataFrame:
     """`rows` computed once and measured: marked for broadcast if they are small, else for a shuffle."""
     rows = materialize(rows)

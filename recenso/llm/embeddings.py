@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from recenso.llm.batches import runs
 from recenso.llm.binary_codes import Coder, fit_coder
 from recenso.llm.clusters import Forest, label_components
+from recenso.llm.corpus import hash_sample
 from recenso.operators.grouping import aggregate
 from recenso.operators.joins import attach
 from recenso.session import materialize, summary_frame
@@ -147,10 +148,10 @@ def embedding_clusters(
     nodes = aggregate(rows.where("usable"), ["label", "digest"], **merged)
     nodes = materialize(nodes.selectExpr("*", "size(embedding) AS dimensions", "monotonically_increasing_id() AS node"))
 
-    total, largest = nodes.groupBy("label").count().selectExpr("sum(count)", "max(count)").first()
+    largest = nodes.groupBy("label").count().selectExpr("max(count)").first()[0]
     found = summary_frame(vectors.sparkSession, [], _FOUND)
-    if total:
-        drawn = nodes.where(f"pmod(digest.low, {total}) < {2 * sample_size}").orderBy("digest.high").limit(sample_size)
+    if largest:
+        drawn = hash_sample(nodes, F.col("digest.low"), sample_size)
         sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
         key_bits = min(max(largest.bit_length() - BUCKET_BITS, KEY_BITS[0]), KEY_BITS[-1])
         coder = fit_coder(_folded(sample, mode(sample.value_lengths().to_pylist())), key_bits, min_cosine, recall)

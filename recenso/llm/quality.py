@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recenso.llm.batches import map_texts
+from recenso.llm.corpus import hash_sample
 from recenso.llm.linear import descend, sigmoid
 from recenso.llm.text_signals import SIGNALS, text_signals
 from recenso.operators.grouping import aggregate
@@ -124,8 +125,8 @@ def train_quality(
     """
     signals = map_texts(lambda texts: pa.array(list(text_signals(texts))), "array<float>").alias("signals")
     measured = materialize(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("draw"), signals))
-    drawn = measured.join(trusted.select("doc_id"), "doc_id", "left_semi").orderBy("draw").limit(max_positives)
-    trusted_signals = _matrix(drawn.toArrow())
+    positives = measured.join(trusted.select("doc_id"), "doc_id", "left_semi")
+    trusted_signals = _matrix(hash_sample(positives, F.col("draw"), max_positives).toArrow())
     if not len(trusted_signals):
         return QualityModel(0.5, _Norms(np.zeros(len(SIGNALS)), np.ones(len(SIGNALS))), np.zeros(_INPUTS))
 

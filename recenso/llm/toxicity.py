@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recenso.llm.batches import bounds_of, map_texts
+from recenso.llm.corpus import hash_sample
 from recenso.llm.linear import descend, sigmoid
 from recenso.operators.grouping import aggregate
 from recenso.session import materialize
@@ -152,7 +153,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     """
     names = [name for name in labels.columns if name != "doc_id"]
     agreed = aggregate(labels.dropna("all", subset=names), ["doc_id"], **{name: f"max(`{name}`)" for name in names})
-    drawn = agreed.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    drawn = hash_sample(agreed, F.xxhash64("doc_id"), max_examples)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
@@ -185,7 +186,7 @@ def train_chain(
         *(label.alias(name) for name, label in labels.items()),
     )
     bagged = materialize(aggregate(bagged, ["draw"], words="first(words)", **{name: f"max({name})" for name in labels}))
-    sizes = bagged.select("draw", F.size("words")).orderBy("draw").limit(max_examples).toArrow()
+    sizes = hash_sample(bagged.select("draw", F.size("words")), F.col("draw"), max_examples).toArrow()
     within = sizes["draw"].filter(np.cumsum(sizes[1].to_numpy()) <= max_words)
     sample = bagged.where(F.col("draw") <= F.lit(pc.max(within).as_py())).toArrow().sort_by("draw")
 
