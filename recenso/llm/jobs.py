@@ -25,6 +25,19 @@ from recenso.operators.joins import attach
 from recenso.session import new_folder
 from recenso.sources.tables import read_table
 
+__all__ = [
+    "benchmark_contamination",
+    "embedding_near_duplicates",
+    "language_model_scores",
+    "packed_pieces",
+    "page_texts",
+    "quality_scores",
+    "secret_findings",
+    "simhash_near_duplicates",
+    "token_files",
+    "toxicity_scores",
+]
+
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 STORE_VOCABULARY = "word_bpe_49k.json"
 # One document in so many is held out from the classifiers, and from the language models.

@@ -83,8 +83,9 @@ class Page(HTMLParser):
                 self._end_innermost({"p"})
             if tag in BLOCKS or tag == "br":
                 self._end_block()
-        if tag not in VOID:
-            attributes, parent = dict(attrs), self._open[-1]
+        attributes, parent = dict(attrs), self._open[-1]
+        # An anchor that leads nowhere is no link, and is often left open.
+        if tag not in VOID and (tag != "a" or "href" in attributes):
             visible = self.elements[parent].visible and tag not in NOT_PROSE and not (attrs and _is_hidden(attributes))
             self._open.append(len(self.elements))
             if tag in BLOCKS:

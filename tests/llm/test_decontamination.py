@@ -11,7 +11,7 @@ from recenso.llm.decontamination import drop_contaminated, find_contamination
 from recenso.llm.jobs import benchmark_contamination
 from recenso.session import summary_frame
 from tests.llm.corpora import documents, odd_rows, table_rows
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, defined, final_plan
 
 
 def words_of(text):
@@ -53,6 +53,7 @@ def test_the_sample_with_no_python_in_the_plan(spark, sample):
         expected.append((doc_id, words, len(hit), len(ids), digest, bool(hit)))
     result = benchmark_contamination(spark, sample)
     assert_same_rows(result, expected)
+    assert_same_rows(result, defined("benchmark_contamination", sample))
     assert any(row[-1] for row in expected) and not re.search("Python|Arrow|Pandas", final_plan(result))
 
 
