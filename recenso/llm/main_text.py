@@ -35,6 +35,7 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 MARKED_BOOST = 2
 SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.5
+MIN_WRAPPED_CHARS = 500
 
 
 @dataclass(slots=True)
@@ -75,6 +76,14 @@ def _totals(elements: list[Element], blocks: list[Block]) -> list[_Totals]:
     return totals
 
 
+def _wraps_article(own: _Totals, page: _Totals) -> bool:
+    """Whether an element has a landmark and most of the prose or, on a page without landmarks, nearly all of it."""
+    prose, all_prose = own.chars - own.linked_chars, page.chars - page.linked_chars
+    if page.has_landmark:
+        return own.has_landmark and prose > all_prose / 2
+    return prose >= max(0.9 * all_prose, MIN_WRAPPED_CHARS)
+
+
 def _without_furniture(page: Page) -> list[Block]:
     """The blocks outside menus, notices, comments and the like, unless such an element wraps the article itself."""
     totals, furniture = _totals(page.elements, page.blocks), set()
@@ -84,8 +93,7 @@ def _without_furniture(page: Page) -> list[Block]:
             continue
         words, role = _name_words(element), element.attributes.get("role")
         if element.tag in FURNITURE_TAGS or role in FURNITURE_ROLES or words & FURNITURE_WORDS:
-            most_prose = 2 * (own.chars - own.linked_chars) > totals[0].chars - totals[0].linked_chars
-            if words & COMMENT_WORDS or not (most_prose and own.has_landmark):
+            if words & COMMENT_WORDS or not _wraps_article(own, totals[0]):
                 furniture.add(place)
     return [block for block in page.blocks if block.owner not in furniture]
 
