@@ -1,7 +1,7 @@
 """The model as seen from a staging folder. Nearly every job starts from `Census.profile`."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from recenso.functions.text import is_filled, quoted
 from recenso.model.indicators import presence_flag, reconciled_indicator
 from recenso.model.territory import assessed_sectors, territory_rows, with_names
 from recenso.operators.joins import attach, broadcast_if_small, enrich
-from recenso.session import materialize
+from recenso.session import concurrently, materialize
 from recenso.sources.tables import read_source
 
 # A sector's code starts with the digits of its municipality.
@@ -30,14 +30,14 @@ class Census:
         rows = territory_rows(read_source(spark, staging_dir, TERRITORY), municipality)
         # Every job reads the territory several times, so a municipality's share is cut from the national file once.
         self.territory = rows if municipality is None else materialize(rows)
+        self._cut = self._prefix_filter()
 
     @cached_property
     def sector_codes(self) -> DataFrame:
         """The sector code of every territory row that has one, valid or not, repeats included."""
         return self.territory.where(is_filled("cd_setor")).select("cd_setor")
 
-    @cached_property
-    def _cut(self) -> Callable[[DataFrame], DataFrame]:
+    def _prefix_filter(self) -> Callable[[DataFrame], DataFrame]:
         if self.municipality is None:
             return lambda rows: rows.where(is_filled("cd_setor"))
         prefix = f"left(cd_setor, {PREFIX_DIGITS}) AS _prefix"
@@ -62,7 +62,11 @@ class Census:
         A presence flag is true for an accepted row, false for conflicting rows and null for none.
         Each table is shuffled once, by sector, and the joins reuse that partitioning.
         """
-        tables = [reconciled_indicator(table, list(map(self.staged, table.sources))) for table in indicators]
+
+        def reconcile(table: Table) -> DataFrame:
+            return reconciled_indicator(table, list(map(self.staged, table.sources)))
+
+        tables = concurrently(self.spark, [partial(reconcile, table) for table in indicators])
         return enrich(assessed_sectors(self.territory), tables, "cd_setor")
 
     def profile(self, *indicators: Table, names: Sequence[str] = ()) -> DataFrame:

@@ -94,7 +94,7 @@ def approx_distinct_territories(spark: SparkSession, staging_dir: str) -> DataFr
         "approx_bairros": f"IF({is_filled('cd_mun')} AND {is_filled('cd_bairro')}, xxhash64(cd_mun, cd_bairro), NULL)",
     }
     states = aggregate(
-        read_source(spark, staging_dir, TERRITORY),
+        read_source(spark, staging_dir, TERRITORY, ["cd_uf", "cd_mun", "cd_bairro"]),
         ["cd_uf"],
         registros="count(*)",
         **{name: f"theta_sketch_agg({code}, {SKETCH_BITS})" for name, code in codes.items()},

@@ -38,7 +38,10 @@ class Export:
         Text is kept verbatim and nulls become empty cells. The rows are computed once, although
         the sort's sampling, the files and the caller all read them.
         """
-        ordered = materialize(rows).orderBy(*sort_columns(self.order))
+        rows = materialize(rows)
+        # A result that is small enough to have come out in one partition needs no shuffle to be sorted.
+        sort = rows.sortWithinPartitions if rows.rdd.getNumPartitions() == 1 else rows.orderBy
+        ordered = sort(*sort_columns(self.order))
         ordered.write.csv(self.path(folder or new_folder(rows.sparkSession)), mode="overwrite", **_DIALECT, **_VERBATIM)
         return ordered
 
