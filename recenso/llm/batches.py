@@ -69,16 +69,16 @@ def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tup
         yield batch, np.array([0, len(batch)])
 
 
-def tally(values: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]:
-    """Partial (values, counts) rows that add up to the counts of all values, merged as far as `TALLY_ROWS` allows."""
+def tally(counted: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Tables of (values, counts), merged as far as `TALLY_ROWS` allows. Spark adds up the rest."""
 
     def merged(parts: list[pa.Table]) -> pa.Table:
         sums = pa.concat_tables(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
         return sums.rename_columns({"counts_sum": "counts"})
 
     parts = []
-    for chunk in values:
-        parts.append(pa.Table.from_struct_array(chunk.value_counts()))
+    for part in counted:
+        parts.append(part)
         if sum(map(len, parts)) > 2 * TALLY_ROWS:
             parts = [merged(parts)]
             if len(parts[0]) > TALLY_ROWS:

@@ -13,6 +13,7 @@ learns nothing, which keeps held-out texts held out and every score independent
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ SHARD_GRAMS = 500_000
 
 _END = b"\n"
 _PADDING = 7
-_WINDOW_BYTES = 2**22
+_WINDOW_BYTES = 3 * 2**20
+_CACHE_BITS = 21
 _GRAMS_PER_STEP = 1024
 _PRIOR_COUNT = 0.3
 _TRUST_LIMITS = (0.5, 4, 48)
@@ -57,14 +59,18 @@ def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.ndarray(len(data) - _PADDING, "<u8", data, strides=1), np.stack([bounds[:-1], bounds[1:] - _PADDING])
 
 
-def _windows(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The grams of the texts in runs of bounded size, each with the bounds of every text in that run."""
     stream, spans = _stream(texts)
     for first in range(0, len(stream), _WINDOW_BYTES):
         starts, ends = np.clip(spans, first, first + _WINDOW_BYTES)
         grams = np.concatenate([stream[start:end] for start, end in zip(starts, ends)])
         grams >>= np.uint64(64 - 8 * ORDERS)
-        yield pa.array(grams.view(np.int64)), bounds_of(ends - starts)
+        yield grams.view(np.int64), bounds_of(ends - starts)
+
+
+def _hash(values: np.ndarray, bits: int) -> np.ndarray:
+    return ((values.view(np.uint64) * _SCRAMBLE) >> np.uint64(64 - bits)).view(np.int64)
 
 
 def _decisions(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,9 +79,8 @@ def _decisions(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarr
     marked, shifts = (grams >> context_bits) | 256, np.arange(8, 0, -1)[:, None]
     orders = np.arange(ORDERS)[:, None, None]
     contexts = (grams & (2**context_bits - 1)) >> (context_bits - 8 * orders)
-    hashed = ((contexts.view(np.uint64) * _SCRAMBLE) >> np.uint64(64 - table_bits)).view(np.int64)
     partial = marked >> shifts
-    return (marked >> (shifts - 1)) & 1, partial, (hashed + (orders << table_bits)) ^ partial
+    return (marked >> (shifts - 1)) & 1, partial, (_hash(contexts, table_bits) + (orders << table_bits)) ^ partial
 
 
 def _evidence(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,12 +138,25 @@ class ContextMixingModel:
         nats = np.log1p(np.exp(np.where(bits, -logits, logits)))
         return np.ceil(nats * (_COST_UNITS / math.log(2))).astype(np.int64).sum(axis=0)
 
+    @cached_property
+    def _recent(self) -> np.ndarray:
+        """A task's memory of the gram last costed under each hash, and of its cost."""
+        return np.full((2**_CACHE_BITS, 2), -1)
+
+    def _remembered_costs(self, grams: np.ndarray) -> np.ndarray:
+        remembered, costs = self._recent.take(_hash(grams, _CACHE_BITS), axis=0).T
+        missed = np.flatnonzero(remembered != grams)
+        new, places = np.unique(grams[missed], return_inverse=True)
+        new_costs = np.concatenate(list(map(self._costs, np.array_split(new, len(new) // _GRAMS_PER_STEP + 1))))
+        slots, firsts = np.unique(_hash(new, _CACHE_BITS), return_index=True)
+        self._recent[slots] = np.column_stack([new, new_costs])[firsts]
+        costs[missed] = new_costs[places]
+        return costs
+
     def _measure(self, texts: pa.Array) -> pa.Array:
         sizes, costs = np.zeros((2, len(texts)), np.int64)
         for grams, bounds in _windows(texts):
-            grams = grams.dictionary_encode()
-            steps = np.array_split(grams.dictionary.to_numpy(), len(grams.dictionary) // _GRAMS_PER_STEP + 1)
-            costs += np.diff(bounds_of(np.concatenate(list(map(self._costs, steps)))[grams.indices])[bounds])
+            costs += np.diff(bounds_of(self._remembered_costs(grams))[bounds])
             sizes += np.diff(bounds)
         bits = costs / _COST_UNITS
         columns = [sizes, bits / sizes, -bits * math.log10(2)]
@@ -151,7 +169,8 @@ class ContextMixingModel:
 
 def _count_grams(training: DataFrame) -> DataFrame:
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return tally(grams for texts in chunks(batch[0] for batch in batches) for grams, _ in _windows(texts))
+        windows = (grams for texts in chunks(batch[0] for batch in batches) for grams, _ in _windows(texts))
+        return tally(pa.table(list(np.unique_counts(grams)), ["values", "counts"]) for grams in windows)
 
     counts = training.select(whole_text().alias("text")).mapInArrow(partial_counts, "values long, counts long")
     return materialize(aggregate(counts, ["values"], times="sum(counts)").toDF("gram", "times"))
@@ -172,9 +191,9 @@ def train_context_mixing(
 
     def steps(shard: pa.Table, count: int) -> Iterator[tuple[np.ndarray, ...]]:
         """A shard's decisions in about `count` steps, in an order that is scrambled but the same on every run."""
-        shard_grams, times = shard["gram"].to_numpy(), shard["times"].to_numpy()
-        for rows in np.array_split(np.argsort(shard_grams.view(np.uint64) * _SCRAMBLE), min(count, len(shard))):
-            yield *_decisions(shard_grams[rows], table_bits), times[rows]
+        own, times = shard["gram"].to_numpy(), shard["times"].to_numpy()
+        for rows in np.array_split(_hash(own, 63).argsort(), min(count, len(shard))):
+            yield *_decisions(own[rows], table_bits), times[rows]
 
     def count_bits(shard: pa.Table) -> pa.Table:
         cells = np.zeros(2 * ORDERS << table_bits, np.float32)

@@ -33,7 +33,8 @@ def count_words(training: DataFrame) -> DataFrame:
     """(word, occurrences) over every row's `text`. The end of a text, null or not, counts as the empty word."""
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return tally(_tokens(texts).flatten() for texts in chunks(batch[0] for batch in batches))
+        counted = (_tokens(texts).flatten().value_counts() for texts in chunks(batch[0] for batch in batches))
+        return tally(map(pa.Table.from_struct_array, counted))
 
     counts = training.select(whole_text().alias("text")).mapInArrow(partial_counts, "values string, counts long")
     return materialize(aggregate(counts, ["values"], occurrences="sum(counts)").toDF("word", "occurrences"))

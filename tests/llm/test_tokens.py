@@ -59,6 +59,7 @@ def test_chunks_keep_every_text_whole_and_in_order(monkeypatch):
 
 def test_a_tally_that_overflows_loses_no_count(monkeypatch):
     monkeypatch.setattr("recenso.llm.batches.TALLY_ROWS", 4)
-    partial = pa.Table.from_batches(tally(pa.array(range(size)) for size in range(1, 12)))
+    counted = (pa.table({"values": range(size), "counts": [1] * size}) for size in range(1, 12))
+    partial = pa.Table.from_batches(tally(counted))
     totals = partial.group_by("values").aggregate([("counts", "sum")]).sort_by("values")
     assert totals["counts_sum"].to_pylist() == list(range(11, 0, -1))
