@@ -5,15 +5,23 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**21
 TALLY_ROWS = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: str = "text") -> Column:
-    """A text column as task code reads it: null is empty, and broken UTF-8 becomes replacement characters."""
+    """A text column as task code reads it: null is empty, and broken UTF-8 becomes replacement characters.
+
+    Spark buffers each Arrow batch several times outside the heap, so a session that hasn't chosen
+    their size gets `CHUNK_BYTES`.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, str(CHUNK_BYTES)))
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
@@ -31,14 +39,16 @@ def chunks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
         firsts = np.unique(text_bytes(texts)[1][:-1] // CHUNK_BYTES, return_index=True)[1].tolist()
         for first, end in zip(firsts, [*firsts[1:], len(texts)]):
             yield texts[first:end]
+        # Workers outlive their tasks, and Arrow would keep all that it ever allocated.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, column: str = "text") -> Column:
     """A column that `function` computes from chunks of whole texts, one value per text."""
 
     @F.arrow_udf(result_type)
-    def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(function, chunks(batches))
+    def mapped(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(function, chunks([texts]))))
 
     return mapped(whole_text(column))
 
