@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +31,7 @@ class MunicipalModel:
     def __init__(self, spark: SparkSession, staging_dir: str, municipality: str):
         self._census = Census(spark, staging_dir, municipality)
         self._computed: dict[Table | Source, DataFrame] = {}
+        self._codes = self._listed_codes()
 
     def rows(self, table: Table, may_repeat: bool = True) -> DataFrame:
         """A table's rows, including those that break a constraint. Once validated, no key `may_repeat`."""
@@ -50,9 +51,9 @@ class MunicipalModel:
         """Validate the tables, and replace them in the warehouse only if all of them pass."""
         spark = self._census.spark
         # Both validating and writing read these, so they are cut from the national tables once.
-        parts = {table: self.rows(table) for table in tables if table in DIMENSIONS}
-        parts |= {source: self._own_rows(source) for table in tables if table in INDICATORS for source in table.sources}
-        self._computed.update(zip(parts, concurrently(spark, [partial(materialize, rows) for rows in parts.values()])))
+        sources = [source for table in tables if table in INDICATORS for source in table.sources]
+        parts = [*(table for table in tables if table in DIMENSIONS), *sources]
+        self._computed.update(zip(parts, concurrently(spark, [partial(self._compute, part) for part in parts])))
         audits = audit(tables, self.outline)
         if passed(audits):
             valid = {table: self.rows(table, may_repeat=False) for table in tables}
@@ -62,15 +63,17 @@ class MunicipalModel:
             log.error("Nothing stored for %s. Rows that break a constraint: %s", self._census.municipality, faults)
         return audits
 
-    @cached_property
-    def _own_codes(self) -> DataFrame:
+    def _compute(self, part: Table | Source) -> DataFrame:
+        return materialize(self.rows(part) if isinstance(part, Table) else self._own_rows(part))
+
+    def _listed_codes(self) -> DataFrame:
         codes = self._census.sector_codes
         return codes.hint("broadcast") if fits_broadcast(codes) else codes.distinct().hint("merge")
 
     def _own_rows(self, source: Source) -> DataFrame:
         if source in self._computed:
             return self._computed[source]
-        return attach(self._census.staged(source), self._own_codes, ["cd_setor"], "left_semi")
+        return attach(self._census.staged(source), self._codes, ["cd_setor"], "left_semi")
 
 
 def passed(audits: Mapping[str, Audit]) -> bool:

@@ -82,6 +82,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
+def hinted_by_size(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """Like `broadcast_if_small`, for rows whose size is known already."""
+    return rows.hint("broadcast" if size_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Put the single row of a global aggregate beside every row, as constants instead of by a join."""
     values = totals.first()

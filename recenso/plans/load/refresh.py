@@ -16,7 +16,14 @@ from recenso.model.municipal import MunicipalModel, passed, read_model, stored_p
 from recenso.model.territory import NAMES
 from recenso.operators.grouping import aggregate, row_counts, union_all
 from recenso.plans.load.national import PROFILE_TABLE, quarantine, write_profile
-from recenso.plans.load.staging import LACKING, REQUIRED_COLUMNS, column_measures, missing_columns, open_release
+from recenso.plans.load.staging import (
+    LACKING,
+    REQUIRED_COLUMNS,
+    column_measures,
+    missing_columns,
+    open_release,
+    stage_release,
+)
 from recenso.plans.quality.load_checks import (
     MISSING_DATA_EXPORT,
     MODEL_COUNTS_EXPORT,
@@ -27,7 +34,7 @@ from recenso.plans.reports import municipal, national
 from recenso.session import concurrently, materialize, new_folder, summary_frame
 from recenso.sources.exports import Export
 from recenso.sources.files import exists
-from recenso.sources.tables import read_table, replace_tables, table_path, text_schema, write_table
+from recenso.sources.tables import read_table, table_path, text_schema, write_table
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +64,7 @@ def full_refresh(
     release = open_release(spark, source_dir, encoding=encoding)
     if missing := missing_columns(release):
         raise ValueError(f"{LACKING}: {', '.join(missing)}")
-    staged = replace_tables(spark, warehouse, release)
+    staged = stage_release(spark, release, warehouse)
 
     written = dict(staged)
     if passed(MunicipalModel(spark, warehouse, municipality).load(MODEL, warehouse)):
@@ -87,7 +94,7 @@ def guarded_reload(
     if missing := missing_columns(release):
         log.error("%s: %s", LACKING, ", ".join(missing))
     else:
-        replace_tables(spark, warehouse, release)
+        stage_release(spark, release, warehouse)
         MunicipalModel(spark, warehouse, municipality).load(MODEL, warehouse)
 
     def stored(schemas: Mapping[str, str]) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from recenso.catalog import MODEL, SOURCES, Source, columns_read
 from recenso.operators.grouping import union_all
 from recenso.session import concurrently, new_folder
-from recenso.sources.source_files import locate_sources, read_source_file
+from recenso.sources.source_files import SourceFile, locate_sources, open_source_file
 from recenso.sources.tables import replace_tables
 
 # What the model reads of each staging table.
@@ -30,19 +30,24 @@ def staging_load(
     column's non-null cells and their total length. Unless every file is read, the earlier tables stay.
     """
     release = open_release(spark, source_dir, manifest, encoding)
-    return column_measures(replace_tables(spark, warehouse or new_folder(spark), release))
+    return column_measures(stage_release(spark, release, warehouse or new_folder(spark)))
 
 
 def open_release(
     spark: SparkSession, source_dir: str, manifest: Sequence[Source] = SOURCES, encoding: str = "UTF-8"
-) -> dict[str, DataFrame]:
+) -> dict[str, SourceFile]:
     """Every source file of the manifest, ready to be read, under the name of its staging table."""
     paths = locate_sources(spark, source_dir, manifest)
-    opened = concurrently(spark, [partial(read_source_file, spark, *located, encoding) for located in paths.items()])
+    opened = concurrently(spark, [partial(open_source_file, spark, *located, encoding) for located in paths.items()])
     return {source.table: rows for source, rows in zip(paths, opened)}
 
 
-def missing_columns(release: Mapping[str, DataFrame]) -> list[str]:
+def stage_release(spark: SparkSession, release: Mapping[str, SourceFile], warehouse: str) -> dict[str, DataFrame]:
+    """Replace the staging tables if every file can be read whole, and return them as stored."""
+    return replace_tables(spark, warehouse, {table: file.read for table, file in release.items()})
+
+
+def missing_columns(release: Mapping[str, SourceFile]) -> list[str]:
     """The `REQUIRED_COLUMNS` that the headers of a release lack, as table.column."""
     return [
         f"{table}.{column}"

@@ -1,5 +1,7 @@
 """The three checks that are exported with every load, for an operator to read."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recenso.catalog import DEFAULT_MUNICIPALITY, INDICATORS, MODEL, SOURCES
@@ -8,8 +10,9 @@ from recenso.model.indicators import presence_flag
 from recenso.model.municipal import MunicipalModel
 from recenso.operators.constraints import broken_rules
 from recenso.operators.grouping import row_counts
+from recenso.session import concurrently
 from recenso.sources.exports import Export
-from recenso.sources.tables import read_source
+from recenso.sources.tables import read_table
 
 MODEL_COUNTS_EXPORT = Export("contagem_tabelas", ("tabela",))
 STAGING_COUNTS_EXPORT = Export("contagem_staging", ("tabela",))
@@ -21,12 +24,14 @@ def model_row_counts(
 ) -> DataFrame:
     """Export how many rows staging gives each of the municipality's eight tables, faulty ones included."""
     model = MunicipalModel(spark, staging_dir, municipality)
-    return MODEL_COUNTS_EXPORT.write(row_counts({table.name: model.outline(table) for table in MODEL}), output_dir)
+    outlines = concurrently(spark, [partial(model.outline, table) for table in MODEL])
+    return MODEL_COUNTS_EXPORT.write(row_counts({table.name: rows for table, rows in zip(MODEL, outlines)}), output_dir)
 
 
 def staging_row_counts(spark: SparkSession, staging_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export how many rows each of the seven national staging tables holds."""
-    staged = {source.table: read_source(spark, staging_dir, source, codes=()) for source in SOURCES}
+    tables = concurrently(spark, [partial(read_table, spark, staging_dir, source.table) for source in SOURCES])
+    staged = {source.table: rows for source, rows in zip(SOURCES, tables)}
     return STAGING_COUNTS_EXPORT.write(row_counts(staged), output_dir)
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from recenso.functions.delimited import LONGEST_RECORD_BYTES, UNCLOSED_QUOTE, decode_strictly, is_whole_record
 from recenso.functions.text import quoted
 from recenso.operators.grouping import aggregate
-from recenso.operators.joins import BROADCAST_LIMIT_BYTES
+from recenso.operators.joins import hinted_by_size
 from recenso.session import materialize
 
 # A line or record without the carriage return of a CRLF.
 WITHOUT_LINE_END = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+_SPLIT_ROW_BYTES = 2048
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
@@ -62,19 +63,20 @@ def join_lines(lines: DataFrame, delimiter: str) -> DataFrame:
         f"max(IF(lag({start}, 1, {start == 'inside'}) OVER ({in_split}), NULL, line)) OVER ({in_split}) AS if_{start}"
         for start in ("outside", "inside")
     ]
-    states = materialize(_chained(steps, in_split).selectExpr("*", *openers))
+    is_last = f"lead(line) OVER ({in_split}) IS NULL AS is_last"
+    states = materialize(_chained(steps, in_split).selectExpr("*", *openers, is_last))
 
-    last_lines = aggregate(states, ["file", "split"], last="max(struct(line, outside, inside, if_outside, if_inside))")
     opener = "IF(continued, if_inside, if_outside)"
     own_start = f"IF({opener} IS NULL, NULL, struct(split, {opener} AS line))"
     splits = (
-        _chained(last_lines.select("file", "split", "last.*"), in_file)
+        _chained(states.where("is_last"), in_file)
         .selectExpr("*", f"lag(outside, 1, false) OVER ({in_file}) AS continued")
         .selectExpr("*", f"max({own_start}) OVER ({in_file}) AS last_start")
         .selectExpr("file", "split", "continued", f"lag(last_start) OVER ({in_file}) AS earlier_start")
     )
-    # One row per split that starts inside a cell.
-    placed = states.join(splits.where("continued").hint("broadcast"), ["file", "split"], "left").selectExpr(
+    # There are fewer splits that start inside a cell than tasks.
+    continued = hinted_by_size(splits.where("continued"), tasks * _SPLIT_ROW_BYTES)
+    placed = states.join(continued, ["file", "split"], "left").selectExpr(
         *lines.columns, f"coalesce({own_start}, earlier_start) AS start", "IF(continued, inside, outside) AS is_open"
     )
     opens_record = "start = struct(split, line)"
@@ -86,7 +88,6 @@ def join_lines(lines: DataFrame, delimiter: str) -> DataFrame:
     if unclosed:
         raise ValueError(f"{unclosed} {UNCLOSED_QUOTE}")
     text = r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n')"
-    joined = aggregate(runs, ["file", "start"], text=text)
-    joined = joined.hint("broadcast" if (total_bytes or 0) <= BROADCAST_LIMIT_BYTES else "merge")
+    joined = hinted_by_size(aggregate(runs, ["file", "start"], text=text), total_bytes or 0)
     records = placed.where(opens_record).join(joined, ["file", "start"], "left")
     return records.selectExpr("file", "split", "line", "coalesce(text, value) AS value")

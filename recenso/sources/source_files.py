@@ -6,8 +6,9 @@ small or large, its records are split into cells by the same expressions.
 """
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,13 +59,21 @@ def _locate(spark: SparkSession, source_dir: str, source: Source) -> str | None:
     return None
 
 
-def read_source_file(spark: SparkSession, source: Source, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Every row and column of a located source, with lower-case column names."""
+class SourceFile(NamedTuple):
+    """A source of which only the header has been read. `read` gives every row under those lower-case `columns`."""
+
+    columns: list[str]
+    read: Callable[[], DataFrame]
+
+
+def open_source_file(spark: SparkSession, source: Source, path: str, encoding: str = "UTF-8") -> SourceFile:
     if path.endswith(".zip"):
         rows = read_zipped_csv(spark, literal(path), source.file_name, encoding=encoding)
-    else:
-        rows = read_csv(spark, literal(path), encoding=encoding)
-    return rows.toDF(*(column.lower() for column in rows.columns))
+        columns = [column.lower() for column in rows.columns]
+        return SourceFile(columns, partial(rows.toDF, *columns))
+    _, names = _parse_header(path, _first_record(read_lines(spark, literal(path), encoding)), None)
+    columns = [name.lower() for name in names]
+    return SourceFile(columns, lambda: read_csv(spark, literal(path), encoding=encoding).toDF(*columns))
 
 
 def read_csv(spark: SparkSession, path: str, delimiter: str | None = None, encoding: str = "UTF-8") -> DataFrame:
@@ -74,8 +83,7 @@ def read_csv(spark: SparkSession, path: str, delimiter: str | None = None, encod
     leaves a cell open. Only then do the lines have to be joined.
     """
     lines = read_lines(spark, path, encoding)
-    first = _records(lines).first()
-    header = first.record if first else ""
+    header = _first_record(lines)
     delimiter, columns = _parse_header(path, header, delimiter)
     is_header = f"record = {quoted(header)}"
 
@@ -85,7 +93,7 @@ def read_csv(spark: SparkSession, path: str, delimiter: str | None = None, encod
         headed=f"min(line) <=> min(IF({is_header}, line, NULL))",
         like_header=f"count_if({is_header})",
         whole=f"every({is_whole_record('record', quoted(delimiter))})",
-    )
+    ).coalesce(1)
     per_file = aggregate(
         per_split, ["file"], same="min_by(headed, split)", echoes="sum(like_header) - 1", whole="every(whole)"
     )
@@ -104,6 +112,10 @@ def _records(lines: DataFrame) -> DataFrame:
     return lines.where(r"value NOT IN ('', '\r')").selectExpr("file", "split", "line", f"{WITHOUT_LINE_END} AS record")
 
 
+def _first_record(lines: DataFrame) -> str:
+    return next((row.record for row in _records(lines).take(1)), "")
+
+
 def read_zipped_csv(
     spark: SparkSession, path: str, member: str, delimiter: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parquet tables. A table is `<folder>/<name>.parquet`, either one file or a folder of parts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -56,13 +56,19 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | Non
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(table_path(folder, name)))
 
 
-def replace_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write tables beside their earlier copies, and swap them in only once all are complete.
+def replace_tables(
+    spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Compute tables beside their earlier copies, and swap them in only once all are complete.
 
     The earlier copies are kept under `REPLACED_FOLDER`, by the time of the swap. Returns the tables as stored.
     """
+
+    def write(name: str, incoming: str) -> str:
+        return write_table(tables[name](), incoming, name).schema.toDDL()
+
     with scratch_folder(spark, folder) as incoming:
-        concurrently(spark, [partial(rows.write.parquet, table_path(incoming, name)) for name, rows in tables.items()])
+        schemas = concurrently(spark, [partial(write, name, incoming) for name in tables])
         replaced = f"{folder}/{REPLACED_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
         for name in tables:
             if exists(spark, table_path(folder, name)):
@@ -70,7 +76,7 @@ def replace_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFr
         # A stop in between leaves tables missing, which readers refuse, and never a mix of old and new.
         for name in tables:
             move(spark, table_path(incoming, name), table_path(folder, name))
-    return {name: read_table(spark, folder, name, rows.schema.toDDL()) for name, rows in tables.items()}
+    return {name: read_table(spark, folder, name, schema) for name, schema in zip(tables, schemas)}
 
 
 def write_typed(rows: DataFrame, folder: str, table: Table) -> DataFrame:
