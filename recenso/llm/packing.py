@@ -10,8 +10,9 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recenso.llm.batches import whole_text
 from recenso.llm.bin_completion import SEARCH_STEPS, Filling, plan_bins
-from recenso.llm.tokens import END_ID, ID_BYTES, token_ids
+from recenso.llm.tokens import END_ID, ID_BYTES, token_encoder
 from recenso.operators.joins import broadcast_if_small
 from recenso.operators.ordered import running_sums
 from recenso.session import materialize, summary_frame
@@ -27,7 +28,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_i
     Only a document longer than `capacity` is cut, and only its first piece may be shorter than that.
     A null or empty text is one piece of one token. Repeated rows and rows without an id are cut like any other.
     """
-    encoded = docs.select("doc_id", token_ids(docs.sparkSession, vocabulary, end_id).alias("ids"))
+    encode = F.arrow_udf(token_encoder(docs.sparkSession, vocabulary, end_id), "binary")
+    encoded = docs.select("doc_id", encode(whole_text()).alias("ids"))
     last_token = f"(octet_length(ids) DIV {ID_BYTES} - 1)"
     pieces = encoded.selectExpr("*", f"explode(sequence(0, int({last_token} DIV {capacity}))) AS piece")
     pieces = pieces.selectExpr("*", f"{last_token} % {capacity} + 1 + piece * {capacity}L AS end")

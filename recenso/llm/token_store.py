@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from recenso.llm.batches import CHUNK_BYTES
+from recenso.llm.batches import CHUNK_BYTES, whole_text
 from recenso.llm.seekable import FrameReader, write_frames
-from recenso.llm.tokens import END_ID, ID_BYTES, token_ids
+from recenso.llm.tokens import END_ID, ID_BYTES, token_encoder
 from recenso.operators.ordered import running_sums
 from recenso.session import materialize
 from recenso.sources.files import matching, qualified
@@ -59,10 +59,14 @@ def write_token_store(
         raise FileExistsError(f"{folder} already holds a token store.")
     largest_id = max(end_id, *Tokenizer.from_file(vocabulary).get_vocab().values())
     id_bytes = 2 if largest_id < 2**16 else ID_BYTES
+    encode = token_encoder(spark, vocabulary, end_id)
+
+    def encoded_rows(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
+        return zip(batch["doc_id"].to_pylist(), (ids.as_py() for chunk in encode([batch["text"]]) for ids in chunk))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = _locate(folder)
-        rows = ((doc_id.as_py(), ids.as_py()) for batch in batches for doc_id, ids in zip(*batch.columns))
+        rows = chain.from_iterable(map(encoded_rows, batches))
         for number, first in enumerate(rows):
             name = f"tokens-{TaskContext.get().partitionId():08d}-{number:05d}-{uuid.uuid4().hex}.zst"
             file_system.create_dir(path)
@@ -76,8 +80,8 @@ def write_token_store(
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = ordered.select("doc_id", token_ids(spark, vocabulary, end_id).alias("ids"))
-    files = materialize(encoded.mapInArrow(write_files, from_arrow_schema(_FILES)))
+    texts = ordered.select("doc_id", whole_text().alias("text"))
+    files = materialize(texts.mapInArrow(write_files, from_arrow_schema(_FILES)))
     manifest = running_sums(files, [], ["file"], ["tokens"]).drop("tokens_total")
     manifest.write.parquet(table_path(folder, MANIFEST))
     return read_table(spark, folder, MANIFEST)

@@ -1,18 +1,17 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from recenso.llm.batches import bounds_of, chunks, text_bytes, whole_text
+from recenso.llm.batches import bounds_of, chunks, text_bytes
 
 END_ID = 2
 ID_BYTES = 4
@@ -91,16 +90,17 @@ class Encoder:
         return pa.LargeListArray.from_arrays(bounds_of(list(map(len, ids))), flat)
 
 
-def token_ids(spark: SparkSession, vocabulary: str, end_id: int = END_ID) -> Column:
-    """The ids of `text`, then `end_id`, as a binary of little-endian unsigned 32-bit integers.
+def token_encoder(
+    spark: SparkSession, vocabulary: str, end_id: int = END_ID
+) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """Task code that gives each text's ids, then `end_id`, as a binary of little-endian unsigned 32-bit integers.
 
-    No special tokens are added, and a null or empty text gives `end_id` alone. Only the machine
-    that submits the job needs the `vocabulary` file.
+    No special tokens are added, and an empty text gives `end_id` alone. Only the machine that
+    submits the job needs the `vocabulary` file.
     """
     # A worker keeps a broadcast value from task to task, and with it the encoder's cache.
     shared = spark.sparkContext.broadcast({"definition": Path(vocabulary).read_text(encoding="utf-8")})
 
-    @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
@@ -111,4 +111,4 @@ def token_ids(spark: SparkSession, vocabulary: str, end_id: int = END_ID) -> Col
             buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
             yield pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
 
-    return encoded(whole_text())
+    return encoded
