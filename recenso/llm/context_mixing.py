@@ -17,8 +17,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recenso.llm.batches import as_bytes, bounds_of, chunks, map_texts, tally, whole_text
@@ -125,16 +125,31 @@ class Mixer:
         self.parameters += _LEARNING_RATE * gradient / np.sqrt(self._squared_gradients)
 
 
+class _SharedTable:
+    """A hash table on its way to the tasks. Many of its slots are empty, so it travels compressed."""
+
+    def __init__(self, spark: SparkSession, table: np.ndarray) -> None:
+        self._packed = spark.sparkContext.broadcast(zstandard.compress(table.ravel().data, 1))
+        self._type, self._shape = table.dtype, table.shape
+
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return np.frombuffer(zstandard.decompress(self._packed.value), self._type).reshape(self._shape)
+
+    def take(self, slots: np.ndarray) -> np.ndarray:
+        return self._table.take(slots, axis=0)
+
+
 @dataclass(frozen=True)
 class ContextMixingModel:
     table_bits: int
-    evidence: Broadcast
+    odds: _SharedTable
+    trust: _SharedTable
     mixer: Mixer
 
     def _costs(self, grams: np.ndarray) -> np.ndarray:
         bits, partial, slots = _decisions(grams, self.table_bits)
-        odds, trust = self.evidence.value
-        logits = self.mixer.predict(odds.take(slots), trust.take(slots[-_GATED_ORDERS:]), partial)
+        logits = self.mixer.predict(self.odds.take(slots), self.trust.take(slots[-_GATED_ORDERS:]), partial)
         nats = np.log1p(np.exp(np.where(bits, -logits, logits)))
         return np.ceil(nats * (_COST_UNITS / math.log(2))).astype(np.int64).sum(axis=0)
 
@@ -205,19 +220,18 @@ def train_context_mixing(
     cells = aggregate(shards.applyInArrow(count_bits, "cell int, times float"), ["cell"], times="float(sum(times))")
     cells, counters = cells.toArrow(), np.zeros((ORDERS << table_bits, 2), np.float32)
     counters.flat[cells["cell"].to_numpy()] = cells["times"].to_numpy()
-    context = training.sparkSession.sparkContext
-    shared_counters = context.broadcast(counters)
+    shared_counters = _SharedTable(training.sparkSession, counters)
 
     def learn_mixer(shard: pa.Table) -> pa.Table:
         mixer = Mixer()
         for bits, partial, slots, times in steps(shard, 400):
             # A bit is predicted from all occurrences but its own, as it would be in a new text.
-            seen = shared_counters.value.take(slots, axis=0)
+            seen = shared_counters.take(slots)
             mixer.learn(*_evidence(seen[..., 0] - (bits == 0), seen[..., 1] - (bits == 1)), partial, bits, times)
         return pa.table({"place": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
     learned = aggregate(shards.applyInArrow(learn_mixer, "place long, value float"), ["place"], value="avg(value)")
     learned, averaged = learned.toArrow(), Mixer()
     averaged.parameters[learned["place"].to_numpy()] = learned["value"].to_numpy()
-    shared_counters.destroy()
-    return ContextMixingModel(table_bits, context.broadcast(_evidence(*counters.T)), averaged)
+    odds, trust = (_SharedTable(training.sparkSession, table) for table in _evidence(*counters.T))
+    return ContextMixingModel(table_bits, odds, trust, averaged)
