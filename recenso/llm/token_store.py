@@ -5,6 +5,7 @@ that were finished. Readers go by the manifest, so whatever a lost executor left
 """
 
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from itertools import chain, islice
 
@@ -61,12 +62,18 @@ def write_token_store(
     id_bytes = 2 if largest_id < 2**16 else ID_BYTES
     encode = token_encoder(spark, vocabulary, end_id)
 
-    def encoded_rows(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
-        return zip(batch["doc_id"].to_pylist(), (ids.as_py() for chunk in encode([batch["text"]]) for ids in chunk))
+    def encoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
+        doc_ids = deque()
+
+        def texts_of(batch: pa.RecordBatch) -> pa.Array:
+            doc_ids.extend(batch["doc_id"].to_pylist())
+            return batch["text"]
+
+        return ((doc_ids.popleft(), ids.as_py()) for chunk in encode(map(texts_of, batches)) for ids in chunk)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = _locate(folder)
-        rows = chain.from_iterable(map(encoded_rows, batches))
+        rows = encoded_rows(batches)
         for number, first in enumerate(rows):
             name = f"tokens-{TaskContext.get().partitionId():08d}-{number:05d}-{uuid.uuid4().hex}.zst"
             file_system.create_dir(path)

@@ -20,6 +20,9 @@ WORDS_PER_CALL = 256
 
 # First bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# A space and letters, and a word unlike any such that can mark where each of them ends.
+_PLAIN_WORD = r"^ \pL+$"
+_MARK = " 0"
 # Every kind of word boundary, for finding out whether a vocabulary's tokens reach across one.
 _BOUNDARY_PROBE = "One of the  two,\n\nin the\tend: it's 12 345 é ñ.\n x \r\n(y) ;\nz, etc. or a.m.  "
 
@@ -39,6 +42,10 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _calls(words: pa.Array) -> Iterator[pa.Array]:
+    return (words[first : first + WORDS_PER_CALL] for first in range(0, len(words), WORDS_PER_CALL))
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives, but asks it about each distinct word only once.
 
@@ -54,6 +61,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._mark_ids = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
         self._by_word = True
         whole = self._tokenizer.encode(_BOUNDARY_PROBE, add_special_tokens=False).ids
         self._by_word = self.encode(pa.array([_BOUNDARY_PROBE]))[0].tolist() == whole
@@ -77,13 +85,23 @@ class Encoder:
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._ask, calls)])
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(False) & self._by_word
+        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        answers = [*map(self._ask_as_one_text, _calls(plain)), *map(self._ask, _calls(other))]
+        self._words, self._ids = pa.concat_arrays([self._words, plain, other]), pa.concat_arrays([self._ids, *answers])
         return self._ids.take(places)
 
+    def _ask_as_one_text(self, words: pa.Array) -> pa.Array:
+        """Takes half the time of `_ask`, to which it falls back unless the marks come back as one token each."""
+        text = _MARK.join(words.to_pylist()) + _MARK
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        marks = np.flatnonzero(np.isin(ids, self._mark_ids))
+        if len(self._mark_ids) != 1 or len(marks) != len(words):
+            return self._ask(words)
+        return pa.LargeListArray.from_arrays(np.append(0, marks - np.arange(len(marks))), np.delete(ids, marks))
+
     def _ask(self, words: pa.Array) -> pa.Array:
         ids = [word.ids for word in self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
         flat = np.fromiter(chain.from_iterable(ids), np.uint32)
