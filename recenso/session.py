@@ -26,6 +26,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh compiles several hundred classes; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan for its listeners after every stage, by default at length.
+    "spark.sql.ui.explainMode": "simple",
+    # Stages that differ only in their number then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # No job adds classes to a session, and with isolation the compiler asks over the network for each name it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
