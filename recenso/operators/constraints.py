@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from recenso.catalog import Table
 from recenso.operators.grouping import COPIES, aggregate, copies_of, union_all
-from recenso.operators.joins import attach, enrich
+from recenso.operators.joins import attach
 
 
 class Audit(NamedTuple):
@@ -23,28 +23,39 @@ def audit(tables: Sequence[Table], rows_of: Callable[[Table], DataFrame]) -> dic
     `rows_of` gives the rows of a table or of its parent. Every copy of a repeated key is a
     violation. A null pointer to the parent, like a rule with an unknown result, is none.
     """
-    keys = union_all(_faults_per_key(table, rows_of) for table in tables)
+    parents = dict.fromkeys(table.parent for table in tables if table.parent)
+    rows = {table: rows_of(table) for table in dict.fromkeys([*tables, *parents])}
+    judged = union_all(_judged_alone(table, rows[table]) for table in tables)
+    if parents:
+        keys = union_all(
+            rows[table].selectExpr(f"'{table.name}' AS parent", f"string({table.key}) AS pointer") for table in parents
+        )
+        known = keys.distinct().selectExpr("*", "true AS has_parent")
+        judged = attach(judged, known, ["parent", "pointer"], "left").selectExpr(
+            "tabela", "key", "copies", "faulty OR (pointer IS NOT NULL AND has_parent IS NULL) AS faulty"
+        )
+    per_key = aggregate(judged, ["tabela", "key"], copies="sum(copies)", faulty="sum(IF(faulty, copies, 0))")
     violations = "sum(IF(copies > 1 OR key IS NULL, copies, faulty))"
-    per_table = aggregate(keys, ["tabela"], total="sum(copies)", violations=violations)
+    per_table = aggregate(per_key, ["tabela"], total="sum(copies)", violations=violations)
     found = {row.tabela: Audit(row.total, row.violations) for row in per_table.collect()}
     return {table.name: found.get(table.name, Audit()) for table in tables}
 
 
-def _faults_per_key(table: Table, rows_of: Callable[[Table], DataFrame]) -> DataFrame:
-    """For each key its `copies`, and how many of them are `faulty` in some other way than being repeated."""
-    rows = rows_of(table)
+def _judged_alone(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows in a shape that all tables share, so that one join and one grouping serve them all.
+
+    A row is `faulty` if that shows without looking at any other.
+    """
     faults = [f"NOT ({table.check})", *(f"{column} IS NULL" for column in table.mandatory)]
-    if table.parent:
-        pointer = table.parent.key
-        known = rows_of(table.parent).select(pointer).distinct().selectExpr("*", "true AS has_parent")
-        # Rows that are summarised by this very key have no hot one, and are already partitioned by it.
-        summarised = COPIES in rows.columns and pointer == table.key
-        rows = enrich(rows, [known], pointer) if summarised else attach(rows, known, [pointer], "left")
-        faults.append(f"({pointer} IS NOT NULL AND has_parent IS NULL)")
-    copies = copies_of(rows)
-    faulty = f"IF({' OR '.join(faults)}, {copies}, 0)"
-    counts = aggregate(rows, [table.key], copies=f"sum({copies})", faulty=f"sum({faulty})")
-    return counts.selectExpr(f"'{table.name}' AS tabela", f"{table.key} AS key", "copies", "faulty")
+    parent, pointer = (f"'{table.parent.name}'", table.parent.key) if table.parent else ("NULL", "NULL")
+    return rows.selectExpr(
+        f"'{table.name}' AS tabela",
+        f"string({table.key}) AS key",
+        f"string({parent}) AS parent",
+        f"string({pointer}) AS pointer",
+        f"{copies_of(rows)} AS copies",
+        f"{' OR '.join(faults)} AS faulty",
+    )
 
 
 def broken_rules(rows: DataFrame, keep: Sequence[str], rules: Mapping[str, str], name: str = "rule") -> DataFrame:

@@ -10,6 +10,7 @@ from recenso.functions.text import fingerprint
 from recenso.session import summary_frame
 
 COPIES = "_copies"
+ROW_COUNTS = "tabela string, registros bigint"
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **results: str) -> DataFrame:
@@ -54,7 +55,7 @@ def copies_of(rows: DataFrame) -> str:
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(tabela, registros) for every table, 0 for an empty one, counted in a single stage."""
     spark = next(iter(tables.values())).sparkSession
-    zeros = summary_frame(spark, [(name, 0) for name in tables], "tabela string, registros bigint")
+    zeros = summary_frame(spark, [(name, 0) for name in tables], ROW_COUNTS)
     tagged = [
         rows.selectExpr(f"'{name}' AS tabela", f"{copies_of(rows)} AS registros") for name, rows in tables.items()
     ]

@@ -14,7 +14,7 @@ from recenso.catalog import DEFAULT_MUNICIPALITY, INDICATORS, MODEL, SOURCES
 from recenso.model.census import Census, valid_sectors
 from recenso.model.municipal import MunicipalModel, passed, read_model, stored_profile
 from recenso.model.territory import NAMES
-from recenso.operators.grouping import aggregate, row_counts, union_all
+from recenso.operators.grouping import ROW_COUNTS, aggregate, row_counts, union_all
 from recenso.plans.load.national import PROFILE_TABLE, quarantine, write_profile
 from recenso.plans.load.staging import (
     LACKING,
@@ -66,12 +66,12 @@ def full_refresh(
         raise ValueError(f"{LACKING}: {', '.join(missing)}")
     staged = stage_release(spark, release, warehouse)
 
-    written = dict(staged)
-    if passed(MunicipalModel(spark, warehouse, municipality).load(MODEL, warehouse)):
-        model = read_model(spark, warehouse)
-        written |= model | _export_municipality(spark, staged, model, output_dir)
+    def load_model() -> bool:
+        return passed(MunicipalModel(spark, warehouse, municipality).load(MODEL, warehouse))
 
-    counts = dict(row_counts(written).collect())
+    counts, loaded = concurrently(spark, [partial(_counted, staged), load_model])
+    if loaded:
+        counts |= _export_municipality(spark, counts, read_model(spark, warehouse), output_dir)
     rows = [(layer, product, counts.get(product)) for layer, products in PRODUCTS.items() for product in products]
     return summary_frame(spark, rows, "layer string, product string, registros bigint")
 
@@ -104,7 +104,7 @@ def guarded_reload(
     staged = stored({table: text_schema(columns) for table, columns in REQUIRED_COLUMNS.items()})
     model = stored({table.name: table.schema for table in MODEL})
     cells = {(row.tabela, row.coluna): row.filled_cells for row in column_measures(staged).collect()} if staged else {}
-    model_rows = sum(row.registros for row in row_counts(model).collect()) if model else None
+    model_rows = sum(_counted(model).values()) if model else None
     rows = [
         (table, column, f"{table}.{column}" not in missing, not missing, cells.get((table, column)), model_rows)
         for table, columns in REQUIRED_COLUMNS.items()
@@ -114,20 +114,30 @@ def guarded_reload(
     return summary_frame(spark, rows, schema)
 
 
+def _counted(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    return dict(row_counts(tables).collect())
+
+
 def _export_municipality(
-    spark: SparkSession, staged: Mapping[str, DataFrame], model: Mapping[str, DataFrame], output_dir: str
-) -> dict[str, DataFrame]:
-    profile = materialize(stored_profile(model))
-    checks = {
-        MODEL_COUNTS_EXPORT: partial(row_counts, model),
-        STAGING_COUNTS_EXPORT: partial(row_counts, staged),
+    spark: SparkSession, staged_counts: Mapping[str, int], model: Mapping[str, DataFrame], output_dir: str
+) -> dict[str, int]:
+    """Write the checks and reports, and return the rows read back from each of them and from each model table."""
+    model_counts, profile = concurrently(spark, [partial(_counted, model), lambda: materialize(stored_profile(model))])
+
+    def listed(counts: Mapping[str, int]) -> DataFrame:
+        return summary_frame(spark, list(counts.items()), ROW_COUNTS).coalesce(1)
+
+    def publish(export: Export, compute: Callable[[], DataFrame]) -> int:
+        layer = "queries" if export in municipal.REPORTS else "checks"
+        return _export(export, compute, f"{output_dir}/{layer}").count()
+
+    contents = {export: partial(municipal.report, export, profile) for export in municipal.REPORTS} | {
+        MODEL_COUNTS_EXPORT: partial(listed, model_counts),
+        STAGING_COUNTS_EXPORT: partial(listed, staged_counts),
         MISSING_DATA_EXPORT: partial(missing_indicators, profile),
     }
-    writers = {export.name: partial(_export, export, rows, f"{output_dir}/checks") for export, rows in checks.items()}
-    for export in municipal.REPORTS:
-        rows = partial(municipal.report, export, profile)
-        writers[export.name] = partial(_export, export, rows, f"{output_dir}/queries")
-    return dict(zip(writers, concurrently(spark, writers.values())))
+    published = concurrently(spark, [partial(publish, *content) for content in contents.items()])
+    return model_counts | {export.name: rows for export, rows in zip(contents, published)}
 
 
 def _export(export: Export, compute: Callable[[], DataFrame], folder: str) -> DataFrame:
