@@ -13,7 +13,7 @@ from recenso.model.indicators import indicator_copies, indicator_rows, presence_
 from recenso.operators.constraints import Audit, audit
 from recenso.operators.joins import attach, enrich, fits_broadcast
 from recenso.session import concurrently, materialize
-from recenso.sources.tables import read_table, write_typed
+from recenso.sources.tables import as_declared, read_table, replace_tables
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ class MunicipalModel:
         return indicator_copies(list(map(self._own_rows, table.sources)))
 
     def load(self, tables: Sequence[Table], warehouse: str) -> dict[str, Audit]:
-        """Validate the tables, and replace them in the warehouse only if all of them pass."""
+        """Validate the tables, and replace them in the warehouse only if all of them pass and all can be written."""
         spark = self._census.spark
         # Both validating and writing read these, so they are cut from the national tables once.
         sources = [source for table in tables if table in INDICATORS for source in table.sources]
@@ -56,8 +56,8 @@ class MunicipalModel:
         self._computed.update(zip(parts, concurrently(spark, [partial(self._compute, part) for part in parts])))
         audits = audit(tables, self.outline)
         if passed(audits):
-            valid = {table: self.rows(table, may_repeat=False) for table in tables}
-            concurrently(spark, [partial(write_typed, rows, warehouse, table) for table, rows in valid.items()])
+            valid = {table.name: partial(as_declared, self.rows(table, may_repeat=False), table) for table in tables}
+            replace_tables(spark, warehouse, valid)
         else:
             faults = {name: result.violations for name, result in audits.items() if result.violations}
             log.error("Nothing stored for %s. Rows that break a constraint: %s", self._census.municipality, faults)

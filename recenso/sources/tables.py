@@ -79,7 +79,6 @@ def replace_tables(
     return {name: read_table(spark, folder, name, schema) for name, schema in zip(tables, schemas)}
 
 
-def write_typed(rows: DataFrame, folder: str, table: Table) -> DataFrame:
-    """Store a model table with its declared column names, order and types."""
-    typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns))
-    return write_table(typed, folder, table.name)
+def as_declared(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows of a model table with its declared column names, order and types."""
+    return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns))

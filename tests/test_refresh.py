@@ -12,7 +12,7 @@ import recenso
 from recenso.catalog import DEMOGRAPHY, MODEL, PLAIN_CSV, SERVICES, SOURCES, columns_read
 from recenso.model.municipal import register_views
 from recenso.plans.load.national import read_municipality
-from recenso.sources.tables import read_table
+from recenso.sources.tables import as_declared, read_table
 from tests.inputs import add_part, delivery, sector, staging_tables, write_census, write_tables, zipped
 from tests.support import assert_same_rows, defined, exported, final_plan, rows_of
 
@@ -161,6 +161,21 @@ def test_a_failed_restage_leaves_the_earlier_tables_and_a_good_one_sets_them_asi
     assert [read_table(spark, str(folder), DEMOGRAPHY.table).count() for folder in (warehouse, earlier)] == [2, 6]
 
 
+def test_a_model_load_that_fails_while_writing_one_table_leaves_all_earlier_ones(spark, tmp_path, monkeypatch):
+    def failing(rows, table):
+        return as_declared(rows, table).where("raise_error('disk full') IS NULL" if table == MODEL[-1] else "true")
+
+    warehouse, staging = tmp_path / "warehouse", write_census(tmp_path, TOWN)
+    recenso.model_load(spark, staging, warehouse=str(warehouse))
+    files = sorted(warehouse.rglob("*"))
+    assert {path.stem for path in warehouse.iterdir()} == {table.name for table in MODEL}
+
+    monkeypatch.setattr("recenso.model.municipal.as_declared", failing)
+    with pytest.raises(Exception, match="disk full"):
+        recenso.model_load(spark, staging, warehouse=str(warehouse))
+    assert sorted(warehouse.rglob("*")) == files
+
+
 @pytest.mark.parametrize("job", [recenso.model_load, recenso.national_refresh])
 @pytest.mark.parametrize(("columns", "error"), [(["setor", "v00111"], "stg_domicilio2.v00309"), (None, "infer schema")])
 def test_a_missing_column_or_a_folder_without_files_stops_a_load_before_it_writes(spark, tmp_path, job, columns, error):
