@@ -120,11 +120,12 @@ def train_quality(
     """Learn from all of `docs` as unlabelled text, and from those whose doc_id is in `trusted` as good text.
 
     Of the trusted ones at most `max_positives` are used, drawn by hash. Only `text` is ever an input.
-    A repeated row counts each time, and a row without an id is never trusted. Without a trusted
-    document there is nothing to learn, and every text scores 0.5.
+    Rows repeated in id and text count once, so however many they are, they can't crowd one shard or
+    fill the sample. A row without an id is never trusted. Without a trusted document there is
+    nothing to learn, and every text scores 0.5.
     """
     signals = map_texts(lambda texts: pa.array(list(text_signals(texts))), "array<float>").alias("signals")
-    measured = materialize(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("draw"), signals))
+    measured = materialize(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("draw"), signals).distinct())
     positives = measured.join(trusted.select("doc_id"), "doc_id", "left_semi")
     trusted_signals = _matrix(hash_sample(positives, F.col("draw"), max_positives).toArrow())
     if not len(trusted_signals):

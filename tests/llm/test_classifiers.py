@@ -94,6 +94,17 @@ def test_the_prior_and_the_bad_texts_are_found_from_positives_alone(spark, good_
     assert np.mean([kept == is_good[doc_id] for doc_id, kept in verdicts]) > 0.98
 
 
+def test_a_crowd_of_repeated_rows_leaves_the_quality_model_as_it_is(spark):
+    draw = random.Random(11)
+    rows = [(n, (str if n % 3 else str.upper)(prose(draw, 60))) for n in range(300)] + [(None, "BUY NOW")]
+    trusted = summary_frame(spark, [(n,) for n in range(150) if n % 3], "doc_id long")
+    plain, crowded = (
+        train_quality(documents(spark, rows + crowd), trusted, max_positives=80, shard_rows=120)
+        for crowd in ([], [rows[1], rows[-1]] * 1000)
+    )
+    assert crowded.prior == plain.prior and crowded.weights == pytest.approx(plain.weights, abs=1e-4)
+
+
 def test_quality_of_odd_rows_and_empty_tables(spark):
     docs = documents(spark, odd_rows())
     trusted = summary_frame(spark, [(903,), (905,), (905,), (906,), (None,), (4,)], "doc_id long")
