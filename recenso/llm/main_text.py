@@ -56,7 +56,7 @@ class _Totals:
 def _name_words(element: Element) -> set[str]:
     if not element.attributes:
         return set()
-    names = " ".join(element.attributes.get(attribute) or "" for attribute in ("class", "id", "itemprop"))
+    names = " ".join(element.attributes.get(attribute, "") for attribute in ("class", "id", "itemprop"))
     return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
 
 
@@ -164,7 +164,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, and white space inside a block becomes one space. A null or
     empty page, or one with only furniture and links, gives the empty text. Markup may be broken or
-    nested to any depth. Each row is handled on its own, so nothing is shuffled and repeats stay.
+    nested to any depth; a tag or comment that is never finished ends with the page. Each row is
+    handled on its own, so nothing is shuffled and repeats stay.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

@@ -1,9 +1,10 @@
-"""A web page as a tree of elements and a list of text blocks, read with the standard library's HTML tokeniser."""
+"""A web page as a tree of elements and a list of text blocks, read in time linear in its length."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # Classes of tags, after the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -27,13 +28,24 @@ IMPLIED_ENDS = {
     "a": ({"a"}, set()),
 }
 
+_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_ATTRIBUTE = re.compile(rf"([^\s/=]++)\s*+({_VALUE})?")
+# A tag, a comment or a declaration. Each ends with the page at the latest, so unfinished ones cause no rescans.
+_MARKUP = re.compile(
+    rf"<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>(?:[^>=/]++|/(?!>)|{_VALUE})*+)(?P<empty>/?)>?"
+    r"|<!--(?:-?>|(?s:.*?)(?:--!?>|\Z))|<[!?/][^>]*+>?"
+)
+# Elements whose content isn't markup, and what ends it.
+_RAW_ENDS = {tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea")}
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False, slots=True)
 class Element:
     """`parent` is a place in the page's list of elements, where every element comes before those inside it."""
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     parent: int
     visible: bool = True
 
@@ -48,32 +60,50 @@ class Block:
     links: int
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").replace(" ", "").lower()
     styled_away = "display:none" in style or "visibility:hidden" in style
     return styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
-def _tokenisable(html: str) -> str:
-    """Respells what the tokeniser would refuse: marked sections as comments, and overlong numeric references."""
-    return re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<!_["))
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): value[1:].strip().strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+
 
+def _decoded(text: str) -> str:
+    """Numeric references are first cut to a length that `int` accepts, which leaves invalid ones invalid."""
+    return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
-class Page(HTMLParser):
+
+class Page:
     """Any string is a page: open elements end with their parent, and an end tag without a start is ignored."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.elements = [Element("body", {}, -1)]
         self.blocks: list[Block] = []
-        self._open, self._open_blocks, self._open_tags = [0], [0], Counter()
+        self._open, self._open_blocks, self._open_by_tag = [0], [0], defaultdict(list)
         self._pieces: list[str] = []
         self._linked_chars = self._links = 0
-        self.feed(_tokenisable(html))
-        self.close()
+        self._read(html)
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _read(self, html: str) -> None:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position = markup.end()
+            if not markup["tag"]:
+                continue
+            tag = markup["tag"].lower()
+            if not markup["end"]:
+                self._start(tag, _attributes(markup["attributes"]))
+            if markup["end"] or markup["empty"]:
+                self._end_innermost(HEADINGS if tag in HEADINGS else [tag])
+            elif tag in _RAW_ENDS:
+                position = _RAW_ENDS[tag].search(html, position).start()
+        self._add_text(html[position:])
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in IMPLIED_ENDS:
@@ -83,38 +113,38 @@ class Page(HTMLParser):
                 self._end_innermost({"p"})
             if tag in BLOCKS or tag == "br":
                 self._end_block()
-        attributes, parent = dict(attrs), self._open[-1]
+        parent = self._open[-1]
         # An anchor that leads nowhere is no link, and is often left open.
         if tag not in VOID and (tag != "a" or "href" in attributes):
-            visible = self.elements[parent].visible and tag not in NOT_PROSE and not (attrs and _is_hidden(attributes))
+            visible = self.elements[parent].visible and tag not in NOT_PROSE and not _is_hidden(attributes)
             self._open.append(len(self.elements))
             if tag in BLOCKS:
                 self._open_blocks.append(len(self.elements))
-            self._open_tags[tag] += 1
+            self._open_by_tag[tag].append(len(self.elements))
             self._links += tag == "a"
             self.elements.append(Element(tag, attributes, parent, visible))
 
-    def handle_endtag(self, tag: str) -> None:
-        self._end_innermost(HEADINGS if tag in HEADINGS else {tag})
-
-    def handle_data(self, data: str) -> None:
-        if self.elements[self._open[-1]].visible:
-            self._pieces.append(data)
-            if self._open_tags["a"]:
-                self._linked_chars += len(" ".join(data.split()))
-
-    def _end_innermost(self, tags: set[str] | frozenset[str], barriers: set[str] | tuple = ()) -> None:
-        """End the innermost open element of these tags, and all inside it."""
-        if not any(map(self._open_tags.get, tags)):
+    def _add_text(self, source: str) -> None:
+        if source and self.elements[self._open[-1]].visible:
+            self._pieces.append(text := _decoded(source))
+            if self._open_by_tag["a"]:
+                self._linked_chars += len(" ".join(text.split()))
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element of these tags, or 0. Deep nesting makes this no slower."""
+        place = 0
+        for places in filter(None, map(self._open_by_tag.get, tags)):
+            place = max(place, places[-1])
+        return place
+
+    def _end_innermost(self, tags: Iterable[str], barriers: Iterable[str] = ()) -> None:
+        """End the innermost open element of these tags, and all inside it, unless one of those is a barrier."""
+        place = self._innermost(tags)
+        if not place or (barriers and place < self._innermost(barriers)):
             return
-        for place in reversed(self._open):
-            if self.elements[place].tag in barriers:
-                return
-            if self.elements[place].tag in tags:
-                break
         while self._open[-1] >= place:
             ended = self.elements[self._open.pop()]
-            self._open_tags[ended.tag] -= 1
+            self._open_by_tag[ended.tag].pop()
             if ended.tag in BLOCKS:
                 if ended.visible:
                     self._end_block()
