@@ -3,16 +3,23 @@
 Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
 Of the k-grams inside every window of words, both sides keep the one with the smallest hash. Equal
 windows choose the same k-gram, so joining the fingerprints finds every shared window. Each hit is
-then extended to both sides over the words themselves, so a hash collision cannot cause a false find.
+then extended to both sides into the passages that hold it, which are compared word for word, so a
+hash collision cannot cause a false find.
+
+Hits meet distinct fingerprints and passages only. A phrase that thousands of items share is therefore
+extended once per occurrence, and traced back to those items once per document.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recenso.llm.corpus import document_key, sized_for_join, without_documents
 from recenso.operators.grouping import aggregate, union_all
+from recenso.session import materialize
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -67,26 +74,26 @@ class _Winnowing:
             .drop("words", "chosen")
         )
 
-    def hits(self, docs: DataFrame, items: DataFrame, reach: int) -> DataFrame:
-        """(document, n_words, item_id, span) per extended hit, and for every document a row that needn't have one."""
-        seeds = self.fingerprints(items, reach).selectExpr(
-            "fingerprint", "item_id", "needed", "before AS item_before", "context AS item_context"
-        )
-        joined = self.fingerprints(docs, reach).join(sized_for_join(seeds.distinct()), "fingerprint", "left")
-
-        def agreeing(offsets: range) -> str:
-            """SQL for how many words agree at these offsets from the k-gram's start, up to the first that doesn't."""
-            same = [f"get(context, before + {n}) = get(item_context, item_before + {n})" for n in offsets]
-            stops = " ".join(f"WHEN ({test}) IS NOT TRUE THEN {count}" for count, test in enumerate(same))
-            return f"CASE {stops} ELSE {len(offsets)} END" if offsets else "0"
+    def extended_hits(self, docs: DataFrame, items: DataFrame, lengths: Sequence[int]) -> DataFrame:
+        """(document, n_words, span, passage) for the passages of these `lengths` around each shared fingerprint.
 
-        start, end = f"place - {agreeing(range(-1, self.gram - reach - 1, -1))}", f"place + {agreeing(range(reach))}"
-        extended = joined.where("needed IS NOT NULL OR coalesce(ordinal, 0) = 0").selectExpr(
-            "document", "n_words", "item_id", "needed", f"struct({start} AS start, {end} AS end) AS span"
-        )
-        shared = "span.end - span.start >= needed"
-        return extended.selectExpr(
-            "document", "n_words", f"IF({shared}, item_id, NULL) AS item_id", f"IF({shared}, span, NULL) AS span"
+        Every document has a row, if need be with a passage that no item can have and that spreads over tasks.
+        """
+        reach = max(lengths)
+        seeds = self.fingerprints(items.where(F.col("needed").isin(*lengths)), reach).select("fingerprint").distinct()
+        seeds = sized_for_join(seeds.selectExpr("*", "true AS seeded"))
+        joined = self.fingerprints(docs, reach).join(seeds, "fingerprint", "left")
+        ways = (f"struct({back} AS back, {size} AS size)" for size in lengths for back in range(size - self.gram + 1))
+        return (
+            joined.where("seeded OR coalesce(ordinal, 0) = 0")
+            .selectExpr("*", f"inline_outer(IF(seeded, array({', '.join(ways)}), NULL))")
+            .selectExpr("*", "IF(back <= before, slice(context, before - back + 1, size), NULL) AS words")
+            .selectExpr(
+                "document",
+                "n_words",
+                "struct(place - back AS start, place - back + size(words) AS end) AS span",
+                "coalesce(array_join(words, ' '), '#' || xxhash64(document)) AS passage",
+            )
         )
 
 
@@ -105,21 +112,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     texts = docs.select(document_key(), words).selectExpr("*", "size(words) AS n_words")
     windows = sorted({window_words, *(size for size in SHORT_WINDOWS if size < window_words)})
     items = benchmark.select("item_id", words).selectExpr("*", f"least(size(words), {window_words}) AS needed")
-    window = F.array_max(F.filter(F.lit(windows), lambda size: size <= F.col("needed")))
-    in_use = {size for (size,) in items.select(window).distinct().collect() if size} or {window_words}
-    hits = union_all(_Winnowing(size).hits(texts, items.where(window == size), window_words) for size in sorted(in_use))
-
+    lengths = sorted(size for (size,) in items.select("needed").distinct().collect() if size) or [window_words]
+    by_window = groupby(lengths, lambda length: max(size for size in windows if size <= length))
+    hits = union_all(_Winnowing(size).extended_hits(texts, items, list(served)) for size, served in by_window)
+
+    each_passage = "transform(sequence(1, size(words) - needed + 1), i -> array_join(slice(words, i, needed), ' '))"
+    passages = items.selectExpr("item_id", f"explode(array_distinct({each_passage})) AS passage").where("passage <> ''")
+    known = sized_for_join(passages.selectExpr("passage", "true AS shared").distinct())
+    spans_shared = "collect_set(span) FILTER (WHERE shared)"
     found = aggregate(
-        hits,
+        hits.join(known, "passage", "left"),
         ["document"],
         n_words="bigint(max(n_words))",
-        item_ids="sort_array(collect_set(item_id))",
-        hit="sort_array(array_distinct(flatten(transform(collect_set(span), s -> sequence(s.start, s.end - 1)))))",
+        passages="collect_set(passage) FILTER (WHERE shared)",
+        hit=f"sort_array(array_distinct(flatten(transform({spans_shared}, s -> sequence(s.start, s.end - 1)))))",
     )
     starts = "filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1)"
     lasts = "filter(hit, (word, i) -> NOT get(hit, i + 1) <=> word + 1)"
     spans = f"zip_with({starts}, {lasts}, (start, last) -> struct(start, last + 1 AS end)) AS spans"
-    return found.selectExpr("document", "n_words", spans, "bigint(size(hit)) AS n_hit", "item_ids")
+    found = materialize(found.selectExpr("document", "n_words", spans, "bigint(size(hit)) AS n_hit", "passages"))
+
+    sources = found.selectExpr("document", "explode(passages) AS passage").join(sized_for_join(passages), "passage")
+    listed = aggregate(sources, ["document"], item_ids="sort_array(collect_set(item_id))")
+    return found.join(listed.hint("merge"), "document", "left").selectExpr(
+        "document", "n_words", "spans", "n_hit", "coalesce(item_ids, array()) AS item_ids"
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

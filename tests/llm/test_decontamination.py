@@ -87,3 +87,11 @@ def test_odd_rows_and_items(spark):
 def test_empty_tables(spark):
     assert_found(spark, [], [(1, "word")])
     assert_found(spark, [(1, "word")], [])
+
+
+def test_a_template_of_many_items_that_fills_a_document_is_not_extended_once_per_item(spark):
+    template = "which of the following is the best answer to this "
+    items = summary_frame(spark, [(n, f"{template}q{n}") for n in range(5000)], "item_id long, text string")
+    docs = documents(spark, [(1, template * 10_000), (2, "which of the following is wrong " * 10_000)])
+    found = find_contamination(docs, items).select("document.doc_id", "n_hit", "item_ids")
+    assert sorted(map(tuple, found.collect())) == [(1, 100_000, list(range(5000))), (2, 0, [])]
