@@ -45,7 +45,9 @@ def assert_found(spark, rows, items, size=10):
     assert_same_rows(result, list(by_every_window(rows, items, size)))
 
 
-def test_the_sample_with_no_python_in_the_plan(spark, sample):
+def test_the_sample_with_no_python_in_the_plan(spark, sample, monkeypatch):
+    # Without its checkpoint, the plan shows every step from the texts on.
+    monkeypatch.setattr("recenso.llm.decontamination.materialize", lambda rows: rows)
     rows, items = table_rows(sample, "documents", "doc_id", "text"), table_rows(sample, "benchmark", "item_id", "text")
     expected = []
     for doc_id, words, hit, ids in by_every_window(rows, items):
