@@ -94,6 +94,7 @@ def _measured_matches(number: int, pattern: Pattern) -> Column:
 def candidate_parts(docs: DataFrame) -> DataFrame:
     """Every part of every pattern, with its scope and its span in code points and in bytes.
 
+    `match_start` is the code point where the whole match begins, such as the keyword of an assignment.
     Spark's regular expressions give no positions, so they are summed up from the sizes of the matches
     and of the gaps between them. Only those sizes are shuffled, and only for texts that have a part.
     """
@@ -106,6 +107,7 @@ def candidate_parts(docs: DataFrame) -> DataFrame:
     placed = matches.repartition("document").select(
         "document",
         "pattern",
+        "match",
         "part",
         *map(_of_pattern, ("kind", "role", "shortest", "strong_from")),
         F.sum(F.col("gap.chars") + F.col("match.chars")).over(so_far).alias("end"),
@@ -116,6 +118,7 @@ def candidate_parts(docs: DataFrame) -> DataFrame:
         *("document", "scope", "pattern", "kind", "role"),
         "coalesce(part.chars >= strong_from, false) AS strong",
         *("end - part.chars AS start", "end", "byte_end - part.bytes AS byte_start", "byte_end"),
+        "end - match.chars AS match_start",
     )
 
 

@@ -140,11 +140,13 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's strong findings, counted by kind and digested, and all its findings as kind:start:end."""
+    """Each document's strong findings, counted by kind and digested, and all its findings as kind:start:end.
+
+    A strong finding spans its whole match, so an assignment starts at its keyword.
+    """
     docs = read_table(spark, corpus_dir, "documents")
-    found = aggregate(
-        find_secrets(docs), ["document"], found="sort_array(collect_list(struct(start, pattern, end, kind, strong)))"
-    )
+    finding = "struct(IF(strong, match_start, start) AS start, pattern, end, kind, strong)"
+    found = aggregate(find_secrets(docs), ["document"], found=f"sort_array(collect_list({finding}))")
     every = attach(docs.select(document_key()), found, ["document"], "left")
     every = every.selectExpr("document.doc_id", "coalesce(found, array()) AS found")
 

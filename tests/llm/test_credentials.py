@@ -24,7 +24,7 @@ STRONG = {
 
 def strong_findings(doc_id, text):
     found = sorted(
-        (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, (pattern, shortest)) in enumerate(STRONG.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -45,6 +45,17 @@ def test_strong_findings_in_the_sample_and_in_scrambled_texts(spark, sample, tmp
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(result))
 
 
+def test_a_strong_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    rows = [(1, f'\U0001f3d8 Token = "{HEX}"'), (2, "password = elevenchars")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:27,hex:11:27"
+    expected = [
+        (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+    assert_same_rows(secret_findings(spark, str(tmp_path)), expected)
+
+
 LINKING = {
     f"{ACCESS} then {OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
     f"a checksum {OPAQUE}": [],
