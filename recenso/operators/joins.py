@@ -10,6 +10,8 @@ from recenso.session import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 TILE_ROWS = 1000
+FILTER_KEYS_PER_WORD = 5
+FILTER_MAX_WORDS = 2**21
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,6 +38,38 @@ def enrich(rows: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:
     return reduce(lambda joined, table: joined.join(table.hint("merge"), key, "left"), tables, rows)
 
 
+class KeyFilter:
+    """A Bloom filter of the values in the column `key`, which keeps rows without a partner out of a join's shuffle.
+
+    Each key sets four bits of one 64-bit word, and only the words are broadcast. Their number is
+    bounded; beyond it more rows pass as candidates, and the join that follows still decides.
+    """
+
+    def __init__(self, keys: DataFrame, key: str):
+        self._size = min(keys.count() // FILTER_KEYS_PER_WORD + 1, FILTER_MAX_WORDS)
+        words = keys.selectExpr(self._word(key), f"{self._mask(key)} AS _mask").groupBy("_word")
+        self._words = F.broadcast(materialize(words.agg(F.bit_or("_mask").alias("_bits"))))
+
+    def candidates(self, rows: DataFrame, key: str) -> DataFrame:
+        """Every row whose `key`, of the same type, is among the keys, and about one in a hundred of the rest."""
+        return self._sifted(rows, key, True)
+
+    def others(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows that aren't `candidates`."""
+        return self._sifted(rows, key, False)
+
+    def _sifted(self, rows: DataFrame, key: str, passing: bool) -> DataFrame:
+        beside = rows.selectExpr("*", self._word(key), f"{self._mask(key)} AS _mask").join(self._words, "_word", "left")
+        return beside.where(f"((coalesce(_bits, 0) & _mask) = _mask) = {passing}").drop("_word", "_mask", "_bits")
+
+    def _word(self, key: str) -> str:
+        return f"shiftrightunsigned(xxhash64({key}), 24) % {self._size} AS _word"
+
+    @staticmethod
+    def _mask(key: str) -> str:
+        return " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {low}) & 63))" for low in (0, 6, 12, 18))
+
+
 def left_join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """A left join in which a key may repeat on both sides.
 

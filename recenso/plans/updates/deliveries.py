@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recenso.catalog import PLAIN_CSV, SOURCES, ZIPPED_CSV, Source
 from recenso.functions.text import blank_to_null, identifier, quoted
 from recenso.operators.grouping import aggregate, latest_per_key, union_all
-from recenso.operators.joins import attach, broadcast_if_small
+from recenso.operators.joins import KeyFilter, attach
 from recenso.session import concurrently, materialize, new_folder
 from recenso.sources.batches import AppendTable
 from recenso.sources.deliveries import delivered_cells, delivered_records, inspect_deliveries, read_deliveries, verdicts
@@ -81,6 +81,7 @@ def delivery_merge(
 
     A key's latest record replaces all its staged rows. The merged tables go to `warehouse`, which
     can then serve as a staging folder; the original stays as it is, so merging again is harmless.
+    Staged rows that a filter of the delivered keys rules out are copied without a shuffle.
     """
     warehouse = warehouse or new_folder(spark)
     if qualified(spark, warehouse) == qualified(spark, staging_dir):
@@ -89,18 +90,22 @@ def delivery_merge(
     staged = dict(zip(tables, concurrently(spark, [partial(_key_first, spark, staging_dir, item) for item in SOURCES])))
     inspected = inspect_deliveries(read_deliveries(spark, delivery_dir or staging_dir))
     winners = materialize(_latest_records(inspected, {table: rows.columns for table, rows in staged.items()}))
-    replaced = broadcast_if_small(winners.select("tabela", "cd_setor"))
 
     def write_merged(table: str) -> DataFrame:
-        rows, own = staged[table], f"tabela = '{table}'"
+        """Store one merged table, and return the staged rows that may have been replaced in it."""
+        rows, own = staged[table], winners.where(f"tabela = '{table}'")
         key = rows.columns[0]
-        untouched = attach(rows, replaced.where(own).selectExpr(f"cd_setor AS {key}"), [key], "left_anti")
-        delivered = winners.where(own).selectExpr(*(f"cells[{place}]" for place in range(len(rows.columns))))
-        return write_table(untouched.union(delivered), warehouse, table)
+        replaced = own.selectExpr(f"cd_setor AS {key}")
+        delivered = own.selectExpr(*(f"cells[{place}]" for place in range(len(rows.columns))))
+        sieve = KeyFilter(replaced, key)
+        candidates = materialize(sieve.candidates(rows, key))
+        untouched = sieve.others(rows, key).union(attach(candidates, replaced.hint("merge"), [key], "left_anti"))
+        write_table(untouched.union(delivered), warehouse, table)
+        return candidates
 
     writers = [partial(write_merged, table) for table in tables]
-    concurrently(spark, [*writers, partial(export_rejected, inspected, output_dir)])
-    return _changes(staged, winners, replaced)
+    *candidates, _ = concurrently(spark, [*writers, partial(export_rejected, inspected, output_dir)])
+    return _changes(dict(zip(tables, candidates)), winners)
 
 
 def _key_first(spark: SparkSession, staging_dir: str, source: Source) -> DataFrame:
@@ -125,23 +130,25 @@ def _latest_records(inspected: DataFrame, layouts: dict[str, list[str]]) -> Data
     return latest.where("cells[0] IS NOT NULL")
 
 
-def _changes(staged: dict[str, DataFrame], winners: DataFrame, replaced: DataFrame) -> DataFrame:
+def _changes(staged: dict[str, DataFrame], winners: DataFrame) -> DataFrame:
     """Compare each winning record with the staged rows that it replaces."""
-    key = ["tabela", "cd_setor"]
     originals = union_all(
         rows.selectExpr(
             f"'{table}' AS tabela",
             f"{identifier(rows.columns[0])} AS cd_setor",
             "bigint(NULL) AS id_entrega",
             f"array({', '.join(blank_to_null(identifier(column)) for column in rows.columns)}) AS cells",
+            "false AS delivered",
         )
         for table, rows in staged.items()
     )
-    versions = attach(originals, replaced, key, "left_semi").unionByName(winners.selectExpr(*originals.columns))
-    return aggregate(
+    versions = originals.unionByName(winners.selectExpr("*", "true AS delivered").select(*originals.columns))
+    compared = aggregate(
         versions,
-        key,
+        ["tabela", "cd_setor"],
         id_entrega="max(id_entrega)",
         replaced_rows="count(*) - 1",
         action="IF(count(*) = 1, 'inserted', IF(min(cells) = max(cells), 'unchanged', 'updated'))",
+        delivered="any(delivered)",
     )
+    return compared.where("delivered").drop("delivered")

@@ -13,7 +13,7 @@ from recenso.operators.clipping import sigma_clip
 from recenso.operators.components import connected_components
 from recenso.operators.constraints import audit, broken_rules
 from recenso.operators.grouping import aggregate, agreed_per_key, latest_per_key, row_counts, smallest_per_key
-from recenso.operators.joins import attach, left_join_in_tiles
+from recenso.operators.joins import KeyFilter, attach, left_join_in_tiles
 from recenso.operators.kdtree import KdTree
 from recenso.operators.kmeans import k_means
 from recenso.operators.ordered import exact_median, running_sums, top_per_group
@@ -275,3 +275,14 @@ def test_k_means_makes_as_many_clusters_as_there_are_distinct_points(spark):
     rows = clustered(spark, [(0.0, 1.0), (2.0, 1.0)] * 15_000 + [(1.0, 1.0)], 5)
     assert [row.cluster_id for row in rows] == [1, 3] * 15_000 + [2]
     assert max(row.distance for row in rows) < 1e-9
+
+
+@pytest.mark.parametrize(("max_words", "most_candidates"), [(2**21, 1400), (1, 20_000)], ids=["roomy", "full"])
+def test_a_key_filter_parts_the_rows_and_misses_no_key(spark, monkeypatch, max_words, most_candidates):
+    monkeypatch.setattr(joins, "FILTER_MAX_WORDS", max_words)
+    rows = spark.range(20_000).selectExpr("id", "string(nullif(id, 0)) AS code")
+    wanted = rows.where("id % 20 = 0")
+    sieve = KeyFilter(wanted, "code")
+    candidates, others = sieve.candidates(rows, "code").collect(), sieve.others(rows, "code").collect()
+    assert set(wanted.collect()) <= set(candidates) and len(candidates) <= most_candidates
+    assert sorted(candidates + others) == rows.collect()

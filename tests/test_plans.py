@@ -8,7 +8,8 @@ import recenso
 from recenso.catalog import DEMOGRAPHY, HEADS, HOUSEHOLDS, INDICATORS, MEAN_INCOME, POPULATION
 from recenso.model.census import Census
 from recenso.sources.batches import KeyedTable
-from tests.inputs import add_part, revision, sector, write_census, write_tables
+from recenso.sources.tables import read_table
+from tests.inputs import add_part, delivery, revision, sector, write_census, write_tables
 from tests.support import assert_same_rows, final_plan, measuring_work
 
 pytestmark = pytest.mark.usefixtures("cluster_plans")
@@ -68,6 +69,17 @@ def test_one_more_revision_shuffles_only_its_own_municipality(spark, country, tm
     assert 0 < work["shuffled"] < 3000
 
 
+def test_a_merge_of_too_many_keys_to_broadcast_shuffles_no_untouched_rows(spark, monkeypatch, country, tmp_path):
+    monkeypatch.setattr("recenso.operators.joins.BROADCAST_LIMIT_BYTES", 0)
+    content = b"cd_setor;v00001\n" + b"".join(b"1100007%08d;31\n" % number for number in range(100))
+    feed = write_tables(tmp_path / "feed", entregas=[delivery(1, content)])
+    with measuring_work(spark) as work:
+        changes = recenso.delivery_merge(spark, country, feed, str(tmp_path)).collect()
+    assert [row.action for row in changes] == ["updated"] * 100 and work["shuffled"] < 3000
+    merged = read_table(spark, str(tmp_path), "stg_domicilio1")
+    assert_same_rows(merged.groupBy("v00001").count(), [("30", 29_902), ("31", 100)])
+
+
 def test_one_group_of_a_clustered_table_is_read_without_the_rest(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "members", "id bigint, team bigint", ["id"], cluster_by=["team"])
     for ids in (spark.range(80_000), spark.range(79_000, 81_000)):
