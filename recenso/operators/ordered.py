@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from recenso.operators.grouping import aggregate
 from recenso.session import materialize
 
+# The most values of one group that a task sorts for their median.
+SMALL_GROUP_ROWS = 100_000
+
 
 def sort_columns(order: Sequence[str]) -> list[Column]:
     """Sort keys written as 'column' or 'column DESC'. Nulls go last in both directions."""
@@ -78,11 +81,35 @@ def exact_median(
 ) -> DataFrame:
     """Each group's median of the non-null `value`, halfway between the middle two for an even count.
 
-    `sums` names non-null expressions to add up over the same rows in the same pass.
+    `sums` names non-null expressions to add up over the same rows in the same pass. Each task packs
+    its values of a group into one row, and only the groups that are too large for a task go through slices.
     """
-    sums = dict(sums or {})
+    sums = {key: f"sum({sql})" for key, sql in (sums or {}).items()}
     values = rows.selectExpr("*", f"{value} AS _value").where("_value IS NOT NULL")
-    distinct = aggregate(values, [*keys, "_value"], n="count(*)", **{key: f"sum({sql})" for key, sql in sums.items()})
+    values = values.selectExpr("*", "spark_partition_id() AS _pack")
+    packs = materialize(aggregate(values, [*keys, "_pack"], _values="collect_list(_value)", **sums))
+    packs = packs.selectExpr("*", f"struct({', '.join(keys) or 0}) AS _group")
+    sizes = aggregate(packs, ["_group"], n="sum(size(_values))")
+    large = F.broadcast(materialize(sizes.where(f"n > {SMALL_GROUP_ROWS}")))
+    if not large.count():
+        return _sorted_median(packs, keys, name, list(sums))
+    small_medians = _sorted_median(packs.join(large, "_group", "left_anti"), keys, name, list(sums))
+    medians = small_medians.union(_sliced_median(packs.join(large, "_group", "left_semi"), keys, name, list(sums)))
+    # Without keys, the side that has no values still gives a row.
+    return medians.where(F.col(name).isNotNull())
+
+
+def _sorted_median(packs: DataFrame, keys: Sequence[str], name: str, sums: Sequence[str]) -> DataFrame:
+    totals = {key: f"sum({key})" for key in sums}
+    groups = aggregate(packs, keys, _values="sort_array(flatten(collect_list(_values)))", **totals)
+    median = "get(_values, int((size(_values) - 1) / 2)) / 2 + get(_values, int(size(_values) / 2)) / 2"
+    return groups.selectExpr(*keys, f"{median} AS `{name}`", *sums)
+
+
+def _sliced_median(packs: DataFrame, keys: Sequence[str], name: str, sums: Sequence[str]) -> DataFrame:
+    values = packs.selectExpr(*keys, *sums, "posexplode(_values) AS (_place, _value)")
+    once_per_pack = {key: f"sum(IF(_place = 0, {key}, 0))" for key in sums}
+    distinct = aggregate(values, [*keys, "_value"], n="count(*)", **once_per_pack)
     middle = running_sums(distinct, keys, ["_value"], ["n", *sums]).where(
         "n_total BETWEEN 2 * n_before AND 2 * (n_before + n)"
     )

@@ -13,7 +13,7 @@ from recenso.model.census import Census
 from recenso.model.indicators import presence_flag
 from recenso.model.territory import NAMES, STAGED_PLACE
 from recenso.operators.grouping import aggregate, union_all
-from recenso.operators.joins import attach, broadcast_if_small
+from recenso.operators.joins import KeyFilter, attach
 from recenso.session import concurrently, materialize, new_folder
 from recenso.sources.exports import Export
 from recenso.sources.tables import read_table, write_table
@@ -76,9 +76,10 @@ def quarantine(census: Census, assessed: DataFrame, warehouse: str) -> DataFrame
         for table in INDICATORS
     ]
     stacked = assessed.selectExpr("cd_setor", f"stack({len(verdicts)}, {', '.join(verdicts)}) AS (tabela, reason)")
-    rejections = broadcast_if_small(materialize(stacked.where("reason IS NOT NULL")))
+    rejections = materialize(stacked.where("reason IS NOT NULL"))
+    rejected_rows = partial(_rejected_rows, census, rejections, KeyFilter(rejections, "cd_setor"))
     parts = [(table, source) for table in (SECTOR, *INDICATORS) for source in table.sources]
-    source_rows = concurrently(census.spark, [partial(_rejected_rows, census, rejections, *part) for part in parts])
+    source_rows = concurrently(census.spark, [partial(rejected_rows, *part) for part in parts])
     stored = write_table(union_all(source_rows), warehouse, QUARANTINED_ROWS_TABLE)
 
     rejection = ["tabela", "cd_setor", "reason"]
@@ -87,16 +88,16 @@ def quarantine(census: Census, assessed: DataFrame, warehouse: str) -> DataFrame
     return aggregate(per_source, rejection, versions="IF(count(*) = 1, max(versions), min(versions) * max(versions))")
 
 
-def _rejected_rows(census: Census, rejections: DataFrame, table: Table, source: Source) -> DataFrame:
+def _rejected_rows(census: Census, rejections: DataFrame, sieve: KeyFilter, table: Table, source: Source) -> DataFrame:
     """A source's rows for the sectors rejected from a table: verbatim, and as the model reads them."""
-    rows = read_table(census.spark, census.staging_dir, source.table)
+    rows = sieve.candidates(read_table(census.spark, census.staging_dir, source.table), source.key)
     if table == SECTOR:
         rows, parsed = rows.where(is_filled("cd_mun")), STAGED_PLACE
     else:
         # Adding zero turns -0.0 into 0.0, which is the same figure.
         parsed = [f"{PARSERS[item.type](item.code)} + 0 AS {item.name}" for item in variables_of(source)]
     rows = rows.selectExpr("*", "struct(*) AS source_row").withColumnRenamed(source.key, "cd_setor")
-    return attach(rows, rejections.where(f"tabela = '{table.name}'"), ["cd_setor"]).selectExpr(
+    return attach(rows, rejections.where(f"tabela = '{table.name}'").hint("merge"), ["cd_setor"]).selectExpr(
         "tabela",
         "cd_setor",
         "reason",
@@ -110,12 +111,11 @@ def write_profile(profile: DataFrame, warehouse: str) -> DataFrame:
     """Store the profile so that `read_municipality` can skip nearly all of it.
 
     A folder per municipality would mean thousands of tiny files. Municipalities are hashed into a
-    few folders instead and sorted within them, so that Parquet's statistics do the rest, and a
-    large one still spreads over many files.
+    few folders instead and sorted within each file, so that Parquet's statistics do the rest. Each
+    task writes the sectors that it holds: none is shuffled, and a large municipality spreads over many files.
     """
-    layout = ["shard", "cd_municipio", "cd_setor"]
     sharded = profile.selectExpr(*PROFILE_COLUMNS, f"int(crc32(binary(cd_municipio)) % {PROFILE_SHARDS}) AS shard")
-    clustered = sharded.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    clustered = sharded.sortWithinPartitions("shard", "cd_municipio", "cd_setor")
     return write_table(clustered, warehouse, PROFILE_TABLE, partition_by="shard").drop("shard")
 
 

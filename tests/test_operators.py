@@ -62,6 +62,15 @@ def test_exact_median(spark, skewed_pairs):
     assert_same_rows(exact_median(rows, ["key"], "value", "median", {"total": "value"}), expected)
 
 
+def test_exact_median_of_groups_too_large_for_a_task(spark, monkeypatch, skewed_pairs):
+    monkeypatch.setattr("recenso.operators.ordered.SMALL_GROUP_ROWS", 50)
+    pairs = [(key, float(value % 97)) for key, value in skewed_pairs]
+    rows = summary_frame(spark, [*pairs, ("hot", None), ("void", None)], "key string, value double").repartition(5)
+    expected = [(key, statistics.median(values), sum(values)) for key, values in grouped(pairs).items()]
+    assert_same_rows(exact_median(rows, ["key"], "value", "median", {"total": "value"}), expected)
+    assert_same_rows(exact_median(rows, [], "value", "median"), [(statistics.median(value for _, value in pairs),)])
+
+
 @pytest.mark.parametrize("threshold", ["1000", "2"], ids=["limited in map tasks", "numbered through slices"])
 def test_top_per_group(spark, configure, skewed_pairs, threshold):
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": threshold})

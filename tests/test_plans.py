@@ -7,6 +7,7 @@ import pytest
 import recenso
 from recenso.catalog import DEMOGRAPHY, HEADS, HOUSEHOLDS, INDICATORS, MEAN_INCOME, POPULATION
 from recenso.model.census import Census
+from recenso.operators.ordered import exact_median
 from recenso.sources.batches import KeyedTable
 from recenso.sources.tables import read_table
 from tests.inputs import add_part, delivery, revision, sector, write_census, write_tables
@@ -80,6 +81,21 @@ def test_a_merge_of_too_many_keys_to_broadcast_shuffles_no_untouched_rows(spark,
     assert_same_rows(merged.groupBy("v00001").count(), [("30", 29_902), ("31", 100)])
 
 
+def test_a_national_refresh_shuffles_each_source_and_the_profile_once(spark, monkeypatch, country, tmp_path):
+    monkeypatch.setattr("recenso.operators.joins.BROADCAST_LIMIT_BYTES", -1)
+    with measuring_work(spark) as work:
+        recenso.national_refresh(spark, country, str(tmp_path), str(tmp_path)).collect()
+    # Five of the sources have rows.
+    assert 6 * 30_000 < work["shuffled"] < 6.3 * 30_000
+
+
+def test_the_values_of_small_groups_travel_packed_to_their_median(spark):
+    rows = spark.range(0, 30_000, numPartitions=4).selectExpr("id DIV 300 AS team", "double(id % 300) AS value")
+    with measuring_work(spark) as work:
+        medians = exact_median(rows, ["team"], "value", "median").collect()
+    assert sorted(medians) == [(team, 149.5) for team in range(100)] and work["shuffled"] < 1000
+
+
 def test_one_group_of_a_clustered_table_is_read_without_the_rest(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "members", "id bigint, team bigint", ["id"], cluster_by=["team"])
     for ids in (spark.range(80_000), spark.range(79_000, 81_000)):
