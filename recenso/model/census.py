@@ -10,7 +10,7 @@ from recenso.catalog import TERRITORY, Source, Table
 from recenso.functions.text import is_filled, quoted
 from recenso.model.indicators import presence_flag, reconciled_indicator
 from recenso.model.territory import assessed_sectors, territory_rows, with_names
-from recenso.operators.joins import attach, broadcast_if_small, enrich
+from recenso.operators.joins import KeyFilter, attach, broadcast_if_small, enrich
 from recenso.session import concurrently, materialize
 from recenso.sources.tables import read_source
 
@@ -56,22 +56,26 @@ class Census:
         """
         return self._cut(read_source(self.spark, self.staging_dir, source))
 
-    def assessed(self, *indicators: Table) -> DataFrame:
+    def assessed(self, *indicators: Table, among: KeyFilter | None = None) -> DataFrame:
         """Every sector code with its `fault` and the measures of the given indicators.
 
         A presence flag is true for an accepted row, false for conflicting rows and null for none.
-        Each table is shuffled once, by sector, and the joins reuse that partitioning.
+        Each table is shuffled once, by sector, and the joins reuse that partitioning. With `among`,
+        only that filter's candidates are kept, and the other sectors are dropped before the shuffle.
         """
 
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if among is None else among.candidates(rows, "cd_setor")
+
         def reconcile(table: Table) -> DataFrame:
-            return reconciled_indicator(table, list(map(self.staged, table.sources)))
+            return reconciled_indicator(table, [wanted(self.staged(source)) for source in table.sources])
 
         tables = concurrently(self.spark, [partial(reconcile, table) for table in indicators])
-        return enrich(assessed_sectors(self.territory), tables, "cd_setor")
+        return enrich(assessed_sectors(wanted(self.territory)), tables, "cd_setor")
 
-    def profile(self, *indicators: Table, names: Sequence[str] = ()) -> DataFrame:
+    def profile(self, *indicators: Table, names: Sequence[str] = (), among: KeyFilter | None = None) -> DataFrame:
         """One row per valid sector: its codes, the given indicators and the territory `names`."""
-        return self.with_names(valid_sectors(self.assessed(*indicators), indicators), names)
+        return self.with_names(valid_sectors(self.assessed(*indicators, among=among), indicators), names)
 
     def with_names(self, units: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add territory names, or the state, to rows that carry the codes they belong to."""

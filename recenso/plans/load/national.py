@@ -49,9 +49,12 @@ def national_sectors(spark: SparkSession, staging_dir: str) -> DataFrame:
     return Census(spark, staging_dir).profile(names=NAMES).selectExpr(*SECTOR_COLUMNS)
 
 
-def sector_profile(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Every valid sector with its territory and all typed measures: the table that analysts start from."""
-    return Census(spark, staging_dir).profile(*INDICATORS, names=NAMES).selectExpr(*PROFILE_COLUMNS)
+def sector_profile(spark: SparkSession, staging_dir: str, among: KeyFilter | None = None) -> DataFrame:
+    """Every valid sector with its territory and all typed measures: the table that analysts start from.
+
+    `among` keeps the candidates of a filter of sector codes. Their names still come from the whole territory.
+    """
+    return Census(spark, staging_dir).profile(*INDICATORS, names=NAMES, among=among).selectExpr(*PROFILE_COLUMNS)
 
 
 def csv_report_sink(spark: SparkSession, staging_dir: str, output_dir: str | None = None) -> DataFrame:

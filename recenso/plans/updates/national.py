@@ -1,13 +1,15 @@
 """Carrying re-issued source files through to the national products."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from recenso.model.census import Census
+from recenso.model.territory import NAMES, PLACE
+from recenso.operators.joins import KeyFilter
 from recenso.plans.load.national import PROFILE_TABLE, sector_profile
 from recenso.plans.load.refresh import national_refresh
+from recenso.plans.load.staging import REQUIRED_COLUMNS
 from recenso.plans.updates.deliveries import delivery_merge
-from recenso.session import concurrently, materialize, new_folder
+from recenso.session import materialize, new_folder
 from recenso.sources.exports import Export
 from recenso.sources.tables import read_table
 
@@ -28,19 +30,30 @@ def delivery_refresh(
     so a rerun gives the same products.
     """
     warehouse, output_dir = warehouse or new_folder(spark), output_dir or new_folder(spark)
+    schema = sector_profile(spark, staging_dir).schema
+    merged = delivery_merge(spark, staging_dir, delivery_dir, warehouse, output_dir)
+    national_refresh(spark, warehouse, warehouse, output_dir)
+    after = read_table(spark, warehouse, PROFILE_TABLE, schema.toDDL()).select(*schema.names)
 
-    def refresh() -> None:
-        delivery_merge(spark, staging_dir, delivery_dir, warehouse, output_dir)
-        national_refresh(spark, warehouse, warehouse, output_dir)
-
-    before, _ = concurrently(spark, [partial(materialize, sector_profile(spark, staging_dir)), refresh])
-    after = read_table(spark, warehouse, PROFILE_TABLE, before.schema.toDDL()).select(*before.columns)
-    changes = materialize(profile_changes(before, after))
+    # Apart from its names, a sector's profile depends on its own rows alone, so no other sector can differ.
+    delivered = merged.where(merged.tabela.isin(*REQUIRED_COLUMNS)).select("cd_setor")
+    affected = materialize(delivered.union(_renamed_sectors(Census(spark, staging_dir), after)))
+    sieve = KeyFilter(affected, "cd_setor")
+    before = sector_profile(spark, staging_dir, sieve)
+    changes = materialize(profile_changes(before, sieve.candidates(after, "cd_setor")))
     listed = "array_join(changed_columns, ' ') AS changed_columns"
     CHANGES_EXPORT.write(changes.selectExpr("* EXCEPT (changed_columns)", listed), output_dir)
     return changes
 
 
+def _renamed_sectors(census: Census, profile: DataFrame) -> DataFrame:
+    """The codes of all sectors of `profile` whose place has other names in `census`, and of a few more."""
+    names, place = f"struct({', '.join(NAMES)})", f"xxhash64({', '.join(PLACE)}) AS place"
+    places = census.with_names(profile.selectExpr(*PLACE, f"{names} AS names").distinct(), NAMES)
+    renamed = KeyFilter(materialize(places.where(f"NOT names <=> {names}").selectExpr(place)), "place")
+    return renamed.candidates(profile.selectExpr("cd_setor", place), "place").select("cd_setor")
+
+
 def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The sectors that were 'added' to a profile, 'removed' from it or 'changed', with the columns that differ."""
     paired = before.selectExpr("cd_setor", "struct(*) AS old").join(

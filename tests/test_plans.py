@@ -96,6 +96,18 @@ def test_the_values_of_small_groups_travel_packed_to_their_median(spark):
     assert sorted(medians) == [(team, 149.5) for team in range(100)] and work["shuffled"] < 1000
 
 
+def test_a_delivery_refresh_shuffles_only_affected_sectors_to_compare_them(spark, country, tmp_path):
+    header = b"cd_setor;situacao;area_km2;cd_uf;nm_uf;cd_mun;nm_mun;cd_subdist;nm_subdist;cd_bairro;nm_bairro\n"
+    renaming = header + b"110000800000000;Urbana;1;31;Estado;1100008;Aldeia;R1;Norte;B1;Alfa\n"
+    files = [delivery(1, b"cd_setor;v00001\n110000700000001;31\n"), delivery(2, renaming, tabela="stg_setores_br")]
+    feed = write_tables(tmp_path / "feed", entregas=files)
+    with measuring_work(spark) as work:
+        changes = recenso.delivery_refresh(spark, country, feed, str(tmp_path), str(tmp_path)).collect()
+    renamed = {f"1100008{number:08d}": ["nm_municipio"] for number in range(300)}
+    assert {row.cd_setor: row.changed_columns for row in changes} == renamed | {"110000700000001": [HOUSEHOLDS]}
+    assert work["shuffled"] < 6.7 * 30_000
+
+
 def test_one_group_of_a_clustered_table_is_read_without_the_rest(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "members", "id bigint, team bigint", ["id"], cluster_by=["team"])
     for ids in (spark.range(80_000), spark.range(79_000, 81_000)):
