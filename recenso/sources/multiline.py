@@ -1,8 +1,8 @@
 """Finding the records of CSV files in many tasks, although cells may hold line breaks.
 
 Whether a line ends inside a quoted cell depends only on the line and on whether it starts inside one.
-So each split of a file works out its lines' states for both ways in which it could start, and only
-the splits' outcomes have to meet to tell which of the two holds.
+So each piece of a file works out its lines' states for both ways in which it could start, and only
+the pieces' outcomes have to meet to tell which of the two holds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from recenso.functions.delimited import LONGEST_RECORD_BYTES, UNCLOSED_QUOTE, decode_strictly, is_whole_record
 from recenso.functions.text import quoted
 from recenso.operators.grouping import aggregate
-from recenso.operators.joins import hinted_by_size
+from recenso.operators.joins import BROADCAST_LIMIT_BYTES, hinted_by_size
 from recenso.session import materialize
 
 # A line or record without the carriage return of a CRLF.
 WITHOUT_LINE_END = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
-_SPLIT_ROW_BYTES = 2048
+# A task gets about `TASK_BYTES` of lines, in pieces of at most `PIECE_LINES`, however large the splits are.
+PIECE_LINES = 4096
+TASK_BYTES = 32 * 2**20
+_LINE_BYTES = "octet_length(value) + octet_length(file) + 64"
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
@@ -50,44 +53,49 @@ def join_lines(lines: DataFrame, delimiter: str) -> DataFrame:
 
     Raises `ValueError` if a file ends inside a cell.
     """
-    in_split, in_file = "PARTITION BY file, split ORDER BY line", "PARTITION BY file ORDER BY split"
-    # The tasks follow the size of the files. With twice as many as there are splits, few get several.
-    tasks = 2 * lines.rdd.getNumPartitions()
-    steps = lines.repartition(tasks, "file", "split").selectExpr(
+    piece = ["file", "split", "piece"]
+    in_piece, in_file = "PARTITION BY file, split, piece ORDER BY line", "PARTITION BY file ORDER BY split, piece"
+    total_bytes = lines.selectExpr(f"sum({_LINE_BYTES})").first()[0] or 0
+    tasks = max(2 * lines.rdd.getNumPartitions(), total_bytes // TASK_BYTES + 1)
+    pieces = lines.selectExpr("*", f"line DIV {PIECE_LINES} AS piece").repartition(tasks, *piece)
+    steps = pieces.selectExpr(
         "*",
         f"NOT {is_whole_record('value', quoted(delimiter))} AS outside",
         f"""NOT {is_whole_record(f"concat({quoted('"')}, value)", quoted(delimiter))} AS inside""",
     )
-    # The line on which the record starts; null if that is in an earlier split.
+    # The line on which the record starts; null if that is in an earlier piece.
     openers = [
-        f"max(IF(lag({start}, 1, {start == 'inside'}) OVER ({in_split}), NULL, line)) OVER ({in_split}) AS if_{start}"
+        f"max(IF(lag({start}, 1, {start == 'inside'}) OVER ({in_piece}), NULL, line)) OVER ({in_piece}) AS if_{start}"
         for start in ("outside", "inside")
     ]
-    is_last = f"lead(line) OVER ({in_split}) IS NULL AS is_last"
-    states = materialize(_chained(steps, in_split).selectExpr("*", *openers, is_last))
+    is_last = f"lead(line) OVER ({in_piece}) IS NULL AS is_last"
+    states = materialize(_chained(steps, in_piece).selectExpr("*", *openers, is_last))
 
     opener = "IF(continued, if_inside, if_outside)"
     own_start = f"IF({opener} IS NULL, NULL, struct(split, {opener} AS line))"
-    splits = (
+    outcomes = (
         _chained(states.where("is_last"), in_file)
         .selectExpr("*", f"lag(outside, 1, false) OVER ({in_file}) AS continued")
         .selectExpr("*", f"max({own_start}) OVER ({in_file}) AS last_start")
-        .selectExpr("file", "split", "continued", f"lag(last_start) OVER ({in_file}) AS earlier_start")
+        .selectExpr(*piece, "continued", f"lag(last_start) OVER ({in_file}) AS earlier_start")
     )
-    # There are fewer splits that start inside a cell than tasks.
-    continued = hinted_by_size(splits.where("continued"), tasks * _SPLIT_ROW_BYTES)
-    placed = states.join(continued, ["file", "split"], "left").selectExpr(
+    continued = materialize(outcomes.where("continued"))
+    continued_bytes = continued.selectExpr("sum(octet_length(file) + 128)").first()[0] or 0
+    placed = states.join(hinted_by_size(continued, continued_bytes), piece, "left").selectExpr(
         *lines.columns, f"coalesce({own_start}, earlier_start) AS start", "IF(continued, inside, outside) AS is_open"
     )
     opens_record = "start = struct(split, line)"
     runs = placed.where(f"is_open OR NOT {opens_record}")
     sizes = aggregate(runs, ["file", "start"], endless="every(is_open)", bytes="sum(octet_length(value) + 1)")
-    unclosed, total_bytes = sizes.selectExpr(
-        f"min(IF(endless OR bytes > {LONGEST_RECORD_BYTES}, file, NULL))", "sum(bytes + octet_length(file) + 64)"
+    unclosed, joined_bytes = sizes.selectExpr(
+        f"min(IF(endless OR bytes > {LONGEST_RECORD_BYTES}, file, NULL))",
+        "coalesce(sum(bytes + octet_length(file) + 64), 0)",
     ).first()
     if unclosed:
         raise ValueError(f"{unclosed} {UNCLOSED_QUOTE}")
     text = r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n')"
-    joined = hinted_by_size(aggregate(runs, ["file", "start"], text=text), total_bytes or 0)
-    records = placed.where(opens_record).join(joined, ["file", "start"], "left")
+    records, joined = placed.where(opens_record), aggregate(runs, ["file", "start"], text=text)
+    if joined_bytes > BROADCAST_LIMIT_BYTES:
+        records, joined = (side.repartition(tasks, "file", "start") for side in (records, joined))
+    records = records.join(hinted_by_size(joined, joined_bytes), ["file", "start"], "left")
     return records.selectExpr("file", "split", "line", "coalesce(text, value) AS value")

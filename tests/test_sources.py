@@ -275,3 +275,17 @@ def test_replacing_groups_removes_their_other_rows(spark, tmp_path):
     towns = summary_frame(spark, [("a",), ("b",)], "town string")
     table.replace_groups(towns, summary_frame(spark, [("a", 2, None), ("a", 3, 1)], schema))
     assert_same_rows(table.read(), [("a", 2, None), ("a", 3, 1), ("c", 1, 0)])
+
+
+@pytest.mark.parametrize("broadcast_limit", [2**25, 0])
+def test_one_split_with_line_breaks_in_cells_is_joined_in_pieces(spark, monkeypatch, tmp_path, broadcast_limit):
+    for module in ("sources.multiline", "operators.joins"):
+        monkeypatch.setattr(f"recenso.{module}.BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr("recenso.sources.multiline.PIECE_LINES", 25)
+    monkeypatch.setattr("recenso.sources.multiline.TASK_BYTES", 50_000)
+    rows = [(str(number), "x\n" * (number % 3 if number % 500 else 90) + "y") for number in range(3000)]
+    content = "a;b\n" + "".join(f'{code};"{note}"\n' for code, note in rows)
+    result = read_either(spark, tmp_path, "plain", content.encode())
+    assert_same_rows(result, rows)
+    tasks = result.where("b = 'y'").selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(row["count"] for row in tasks.collect()) < 250
